@@ -20,6 +20,11 @@ def utc_date(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / DAY_SECONDS).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a date starts in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))
@@ -65,6 +70,5 @@ def local_clock(moment: Column) -> Column:
 
 
 def _first_half_hour(day: Column) -> Column:
-    midnight_on_the_clock = F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
-    midnight = F.to_utc_timestamp(midnight_on_the_clock, SETTLEMENT_ZONE)
+    midnight = F.to_utc_timestamp(utc_midnight(day), SETTLEMENT_ZONE)
     return F.floor(F.unix_seconds(midnight) / PERIOD_SECONDS)

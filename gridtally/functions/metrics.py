@@ -55,6 +55,17 @@ def sum_where(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value))
 
 
+def varies(value: Column) -> Column:
+    """Aggregate: whether a value differs between rows."""
+    return F.min(value) < F.max(value)
+
+
+def correlation(first: Column, second: Column) -> Column:
+    """Aggregate: Pearson's correlation, null if either side is constant."""
+    spread = F.stddev_pop(first) * F.stddev_pop(second)
+    return F.when(varies(first) & varies(second), F.try_divide(F.covar_pop(first, second), spread))
+
+
 def or_zero(value: Column) -> Column:
     """0 in place of null."""
     return F.coalesce(value, F.lit(0))

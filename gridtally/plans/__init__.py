@@ -1 +1 @@
-"""The models, as lazy DataFrames: staging, attribution, the five marts and their checks."""
+"""The models, as lazy DataFrames: staging, attribution and the five marts."""

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.fuels import is_physical
-from gridtally.functions.metrics import LOAD_FACTOR_LIMIT, average_mw, herfindahl, load_factor
+from gridtally.functions.metrics import (
+    LOAD_FACTOR_LIMIT,
+    average_mw,
+    herfindahl,
+    load_factor,
+    or_zero,
+)
 from gridtally.sources.schemas import DAY, MARTS, NAME, PARTY, PERIOD_KEY
 
 # The column that holds each mart's energy.
@@ -70,16 +76,12 @@ def operator_revenue(operator_period: DataFrame, prices: DataFrame) -> DataFrame
     )
 
 
-def operator_daily(operator_period: DataFrame, prices: DataFrame, fuel_mix: DataFrame) -> DataFrame:
-    """Daily output, utilisation, market value and achieved price per operator."""
-    return pool_by_name(operator_days(operator_period, prices, fuel_mix))
+def operator_daily(operator_period: DataFrame, prices: DataFrame, plant: DataFrame) -> DataFrame:
+    """Daily output, utilisation, market value and achieved price per operator.
 
-
-def operator_days(operator_period: DataFrame, prices: DataFrame, fuel_mix: DataFrame) -> DataFrame:
-    """The part of the daily mart that follows from each date alone.
-
-    `market_value_gbp` equals the sum of the operator's rows in the revenue mart. That mart has a
-    row per price row, hence the sum of prices; valuing here spares a second half-hourly pass.
+    Revenue equals the sum of the name's rows in the revenue mart. That mart has a row per price
+    row, hence the sum of prices; valuing here spares a second half-hourly pass. All party ids of
+    a name show their joint revenue, so the window holds one row per id of one name and date.
     """
     price_sums = prices.groupBy(*PERIOD_KEY).agg(F.sum("price_gbp_per_mwh").alias("price_sum"))
     days = (
@@ -92,35 +94,26 @@ def operator_days(operator_period: DataFrame, prices: DataFrame, fuel_mix: DataF
             F.avg("load_factor").alias("avg_load_factor"),
             F.max("load_factor").alias("peak_load_factor"),
             F.count("*").alias("active_periods"),
-            F.sum(F.col("total_output_mwh") * F.col("price_sum")).alias("market_value_gbp"),
+            F.sum(F.col("total_output_mwh") * F.col("price_sum")).alias("value_gbp"),
         )
     )
-    plant = fuel_mix.groupBy(F.col(DAY).alias("plant_date"), F.col(NAME).alias("plant_name")).agg(
-        F.bool_or(is_physical(F.col("fuel_type"))).alias("ran_plant")
-    )
-    same_day = F.col(DAY).eqNullSafe(F.col("plant_date")) & (F.col(NAME) == F.col("plant_name"))
-    return days.join(plant, same_day, "left").drop("plant_date", "plant_name")
+    named = F.col(NAME).isNotNull()
+    one_name = Window.partitionBy(DAY, NAME, F.when(~named, F.col(PARTY)))
+    valued = days.withColumn("daily_revenue_gbp", F.when(named, F.sum("value_gbp").over(one_name)))
+    achieved = F.try_divide("daily_revenue_gbp", "daily_output_mwh")
+    flagged = flag_generators(valued.withColumn("avg_price_achieved", achieved), plant)
+    return flagged.select(MARTS["operator_daily"].names)
 
 
-def pool_by_name(operator_days: DataFrame) -> DataFrame:
-    """Finish the daily mart with what all party ids of one name share.
+def plant_days(fuel_mix: DataFrame) -> DataFrame:
+    """The dates on which each operator name ran domestic plant."""
+    return fuel_mix.where(is_physical(F.col("fuel_type"))).select(DAY, NAME).distinct()
 
-    They share each date's revenue, and count as a physical generator if the name ran plant on
-    any date. A name has one row per date and id here, so the windows are small. Rows without a
-    name share nothing and are spread by their id.
-    """
-    named = F.col(NAME).isNotNull()
-    one_name = Window.partitionBy(NAME, "_spread")
-    one_day = Window.partitionBy(NAME, "_spread", DAY)
-    return (
-        operator_days.withColumn("_spread", F.when(~named, F.col(PARTY)))
-        .withColumn("_ran_plant", F.bool_or("ran_plant").over(one_name))
-        .withColumn("daily_revenue_gbp", F.when(named, F.sum("market_value_gbp").over(one_day)))
-        .withColumns(
-            {
-                "avg_price_achieved": F.try_divide("daily_revenue_gbp", "daily_output_mwh"),
-                "is_physical_generator": F.when(F.col("_ran_plant"), 1).otherwise(0),
-            }
-        )
-        .select(MARTS["operator_daily"].names)
-    )
+
+def flag_generators(
+    rows: DataFrame, plant: DataFrame, flag: str = "is_physical_generator"
+) -> DataFrame:
+    """Set a flag to 1 for the names that `plant_days` has on any date, and to 0 for all others."""
+    owners = plant.select(NAME).distinct().withColumn("_owns_plant", F.lit(1))
+    joined = rows.join(owners, NAME, "left")
+    return joined.withColumn(flag, or_zero(F.col("_owns_plant"))).drop("_owns_plant")

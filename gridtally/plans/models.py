@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime
+from collections.abc import Iterable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.plans import marts, staging
 from gridtally.sources import tables
+from gridtally.sources.scratch import materialize
 
 
 class Models:
@@ -25,7 +26,7 @@ class Models:
         self,
         spark: SparkSession,
         data_dir: str,
-        dates: Collection[date] | None = None,
+        dates: tables.Dates | None = None,
         known_before: datetime | None = None,
     ):
         self.spark = spark
@@ -57,6 +58,14 @@ class Models:
     def stage_prices(self) -> DataFrame:
         return staging.stage_prices(self.raw_prices)
 
+    @cached_property
+    def values_per_pull(self) -> DataFrame:
+        return staging.values_per_pull(self.raw_readings)
+
+    @cached_property
+    def units_per_pull(self) -> DataFrame:
+        return staging.units_per_pull(self.raw_units)
+
     @cached_property
     def period_prices(self) -> DataFrame:
         return staging.period_prices(self.stage_prices)
@@ -69,10 +78,6 @@ class Models:
     def generation(self) -> DataFrame:
         return staging.generation(self.attribute_readings)
 
-    @cached_property
-    def daily_generation(self) -> DataFrame:
-        return staging.daily_generation(self.stage_readings, self.stage_units)
-
     @cached_property
     def operator_period(self) -> DataFrame:
         return marts.operator_period(self.generation)
@@ -89,9 +94,23 @@ class Models:
     def operator_revenue(self) -> DataFrame:
         return marts.operator_revenue(self.operator_period, self.stage_prices)
 
+    @cached_property
+    def plant_days(self) -> DataFrame:
+        return marts.plant_days(self.fuel_mix)
+
     @cached_property
     def operator_daily(self) -> DataFrame:
-        return marts.operator_daily(self.operator_period, self.stage_prices, self.fuel_mix)
+        return marts.operator_daily(self.operator_period, self.stage_prices, self.plant_days)
+
+    def pick(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several models by name."""
+        return {name: getattr(self, name) for name in names}
+
+    def compute_once(self, *names: str) -> Models:
+        """Compute models now, in this order, for all the jobs that will build on them."""
+        for name in names:
+            setattr(self, name, materialize(getattr(self, name)))
+        return self
 
     def _known(self, rows: DataFrame) -> DataFrame:
         if self._known_before is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.fuels import fuel_bucket
 from gridtally.functions.parsing import to_number
 from gridtally.operators.latest import latest_by_key
-from gridtally.sources.schemas import DAY, NAME, PARTY, PERIOD_KEY, READING_KEY, UNIT
+from gridtally.sources.schemas import NAME, PARTY, PERIOD_KEY, READING_KEY, UNIT
 
 # The market index provider that still reports; the other one sends zeros.
 LIVE_PROVIDER = "APXMIDP"
@@ -89,10 +89,3 @@ def generation(attributed: DataFrame) -> DataFrame:
     return attributed.where(F.col("quantity_mwh") > 0).select(
         *READING_KEY, NAME, PARTY, "fuel", "generation_capacity", "quantity_mwh"
     )
-
-
-def daily_generation(readings: DataFrame, units: DataFrame) -> DataFrame:
-    """Generation per unit and date. Summing first makes the register join up to 48 times smaller."""
-    running = readings.where(F.col("quantity_mwh") > 0)
-    days = running.groupBy(UNIT, DAY).agg(F.sum("quantity_mwh").alias("quantity_mwh"))
-    return days.join(unit_owners(units), UNIT).select(DAY, UNIT, NAME, "fuel", "quantity_mwh")

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
@@ -24,6 +26,8 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+JOBS_AT_ONCE = 16
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -47,7 +51,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One job's last tasks and commit then overlap with another's work. All steps finish before
     the first failure is raised, so nothing is still writing when the caller sees it.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 
@@ -29,6 +29,26 @@ class DateRange:
             raise ValueError(f"a lookback needs at least one day, not {days}")
         return cls(last - timedelta(days=days - 1), last)
 
+    @classmethod
+    def chosen(
+        cls,
+        from_date: date | None = None,
+        to_date: date | None = None,
+        lookback_days: int | None = None,
+        today: date | None = None,
+    ) -> DateRange:
+        """The range that a job was asked for: two dates, or a lookback from `today`.
+
+        `today` defaults to the clock's UTC date.
+        """
+        if (from_date is None) != (to_date is None):
+            raise ValueError("give both a from date and a to date, or neither")
+        if (from_date is None) == (lookback_days is None):
+            raise ValueError("give either lookback days or a from date and a to date")
+        if lookback_days is None:
+            return cls(from_date, to_date)
+        return cls.ending(today or datetime.now(UTC).date(), lookback_days)
+
     def dates(self) -> list[date]:
         """Every date of the range, in order."""
         return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]

@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

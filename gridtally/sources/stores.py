@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridtally.sources import files
@@ -24,15 +26,17 @@ logger = logging.getLogger(__name__)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+def literal_rows(
+    spark: SparkSession, schema: StructType, rows: Sequence[Mapping] = ()
+) -> DataFrame:
+    """A few rows, or none, as a DataFrame that needs no Python worker to be read."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table, or no rows if it has not been written yet."""
     if not files.exists(spark, path):
-        return no_rows(spark, schema)
+        return literal_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
@@ -53,11 +57,22 @@ def distinct_dates(rows: DataFrame) -> set[date | None]:
     return {row[DAY] for row in rows.select(DAY).distinct().collect()}
 
 
+def date_folder(path: str, day: date | None) -> str:
+    """The folder in which a table that is stored by date keeps one date."""
+    return f"{path}/{DAY}={_NULL_FOLDER if day is None else day.isoformat()}"
+
+
+def folder_dates(spark: SparkSession, path: str) -> set[date | None]:
+    """The dates for which a table that is stored by date has a folder."""
+    names = files.list_names(spark, path)
+    return {_folder_date(name) for name in names if name.startswith(f"{DAY}=")}
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table with one folder per settlement date, changed only by whole dates.
 
-    Files are written aside and each date's folder is swapped in when the job commits, so a
+    Spark writes the files aside and swaps each date's folder in when the job commits, so a
     reader never meets a half-written date.
     """
 
@@ -72,9 +87,7 @@ class DatedTable:
 
     def dates(self) -> set[date | None]:
         """The dates that have a folder."""
-        names = files.list_names(self.spark, self.path)
-        values = [name.removeprefix(f"{DAY}=") for name in names if name.startswith(f"{DAY}=")]
-        return {None if value == _NULL_FOLDER else date.fromisoformat(value) for value in values}
+        return folder_dates(self.spark, self.path)
 
     def replace_dates(self, rows: DataFrame, covering: Collection[date | None] = ()) -> None:
         """Replace the dates that occur in `rows` and leave the others alone.
@@ -84,26 +97,27 @@ class DatedTable:
         """
         self.recover()
         outdated = self.dates().intersection(covering)
-        if not outdated:
+        old_files = set(self.read().inputFiles()) if outdated else set()
+        self._swap_in(rows)
+        if old_files:
+            left_over = old_files.intersection(self.read().inputFiles())
+            for day in outdated & {_folder_date(file.split("/")[-2]) for file in left_over}:
+                nothing = literal_rows(self.spark, self.schema).drop(DAY)
+                replace_table(nothing, date_folder(self.path, day))
+
+    def rewrite_dates(
+        self, dates: Collection[date | None], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some dates by a function of their own stored rows.
+
+        The new rows could not be made again after a stop in mid-swap, so they go to a journal
+        first, from which the next writer finishes the swap.
+        """
+        self.recover()
+        rows = change(self.read(dates))
+        if self.dates().isdisjoint(dates):
             self._swap_in(rows)
             return
-        written = Observation()
-        folders = F.collect_set(F.coalesce(F.col(DAY).cast("string"), F.lit(_NULL_FOLDER)))
-        self._swap_in(rows, written, folders.alias("folders"))
-        filled = set(written.get["folders"])
-        for folder in {_folder_value(day) for day in outdated} - filled:
-            replace_table(no_rows(self.spark, self.schema).drop(DAY), f"{self.path}/{DAY}={folder}")
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content. The old content stays readable meanwhile."""
-        self.replace_dates(rows, covering=self.dates())
-
-    def rewrite_dates(self, rows: DataFrame) -> None:
-        """Replace dates by rows that were computed from this very table.
-
-        Such rows could not be made again after a stop in mid-swap, so they go to a journal
-        first. Call `recover` before reading the table to compute them.
-        """
         journal = files.OwnFolder(self.spark, f"{self.path}/_journal/{uuid.uuid4().hex}")
         kept = replace_table(rows, f"{journal.path}/rows")
         files.mark(self.spark, f"{journal.path}/_READY")
@@ -121,12 +135,9 @@ class DatedTable:
                 self._swap_in(read_if_present(self.spark, f"{journal}/rows", self.schema))
                 files.mark(self.spark, f"{journal}/_DONE")
 
-    def _swap_in(self, rows: DataFrame, *observed: Observation | Column) -> None:
+    def _swap_in(self, rows: DataFrame) -> None:
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        arranged = rows.select(self.schema.names).hint("rebalance", DAY)
-        if observed:
-            arranged = arranged.observe(*observed)
-        _overwrite_folders(arranged, self.path, DAY)
+        _overwrite_folders(rows.select(self.schema.names).hint("rebalance", DAY), self.path, DAY)
 
 
 @dataclass(frozen=True)
@@ -159,5 +170,6 @@ def _overwrite_folders(rows: DataFrame, path: str, *by: str) -> None:
     writer.partitionBy(*by).parquet(path)
 
 
-def _folder_value(day: date | None) -> str:
-    return _NULL_FOLDER if day is None else day.isoformat()
+def _folder_date(name: str) -> date | None:
+    value = name.removeprefix(f"{DAY}=")
+    return None if value == _NULL_FOLDER else date.fromisoformat(value)

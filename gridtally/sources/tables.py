@@ -12,7 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.sources.schemas import DAY, INPUT_TABLES
+from gridtally.sources.schemas import INPUT_TABLES
+
+Dates = Collection[date | None]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,32 +23,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, dates: Collection[date] | None = None
+    spark: SparkSession, data_dir: str, name: str, dates: Dates | None = None
 ) -> DataFrame:
     """A table under its declared schema and the feed's own column names.
 
-    `dates` narrows readings or prices to some settlement dates. Other dates' folders are then
-    not opened, and in a plain table their row groups are skipped.
+    `dates` narrows readings or prices to some settlement dates, with None for a missing one.
+    The filter is on the records' own dates, so Parquet skips the row groups of all others and
+    still finds a record that was filed under another date.
     """
     schema = INPUT_TABLES[name]
     rows = spark.read.schema(schema).parquet(table_path(data_dir, name))
     if dates is not None:
-        rows = rows.where(F.col("settlementDate").isin([day.isoformat() for day in dates]))
-        if DAY in rows.columns:
-            rows = rows.where(F.col(DAY).isin(list(dates)))
+        stated = F.col("settlementDate")
+        wanted = stated.isin([day.isoformat() for day in dates if day is not None])
+        rows = rows.where(wanted | stated.isNull() if None in dates else wanted)
     return rows.select(schema.names)
 
 
-def scan_readings(
-    spark: SparkSession, data_dir: str, dates: Collection[date] | None = None
-) -> DataFrame:
+def scan_readings(spark: SparkSession, data_dir: str, dates: Dates | None = None) -> DataFrame:
     """Every stored meter reading, restated and repeated ones included."""
     return name_readings(read_table(spark, data_dir, "readings", dates))
 
 
-def scan_prices(
-    spark: SparkSession, data_dir: str, dates: Collection[date] | None = None
-) -> DataFrame:
+def scan_prices(spark: SparkSession, data_dir: str, dates: Dates | None = None) -> DataFrame:
     """Every stored market index price, of all providers."""
     return name_prices(read_table(spark, data_dir, "prices", dates))
 
