@@ -33,7 +33,7 @@ from gridtally.sources.responses import (
 )
 from gridtally.sources.schemas import DATE, DAY, INPUT_TABLES, columns
 from gridtally.sources.scratch import cached
-from gridtally.sources.stores import DatedTable, replace_table
+from gridtally.sources.stores import DatedTable, on_dates, replace_table
 from gridtally.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
