@@ -82,12 +82,12 @@ def approx_load_factor_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def interconnector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily imports and exports over each interconnector."""
-    return fuels.interconnector_flows(Models(spark, data_dir).attribute_readings)
+    return fuels.interconnector_flows(Models(spark, data_dir).attributed_quantities)
 
 
 def unit_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's daily load factor, while running and with idle periods included."""
-    return units.daily_utilisation(Models(spark, data_dir).attribute_readings)
+    return units.daily_utilisation(Models(spark, data_dir).attributed_quantities)
 
 
 def unit_capacity_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +97,12 @@ def unit_capacity_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_run_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's history cut into unbroken runs."""
-    return units.run_spells(Models(spark, data_dir).stage_readings)
+    return units.run_spells(Models(spark, data_dir).current_blocks)
 
 
 def unit_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's flexibility, by how fast its output moves between half hours."""
-    return units.ramps(Models(spark, data_dir).stage_readings)
+    return units.ramps(Models(spark, data_dir).current_blocks)
 
 
 def achieved_price_priced_only(spark: SparkSession, data_dir: str) -> DataFrame:

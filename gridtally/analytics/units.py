@@ -6,7 +6,7 @@ bounds every window, even for a unit that fills a third of the raw table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import half_hour_start
@@ -20,8 +20,9 @@ from gridtally.functions.metrics import (
     sum_where,
 )
 from gridtally.operators.sequences import summarize_runs
+from gridtally.plans import blocks
 from gridtally.plans.periods import on_timeline
-from gridtally.sources.schemas import DAY, NAME, PERIOD, UNIT
+from gridtally.sources.schemas import DAY, NAME, UNIT
 
 # Decimals at which a ratio of sums is compared with the limit, free of the noise of summing.
 _RATIO_DECIMALS = 9
@@ -75,8 +76,9 @@ def capacity_shortfalls(generation: DataFrame, limit: float = LOAD_FACTOR_LIMIT)
     )
 
 
-def run_spells(readings: DataFrame) -> DataFrame:
+def run_spells(current_blocks: DataFrame) -> DataFrame:
     """Each unit's unbroken runs of output, across midnight and clock changes."""
+    readings = blocks.unpack(current_blocks.repartition(UNIT))
     return summarize_runs(
         on_timeline(readings).where(F.col("quantity_mwh") > 0),
         [UNIT],
@@ -89,19 +91,11 @@ def run_spells(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_quantity(readings: DataFrame) -> DataFrame:
-    """Add `previous_mwh`: the unit's quantity one period earlier on the same date, if any."""
-    in_order = Window.partitionBy(UNIT, DAY).orderBy(PERIOD)
-    adjacent = F.lag(PERIOD).over(in_order) == F.col(PERIOD).cast("long") - 1
-    previous = F.when(adjacent, F.lag("quantity_mwh").over(in_order))
-    return readings.withColumn("previous_mwh", previous)
-
-
-def ramps(readings: DataFrame) -> DataFrame:
+def ramps(current_blocks: DataFrame) -> DataFrame:
     """How fast each unit's output moves between adjacent half hours, and how often it starts."""
     now, before = F.col("quantity_mwh"), F.col("previous_mwh")
     ramp = average_mw(now) - average_mw(before)
-    steps = with_previous_quantity(readings.where(now.isNotNull())).where(before.isNotNull())
+    steps = blocks.unpack(blocks.with_previous_period(current_blocks)).where(ramp.isNotNull())
     return steps.groupBy(UNIT).agg(
         F.count("*").alias("step_count"),
         F.max(above_zero(ramp)).alias("max_up_mw"),

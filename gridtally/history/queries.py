@@ -13,23 +13,23 @@ from gridtally.plans.models import Models
 
 def restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading whose settled value changed between pulls, with the size of the change."""
-    return revisions.restated_readings(Models(spark, data_dir).values_per_pull)
+    return revisions.restated_readings(Models(spark, data_dir).pull_blocks)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far restatements moved each operator's daily output since it was first reported."""
     models = Models(spark, data_dir)
-    return revisions.impact_by_operator(models.raw_readings, models.stage_units)
+    return revisions.impact_by_operator(models.pull_blocks, models.stage_units)
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each date's readings arrive and how long they keep changing."""
-    return revisions.publication_lag(Models(spark, data_dir).values_per_pull)
+    return revisions.publication_lag(Models(spark, data_dir).pull_blocks)
 
 
 def lookback_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much pulls of each age still add or revise, which shows how far back to pull."""
-    return revisions.yield_by_lag(Models(spark, data_dir).values_per_pull)
+    return revisions.yield_by_lag(Models(spark, data_dir).pull_blocks)
 
 
 def operator_period_as_known(
@@ -47,10 +47,10 @@ def unit_register_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_output_as_owned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily output credited to whoever held the unit then, beside the credit to today's holder."""
     models = Models(spark, data_dir)
-    return register.output_as_owned(models.stage_readings, models.units_per_pull)
+    return register.output_as_owned(models.quantities, models.units_per_pull)
 
 
 def unit_register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which units report without being registered, and which are registered but silent."""
     models = Models(spark, data_dir)
-    return register.reconciliation(models.stage_readings, models.stage_units)
+    return register.reconciliation(models.quantities, models.stage_units)

@@ -1,38 +1,38 @@
 """Restatements: values that a later pull reported differently.
 
-Raw rows are first reduced to one value per reading and pull, so a reading's history is as long as
-the number of pulls, however often a unit is sent within them.
+These start from blocks, which have one value per reading and pull. A reading's history is
+therefore as long as the number of pulls, however often a unit is sent within them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import utc_date
 from gridtally.functions.metrics import above_zero, metered
-from gridtally.operators.sequences import with_changes
-from gridtally.plans.staging import unit_owners
-from gridtally.sources.schemas import DAY, NAME, READING_KEY, UNIT
+from gridtally.plans import blocks
+from gridtally.plans.staging import attribute_readings
+from gridtally.sources.schemas import DAY, NAME, READING_KEY
 
 
-def revision_log(pull_values: DataFrame) -> DataFrame:
+def revision_log(pull_blocks: DataFrame) -> DataFrame:
     """One row for each change of a reading from one pull to the next, with both values."""
-    revised = _compared(pull_values).where("is_change")
+    revised = _compared(blocks.disputed(pull_blocks)).where("is_change")
     return revised.select(
         *READING_KEY,
         F.col("ingested_at").alias("revised_at"),
-        F.col("previous.ingested_at").alias("previous_at"),
-        F.col("previous.quantity_mwh").alias("old_mwh"),
+        "previous_at",
+        F.col("previous_mwh").alias("old_mwh"),
         F.col("quantity_mwh").alias("new_mwh"),
     )
 
 
-def restated_readings(pull_values: DataFrame) -> DataFrame:
+def restated_readings(pull_blocks: DataFrame) -> DataFrame:
     """One row for each reading that was ever revised, even if its first value came back."""
     first, latest = (pick("quantity_mwh", "ingested_at") for pick in (F.min_by, F.max_by))
     return (
-        _compared(pull_values)
+        _compared(blocks.disputed(pull_blocks))
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("pulls"),
@@ -46,34 +46,27 @@ def restated_readings(pull_values: DataFrame) -> DataFrame:
     )
 
 
-def impact_by_operator(raw_readings: DataFrame, units: DataFrame) -> DataFrame:
+def impact_by_operator(pull_blocks: DataFrame, units: DataFrame) -> DataFrame:
     """Each operator's daily generation as first reported and as it is now, where it has moved."""
-
-    def generated(order: Column) -> Column:
-        return above_zero(F.max(F.struct(order, "quantity_mwh"))["quantity_mwh"])
-
-    keys = raw_readings.groupBy(*READING_KEY).agg(
-        generated(-F.unix_micros("ingested_at")).alias("first"),
-        generated(F.col("ingested_at")).alias("current"),
-    )
+    first, current = above_zero(F.col("first_mwh")), above_zero(F.col("quantity_mwh"))
     return (
-        keys.join(unit_owners(units), UNIT)
+        blocks.unpack(attribute_readings(blocks.current(pull_blocks, "first_mwh"), units))
         .groupBy(DAY, NAME)
         .agg(
-            F.count_if(F.col("first") != F.col("current")).alias("changed_readings"),
-            F.sum("first").alias("first_mwh"),
-            F.sum("current").alias("current_mwh"),
-            metered(F.sum(F.col("current") - F.col("first"))).alias("delta_mwh"),
+            F.count_if(first != current).alias("changed_readings"),
+            F.sum(first).alias("first_mwh"),
+            F.sum(current).alias("current_mwh"),
+            metered(F.sum(current - first)).alias("delta_mwh"),
         )
         .where(F.col("changed_readings") > 0)
     )
 
 
-def publication_lag(pull_values: DataFrame) -> DataFrame:
+def publication_lag(pull_blocks: DataFrame) -> DataFrame:
     """How late each date's readings arrived, and for how long they kept changing."""
     lag, all_keys = F.col("lag_days"), F.sum("new_keys")
     return (
-        _news_per_pull(pull_values)
+        _news_per_pull(pull_blocks)
         .groupBy(DAY)
         .agg(
             F.count("*").alias("pulls"),
@@ -89,14 +82,14 @@ def publication_lag(pull_values: DataFrame) -> DataFrame:
     )
 
 
-def yield_by_lag(pull_values: DataFrame) -> DataFrame:
+def yield_by_lag(pull_blocks: DataFrame) -> DataFrame:
     """What pulls brought, by their age in days: new readings, revised ones, and the energy moved.
 
     Where `news_share` falls to nothing, a longer lookback only fetches what is already known.
     """
     news = F.sum("new_keys") + F.sum("revised_keys")
     return (
-        _news_per_pull(pull_values)
+        _news_per_pull(pull_blocks)
         .groupBy("lag_days")
         .agg(
             F.count("*").alias("pulls"),
@@ -109,14 +102,18 @@ def yield_by_lag(pull_values: DataFrame) -> DataFrame:
     )
 
 
-def _compared(pull_values: DataFrame) -> DataFrame:
-    return with_changes(pull_values, READING_KEY, "ingested_at", ["quantity_mwh"])
+def _compared(pull_blocks: DataFrame) -> DataFrame:
+    """Each pull's value of each reading, with `is_first` and `is_change`. Null equals only null."""
+    is_first = F.isnull("previous_at")
+    differs = ~F.col("quantity_mwh").eqNullSafe(F.col("previous_mwh"))
+    values = blocks.unpack(blocks.with_previous_pull(pull_blocks))
+    return values.withColumns({"is_first": is_first, "is_change": ~is_first & differs})
 
 
-def _news_per_pull(pull_values: DataFrame) -> DataFrame:
-    moved = above_zero(F.col("quantity_mwh")) - above_zero(F.col("previous.quantity_mwh"))
+def _news_per_pull(pull_blocks: DataFrame) -> DataFrame:
+    moved = above_zero(F.col("quantity_mwh")) - above_zero(F.col("previous_mwh"))
     return (
-        _compared(pull_values)
+        _compared(pull_blocks)
         .groupBy(DAY, "ingested_at")
         .agg(
             F.count("*").alias("keys"),

@@ -23,7 +23,7 @@ def fuel_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested technology for every unit, including those registered without a fuel."""
     models = Models(spark, data_dir)
     return fuel_types.infer_fuels(
-        fuel_types.unit_behaviour(models.stage_readings, models.stage_units, models.period_prices)
+        fuel_types.unit_behaviour(models.quantities, models.stage_units, models.period_prices)
     )
 
 

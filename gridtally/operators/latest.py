@@ -14,14 +14,7 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     Remaining ties go to the other columns in table order, so the choice never depends on
     partitioning or on a task being retried. This is an aggregate and not a ranking window: each
     input partition sends one row per key, however often that key repeats.
-
-    The `order_by` columns have an aggregate of their own. A consumer that uses only those lets
-    Catalyst drop the wide one, and the other columns are then neither read nor shuffled.
     """
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    winners = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order_by)).alias("_order"),
-        F.max(F.struct(*order_by, *others)).alias("_row"),
-    )
-    source = {name: f"_order.{name}" for name in order_by} | {n: f"_row.{n}" for n in others}
-    return winners.select([source.get(name, name) for name in rows.columns])
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_row"))
+    return winners.select([name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.plans import marts, staging
+from gridtally.plans import blocks, marts, staging
 from gridtally.sources import tables
 from gridtally.sources.scratch import materialize
 
@@ -58,10 +58,6 @@ class Models:
     def stage_prices(self) -> DataFrame:
         return staging.stage_prices(self.raw_prices)
 
-    @cached_property
-    def values_per_pull(self) -> DataFrame:
-        return staging.values_per_pull(self.raw_readings)
-
     @cached_property
     def units_per_pull(self) -> DataFrame:
         return staging.units_per_pull(self.raw_units)
@@ -74,9 +70,30 @@ class Models:
     def attribute_readings(self) -> DataFrame:
         return staging.attribute_readings(self.stage_readings, self.stage_units)
 
+    @cached_property
+    def pull_blocks(self) -> DataFrame:
+        return blocks.per_pull(self.raw_readings)
+
+    @cached_property
+    def current_blocks(self) -> DataFrame:
+        return blocks.current(self.pull_blocks)
+
+    @cached_property
+    def quantities(self) -> DataFrame:
+        """The keys and quantities of `stage_readings`, at a fraction of its shuffle."""
+        return blocks.unpack(self.current_blocks)
+
+    @cached_property
+    def attributed_blocks(self) -> DataFrame:
+        return staging.attribute_readings(self.current_blocks, self.stage_units)
+
+    @cached_property
+    def attributed_quantities(self) -> DataFrame:
+        return blocks.unpack(self.attributed_blocks)
+
     @cached_property
     def generation(self) -> DataFrame:
-        return staging.generation(self.attribute_readings)
+        return staging.generation(self.attributed_quantities)
 
     @cached_property
     def operator_period(self) -> DataFrame:

@@ -54,12 +54,6 @@ def period_prices(prices: DataFrame) -> DataFrame:
     return priced.groupBy(*PERIOD_KEY).agg(F.avg("price_gbp_per_mwh").alias("price"))
 
 
-def values_per_pull(raw_readings: DataFrame) -> DataFrame:
-    """What each pull said about each reading: its greatest quantity there."""
-    per_pull = raw_readings.groupBy(*READING_KEY, "ingested_at")
-    return per_pull.agg(F.max("quantity_mwh").alias("quantity_mwh"))
-
-
 def unit_owners(units: DataFrame) -> DataFrame:
     """What the register adds to a unit's readings. `fuel` is the fuel or its bucket."""
     return units.select(
@@ -75,7 +69,7 @@ def unit_owners(units: DataFrame) -> DataFrame:
 
 
 def attribute_readings(readings: DataFrame, units: DataFrame) -> DataFrame:
-    """Give current readings their unit's present operator, fuel and capacity.
+    """Give current readings, or blocks of them, their unit's present operator, fuel and capacity.
 
     The join is inner on purpose: supplier and demand units are not in the register. The register
     grows with the data, so there is no broadcast hint; Spark broadcasts it while its size allows

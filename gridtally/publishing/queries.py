@@ -22,7 +22,7 @@ def export_marts_csv(
     spark: SparkSession, data_dir: str, *, export_dir: str | None = None
 ) -> DataFrame:
     """Export the four half-hourly marts as CSV, and confirm from the files what was written."""
-    marts = Models(spark, data_dir).compute_once("generation").pick(EXPORTED_MARTS)
+    marts = Models(spark, data_dir).compute_once("attributed_blocks").pick(EXPORTED_MARTS)
     return export_marts(spark, marts, export_dir or work_folder(spark, "exports"))
 
 

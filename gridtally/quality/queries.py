@@ -17,7 +17,7 @@ from gridtally.sources.tables import read_table
 
 def check_failures_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which each declared check fails, which tells where to look."""
-    models = Models(spark, data_dir).compute_once("generation", "operator_period")
+    models = Models(spark, data_dir).compute_once("attributed_blocks", "operator_period")
     results = suite.run_checks(models.pick(suite.CHECKS), by=[DAY])
     return results.where(~F.col("passed")).drop("passed")
 
@@ -54,7 +54,9 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every raw reading and its energy on the way to the marts."""
     models = Models(spark, data_dir)
-    return readings.volume_reconciliation(models.raw_readings, models.raw_units)
+    return readings.volume_reconciliation(
+        models.raw_readings, models.current_blocks, models.raw_units
+    )
 
 
 def end_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def end_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are implausibly large by their own unit's history."""
-    return readings.spikes(Models(spark, data_dir).stage_readings)
+    return readings.spikes(Models(spark, data_dir).current_blocks)
 
 
 def join_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import calendar
-from gridtally.functions.metrics import metered, or_zero
+from gridtally.functions.metrics import metered
 from gridtally.functions.parsing import to_epoch_seconds
+from gridtally.plans import blocks
 from gridtally.sources.schemas import DAY, PERIOD, READING_KEY, UNIT
 
 HOUR_SECONDS = 3600
@@ -31,35 +32,38 @@ def null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def volume_reconciliation(raw_readings: DataFrame, raw_units: DataFrame) -> DataFrame:
+def volume_reconciliation(
+    raw_readings: DataFrame, current_blocks: DataFrame, raw_units: DataFrame
+) -> DataFrame:
     """The rows and energy of each date by their fate on the way to the marts.
 
-    A key's superseded rows are its totals less its current row, so raw rows need no ranking.
+    Every raw row is first booked as superseded, and the current ones are then transferred to their
+    own fates. Raw rows therefore need no ranking.
     """
-    keys = raw_readings.groupBy(*READING_KEY).agg(
-        F.max(F.struct("ingested_at", "quantity_mwh"))["quantity_mwh"].alias("current"),
-        F.count("*").alias("rows"),
-        F.count("quantity_mwh").alias("quantities"),
-        F.sum("quantity_mwh").alias("total"),
-    )
+    quantity = F.col("quantity_mwh")
+    totals = {"rows": F.count("*"), "quantities": F.count(quantity), "mwh": F.sum(quantity)}
+
+    def booked(rows: DataFrame, fate: Column) -> DataFrame:
+        return rows.groupBy(DAY, fate.alias("fate")).agg(*[it.alias(n) for n, it in totals.items()])
+
     registered = raw_units.select(F.col("elexon_bm_unit").alias(UNIT), F.lit(True).alias("known"))
-    current = F.col("current")
-    fate = (
+    current = booked(
+        blocks.unpack(current_blocks.join(registered.distinct(), UNIT, "left")),
         F.when(F.col("known").isNull(), "unregistered")
-        .when(current.isNull(), "null_quantity")
-        .when(current <= 0, "not_positive")
-        .otherwise("generation")
+        .when(quantity.isNull(), "null_quantity")
+        .when(quantity <= 0, "not_positive")
+        .otherwise("generation"),
+    )
+    superseded = F.lit("superseded")
+    both_sides = F.stack(F.lit(2), "fate", F.lit(1), superseded, F.lit(-1)).alias("fate", "sign")
+    entries = current.select(DAY, both_sides, *totals).unionByName(
+        booked(raw_readings, superseded).withColumn("sign", F.lit(1))
     )
-    has_older_value = F.col("quantities") > current.isNotNull().cast("int")
-    older_mwh = F.when(has_older_value, F.col("total") - or_zero(current))
-    current_part = [fate, F.lit(1).cast("long"), current]
-    older_part = [F.lit("superseded"), F.col("rows") - 1, older_mwh]
+    rows, quantities, mwh = (F.sum(F.col(name) * F.col("sign")) for name in totals)
     return (
-        keys.join(registered.distinct(), UNIT, "left")
-        .select(DAY, F.stack(F.lit(2), *current_part, *older_part).alias("fate", "rows", "mwh"))
-        .where(F.col("rows") > 0)
-        .groupBy(DAY, "fate")
-        .agg(F.sum("rows").alias("row_count"), metered(F.sum("mwh")).alias("quantity_mwh"))
+        entries.groupBy(DAY, "fate")
+        .agg(rows.alias("row_count"), F.when(quantities > 0, metered(mwh)).alias("quantity_mwh"))
+        .where(F.col("row_count") > 0)
     )
 
 
@@ -84,7 +88,7 @@ def end_time_verdicts(raw_readings: DataFrame) -> DataFrame:
 
 
 def spikes(
-    readings: DataFrame, factor: float = 5, percentile: int = 95, min_readings: int = 48
+    current_blocks: DataFrame, factor: float = 5, percentile: int = 95, min_readings: int = 48
 ) -> DataFrame:
     """Current readings above `factor` times their unit's usual high, a percentile of its output.
 
@@ -95,7 +99,8 @@ def spikes(
     whole_unit = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     at_percentile = F.col("position") == F.ceil(F.col("size") * percentile / 100)
     return (
-        readings.where(quantity > 0)
+        blocks.unpack(current_blocks.repartition(UNIT))
+        .where(quantity > 0)
         .withColumns(
             {"position": F.row_number().over(ascending), "size": F.count("*").over(whole_unit)}
         )

@@ -93,6 +93,9 @@ INPUT_TABLES = {
 
 HALF_HOUR = columns(settlement_date=DATE, settlement_period=INT)
 
+# What a pull says about a reading.
+READING_VALUE = columns(HALF_HOUR, bm_unit=TEXT, quantity_mwh=DOUBLE, ingested_at=TIME)
+
 MARTS = {
     "operator_period": columns(
         HALF_HOUR,

@@ -81,9 +81,14 @@ class DatedTable:
     schema: StructType
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """The stored rows, of all dates or only some."""
-        rows = read_if_present(self.spark, self.path, self.schema)
-        return rows if dates is None else rows.where(on_dates(dates))
+        """The stored rows, of all dates or only some. Other dates' folders are not even listed."""
+        if dates is None:
+            return read_if_present(self.spark, self.path, self.schema)
+        folders = [date_folder(self.path, day) for day in self.dates().intersection(dates)]
+        if not folders:
+            return literal_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(folders)).select(self.schema.names)
 
     def dates(self) -> set[date | None]:
         """The dates that have a folder."""
@@ -96,14 +101,13 @@ class DatedTable:
         row any more are emptied.
         """
         self.recover()
-        outdated = self.dates().intersection(covering)
-        old_files = set(self.read().inputFiles()) if outdated else set()
+        outdated = [date_folder(self.path, day) for day in self.dates().intersection(covering)]
+        for folder in outdated:
+            files.mark(self.spark, f"{folder}/_OUTDATED")
         self._swap_in(rows)
-        if old_files:
-            left_over = old_files.intersection(self.read().inputFiles())
-            for day in outdated & {_folder_date(file.split("/")[-2]) for file in left_over}:
-                nothing = literal_rows(self.spark, self.schema).drop(DAY)
-                replace_table(nothing, date_folder(self.path, day))
+        for folder in outdated:
+            if files.exists(self.spark, f"{folder}/_OUTDATED"):
+                replace_table(literal_rows(self.spark, self.schema).drop(DAY), folder)
 
     def rewrite_dates(
         self, dates: Collection[date | None], change: Callable[[DataFrame], DataFrame]

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridtally.sources.schemas import INPUT_TABLES
+from gridtally.sources.schemas import INPUT_TABLES, READING_VALUE
 from gridtally.sources.stores import BatchLog, DatedTable
-from gridtally.sources.tables import table_path
+from gridtally.sources.tables import name_readings, table_path
 
 
 class LiveJob(ABC):
@@ -71,6 +71,10 @@ class LiveJob(ABC):
         pattern = table_path(self.data_dir, "{" + table + "}")
         return self.spark.readStream.schema(INPUT_TABLES[table]).options(**options).parquet(pattern)
 
+    def arriving_readings(self) -> DataFrame:
+        """The stream of readings. A batch cannot prune its scan, so the columns are chosen here."""
+        return name_readings(self.arriving("readings")).select(READING_VALUE.names)
+
     def table(self, name: str, schema: StructType) -> DatedTable:
         """One of the job's tables that is rewritten by date."""
         return DatedTable(self.spark, table_path(self.out_dir, name), schema)

@@ -23,11 +23,12 @@ from gridtally.sources.schemas import DOUBLE, HALF_HOUR, MARTS, TEXT, columns
 from gridtally.sources.scratch import cached
 from gridtally.sources.stores import BatchLog, distinct_dates, on_dates
 from gridtally.sources.tables import Dates, name_prices
-from gridtally.streaming.readings import LatestReadings
+from gridtally.streaming.jobs import LiveJob
+from gridtally.streaming.state import CURRENT_BLOCKS
 
 
-class LiveMart(LatestReadings):
-    """A mart in which each date follows from that date's readings. The register is read as it is."""
+class LiveMart(LiveJob):
+    """A mart in which each date follows from its own readings and the register as it then is."""
 
     name: ClassVar[str]
     schema: ClassVar[StructType]
@@ -36,13 +37,16 @@ class LiveMart(LatestReadings):
     def derive(self, models: Models, dates: Dates) -> DataFrame:
         """The mart's rows for some dates, given the models of their current readings."""
 
+    def stream(self) -> DataFrame:
+        return self.arriving_readings()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rebuild(self.upsert(batch))
+        self.rebuild(CURRENT_BLOCKS.merge(self, batch))
 
     def rebuild(self, dates: Dates) -> None:
         """Replace some dates of the stored mart."""
         models = Models(self.spark, self.data_dir)
-        models.stage_readings = self.current.read(dates)
+        models.current_blocks = CURRENT_BLOCKS.table(self).read(dates)
         self.table(self.name, self.schema).replace_dates(self.derive(models, dates), covering=dates)
 
     def result(self) -> DataFrame:
@@ -100,8 +104,9 @@ class LiveMarketValue(LiveMart):
                 self.prices.append(prices, batch_id)
                 return distinct_dates(prices)
 
+        readings = batch.where(F.col("feed") == "readings")
         restated, repriced = run_together(
-            self.spark, lambda: self.upsert(batch.where(F.col("feed") == "readings")), log_prices
+            self.spark, lambda: CURRENT_BLOCKS.merge(self, readings), log_prices
         )
         self.rebuild(restated | repriced)
 

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import utc_date
 from gridtally.history.restatements import revision_log
-from gridtally.plans.staging import stage_readings, values_per_pull
 from gridtally.sources.schemas import DATE, DAY, DOUBLE, HALF_HOUR, INT, LONG, TEXT, TIME, columns
-from gridtally.sources.stores import DatedTable, distinct_dates, read_if_present, replace_table
-from gridtally.sources.tables import name_readings, table_path
+from gridtally.sources.stores import DatedTable, read_if_present, replace_table
+from gridtally.sources.tables import table_path
 from gridtally.streaming.jobs import LiveJob
+from gridtally.streaming.state import CURRENT_READINGS, PULL_BLOCKS
 
-_VALUES = columns(HALF_HOUR, bm_unit=TEXT, quantity_mwh=DOUBLE, ingested_at=TIME)
 _REVISIONS = columns(
     HALF_HOUR, bm_unit=TEXT, revised_at=TIME, previous_at=TIME, old_mwh=DOUBLE, new_mwh=DOUBLE
 )
@@ -34,23 +30,14 @@ _FEED_DAYS = columns(
 class LatestReadings(LiveJob):
     """Keeps the current value of every reading. The time of its pull decides, never arrival."""
 
-    @property
-    def current(self) -> DatedTable:
-        """One row per date, period and unit."""
-        return self.table("current_readings", _VALUES)
-
     def stream(self) -> DataFrame:
-        return name_readings(self.arriving("readings")).select(_VALUES.names)
+        return self.arriving_readings()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(batch)
-
-    def upsert(self, readings: DataFrame) -> set[date | None]:
-        """Merge readings into the current ones, and return the dates that they touch."""
-        return _merge(self.current, readings.select(_VALUES.names), stage_readings)
+        CURRENT_READINGS.merge(self, batch)
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        return CURRENT_READINGS.table(self).read()
 
 
 class RestatementLog(LiveJob):
@@ -61,12 +48,12 @@ class RestatementLog(LiveJob):
     """
 
     def stream(self) -> DataFrame:
-        return name_readings(self.arriving("readings")).select(_VALUES.names)
+        return self.arriving_readings()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        values = self.table("values_per_pull", _VALUES)
-        touched = _merge(values, batch, values_per_pull)
-        self._revisions.replace_dates(revision_log(values.read(touched)), covering=touched)
+        touched = PULL_BLOCKS.merge(self, batch)
+        entries = revision_log(PULL_BLOCKS.table(self).read(touched))
+        self._revisions.replace_dates(entries, covering=touched)
 
     def result(self) -> DataFrame:
         return self._revisions.read()
@@ -87,7 +74,7 @@ class FeedMonitor(LiveJob):
     def stream(self) -> DataFrame:
         day = utc_date(F.col("window.start"))
         return (
-            name_readings(self.arriving("readings"))
+            self.arriving_readings()
             .groupBy(F.window("ingested_at", "1 day"))
             .agg(
                 F.col("window.start").alias("window_start"),
@@ -106,12 +93,3 @@ class FeedMonitor(LiveJob):
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, table_path(self.out_dir, "feed_monitor"), _FEED_DAYS)
-
-
-def _merge(
-    table: DatedTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-) -> set[date | None]:
-    """Reduce new and stored rows of the same dates together. `reduce` must ignore repeats."""
-    touched = distinct_dates(rows)
-    table.rewrite_dates(touched, lambda stored: reduce(stored.unionByName(rows)))
-    return touched

@@ -41,7 +41,7 @@ def build(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdict:
     earlier build is read, so running again repairs a build that was stopped.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    models = Models(spark, data_dir).compute_once("generation")
+    models = Models(spark, data_dir).compute_once("attributed_blocks")
     warehouse.store(models, "operator_period", "fuel_mix")
     warehouse.store(models, "national_period", "operator_revenue", "operator_daily")
     return check(models, warehouse)

@@ -65,7 +65,7 @@ def quality_report(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run all declared checks without replacing any mart, and store and return the report."""
-    models = Models(spark, data_dir).compute_once("generation", "operator_period")
+    models = Models(spark, data_dir).compute_once("attributed_blocks", "operator_period")
     return check(models, _open(spark, warehouse_dir)).report
 
 

@@ -103,7 +103,7 @@ def _rebuild(models: Models, warehouse: Warehouse, touched: Dates) -> None:
         warehouse.store(models, "operator_daily", dates=touched)
         _correct_flags(warehouse.mart("operator_daily"), models.plant_days, touched)
 
-    warehouse.store(models.compute_once("generation"), "operator_period", "fuel_mix", dates=touched)
+    warehouse.store(models.compute_once("attributed_blocks"), "operator_period", "fuel_mix", dates=touched)
     run_together(
         warehouse.spark,
         lambda: warehouse.store(models, "national_period", "operator_revenue", dates=touched),
