@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from gridtally.ingestion.loaders import Load, load_prices, load_readings, load_units
 from gridtally.publishing.editions import publish_tabs
-from gridtally.publishing.tabs import TABS
 from gridtally.session import run_together
 from gridtally.sources.dates import LOOKBACK_DAYS
 from gridtally.sources.responses import PRICES, READINGS, Feed, last_pull_date
@@ -34,6 +33,8 @@ def run_daily(
     data_dir: str,
     warehouse_dir: str,
     tabs_dir: str,
+    sheets_dir: str | None = None,
+    *,
     lookback_days: int = LOOKBACK_DAYS,
     today: date | None = None,
 ) -> DailyRun:
@@ -41,7 +42,7 @@ def run_daily(
 
     Rejected pulls and failed checks are reported and stop nothing. Every stage can be repeated,
     so after a stop the job is simply run again. Without `today`, each feed's lookback ends on the
-    date of its newest pull.
+    date of its newest pull. Tabs that were never published start from the tables in `sheets_dir`.
     """
 
     def window(feed: Feed) -> dict:
@@ -55,5 +56,5 @@ def run_daily(
         lambda: load_prices(spark, landing_dir, data_dir, **window(PRICES)),
     )
     checks = build(spark, data_dir, warehouse_dir)
-    marts = Warehouse(spark, warehouse_dir).read(tab.name for tab in TABS)
-    return DailyRun(*loads, checks, publish_tabs(spark, marts, landing_dir, tabs_dir))
+    published = publish_tabs(Warehouse(spark, warehouse_dir), tabs_dir, sheets_dir)
+    return DailyRun(*loads, checks, published)

@@ -112,7 +112,8 @@ def foreign_store_profile(
 ) -> DataFrame:
     """Rows, nulls and energy per period in the last days of a store whose schemas have drifted."""
     last = max(folder_dates(spark, store_dir) - {None}, default=date.today())
-    stored = read_drifted(spark, store_dir, INPUT_TABLES["readings"], DateRange.ending(last, days))
+    dates = DateRange.ending(last, days).dates()
+    stored = read_drifted(spark, store_dir, INPUT_TABLES["readings"], dates)
     return (
         name_readings(stored)
         .groupBy(*PERIOD_KEY)

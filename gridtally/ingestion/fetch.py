@@ -1,0 +1,128 @@
+"""Requesting the feeds from the executors, and landing the replies.
+
+The final reply to every request is appended to the feed's landing table as it came, good or bad.
+Judging it is left to the loaders, so a fetch never fails because a server does. Requests only
+read, so a task that is lost can simply make them again.
+"""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from http.client import HTTPException
+from typing import NamedTuple
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridtally.plans.periods import period_grid
+from gridtally.sources.dates import DateRange
+from gridtally.sources.responses import PRICES, RETRYABLE_STATUSES, UNITS, Feed
+from gridtally.sources.schemas import DAY, INPUT_TABLES, INT, PERIOD, TEXT, columns
+from gridtally.sources.stores import literal_rows
+from gridtally.sources.tables import table_path
+
+logger = logging.getLogger(__name__)
+
+# Query strings: output is served by settlement period, prices by UTC day.
+READINGS_QUERY = "settlementDate=%s&settlementPeriod=%d"
+PRICES_QUERY = "from=%1$sT00:00Z&to=%1$sT23:59Z"
+
+_REQUEST = columns(request_date=TEXT, request_period=INT, url=TEXT)
+_ANSWERED = columns(_REQUEST, http_status=INT, body=TEXT)
+
+
+class Reply(NamedTuple):
+    """What a server answered. Both parts are None if it did not."""
+
+    http_status: int | None = None
+    body: str | None = None
+
+
+def http_get(url: str, timeout: float) -> Reply:
+    """Make one request."""
+    try:
+        try:
+            response = urlopen(Request(url, headers={"Accept": "application/json"}), None, timeout)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            return Reply(response.status, response.read().decode("utf-8", "replace"))
+    except (OSError, HTTPException) as error:
+        logger.warning("No reply from %s: %s", url, error)
+        return Reply()
+
+
+@dataclass(frozen=True)
+class Client:
+    """How to ask a server: how many requests at once, and how patiently. Times are in seconds."""
+
+    connections: int = 4
+    timeout: float = 30
+    attempts: int = 5
+    backoff: float = 1.5
+    get: Callable[[str, float], Reply] = http_get
+
+    def final_reply(self, url: str) -> Reply:
+        """Ask until the reply is one that asking again would not change, or attempts run out."""
+        reply = self.get(url, self.timeout)
+        for pause in (self.backoff**n for n in range(1, self.attempts)):
+            if reply.http_status not in (None, *RETRYABLE_STATUSES):
+                break
+            time.sleep(pause)
+            reply = self.get(url, self.timeout)
+        return reply
+
+    def answer(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add the final reply to each request. Bodies are large, so they are passed on singly."""
+        for batch in batches:
+            for place, url in enumerate(batch["url"]):
+                yield batch.iloc[[place]].assign(**self.final_reply(url)._asdict())
+
+
+def requests_for(spark: SparkSession, feed: Feed, url: str, dates: DateRange | None) -> DataFrame:
+    """The requests that make up one pull of each date, or one of the register."""
+    if feed is UNITS:
+        return literal_rows(spark, _REQUEST, [{"url": url}])
+    if dates is None:
+        raise ValueError(f"{feed.name} are requested by date")
+    grid = period_grid(spark.range(1).select(F.lit(dates.first), F.lit(dates.last)))
+    day = F.col(DAY).cast("string")
+    if feed is PRICES:
+        period, query = F.lit(None).cast("int"), F.format_string(PRICES_QUERY, day)
+    else:
+        period, query = F.col(PERIOD), F.format_string(READINGS_QUERY, day, PERIOD)
+    address = F.concat(F.lit(url + ("&" if "?" in url else "?")), query)
+    return grid.select(day, period, address).toDF(*_REQUEST.names).distinct()
+
+
+def fetch(
+    spark: SparkSession,
+    feed: Feed,
+    url: str,
+    landing_dir: str,
+    dates: DateRange | None = None,
+    client: Client | None = None,
+) -> datetime:
+    """Pull a feed from its `url` into its landing table, and return the time of the pull.
+
+    A date's requests, 50 at most, share a task and so a file. A pull therefore lands whole or
+    not at all, even if the job stops while it commits.
+    """
+    client, pulled_at = client or Client(), datetime.now(UTC)
+    landed = (
+        requests_for(spark, feed, url, dates)
+        .repartition(client.connections, "request_date")
+        .mapInPandas(client.answer, _ANSWERED)
+        .withColumn("pulled_at", F.lit(pulled_at))
+        .withColumn("response_id", F.xxhash64("pulled_at", "url"))
+        .select(INPUT_TABLES[feed.landing_table].names)
+    )
+    landed.write.mode("append").parquet(table_path(landing_dir, feed.landing_table))
+    return pulled_at

@@ -20,6 +20,7 @@ from gridtally.operators.flatten import flatten_records
 from gridtally.session import run_together
 from gridtally.sources import files
 from gridtally.sources.dates import DateRange
+from gridtally.sources.drift import read_drifted
 from gridtally.sources.responses import (
     DATE_ONLY,
     PRICES,
@@ -33,7 +34,7 @@ from gridtally.sources.responses import (
 )
 from gridtally.sources.schemas import DATE, DAY, INPUT_TABLES, columns
 from gridtally.sources.scratch import cached
-from gridtally.sources.stores import DatedTable, on_dates, replace_table
+from gridtally.sources.stores import DatedTable, folder_dates, on_dates, replace_table, swap_table
 from gridtally.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -56,12 +57,14 @@ def raw_store(spark: SparkSession, data_dir: str, feed: Feed) -> DatedTable:
 
 def import_history(spark: SparkSession, source_dir: str, data_dir: str, feed: Feed) -> DatedTable:
     """Fill the dates that a raw store lacks from another folder's table, and return the store."""
-    store = raw_store(spark, data_dir, feed)
-    store.recover()
-    history = read_table(spark, source_dir, feed.name)
-    filed = history.withColumn(DAY, F.col("settlementDate").cast("date"))
-    store.replace_dates(filed.where(~on_dates(store.dates())))
-    return store
+    return _fill(raw_store(spark, data_dir, feed), read_table(spark, source_dir, feed.name))
+
+
+def import_store(spark: SparkSession, store_dir: str, data_dir: str, feed: Feed) -> DatedTable:
+    """Fill the dates that a raw store lacks from another tool's store, whatever its schemas."""
+    dates = folder_dates(spark, store_dir)
+    history = read_drifted(spark, store_dir, INPUT_TABLES[feed.name], dates)
+    return _fill(raw_store(spark, data_dir, feed), history)
 
 
 def load_readings(
@@ -76,7 +79,7 @@ def load_readings(
 ) -> Load:
     """Replace each date of a range, or of a lookback, by its latest complete pull of output."""
     dates = DateRange.chosen(from_date, to_date, lookback_days, today)
-    return _load_dates(spark, landing_dir, data_dir, READINGS, dates)
+    return load_dates(spark, landing_dir, data_dir, READINGS, dates)
 
 
 def load_prices(
@@ -91,7 +94,27 @@ def load_prices(
 ) -> Load:
     """Replace each date of a range, or of a lookback, by its latest complete pull of prices."""
     dates = DateRange.chosen(from_date, to_date, lookback_days, today)
-    return _load_dates(spark, landing_dir, data_dir, PRICES, dates)
+    return load_dates(spark, landing_dir, data_dir, PRICES, dates)
+
+
+def load_dates(
+    spark: SparkSession, landing_dir: str, data_dir: str, feed: Feed, dates: DateRange
+) -> Load:
+    """Replace each of some dates by the feed's latest complete pull that has records for it."""
+    responses = feed.responses(spark, landing_dir).where(dates.holds(F.col("request_date")))
+    with cached(pulls.verdicts(_unwrap(responses, feed, DATE_ONLY))) as verdicts:
+        # One row for each date of the range.
+        choices = sorted(_choose(pulls.tally(verdicts), "request_date").collect())
+        chosen = [pulls.Pull(day, micros) for day, micros, _ in choices if micros is not None]
+        bad, _ = run_together(
+            spark,
+            lambda: _report(verdicts, data_dir, feed),
+            lambda: store_pulls(responses, chosen, feed, raw_store(spark, data_dir, feed)),
+        )
+    for choice in choices:
+        _log(feed, *choice)
+    replaced = [date.fromisoformat(pull.request_date) for pull in chosen]
+    return Load(replaced, sum(choice.rejected for choice in choices), bad)
 
 
 def load_units(spark: SparkSession, landing_dir: str, data_dir: str) -> Load:
@@ -106,7 +129,7 @@ def load_units(spark: SparkSession, landing_dir: str, data_dir: str) -> Load:
         chosen = unwrap(responses.where(pulls.pulled_at(micros)))
         with repeated_keys_allowed(spark):
             records = whole_records(chosen, F.col("pulled_at").alias("ingested_at"))
-            replace_table(flatten_records(records, "record", UNITS.record.names), path)
+            swap_table(flatten_records(records, "record", UNITS.record.names), path)
 
     with cached(pulls.verdicts(unwrap(responses), ["pulled_at"])) as verdicts:
         choice = _choose(pulls.tally(verdicts, ["pulled_at"])).first()
@@ -130,23 +153,11 @@ def store_pulls(
     store.replace_dates(records)
 
 
-def _load_dates(
-    spark: SparkSession, landing_dir: str, data_dir: str, feed: Feed, dates: DateRange
-) -> Load:
-    responses = feed.responses(spark, landing_dir).where(dates.holds(F.col("request_date")))
-    with cached(pulls.verdicts(_unwrap(responses, feed, DATE_ONLY))) as verdicts:
-        # One row for each date of the range.
-        choices = sorted(_choose(pulls.tally(verdicts), "request_date").collect())
-        chosen = [pulls.Pull(day, micros) for day, micros, _ in choices if micros is not None]
-        bad, _ = run_together(
-            spark,
-            lambda: _report(verdicts, data_dir, feed),
-            lambda: store_pulls(responses, chosen, feed, raw_store(spark, data_dir, feed)),
-        )
-    for choice in choices:
-        _log(feed, *choice)
-    replaced = [date.fromisoformat(pull.request_date) for pull in chosen]
-    return Load(replaced, sum(choice.rejected for choice in choices), bad)
+def _fill(store: DatedTable, history: DataFrame) -> DatedTable:
+    store.recover()
+    filed = history.withColumn(DAY, F.col("settlementDate").cast("date"))
+    store.replace_dates(filed.where(~F.coalesce(on_dates(store.dates()), F.lit(False))))
+    return store
 
 
 def _unwrap(responses: DataFrame, feed: Feed, record: StructType) -> DataFrame:

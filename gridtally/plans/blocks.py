@@ -1,7 +1,7 @@
-"""Resolving restatements on blocks: rows that hold 16 periods of one unit and date.
+"""Resolving restatements on blocks: rows that hold six hours of one unit's readings.
 
 Most readings have a key of their own, so grouping by it would shuffle nearly the whole table. A
-block carries its key once for 16 quantities, which shrinks every hash table, shuffle and join up
+block carries its key once for 12 quantities, which shrinks every hash table, shuffle and join up
 to the point where `unpack` turns blocks into readings again. Each step is a hash aggregate with a
 map-side part, so a reading that is sent a billion times leaves each task once per pull.
 
@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, StructField
 
 from gridtally.sources.schemas import DATE, DAY, DOUBLE, LONG, PERIOD, TEXT, UNIT, columns
 
-SLOTS = 16
+# Wider blocks shuffle less still, but the code generated for them outgrows the JIT compiler.
+SLOTS = 12
 BLOCK_KEY = (DAY, "first_period", UNIT)
 BLOCK = columns(
     settlement_date=DATE, first_period=LONG, bm_unit=TEXT, quantity_mwh=ArrayType(DOUBLE)

@@ -8,7 +8,6 @@ the last edition whole, on any file system.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +20,7 @@ from gridtally.sources import files
 from gridtally.sources.csv_files import read_csv, write_csv
 from gridtally.sources.scratch import materialize
 from gridtally.sources.stores import literal_rows
+from gridtally.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -84,15 +84,16 @@ class PublishedTab:
 
 
 def publish_tabs(
-    spark: SparkSession, marts: Mapping[str, DataFrame], sheets_dir: str, tabs_dir: str
+    warehouse: Warehouse, tabs_dir: str, sheets_dir: str | None = None
 ) -> dict[str, dict]:
-    """Publish both tabs side by side, and return each one's figures.
+    """Publish both tabs side by side from the stored marts, and return each one's figures.
 
     A tab that has no edition yet starts from its `sheet_<name>` table in `sheets_dir`, if any.
     """
+    spark, marts = warehouse.spark, warehouse.read(tab.name for tab in TABS)
 
     def publish(tab: Tab) -> tuple[str, dict]:
-        target = PublishedTab(spark, tab, tabs_dir)
-        return tab.name, target.publish(marts[tab.name], tab.sheet(spark, sheets_dir))
+        history = tab.sheet(spark, sheets_dir or tabs_dir)
+        return tab.name, PublishedTab(spark, tab, tabs_dir).publish(marts[tab.name], history)
 
     return dict(run_together(spark, *[partial(publish, tab) for tab in TABS]))

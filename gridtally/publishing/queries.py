@@ -43,8 +43,9 @@ def publish_fuel_mix(
 def daily_run(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Run the morning job, from landed responses to both tabs, and return the daily tab."""
     out_dir = out_dir or work_folder(spark, "daily")
-    run_daily(spark, data_dir, f"{out_dir}/raw", f"{out_dir}/warehouse", f"{out_dir}/tabs")
-    return PublishedTab(spark, OPERATOR_DAILY, f"{out_dir}/tabs").read()
+    raw_dir, warehouse_dir, tabs_dir = (f"{out_dir}/{it}" for it in ("raw", "warehouse", "tabs"))
+    run_daily(spark, data_dir, raw_dir, warehouse_dir, tabs_dir, sheets_dir=data_dir)
+    return PublishedTab(spark, OPERATOR_DAILY, tabs_dir).read()
 
 
 def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:

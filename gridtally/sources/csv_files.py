@@ -21,12 +21,12 @@ _DIALECT = {
 _NO_VALUE = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder by CSV files with a header each. Nulls are empty fields, dates ISO.
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files with a header each. Nulls are empty fields, dates ISO.
 
     File names sort in the order of the rows.
     """
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer = rows.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(path)
 
 

@@ -17,16 +17,16 @@ from pyspark.sql.types import StructType
 
 from gridtally.operators.align import conform, union_all
 from gridtally.session import run_together
-from gridtally.sources.dates import DateRange
 from gridtally.sources.stores import date_folder, folder_dates, literal_rows
+from gridtally.sources.tables import Dates
 
 
 def read_drifted(
-    spark: SparkSession, store_dir: str, schema: StructType, dates: DateRange
+    spark: SparkSession, store_dir: str, schema: StructType, dates: Dates
 ) -> DataFrame:
-    """The rows of a range of dates under one schema. Other dates' folders are not opened."""
-    present = folder_dates(spark, store_dir).intersection(dates.dates())
-    folders = [date_folder(store_dir, day) for day in sorted(present)]
+    """The rows of some dates under one schema. Other dates' folders are not opened."""
+    present = folder_dates(spark, store_dir).intersection(dates)
+    folders = sorted(date_folder(store_dir, day) for day in present)
     paths_by_shape = defaultdict(list)
     for shapes in run_together(spark, *[partial(_shapes, spark, [path]) for path in folders]):
         for shape, paths in shapes:

@@ -23,6 +23,9 @@ from gridtally.sources.schemas import DAY
 
 logger = logging.getLogger(__name__)
 
+# The partition column of a swapped table, which has just one folder.
+SNAPSHOT = "stored_snapshot"
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,6 +49,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def swap_table(rows: DataFrame, path: str) -> None:
+    """Replace a table whose readers must never find it half-written. No rows change nothing."""
+    _overwrite_folders(rows.withColumn(SNAPSHOT, F.lit("current")), path, SNAPSHOT)
+
+
 def on_dates(dates: Collection[date | None]) -> Column:
     """Whether a row's settlement date is one of these; None stands for a missing date."""
     known = F.col(DAY).isin([day for day in dates if day is not None])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import utc_date
 from gridtally.history.restatements import revision_log
 from gridtally.sources.schemas import DATE, DAY, DOUBLE, HALF_HOUR, INT, LONG, TEXT, TIME, columns
-from gridtally.sources.stores import DatedTable, read_if_present, replace_table
+from gridtally.sources.stores import DatedTable, read_if_present, swap_table
 from gridtally.sources.tables import table_path
 from gridtally.streaming.jobs import LiveJob
 from gridtally.streaming.state import CURRENT_READINGS, PULL_BLOCKS
@@ -89,7 +89,7 @@ class FeedMonitor(LiveJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table_path(self.out_dir, "feed_monitor"))
+        swap_table(batch, table_path(self.out_dir, "feed_monitor"))
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, table_path(self.out_dir, "feed_monitor"), _FEED_DAYS)

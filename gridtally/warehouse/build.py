@@ -44,12 +44,18 @@ def build(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdict:
     models = Models(spark, data_dir).compute_once("attributed_blocks")
     warehouse.store(models, "operator_period", "fuel_mix")
     warehouse.store(models, "national_period", "operator_revenue", "operator_daily")
-    return check(models, warehouse)
+    return check(models.pick(CHECKS), warehouse)
 
 
-def check(models: Models, warehouse: Warehouse) -> Verdict:
-    """Run every declared check, and store the results as `quality_report`."""
-    report = replace_table(run_checks(models.pick(CHECKS)), warehouse.path("quality_report"))
+def check_stored(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdict:
+    """Check the live prices and the marts as they are stored, for instance after a refresh."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return check(Models(spark, data_dir).pick(["stage_prices"]) | warehouse.read(), warehouse)
+
+
+def check(models: Mapping[str, DataFrame], warehouse: Warehouse) -> Verdict:
+    """Run every check declared on these models, and store the results as `quality_report`."""
+    report = replace_table(run_checks(models), warehouse.path("quality_report"))
     failures = report.where(~F.col("passed")).drop("passed").collect()
     for failure in failures:
         logger.warning("%s: %s on %s failed %d time(s)", *failure)

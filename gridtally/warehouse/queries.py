@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.plans.models import Models
+from gridtally.quality.suite import CHECKS
 from gridtally.sources.scratch import work_folder
 from gridtally.sources.stores import on_dates
 from gridtally.warehouse.build import build, check, summarize
@@ -66,7 +67,7 @@ def quality_report(
 ) -> DataFrame:
     """Run all declared checks without replacing any mart, and store and return the report."""
     models = Models(spark, data_dir).compute_once("attributed_blocks", "operator_period")
-    return check(models, _open(spark, warehouse_dir)).report
+    return check(models.pick(CHECKS), _open(spark, warehouse_dir)).report
 
 
 def gated_build(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.plans.models import Models
 from gridtally.session import run_together
+from gridtally.sources import files
 from gridtally.sources.schemas import MARTS
 from gridtally.sources.stores import DatedTable
 from gridtally.sources.tables import Dates, table_path
@@ -31,8 +32,12 @@ class Warehouse:
         return DatedTable(self.spark, self.path(name), MARTS[name])
 
     def read(self, names: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
-        """The stored rows of several marts."""
-        return {name: self.mart(name).read() for name in names}
+        """The stored rows of several marts. One that was never built must not pass for empty."""
+        tables = {name: self.mart(name) for name in names}
+        for table in tables.values():
+            if not files.exists(self.spark, table.path):
+                raise FileNotFoundError(f"{table.path} has not been built")
+        return {name: table.read() for name, table in tables.items()}
 
     def store(self, models: Models, *names: str, dates: Dates | None = None) -> None:
         """Store marts side by side, in full or for `dates`, and let later models build on them."""
