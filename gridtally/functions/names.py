@@ -7,10 +7,10 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Legal forms, as they read once dots and accents are gone.
+# Legal forms, as they read once dots and accents are gone: "S.à r.l." leaves "sa" and "rl".
 LEGAL_FORMS = tuple(
     "ab ag and aps as asa bv co company corp corporation dac gmbh inc kg limited llc llp lp ltd "
-    "nv oy plc sa sarl sas se spa the".split()
+    "nv oy plc rl sa sarl sas se spa the".split()
 )
 
 # Remarks in brackets, and clauses that name other parties.

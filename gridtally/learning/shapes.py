@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -15,11 +15,8 @@ from gridtally.functions.metrics import or_zero
 from gridtally.learning.features import FEATURE_DECIMALS, in_fixed_order
 from gridtally.operators.regression import dot
 from gridtally.session import run_together
-from gridtally.sources.schemas import DOUBLE, INT, NAME, PERIOD, TEXT, columns
+from gridtally.sources.schemas import NAME, PERIOD
 from gridtally.sources.scratch import cached, materialize
-from gridtally.sources.stores import literal_rows
-
-_CLUSTERED = columns(lead_party_name=TEXT, cluster_id=INT, distance=DOUBLE)
 
 
 def daily_profiles(generation: DataFrame) -> DataFrame:
@@ -44,28 +41,34 @@ def daily_profiles(generation: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
     """Cluster profiles with k-means, and give each its distance from its cluster's mean.
 
-    The best of several seeded attempts is kept. Clusters are numbered by the time of their peak.
+    The best of several seeded attempts is kept. Clusters are numbered by the time of their peak,
+    and there are fewer of them only if there are fewer different profiles.
     """
-    spark = profiles.sparkSession
     rounded = F.transform("profile", lambda share: F.round(share, FEATURE_DECIMALS))
     points = materialize(profiles).withColumn("features", array_to_vector(rounded))
-    count = points.count()
-    if not count:
-        return literal_rows(spark, _CLUSTERED)
-    trainers = [
-        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-6, maxIter=1000)
-        for seed in range(attempts)
-    ]
-    with cached(in_fixed_order(points, NAME, count).select("features")) as training:
-        fits = run_together(spark, *[partial(trainer.fit, training) for trainer in trainers])
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, FEATURE_DECIMALS))
+    count, different = points.agg(F.count("*"), F.count_distinct(F.xxhash64(rounded))).first()
+    if different < 2:
+        assigned = points.withColumn("cluster_id", F.lit(0))
+    else:
+        training = in_fixed_order(points, NAME, count).select("features")
+        model = _best_fit(training, min(clusters, different), attempts)
+        shapes = [(centre.argmax(), centre.tolist()) for centre in model.clusterCenters()]
+        numbers = F.lit([sorted(shapes).index(shape) for shape in shapes])
+        assigned = model.transform(points).withColumn("cluster_id", numbers[F.col("prediction")])
 
-    shapes = [(centre.argmax(), centre.tolist()) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(shapes).index(shape) for shape in shapes])
-    assigned = best.transform(points).withColumn("cluster_id", numbers[F.col("prediction")])
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
     gap = F.zip_with("profile", "mean", lambda share, usual: share - usual)
     # One row per cluster is broadcast.
     measured = assigned.join(F.broadcast(means), "cluster_id")
     return measured.select(NAME, "cluster_id", F.sqrt(dot(gap, gap)).alias("distance"))
+
+
+def _best_fit(training: DataFrame, clusters: int, attempts: int) -> KMeansModel:
+    trainers = [
+        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-6, maxIter=1000)
+        for seed in range(attempts)
+    ]
+    with cached(training):
+        fits = run_together(training.sparkSession, *[partial(it.fit, training) for it in trainers])
+    return min(fits, key=lambda fit: round(fit.summary.trainingCost, FEATURE_DECIMALS))

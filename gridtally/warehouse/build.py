@@ -14,8 +14,10 @@ from gridtally.operators.align import union_labelled
 from gridtally.plans.marts import ENERGY_COLUMNS
 from gridtally.plans.models import Models
 from gridtally.quality.suite import CHECKS, run_checks
+from gridtally.session import run_together
 from gridtally.sources.schemas import DAY
 from gridtally.sources.stores import replace_table
+from gridtally.warehouse import applied
 from gridtally.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,13 +39,16 @@ class Verdict:
 def build(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdict:
     """Replace all five marts, check the stored tables and store the report.
 
-    Restatements are resolved and the register is joined once for the whole build. Nothing of an
-    earlier build is read, so running again repairs a build that was stopped.
+    Nothing of an earlier build is read, so running again repairs a build that was stopped. Later
+    refreshes carry on from this one.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    models = Models(spark, data_dir).compute_once("attributed_blocks")
-    warehouse.store(models, "operator_period", "fuel_mix")
-    warehouse.store(models, "national_period", "operator_revenue", "operator_daily")
+    warehouse, models = Warehouse(spark, warehouse_dir), Models(spark, data_dir)
+    # Opening the tables here makes both jobs see the same files, even while more are landing.
+    models.pick(["raw_readings", "stage_units", "stage_prices"])
+    state, _ = run_together(
+        spark, lambda: applied.ingestion_state(models), lambda: warehouse.store_all(models)
+    )
+    applied.record(state, warehouse)
     return check(models.pick(CHECKS), warehouse)
 
 

@@ -1,36 +1,22 @@
-"""Bringing stored marts up to date by rebuilding only the dates whose raw rows have changed.
-
-The table `applied_ingestion` records, for each feed and date, how many raw rows the marts were
-built from and a checksum of their pull times. Unlike a single high-water mark, this also notices
-an old pull that arrives late and a date that was replaced or compacted. It is written last, so a
-stopped refresh is simply done again.
-"""
+"""Bringing stored marts up to date by rebuilding only the dates whose raw rows have changed."""
 
 from __future__ import annotations
 
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.operators.align import union_labelled
-from gridtally.plans import marts
+from gridtally.plans.marts import flag_generators
 from gridtally.plans.models import Models
-from gridtally.session import run_together
-from gridtally.sources.schemas import DATE, DAY, LONG, NAME, PARTY, TEXT, TIME, columns
-from gridtally.sources.scratch import materialize
-from gridtally.sources.stores import DatedTable, distinct_dates, read_if_present, replace_table
+from gridtally.sources.stores import distinct_dates
 from gridtally.sources.tables import Dates
+from gridtally.warehouse import applied
 from gridtally.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_APPLIED = columns(
-    feed=TEXT, settlement_date=DATE, row_count=LONG, checksum=LONG, last_ingested_at=TIME
-)
-_PLANT_DAYS = columns(settlement_date=DATE, lead_party_name=TEXT)
-
 
 def refresh(
     spark: SparkSession,
@@ -40,8 +26,7 @@ def refresh(
 ) -> set[date | None]:
     """Make the stored marts equal a full build, and return the dates that were rebuilt.
 
-    A change of owner, fuel or capacity in the register applies to all of history, and so touches
-    every date. `readings_before` leaves readings ingested from that moment on for a later refresh.
+    `readings_before` leaves readings ingested from that moment on for a later refresh.
     """
 
     def models_of(dates: Dates | None) -> Models:
@@ -52,69 +37,24 @@ def refresh(
         return models
 
     warehouse = Warehouse(spark, warehouse_dir)
-    applied_path = warehouse.path("applied_ingestion")
-    present = materialize(_ingestion_state(models_of(None)))
-    touched = _touched_dates(present, read_if_present(spark, applied_path, _APPLIED), warehouse)
+    state = applied.ingestion_state(models_of(None))
+    touched = applied.changed_dates(state, warehouse)
     logger.info("Rebuilding %d date(s)", len(touched))
     if touched:
-        _rebuild(models_of(touched), warehouse, touched)
-        replace_table(present, applied_path)
+        warehouse.store_all(models_of(touched), touched)
+        _correct_flags(warehouse, touched)
+        applied.record(state, warehouse)
     return touched
 
 
-def _ingestion_state(models: Models) -> DataFrame:
-    def per_date(rows: DataFrame, day: Column, *content: str) -> DataFrame:
-        return rows.groupBy(day.alias(DAY)).agg(
-            F.count("*").alias("row_count"),
-            # 24 bits a row leave the sum room for a trillion rows a date.
-            F.sum(F.shiftright(F.xxhash64(*content), 40)).alias("checksum"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-
-    register = ["elexon_bm_unit", NAME, PARTY, "fuel_type", "generation_capacity"]
-    units = models.stage_units.withColumn("entry", F.to_json(F.struct(*register)))
-    states = {
-        "readings": per_date(models.raw_readings, F.col(DAY), "ingested_at"),
-        "prices": per_date(models.stage_prices, F.col(DAY), "ingested_at"),
-        "units": per_date(units, F.lit(None).cast("date"), "entry"),
-    }
-    return union_labelled(states, "feed")
-
-
-def _touched_dates(present: DataFrame, applied: DataFrame, warehouse: Warehouse) -> set:
-    # Both tables have one row per feed and date.
-    now, then = (set(state.drop("last_ingested_at").collect()) for state in (present, applied))
-    if any(row.feed == "units" for row in now ^ then):
-        return {row[DAY] for row in now if row.feed == "readings"} | _built_dates(warehouse)
-    metered = {row[DAY] for row in now | then if row.feed == "readings"}
-    return metered & {row[DAY] for row in now ^ then}
-
-
-def _built_dates(warehouse: Warehouse) -> set:
-    return warehouse.mart("operator_period").dates()
-
-
-def _rebuild(models: Models, warehouse: Warehouse, touched: Dates) -> None:
-    plant = DatedTable(warehouse.spark, warehouse.path("plant_days"), _PLANT_DAYS)
-
-    def store_daily() -> None:
-        plant.replace_dates(models.plant_days, covering=touched)
-        models.plant_days = plant.read()
-        warehouse.store(models, "operator_daily", dates=touched)
-        _correct_flags(warehouse.mart("operator_daily"), models.plant_days, touched)
-
-    warehouse.store(models.compute_once("attributed_blocks"), "operator_period", "fuel_mix", dates=touched)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.store(models, "national_period", "operator_revenue", dates=touched),
-        store_daily,
-    )
-
-
-def _correct_flags(daily: DatedTable, plant: DataFrame, touched: Dates) -> None:
+def _correct_flags(warehouse: Warehouse, touched: Dates) -> None:
     """The generator flag spans all dates: rewrite the untouched ones on which it has turned."""
+    daily = warehouse.mart("operator_daily")
     untouched = daily.dates().difference(touched)
-    compared = marts.flag_generators(daily.read(untouched), plant, "flag_now")
+    if not untouched:
+        return
+    plant = warehouse.plant_days.read()
+    compared = flag_generators(daily.read(untouched), plant, "flag_now")
     stale = distinct_dates(compared.where(F.col("flag_now") != F.col("is_physical_generator")))
     if stale:
-        daily.rewrite_dates(stale, lambda rows: marts.flag_generators(rows, plant))
+        daily.rewrite_dates(stale, lambda rows: flag_generators(rows, plant))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.plans.models import Models
 from gridtally.session import run_together
 from gridtally.sources import files
-from gridtally.sources.schemas import MARTS
+from gridtally.sources.schemas import DATE, MARTS, TEXT, columns
 from gridtally.sources.stores import DatedTable
 from gridtally.sources.tables import Dates, table_path
 
@@ -31,6 +31,12 @@ class Warehouse:
         """A mart's table."""
         return DatedTable(self.spark, self.path(name), MARTS[name])
 
+    @property
+    def plant_days(self) -> DatedTable:
+        """Who ran plant on which date. It spares a refresh from reading the whole fuel mix."""
+        schema = columns(settlement_date=DATE, lead_party_name=TEXT)
+        return DatedTable(self.spark, self.path("plant_days"), schema)
+
     def read(self, names: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
         """The stored rows of several marts. One that was never built must not pass for empty."""
         tables = {name: self.mart(name) for name in names}
@@ -43,8 +49,29 @@ class Warehouse:
         """Store marts side by side, in full or for `dates`, and let later models build on them."""
 
         def store_one(name: str, rows: DataFrame) -> None:
-            table = self.mart(name)
-            table.replace_dates(rows, covering=table.dates() if dates is None else dates)
-            setattr(models, name, table.read(dates))
+            _replace(self.mart(name), rows, dates)
+            setattr(models, name, self.mart(name).read(dates))
 
         run_together(self.spark, *[partial(store_one, *it) for it in models.pick(names).items()])
+
+    def store_all(self, models: Models, dates: Dates | None = None) -> None:
+        """Store the five marts, parents first, in full or for `dates`.
+
+        Restatements are resolved and the register is joined once for all of them.
+        """
+
+        def store_fuels() -> None:
+            self.store(models, "fuel_mix", dates=dates)
+            _replace(self.plant_days, models.plant_days, dates)
+            models.plant_days = self.plant_days.read()
+
+        def store_operators() -> None:
+            self.store(models, "operator_period", dates=dates)
+
+        models.compute_once("attributed_blocks")
+        run_together(self.spark, store_fuels, store_operators)
+        self.store(models, "national_period", "operator_revenue", "operator_daily", dates=dates)
+
+
+def _replace(table: DatedTable, rows: DataFrame, dates: Dates | None) -> None:
+    table.replace_dates(rows, covering=table.dates() if dates is None else dates)

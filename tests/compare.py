@@ -15,7 +15,7 @@ from gridtally.sources.schemas import INPUT_TABLES
 from gridtally.sources.tables import table_path
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, with_definitions: bool = True) -> pa.Table:
     """Run SQL on a data folder's tables. It may select from the library's definitions."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
@@ -24,7 +24,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
                 files = f"{path}/**/*.parquet" if path.is_dir() else path
                 source = f"read_parquet('{files}', hive_partitioning = false)"
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
-        return pa.table(connection.sql(standalone(statement)))
+        return pa.table(connection.sql(standalone(statement) if with_definitions else statement))
 
 
 def as_tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

@@ -1,0 +1,78 @@
+"""Fetching, with functions in place of a server. The address and all replies are made up."""
+
+import io
+import json
+from datetime import date
+from unittest.mock import Mock, patch
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
+
+import pytest
+
+from gridtally.ingestion.fetch import Client, Reply, fetch, http_get, requests_for
+from gridtally.ingestion.loaders import load_dates
+from gridtally.sources.dates import DateRange
+from gridtally.sources.responses import PRICES, READINGS, UNITS
+from gridtally.sources.tables import scan_readings
+from tests.compare import assert_rows
+from tests.tables import record
+
+URL = "https://feeds.invalid/data"
+LONG_DAY = date(2026, 10, 25)
+
+
+def replies_of(*statuses):
+    get = Mock(side_effect=[Reply(status, "[]") for status in statuses])
+    with patch("time.sleep") as sleep:
+        reply = Client(get=get).final_reply(URL)
+    return reply.http_status, [call.args[0] for call in sleep.call_args_list]
+
+
+def test_passing_faults_are_retried_with_growing_pauses():
+    assert replies_of(None, 429, 200) == (200, [1.5, 2.25])
+
+
+def test_a_refusal_is_not_retried():
+    assert replies_of(404) == (404, [])
+
+
+def test_the_last_reply_stands_when_attempts_run_out():
+    assert replies_of(500, 502, 503, 504, 429)[0] == 429
+
+
+@pytest.mark.parametrize(
+    ("outcome", "expected"),
+    [
+        (addinfourl(io.BytesIO('["Ø"]'.encode()), {}, URL, 200), Reply(200, '["Ø"]')),
+        (HTTPError(URL, 503, "busy", {}, io.BytesIO(b"<html>")), Reply(503, "<html>")),
+        (TimeoutError(), Reply()),
+    ],
+)
+def test_every_outcome_of_a_request_is_a_reply(outcome, expected):
+    with patch("gridtally.ingestion.fetch.urlopen", side_effect=[outcome]):
+        assert http_get(URL, 1) == expected
+
+
+def test_prices_are_requested_by_utc_day_and_the_register_whole(spark):
+    prices = requests_for(spark, PRICES, f"{URL}?format=json", DateRange(LONG_DAY, LONG_DAY))
+    query = "format=json&from=2026-10-25T00:00Z&to=2026-10-25T23:59Z"
+    assert_rows(prices, [("2026-10-25", None, f"{URL}?{query}")])
+    assert_rows(requests_for(spark, UNITS, URL, None), [(None, None, URL)])
+
+
+def test_all_periods_of_a_long_day_load_and_a_date_with_a_timeout_does_not(spark, tmp_path):
+    def get(url, timeout):
+        day, period = dict(parse_qsl(urlsplit(url).query)).values()
+        if (day, period) == ("2026-10-24", "7"):
+            return Reply()
+        return Reply(200, json.dumps([record("A", 1.0, day, int(period))]))
+
+    folder, dates = str(tmp_path), DateRange.ending(LONG_DAY, 2)
+    pulled_at = fetch(spark, READINGS, URL, folder, dates, Client(backoff=0, get=get))
+    assert READINGS.responses(spark, folder).select("response_id").distinct().count() == 48 + 50
+    assert load_dates(spark, folder, folder, READINGS, dates).rejected_pulls == 1
+    assert_rows(
+        scan_readings(spark, folder).select("settlement_date", "settlement_period", "ingested_at"),
+        [(LONG_DAY, period, pulled_at) for period in range(1, 51)],
+    )
