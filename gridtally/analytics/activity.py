@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import week_start
+from gridtally.operators.align import union_labelled
 from gridtally.sources.dates import DateRange
 from gridtally.sources.schemas import DAY, UNIT
 
@@ -27,9 +28,10 @@ def active_units(sketches: DataFrame, dates: DateRange) -> int:
 
 def active_units_by_level(sketches: DataFrame) -> DataFrame:
     """The estimated number of units that ran per date, per week and overall."""
-    starts = {"day": F.col(DAY), "week": week_start(F.col(DAY)), "all": F.lit(None).cast("date")}
-    levels = sketches.withColumns(starts).unpivot("sketch", list(starts), "level", "start_date")
-    return levels.groupBy("level", "start_date").agg(_estimate().alias("active_units"))
+    starts = {"day": F.col(DAY), "week": week_start(F.col(DAY))}
+    units = _estimate().alias("active_units")
+    dated = {n: sketches.groupBy(it.alias("start_date")).agg(units) for n, it in starts.items()}
+    return union_labelled(dated | {"all": sketches.agg(units)}, "level")
 
 
 def _estimate() -> Column:

@@ -83,14 +83,11 @@ def head_to_head(name_periods: DataFrame, count: int = 10) -> DataFrame:
     top = totals.orderBy(*_largest_first()).limit(count)
     leaders = top.agg(F.sort_array(F.collect_list(NAME))).scalar()
     seats = range(1, count + 1)
+    outputs = [sum_where(F.col("seat") == seat, F.col("output_mwh")) for seat in seats]
     series = (
         name_periods.withColumn("seat", F.array_position(leaders, F.col(NAME)))
         .groupBy(*PERIOD_KEY)
-        .agg(
-            F.array(
-                *[or_zero(metered(sum_where(F.col("seat") == n, F.col("output_mwh")))) for n in seats]
-            ).alias("outputs")
-        )
+        .agg(F.transform(F.array(*outputs), lambda mwh: or_zero(metered(mwh))).alias("outputs"))
     )
     seat_a, seat_b = F.col("pair")[0], F.col("pair")[1]
     a, b = F.element_at("outputs", seat_a), F.element_at("outputs", seat_b)

@@ -5,6 +5,8 @@ Spark's own casts are too kind for this: they take 'nan', '12d' and '2026' for v
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType
@@ -16,14 +18,15 @@ _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ?\z"
 
 def to_number(text: Column) -> Column:
     """A finite number in decimal or exponent notation, with or without spaces around it."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    # Spark parses the text only once if the condition itself uses the value twice.
+    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
 
 
 def to_whole_number(text: Column, kind: DataType) -> Column:
     """A number without a fraction that fits the integer type, so '7', ' 7 ' and '7.0' agree."""
     value = to_number(text)
-    return F.when(value % 1 == 0, value.try_cast(kind))
+    return F.when(F.rint(value) == value, value.try_cast(kind))
 
 
 def to_type(text: Column, kind: DataType) -> Column:

@@ -6,7 +6,8 @@ WITH landed AS (
 ), parsed AS (
     -- DuckDB also takes trailing commas, NaN and Infinity, which are not JSON.
     SELECT *, if(
-        NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[]}]|nan|inf'),
+        NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'),
+            '(?i),\s*[]}]|nan|inf'),
         TRY_CAST(body AS JSON), NULL
     ) AS document
     FROM landed

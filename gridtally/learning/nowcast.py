@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.analytics.fuels import FUEL, fuel_grid
 from gridtally.functions.metrics import above_zero, metered, or_zero
 from gridtally.learning.features import calendar_features, clipped, day_fraction, price_quantiles
+from gridtally.operators.align import union_all
 from gridtally.operators.regression import dot, feature_array, fit_ridge
 from gridtally.sources.schemas import DAY, PERIOD, PERIOD_KEY
 from gridtally.sources.scratch import materialize
@@ -46,11 +47,24 @@ def market_conditions(half_hours: DataFrame, period_prices: DataFrame) -> DataFr
     )
 
 
+def unpublished(fuel_periods: DataFrame, period_prices: DataFrame) -> DataFrame:
+    """Predict the priced half hours that follow the last date with generation."""
+    output = materialize(fuel_periods)
+    hidden = F.col(DAY) > (output.agg(F.max(DAY)).first()[0] or date.max)
+    awaited = period_prices.where(hidden).select(*PERIOD_KEY)
+    return _predict(union_all([output, awaited]), period_prices, hidden).drop("actual_mwh")
+
+
 def backtest(fuel_periods: DataFrame, period_prices: DataFrame, hidden_days: int = 7) -> DataFrame:
-    """Hide the last dates with generation, predict them from the rest, and show the truth beside."""
+    """Hide the last dates with generation, predict them, and show the truth beside."""
     output = materialize(fuel_periods)
     last_dates = output.select(DAY).distinct().dropna().orderBy(F.desc(DAY)).take(hidden_days)
     hidden = F.col(DAY) >= min((row[DAY] for row in last_dates), default=date.max)
+    return _predict(output, period_prices, hidden)
+
+
+def _predict(output: DataFrame, period_prices: DataFrame, hidden: Column) -> DataFrame:
+    """Fit every fuel on the half hours that are not hidden, and apply the fit to those that are."""
     half_hours = output.select(*PERIOD_KEY).distinct().dropna()
     conditions = materialize(market_conditions(half_hours, period_prices))
     known = conditions.where(~hidden)

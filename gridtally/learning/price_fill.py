@@ -9,7 +9,7 @@ from gridtally.analytics.fuels import FUEL
 from gridtally.functions.metrics import metered, or_zero, sum_where
 from gridtally.learning.features import calendar_features, clipped, day_fraction, price_quantiles
 from gridtally.operators.regression import dot, feature_array, fit_ridge
-from gridtally.sources.schemas import DAY, PERIOD_KEY
+from gridtally.sources.schemas import DAY, NAME, PERIOD_KEY
 from gridtally.sources.scratch import materialize
 
 # Priced dates whose day of the month is a multiple of this are held out to measure the error.
@@ -55,3 +55,19 @@ def estimate_prices(
         F.col("price").alias("actual_price"),
         estimate.alias("predicted_price"),
     )
+
+
+def value_all_output(generation: DataFrame, estimated_prices: DataFrame) -> DataFrame:
+    """Each operator's daily market value, with unpriced output valued at the estimated price."""
+    quantity, unpriced = F.col("quantity_mwh"), F.isnull("actual_price")
+    value = quantity * F.coalesce("actual_price", "predicted_price")
+    return (
+        generation.join(estimated_prices, list(PERIOD_KEY), "left")
+        .groupBy(DAY, NAME)
+        .agg(
+            F.sum(quantity).alias("output_mwh"),
+            F.sum(value).alias("market_value_gbp"),
+            or_zero(sum_where(unpriced, quantity)).alias("unpriced_mwh"),
+            sum_where(unpriced, value).alias("unpriced_value_gbp"),
+        )
+    )

@@ -33,7 +33,20 @@ def fuel_output_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return nowcast.backtest(fuel_period_output(models.generation), models.period_prices)
 
 
+def fuel_output_unpublished(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated output per fuel for the half hours that have a price but no readings yet."""
+    models = Models(spark, data_dir)
+    return nowcast.unpublished(fuel_period_output(models.generation), models.period_prices)
+
+
 def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price estimated from the generation mix for every half hour, priced or not."""
     models = Models(spark, data_dir)
     return price_fill.estimate_prices(fuel_period_output(models.generation), models.period_prices)
+
+
+def operator_value_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily market value per operator that does not dip where the price feed has gaps."""
+    models = Models(spark, data_dir).compute_once("attributed_blocks")
+    prices = price_fill.estimate_prices(fuel_period_output(models.generation), models.period_prices)
+    return price_fill.value_all_output(models.generation, prices)

@@ -21,7 +21,8 @@ def feature_array(*features: Column) -> Column:
 
 def dot(first: Column, second: Column) -> Column:
     """The inner product of two arrays."""
-    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    products = F.zip_with(first, second, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
 
 
 def fit_ridge(
@@ -52,8 +53,8 @@ def _matrix(rows: list[list[float]]) -> Column:
 
 
 def _penalised_inverse(cases: DataFrame, penalty: float) -> list[list[float]]:
-    products = F.flatten(F.transform("features", lambda a: F.transform("features", lambda b: a * b)))
-    cells = cases.select(F.posexplode(products)).groupBy("pos").agg(F.sum("col")).collect()
+    products = F.transform("features", lambda a: F.transform("features", lambda b: a * b))
+    cells = cases.select(F.posexplode(F.flatten(products))).groupBy("pos").agg(F.sum("col")).collect()
     if not cells:
         return []
     gram = np.array([total for _, total in sorted(cells)]).reshape(isqrt(len(cells)), -1)

@@ -54,9 +54,9 @@ def current(pull_blocks: DataFrame, *also: str) -> DataFrame:
     `also` may ask for that pull's `ingested_at`, and for `first_mwh` from the earliest one.
     """
     has_period = " FILTER (WHERE quantity_mwh[{slot}] IS NOT NULL)"
-    return pull_blocks.groupBy(*BLOCK_KEY).agg(
-        *[_each_slot(_OVER_PULLS[name] + has_period).alias(name) for name in ("quantity_mwh", *also)]
-    )
+    wanted = ("quantity_mwh", *also)
+    arrays = [_each_slot(_OVER_PULLS[name] + has_period).alias(name) for name in wanted]
+    return pull_blocks.groupBy(*BLOCK_KEY).agg(*arrays)
 
 
 def disputed(pull_blocks: DataFrame) -> DataFrame:

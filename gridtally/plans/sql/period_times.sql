@@ -15,7 +15,8 @@ WITH seen AS (
 )
 SELECT
     settlement_date,
-    (row_number() OVER (PARTITION BY settlement_date ORDER BY start_time))::INT AS settlement_period,
+    (row_number() OVER (PARTITION BY settlement_date ORDER BY start_time))::INT
+        AS settlement_period,
     start_time,
     start_time + INTERVAL 30 MINUTE AS end_time,
     strftime(timezone('Europe/London', start_time), '%H:%M') AS local_start,

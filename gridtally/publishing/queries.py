@@ -22,7 +22,8 @@ def export_marts_csv(
     spark: SparkSession, data_dir: str, *, export_dir: str | None = None
 ) -> DataFrame:
     """Export the four half-hourly marts as CSV, and confirm from the files what was written."""
-    marts = Models(spark, data_dir).compute_once("attributed_blocks").pick(EXPORTED_MARTS)
+    models = Models(spark, data_dir).compute_once("attributed_blocks", "operator_period")
+    marts = models.pick(EXPORTED_MARTS)
     return export_marts(spark, marts, export_dir or work_folder(spark, "exports"))
 
 
@@ -59,6 +60,12 @@ def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({tab.name: figures(tab) for tab in TABS}, "tab")
 
 
+def publish_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers in the daily tab that the next publication will change. Writes nothing."""
+    cells = OPERATOR_DAILY.sheet(spark, data_dir)
+    return tabs.changes(OPERATOR_DAILY, cells, Models(spark, data_dir).operator_daily)
+
+
 def sheet_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published cells will turn into nulls when the tabs are read back as numbers."""
     audits = {tab.name: tabs.audit_cells(tab, tab.sheet(spark, data_dir)) for tab in TABS}

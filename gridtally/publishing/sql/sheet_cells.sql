@@ -15,6 +15,7 @@ WITH cells AS (
 )
 SELECT
     *,
-    TRY_CAST(regexp_extract(cell, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DOUBLE) AS number,
+    TRY_CAST(regexp_extract(cell, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DOUBLE)
+        AS number,
     TRY_CAST(if(number = floor(number), number, NULL) AS BIGINT) AS whole
 FROM cells

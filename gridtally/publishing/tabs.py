@@ -16,6 +16,7 @@ from gridtally.functions.metrics import or_zero
 from gridtally.functions.parsing import empty_to_null, to_number
 from gridtally.operators.align import conform
 from gridtally.operators.merge import upsert
+from gridtally.operators.totals import look_up
 from gridtally.sources.schemas import DAY, INPUT_TABLES, LONG, MARTS, NAME, PERIOD, TEXT, columns
 from gridtally.sources.stores import read_if_present
 from gridtally.sources.tables import table_path
@@ -78,6 +79,27 @@ def merge_figures() -> list[Column]:
     ]
 
 
+def changes(tab: Tab, cells: DataFrame, mart: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The published numbers that a merge would change: their key, column and both values.
+
+    Numbers that differ by no more than the relative `tolerance` count as the same.
+    """
+    names = [f.name for f in tab.schema if f.dataType != TEXT and f.name not in tab.keys]
+
+    def numbers(merged: DataFrame, side: str) -> DataFrame:
+        return merged.select(*tab.keys, F.array(*names).cast("array<double>").alias(side))
+
+    both = look_up(
+        numbers(merge(tab, cells, mart.limit(0)), "published"),
+        numbers(merge(tab, cells.limit(0), mart), "fresh"),
+        tab.keys,
+    ).where(F.isnotnull("fresh"))
+    old, new = F.col("published"), F.col("fresh")
+    same = F.coalesce(F.abs(new - old) <= tolerance * F.abs(old), old.eqNullSafe(new))
+    pairs = F.inline(F.arrays_zip("column_name", "published", "fresh"))
+    return both.withColumn("column_name", F.lit(names)).select(*tab.keys, pairs).where(~same)
+
+
 def audit_cells(tab: Tab, cells: DataFrame) -> DataFrame:
     """For each number column, how many of its cells are numbers, blank or unreadable."""
     names = [f.name for f in tab.schema if f.dataType != TEXT and f.name in cells.columns]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.metrics import or_zero
+from gridtally.operators.align import union_all
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,9 @@ class NotNull:
     def violated(self) -> Column:
         return F.col(self.column).isNull()
 
+    def value(self) -> Column:
+        return F.lit(None)
+
 
 @dataclass(frozen=True)
 class InRange:
@@ -34,8 +40,10 @@ class InRange:
     name: ClassVar[str] = "range"
 
     def violated(self) -> Column:
-        value = F.col(self.column) if self.decimals is None else F.round(self.column, self.decimals)
-        return ~value.between(self.low, self.high)
+        return ~self.value().between(self.low, self.high)
+
+    def value(self) -> Column:
+        return F.col(self.column) if self.decimals is None else F.round(self.column, self.decimals)
 
 
 @dataclass(frozen=True)
@@ -70,6 +78,29 @@ class Checks:
         ]
         return rows.groupBy(*by).agg(F.array(*results).alias("_all")).select(*by, F.inline("_all"))
 
+    def offenders(self, rows: DataFrame, shown: Sequence[str]) -> DataFrame:
+        """One row per violation that `run` counts: its check, the `shown` columns and a `value`.
+
+        The value is the one that is out of range, or the number of rows of a repeated combination.
+        """
+
+        def label(name: str, column: str, value: Column) -> list[Column]:
+            check = [F.lit(name).alias("check_name"), F.lit(column).alias("column_name")]
+            return [*check, *map(F.col, shown), value.cast("double").alias("value")]
+
+        broken = [
+            F.when(rule.violated(), F.struct(*label(rule.name, rule.column, rule.value())))
+            for rule in self.rules
+        ]
+        parts = []
+        if self.rules:
+            suspect = rows.where(reduce(or_, [rule.violated() for rule in self.rules]))
+            parts.append(suspect.select(F.inline(F.array_compact(F.array(*broken)))))
+        if self.unique:
+            repeats = repeated_keys(rows, self.unique)
+            parts.append(repeats.select(*label("unique", "*", F.col("row_count"))))
+        return union_all(parts)
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their `row_count`. Nulls match."""

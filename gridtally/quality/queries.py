@@ -22,9 +22,16 @@ def check_failures_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.where(~F.col("passed")).drop("passed")
 
 
+def check_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and keys behind every failed check, for whoever has to put them right."""
+    models = Models(spark, data_dir).compute_once("attributed_blocks", "operator_period")
+    return suite.offenders(models.compute_once("fuel_mix").pick(suite.CHECKS))
+
+
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys in live prices and operator marts, which inflate market value."""
-    return suite.grain_violations(Models(spark, data_dir).pick(suite.VALUE_GRAINS))
+    models = Models(spark, data_dir).compute_once("operator_period")
+    return suite.grain_violations(models.pick(suite.VALUE_GRAINS))
 
 
 def load_factor_suppression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,4 @@
 -- The violations of each declared check per date.
-WITH required AS (
-    SELECT 'stage_prices' AS model, settlement_date, to_json({'price_gbp_per_mwh': price_gbp_per_mwh})
-        AS cells FROM stage_prices
-    UNION ALL SELECT 'operator_period', settlement_date,
-        to_json(struct_pack(settlement_date, settlement_period, lead_party_name))
-        FROM operator_period
-    UNION ALL SELECT 'fuel_mix', settlement_date, to_json(struct_pack(
-        settlement_date, settlement_period, lead_party_name, fuel_type, fuel_output_mwh))
-        FROM fuel_mix
-    UNION ALL SELECT 'national_period', settlement_date,
-        to_json(struct_pack(settlement_date, settlement_period, national_output_mwh))
-        FROM national_period
-    UNION ALL SELECT 'operator_revenue', settlement_date,
-        to_json(struct_pack(lead_party_name, price_gbp_per_mwh, estimated_revenue_gbp))
-        FROM operator_revenue
-    UNION ALL SELECT 'operator_daily', settlement_date,
-        to_json(struct_pack(settlement_date, lead_party_name, daily_output_mwh))
-        FROM operator_daily
-), failures (model, settlement_date, check_name, column_name) AS (
-    SELECT model, settlement_date, 'not_null', name
-    FROM (SELECT *, unnest(json_keys(cells)) AS name FROM required)
-    WHERE (cells ->> name) IS NULL
-    UNION ALL SELECT 'stage_prices', settlement_date, 'range', 'price_gbp_per_mwh'
-        FROM stage_prices WHERE price_gbp_per_mwh NOT BETWEEN -200 AND 5000
-    UNION ALL SELECT 'operator_period', settlement_date, 'range', 'load_factor'
-        FROM operator_period WHERE load_factor NOT BETWEEN 0 AND 1.5
-    UNION ALL SELECT 'national_period', settlement_date, 'range', 'hhi'
-        FROM national_period WHERE round(hhi, 9) NOT BETWEEN 0 AND 1
-    UNION ALL SELECT 'operator_daily', settlement_date, 'range', 'active_periods'
-        FROM operator_daily WHERE active_periods NOT BETWEEN 1 AND 50
-    UNION ALL SELECT model, settlement_date, 'unique', '*'
-        FROM grain_violations WHERE model <> 'stage_prices'
-    UNION ALL SELECT 'fuel_mix', settlement_date, 'unique', '*' FROM fuel_mix
-        GROUP BY settlement_date, settlement_period, lead_party_name, fuel_type, fuel_output_mwh
-        HAVING count(*) > 1
-    UNION ALL SELECT 'national_period', settlement_date, 'unique', '*' FROM national_period
-        GROUP BY settlement_date, settlement_period HAVING count(*) > 1
-)
-SELECT *, count(*) AS violations FROM failures GROUP BY ALL
+SELECT model, settlement_date, check_name, column_name, count(*) AS violations
+FROM check_offenders
+GROUP BY ALL

@@ -57,6 +57,17 @@ def run_checks(models: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataF
     return union_labelled({n: CHECKS[n].run(rows, by) for n, rows in models.items()}, "model")
 
 
+def offenders(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Every violation of a declared check, with date, period and name where its model has them."""
+    shown = (*PERIOD_KEY, NAME)
+    found = {
+        model: CHECKS[model].offenders(rows, [name for name in shown if name in rows.columns])
+        for model, rows in models.items()
+    }
+    labels = ("model", "check_name", "column_name")
+    return union_labelled(found, "model").select(*labels, *shown, "value")
+
+
 def grain_violations(models: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that occur more than once in a model. A column outside its grain is null."""
     repeats = {name: repeated_keys(rows, VALUE_GRAINS[name]) for name, rows in models.items()}

@@ -13,8 +13,7 @@ from pyspark.sql import SparkSession
 from gridtally.plans.models import Models
 from gridtally.quality.suite import CHECKS
 from gridtally.session import run_together
-from gridtally.sources.schemas import LONG, MARTS, READING_KEY, TEXT, columns
-from gridtally.sources.scratch import materialize
+from gridtally.sources.schemas import LONG, MARTS, TEXT, columns
 from gridtally.sources.stores import literal_rows, replace_table
 from gridtally.warehouse.build import Verdict
 from gridtally.warehouse.store import Warehouse
@@ -50,8 +49,10 @@ def build_gated(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdi
     that do not depend on a failure go on.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    models = Models(spark, data_dir)
-    models.stage_readings = materialize(models.stage_readings.select(*READING_KEY, "quantity_mwh"))
+    models = Models(spark, data_dir).compute_once("current_blocks")
+    # These two are only counted here, which their narrow forms do as well.
+    models.stage_readings = models.quantities
+    models.attribute_readings = models.attributed_quantities
     outcomes: dict[str, _Outcome] = {}
 
     def build_one(name: str) -> _Outcome:

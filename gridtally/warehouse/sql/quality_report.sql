@@ -4,7 +4,8 @@ WITH declared AS (
     FROM (VALUES
         ('stage_prices', 'not_null', ['price_gbp_per_mwh']),
         ('stage_prices', 'range', ['price_gbp_per_mwh']),
-        ('operator_period', 'not_null', ['settlement_date', 'settlement_period', 'lead_party_name']),
+        ('operator_period', 'not_null', ['settlement_date', 'settlement_period',
+            'lead_party_name']),
         ('operator_period', 'range', ['load_factor']),
         ('operator_period', 'unique', ['*']),
         ('fuel_mix', 'not_null', ['settlement_date', 'settlement_period', 'lead_party_name',

@@ -48,11 +48,14 @@ def assert_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """A result has the columns, types and rows that a statement gives on the same folder."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert actual.column_names == expected.column_names
-    assert [_plain(it).type for it in actual.columns] == [_plain(it).type for it in expected.columns]
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, expected)
 
 
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(name, _plain(table[name]).type) for name in table.column_names]
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 

@@ -59,7 +59,7 @@ def awkward_market() -> dict[str, list[dict]]:
     random = Random(11)
     return {
         "readings": _readings(random),
-        "units": REGISTER,
+        "units": [dict(row) for row in REGISTER],
         "prices": _prices(random),
         "reading_responses": _reading_responses(random),
         "price_responses": _price_responses(random),

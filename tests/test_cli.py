@@ -45,7 +45,8 @@ def test_single_steps_lead_from_landed_responses_to_exports_and_tabs(spark, run,
         f"publish {warehouse} --tabs {out_dir}/tabs",
     ]:
         assert run(line) == 0, line
-    assert_rows(read_csv(spark, f"{out_dir}/csv/national_period"), [(MONDAY, "1", "10.0", "1", "1.0")])
+    exported = read_csv(spark, f"{out_dir}/csv/national_period")
+    assert_rows(exported, [(MONDAY, "1", "10.0", "1", "1.0")])
     assert_rows(published(spark, f"{out_dir}/tabs"), [("Alder", 500.0)])
 
 

@@ -34,5 +34,5 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_queries_without_a_definition_run_on_empty_tables(spark, empty_dir, name):
-    receipts = 4 if name == "export_marts_csv" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == receipts
+    standing_rows = {"export_marts_csv": 4, "approx_active_units": 1}
+    assert len(QUERIES[name](spark, empty_dir).collect()) == standing_rows.get(name, 0)

@@ -12,11 +12,11 @@ from gridtally.learning import queries as learning
 from gridtally.learning.bands import TYPICAL_LOAD_FACTORS
 from gridtally.session import setting
 from gridtally.sources.dates import DateRange
-from gridtally.sources.schemas import NAME
+from gridtally.sources.schemas import NAME, PERIOD_KEY
 from gridtally.sources.tables import table_path
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.compare import as_tuples, assert_matches_sql, assert_rows, run_sql
 from tests.market import awkward_market
-from tests.tables import reading, unit
+from tests.tables import price, reading, unit
 
 UNIT_LABELS = """
     SELECT bm_unit, if(starts_with(fuel_type, 'INT'), 'INT', fuel_type) AS label
@@ -55,9 +55,8 @@ def has_patterns(folder, awkward_dir):
 
 
 def test_active_units_are_within_five_percent(spark, folder, out_dir):
-    active = run_sql(
-        folder, "SELECT DISTINCT settlementDate::DATE AS day, bmUnit FROM readings WHERE quantity > 0"
-    ).to_pandas()
+    query = "SELECT DISTINCT settlementDate::DATE AS day, bmUnit FROM readings WHERE quantity > 0"
+    active = run_sql(folder, query).to_pandas()
     mondays = active.day.map(lambda day: date.fromordinal(day.toordinal() - day.weekday()))
     exact = {("all", None): active.bmUnit.nunique()}
     for level, start in {"day": active.day, "week": mondays}.items():
@@ -77,7 +76,7 @@ def test_quantiles_miss_their_rank_by_at_most_one_percent(spark, folder):
         """SELECT fuel_type, settlement_period, list_sort(list(unit_load_factor))
         FROM generation WHERE unit_load_factor IS NOT NULL GROUP BY ALL""",
     )
-    exact = {(fuel, period): values for fuel, period, values in map(dict.values, groups.to_pylist())}
+    exact = {(fuel, period): values for fuel, period, values in as_tuples(groups)}
     for row in approx_load_factor_quantiles(spark, folder).collect():
         values = exact.pop((row.fuel_type, row.settlement_period))
         assert row.reading_count == len(values)
@@ -174,6 +173,29 @@ def test_filled_prices_beat_the_median_price(spark, folder, has_patterns):
         assert error <= 0.85 * plain
 
 
+def test_unpublished_dates_get_the_estimates_that_the_backtest_judges(spark, awkward_dir, data_dir):
+    market = awkward_market()
+    published = [row for row in market["readings"] if row["settlementDate"] < "2026-03-30"]
+    early = data_dir(**market | {"readings": published})
+    estimates = learning.fuel_output_unpublished(spark, early)
+    priced = "SELECT * EXCLUDE (price) FROM period_prices WHERE settlement_date >= '2026-03-30'"
+    assert_matches_sql(estimates.select(*PERIOD_KEY).distinct(), early, priced)
+    tested = learning.fuel_output_nowcast(spark, awkward_dir).toPandas()
+    both = tested.merge(estimates.toPandas(), on=[*PERIOD_KEY, "fuel_type"])
+    assert len(both) > 1000
+    assert list(both.predicted_mwh_x) == pytest.approx(list(both.predicted_mwh_y))
+
+
+def test_only_unpriced_output_is_valued_at_an_estimate(spark, data_dir):
+    folder = data_dir(
+        readings=[reading("A", 10, period=n) for n in (1, 2, 3)] + [reading("B", 5)],
+        units=[unit("A", "Alder"), unit("B", None)],
+        prices=[price(40, period=1), price(40, period=2), price(None, period=3)],
+    )
+    values = learning.operator_value_gap_filled(spark, folder).drop("settlement_date")
+    assert_rows(values, [("Alder", 30.0, 1200.0, 10.0, 400.0), (None, 5.0, 200.0, 0.0, None)])
+
+
 def assert_same_predictions(spark, query, folder, other_folder, truth: str):
     with setting(spark, "spark.sql.shuffle.partitions", "3"):
         other = query(spark, other_folder).drop(truth).toArrow()
@@ -184,8 +206,10 @@ def test_held_out_labels_do_not_reach_the_forest(spark, awkward_dir, data_dir):
     held_out = learning.fuel_type_inference(spark, awkward_dir).where("split = 'test'")
     ids, market = {row.bm_unit for row in held_out.collect()}, awkward_market()
     assert ids
-    units = [it | {"fuelType": "TIDAL"} if it["elexonBmUnit"] in ids else it for it in market["units"]]
-    relabelled = data_dir(**market | {"units": units})
+    for row in market["units"]:
+        if row["elexonBmUnit"] in ids:
+            row["fuelType"] = "TIDAL"
+    relabelled = data_dir(**market)
     assert_same_predictions(spark, learning.fuel_type_inference, awkward_dir, relabelled, "label")
 
 

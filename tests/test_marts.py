@@ -61,7 +61,8 @@ def test_concentration_is_one_for_a_monopoly_and_a_half_for_two_equals(models):
         readings=[reading("A", 7), reading("A", 3, period=2), reading("B", 3, period=2)],
         units=[unit("A", "Alder"), unit("B", None)],
     )
-    assert_rows(market.national_period.drop("settlement_date"), [(1, 7.0, 1, 1.0), (2, 6.0, 1, 0.5)])
+    national = market.national_period.drop("settlement_date")
+    assert_rows(national, [(1, 7.0, 1, 1.0), (2, 6.0, 1, 0.5)])
 
 
 def test_a_negative_price_gives_a_negative_value_and_fails_no_check(models):

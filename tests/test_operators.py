@@ -119,7 +119,8 @@ def test_runs_end_at_gaps_and_do_not_cross_keys(spark):
 
 
 def test_null_is_a_change_from_a_value_but_not_from_null(spark):
-    table = frame(spark, "key int, n int, value int", [(0, *it) for it in enumerate([5, None, None, 5])])
+    rows = [(0, n, value) for n, value in enumerate([5, None, None, 5])]
+    table = frame(spark, "key int, n int, value int", rows)
     flags = with_changes(table, ["key"], "n", ["value"]).select("n", "is_first", "is_change")
     assert_rows(flags, [(0, True, False), (1, False, True), (2, False, False), (3, False, True)])
 
@@ -139,7 +140,8 @@ def test_flattening_joins_keys_with_dots_and_keeps_lists(spark):
     parsed = table.select(F.parse_json("text").alias("record"))
     flat = flatten_records(parsed, "record", declared=["id", "absent"])
     assert flat.columns == ["id", "absent", "ID_", "flags", "odd key", "site.link.kv"]
-    assert_rows(flat, [("a", None, None, ["x", "y"], "true", "400"), (None, None, "b", *[None] * 3)])
+    expected = [("a", None, None, ["x", "y"], "true", "400"), (None, None, "b", None, None, None)]
+    assert_rows(flat, expected)
 
 
 def test_unpenalised_ridge_is_least_squares_for_each_key(spark):

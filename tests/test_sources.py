@@ -162,7 +162,7 @@ def test_a_replayed_batch_is_logged_once(spark, out_dir, by_date):
 
 
 def test_every_value_survives_a_csv_round_trip(spark, out_dir):
-    names = [None, "", " ", " a ", "a,b", '"', '""', 'a "b"', "a\nb", "a\r\nb", "a\\", "#", "Øst ☃"]
+    names = [None, "", " ", " a ", "a,b", '"', '""', 'a "b"', "a\nb", "a\r\nb", "a\rb", "a\\", "#Ø"]
     rows = [(name, ONE, 0.1 + n * 1e-17 + 10.0**-n) for n, name in enumerate(names)]
     table = frame(spark, "name string, day date, value double", [*rows, (None, None, None)])
     write_csv(table, out_dir)

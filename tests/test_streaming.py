@@ -56,7 +56,8 @@ def test_shuffled_arrival_and_a_replayed_batch_do_not_matter(spark, data_dir, ou
 
 
 def test_a_row_left_without_generation_goes_and_other_dates_stay(spark, data_dir, out_dir):
-    folder = data_dir(readings=[reading("A", 5), reading("A", 6, TUESDAY)], units=[unit("A", "Alder")])
+    readings = [reading("A", 5), reading("A", 6, TUESDAY)]
+    folder = data_dir(readings=readings, units=[unit("A", "Alder")])
     job = LiveOperatorPeriod(spark, folder, out_dir)
     assert job.catch_up().count() == 2
     mart = job.table(job.name, job.schema).path

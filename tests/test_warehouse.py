@@ -8,7 +8,18 @@ from gridtally.warehouse.refresh import refresh
 from gridtally.warehouse.store import Warehouse
 from tests.compare import assert_matches_sql
 from tests.stops import stopping
-from tests.tables import FIRST, MONDAY, SECOND, THIRD, TUESDAY, data_files, land, price, reading, unit
+from tests.tables import (
+    FIRST,
+    MONDAY,
+    SECOND,
+    THIRD,
+    TUESDAY,
+    data_files,
+    land,
+    price,
+    reading,
+    unit,
+)
 
 
 @pytest.fixture
@@ -85,7 +96,7 @@ def test_a_refresh_rebuilds_touched_dates_and_corrects_the_flag_on_others(market
         pytest.param("readings", reading("WIND", 3, pulled=FIRST), {MONDAY}, id="late old pull"),
         pytest.param("prices", price(70, TUESDAY, pulled=THIRD), {TUESDAY}, id="new price"),
         pytest.param("units", unit("WIND", "Birch", pulled=THIRD), {MONDAY, TUESDAY}, id="sale"),
-        pytest.param("units", unit("WIND", "Alder", fuel="WIND", pulled=THIRD), set(), id="no news"),
+        pytest.param("units", unit("WIND", "Alder", fuel="WIND", pulled=THIRD), set(), id="same"),
     ],
 )
 def test_a_refresh_notices_changes_in_every_feed(market, warehouse, table, row, touched):
