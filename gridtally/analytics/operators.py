@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.bits import bit, word
 from gridtally.functions.metrics import average_mw, correlation, metered, or_zero, sum_where
 from gridtally.operators.ranking import with_rank
 from gridtally.operators.totals import look_up, with_share
@@ -73,19 +75,19 @@ def daily_leaders(name_days: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def head_to_head(name_periods: DataFrame, count: int = 10) -> DataFrame:
+def head_to_head(generation: DataFrame, count: int = 10) -> DataFrame:
     """The largest operators pair by pair: who is ahead how often, and how their output correlates.
 
     Each half hour becomes one row with a seat per leader, and the fixed list of seat pairs is
     read off that row. Nothing is joined to itself.
     """
-    totals = name_periods.groupBy(NAME).agg(F.sum("output_mwh").alias("output_mwh"))
+    totals = generation.groupBy(NAME).agg(F.sum("quantity_mwh").alias("output_mwh"))
     top = totals.orderBy(*_largest_first()).limit(count)
     leaders = top.agg(F.sort_array(F.collect_list(NAME))).scalar()
     seats = range(1, count + 1)
-    outputs = [sum_where(F.col("seat") == seat, F.col("output_mwh")) for seat in seats]
+    outputs = [sum_where(F.col("seat") == seat, F.col("quantity_mwh")) for seat in seats]
     series = (
-        name_periods.withColumn("seat", F.array_position(leaders, F.col(NAME)))
+        generation.withColumn("seat", F.array_position(leaders, F.col(NAME)))
         .groupBy(*PERIOD_KEY)
         .agg(F.transform(F.array(*outputs), lambda mwh: or_zero(metered(mwh))).alias("outputs"))
     )
@@ -97,8 +99,9 @@ def head_to_head(name_periods: DataFrame, count: int = 10) -> DataFrame:
         "periods_b_ahead": F.count_if(b > a),
         "correlation": correlation(a, b),
     }
+    pairs = F.from_json(F.lit(json.dumps(list(combinations(seats, 2)))), "array<array<int>>")
     return (
-        series.withColumn("pair", F.explode(F.lit([list(it) for it in combinations(seats, 2)])))
+        series.withColumn("pair", F.explode(pairs))
         .groupBy("pair")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .withColumn("leaders", leaders)
@@ -111,10 +114,14 @@ def head_to_head(name_periods: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def time_of_day_profile(name_periods: DataFrame) -> DataFrame:
+def time_of_day_profile(generation: DataFrame) -> DataFrame:
     """Each operator's output by period number, over all dates."""
-    output, days = F.sum("output_mwh"), F.count("*")
-    return name_periods.groupBy(NAME, PERIOD).agg(
+    day = F.unix_date(DAY)
+    spans = generation.groupBy(NAME, PERIOD, word(day)).agg(
+        F.sum("quantity_mwh").alias("mwh"), F.bit_count(F.bit_or(bit(day))).alias("days")
+    )
+    output, days = F.sum("mwh"), F.sum("days")
+    return spans.groupBy(NAME, PERIOD).agg(
         output.alias("output_mwh"),
         days.alias("active_days"),
         (output / F.sum(output).over(Window.partitionBy(NAME))).alias("output_share"),

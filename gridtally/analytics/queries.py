@@ -31,13 +31,12 @@ def top_operators_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest operators pair by pair: who is ahead, and whose output moves together."""
-    return operators.head_to_head(rollups.name_period_output(Models(spark, data_dir).generation))
+    return operators.head_to_head(Models(spark, data_dir).generation)
 
 
 def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the day each operator produces."""
-    name_periods = rollups.name_period_output(Models(spark, data_dir).generation)
-    return operators.time_of_day_profile(name_periods)
+    return operators.time_of_day_profile(Models(spark, data_dir).generation)
 
 
 def concentration_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +119,7 @@ def fuel_capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators that keep producing when the price is below zero."""
     models = Models(spark, data_dir)
-    name_periods = rollups.name_period_output(models.generation)
-    return value.negative_exposure(name_periods, models.period_prices)
+    return value.negative_exposure(models.generation, models.period_prices)
 
 
 def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

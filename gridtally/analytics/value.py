@@ -61,12 +61,17 @@ def capture_prices(fuel_periods: DataFrame, period_prices: DataFrame) -> DataFra
     )
 
 
-def negative_exposure(name_periods: DataFrame, period_prices: DataFrame) -> DataFrame:
-    """What each operator produced while the price was below zero, and what that was worth."""
-    negative, output = F.col("price") < 0, F.col("output_mwh")
+def negative_exposure(generation: DataFrame, period_prices: DataFrame) -> DataFrame:
+    """What each operator produced while the price was below zero, and what that was worth.
+
+    Only the few negative half hours are summed one by one; all others share a row per operator.
+    """
+    quantity, price = F.col("quantity_mwh"), F.col("price")
+    negative, output = F.isnotnull("half_hour"), F.col("output_mwh")
     return (
-        valued(name_periods, period_prices)
-        .where(F.isnotnull("price"))
+        generation.join(period_prices, list(PERIOD_KEY))
+        .groupBy(NAME, F.when(price < 0, F.struct(*PERIOD_KEY)).alias("half_hour"))
+        .agg(F.sum(quantity).alias("output_mwh"), F.sum(quantity * price).alias("value_gbp"))
         .groupBy(NAME)
         .agg(
             F.count_if(negative).alias("negative_periods"),

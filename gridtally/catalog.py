@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import UTC, date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -31,3 +32,23 @@ def queries(*topics: str) -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def read_options(query: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as "lookback_days=10" into a query's keyword arguments."""
+    parameters = inspect.signature(query).parameters.values()
+    types = {it.name: it.annotation for it in parameters if it.kind is it.KEYWORD_ONLY}
+    options = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in types:
+            raise ValueError(f"{query.__name__} has no option {name}, only {sorted(types)}")
+        options[name] = _READERS[types[name].removesuffix(" | None")](text)
+    return options
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+_READERS = {"str": str, "int": int, "date": date.fromisoformat, "datetime": _moment}

@@ -60,6 +60,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     try:
         args.dates = _dates(args)
+        if "settings" in args:
+            args.options = catalog.read_options(catalog.queries()[args.name], args.settings)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -136,7 +138,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder, and store its result or show the first rows."""
-    rows = catalog.queries()[args.name](spark, args.data)
+    rows = catalog.queries()[args.name](spark, args.data, **args.options)
     if args.out is None:
         rows.show(truncate=40)
     elif args.format == "csv":
@@ -199,6 +201,14 @@ def _parser() -> ArgumentParser:
     options.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in queries.items())
     options.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     options.add_argument("--out", metavar="DIR", help="new folder for the result")
+    options.add_argument(
+        "--set",
+        dest="settings",
+        action="append",
+        default=[],
+        metavar="OPTION=VALUE",
+        help="an option of the query, such as moment=2026-10-28T06:00; times are UTC",
+    )
     options.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return parser
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.bits import bit, word
 from gridtally.functions.metrics import or_zero
 from gridtally.sources.schemas import DAY
 from gridtally.sources.scratch import materialize
@@ -20,7 +21,7 @@ def compact(store: DatedTable) -> DataFrame:
     before = materialize(_pulls_per_date(store.read()))
     crowded = distinct_dates(before.where(F.col("pulls") > 1))
     latest = before.select(DAY, F.col("kept_ingested_at").alias("ingested_at"))
-    lost = materialize(_keys_outside(store.read(crowded), latest))
+    lost = materialize(_keys_lost(store.read(crowded), before))
     store.rewrite_dates(crowded, lambda rows: rows.join(latest, latest.columns, "left_semi"))
     after = store.read().groupBy(DAY).agg(F.count("*").alias("rows_kept"))
     return (
@@ -46,8 +47,17 @@ def _pulls_per_date(stored: DataFrame) -> DataFrame:
     )
 
 
-def _keys_outside(stored: DataFrame, pulls: DataFrame) -> DataFrame:
-    keys = stored.groupBy(DAY, "settlementPeriod", "bmUnit")
-    last_seen = keys.agg(F.max("ingested_at").alias("ingested_at"))
-    outside = last_seen.join(pulls, pulls.columns, "left_anti")
-    return outside.groupBy(DAY).agg(F.count("*").alias("keys_lost"))
+def _keys_lost(stored: DataFrame, pulls_per_date: DataFrame) -> DataFrame:
+    period = F.col("settlementPeriod")
+    unit_days = (DAY, "bmUnit", "word")
+    kept = F.bit_or(F.when(F.col("ingested_at") == F.col("kept_ingested_at"), F.col("periods")))
+    return (
+        stored.withColumn("word", word(period))
+        .groupBy(*unit_days, "ingested_at")
+        .agg(F.bit_or(bit(period)).alias("periods"))
+        .join(pulls_per_date, DAY)
+        .groupBy(*unit_days)
+        .agg(F.bit_count(F.bit_or("periods").bitwiseXOR(or_zero(kept))).alias("lost"))
+        .groupBy(DAY)
+        .agg(F.sum("lost").alias("keys_lost"))
+    )

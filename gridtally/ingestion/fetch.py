@@ -34,6 +34,9 @@ logger = logging.getLogger(__name__)
 READINGS_QUERY = "settlementDate=%s&settlementPeriod=%d"
 PRICES_QUERY = "from=%1$sT00:00Z&to=%1$sT23:59Z"
 
+# Readers unpack thousands of rows at once, and bodies are large and compress very well.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 _REQUEST = columns(request_date=TEXT, request_period=INT, url=TEXT)
 _ANSWERED = columns(_REQUEST, http_status=INT, body=TEXT)
 
@@ -124,5 +127,6 @@ def fetch(
         .withColumn("response_id", F.xxhash64("pulled_at", "url"))
         .select(INPUT_TABLES[feed.landing_table].names)
     )
-    landed.write.mode("append").parquet(table_path(landing_dir, feed.landing_table))
+    writer = landed.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(table_path(landing_dir, feed.landing_table))
     return pulled_at

@@ -34,7 +34,7 @@ from gridtally.sources.responses import (
 )
 from gridtally.sources.schemas import DATE, DAY, INPUT_TABLES, columns
 from gridtally.sources.scratch import cached
-from gridtally.sources.stores import DatedTable, folder_dates, on_dates, replace_table, swap_table
+from gridtally.sources.stores import DatedTable, folder_dates, replace_table, swap_table
 from gridtally.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -154,9 +154,7 @@ def store_pulls(
 
 
 def _fill(store: DatedTable, history: DataFrame) -> DatedTable:
-    store.recover()
-    filed = history.withColumn(DAY, F.col("settlementDate").cast("date"))
-    store.replace_dates(filed.where(~F.coalesce(on_dates(store.dates()), F.lit(False))))
+    store.add_missing_dates(history.withColumn(DAY, F.col("settlementDate").cast("date")))
     return store
 
 

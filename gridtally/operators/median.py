@@ -15,7 +15,7 @@ def exact_median(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    sort_limit: int = 1_000_000,
+    sort_limit: int = 100_000,
     buckets: int = 4096,
 ) -> DataFrame:
     """Each group's `median` of finite values: the mean of the middle two for an even count.

@@ -54,7 +54,7 @@ def _matrix(rows: list[list[float]]) -> Column:
 
 def _penalised_inverse(cases: DataFrame, penalty: float) -> list[list[float]]:
     products = F.transform("features", lambda a: F.transform("features", lambda b: a * b))
-    cells = cases.select(F.posexplode(F.flatten(products))).groupBy("pos").agg(F.sum("col")).collect()
+    cells = cases.select(F.posexplode(F.flatten(products))).groupBy("pos").sum("col").collect()
     if not cells:
         return []
     gram = np.array([total for _, total in sorted(cells)]).reshape(isqrt(len(cells)), -1)

@@ -1,9 +1,10 @@
 """Resolving restatements on blocks: rows that hold six hours of one unit's readings.
 
 Most readings have a key of their own, so grouping by it would shuffle nearly the whole table. A
-block carries its key once for 12 quantities, which shrinks every hash table, shuffle and join up
-to the point where `unpack` turns blocks into readings again. Each step is a hash aggregate with a
-map-side part, so a reading that is sent a billion times leaves each task once per pull.
+block carries its key once for 12 quantities. That shrinks the first shuffle as far as neighbouring
+periods share a file, and every later shuffle and join in any case, until `unpack` turns blocks into
+readings again. Packing is a hash aggregate with a map-side part, so a reading that is sent a
+billion times leaves each task once per pull.
 
 A block's array columns have one slot per period. An empty slot is null; a reading that came with
 a null quantity is minus infinity, so that it can still displace an older value.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.bits import WORD_BITS, bit, word
 from gridtally.functions.metrics import or_zero, sum_where
 from gridtally.operators.align import union_labelled
 from gridtally.operators.sequences import summarize_runs
@@ -14,8 +15,6 @@ from gridtally.sources.schemas import DAY, PERIOD, PERIOD_KEY, UNIT
 # Each unit id of the output feed, and the register column that it could be joined to.
 JOIN_CANDIDATES = {"bmUnit": "elexonBmUnit", "nationalGridBmUnitId": "nationalGridBmUnit"}
 
-_WORD_BITS = 64
-
 
 def join_key_coverage(readings: DataFrame, units: DataFrame) -> DataFrame:
     """How often each unit id is filled and finds the register. Both take the feeds' own names."""
@@ -57,9 +56,9 @@ def unit_reading_gaps(raw_readings: DataFrame) -> DataFrame:
         unit_days.join(_period_masks(raw_readings, DAY), DAY)
         .select(UNIT, DAY, "word", missed.alias("missed"))
         .where(F.col("missed") != 0)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where(F.bit_get("missed", "bit") == 1)
-        .select(UNIT, DAY, (F.col("word") * _WORD_BITS + F.col("bit")).cast("int").alias(PERIOD))
+        .select(UNIT, DAY, (F.col("word") * WORD_BITS + F.col("bit")).cast("int").alias(PERIOD))
     )
     return summarize_runs(
         periods,
@@ -72,10 +71,8 @@ def unit_reading_gaps(raw_readings: DataFrame) -> DataFrame:
 
 
 def _period_masks(rows: DataFrame, *keys: str) -> DataFrame:
-    """The periods of each key as bits. Real periods fit word 0; stray numbers use other words."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(PERIOD, F.lit(_WORD_BITS)))
-    word = F.floor(F.col(PERIOD) / _WORD_BITS)
-    return rows.groupBy(*keys, word.alias("word")).agg(F.bit_or(bit).alias("mask"))
+    words = rows.groupBy(*keys, word(F.col(PERIOD)).alias("word"))
+    return words.agg(F.bit_or(bit(F.col(PERIOD))).alias("mask"))
 
 
 def _coverage(rows: DataFrame, key: str, register: DataFrame, register_key: str) -> DataFrame:

@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 SNAPSHOT = "stored_snapshot"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FILES_PER_TASK = 4
 
 
 def literal_rows(
@@ -117,6 +118,16 @@ class DatedTable:
             if files.exists(self.spark, f"{folder}/_OUTDATED"):
                 replace_table(literal_rows(self.spark, self.schema).drop(DAY), folder)
 
+    def add_missing_dates(self, scanned: DataFrame) -> None:
+        """Copy in the dates that have no folder yet, from a plain scan of another table.
+
+        Histories mostly lie in date order. If the scan's tasks hold few dates each, they write
+        their rows themselves, and the table is not shuffled.
+        """
+        self.recover()
+        missing = scanned.where(~on_dates(self.dates()).eqNullSafe(True))
+        self._swap_in(missing, gather=_is_scattered(missing))
+
     def rewrite_dates(
         self, dates: Collection[date | None], change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -147,9 +158,10 @@ class DatedTable:
                 self._swap_in(read_if_present(self.spark, f"{journal}/rows", self.schema))
                 files.mark(self.spark, f"{journal}/_DONE")
 
-    def _swap_in(self, rows: DataFrame) -> None:
+    def _swap_in(self, rows: DataFrame, gather: bool = True) -> None:
+        rows = rows.select(self.schema.names)
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        _overwrite_folders(rows.select(self.schema.names).hint("rebalance", DAY), self.path, DAY)
+        _overwrite_folders(rows.hint("rebalance", DAY) if gather else rows, self.path, DAY)
 
 
 @dataclass(frozen=True)
@@ -177,6 +189,15 @@ class BatchLog:
         )
 
 
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether writing rows by date as they lie would leave many small files, or idle cores."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), DAY).distinct()
+    sizes = pieces.agg(F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(DAY))
+    file_count, tasks, dates = sizes.first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return file_count > _FILES_PER_TASK * (tasks + dates) or tasks < cores / 2
+
+
 def _overwrite_folders(rows: DataFrame, path: str, *by: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*by).parquet(path)

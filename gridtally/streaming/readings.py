@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions.calendar import utc_date
 from gridtally.history.restatements import revision_log
+from gridtally.session import setting
 from gridtally.sources.schemas import DATE, DAY, DOUBLE, HALF_HOUR, INT, LONG, TEXT, TIME, columns
 from gridtally.sources.stores import DatedTable, read_if_present, swap_table
 from gridtally.sources.tables import table_path
@@ -70,6 +72,12 @@ class FeedMonitor(LiveJob):
     """
 
     output_mode = "complete"
+    state_partitions = 4
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # Each shuffle partition gets a state store, and a cluster's setting would mean thousands.
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return super().start(every)
 
     def stream(self) -> DataFrame:
         day = utc_date(F.col("window.start"))

@@ -9,7 +9,7 @@ from gridtally.sources.csv_files import read_csv
 from gridtally.sources.schemas import NAME
 from gridtally.sources.tables import scan_readings, table_path
 from tests.compare import assert_rows
-from tests.tables import MONDAY, price, record, response, sheet_row, unit
+from tests.tables import FIRST, MONDAY, SECOND, price, reading, record, response, sheet_row, unit
 
 
 @pytest.fixture
@@ -79,6 +79,16 @@ def test_a_report_never_overwrites_a_folder(spark, run, landing, out_dir):
     assert read_csv(spark, out_dir).count() == 3
 
 
+def test_a_report_takes_its_own_options_and_no_others(spark, run, data_dir, out_dir):
+    readings = [reading("A", 1, pulled=FIRST), reading("A", 2, pulled=SECOND)]
+    folder = data_dir(readings=readings, units=[unit("A", "Alder")])
+    line = f"report operator_period_as_known --data {folder} --out {out_dir} --set"
+    with pytest.raises(SystemExit):
+        run(f"{line} lookback_days=3")
+    run(f"{line} moment=2026-10-27T04:59")
+    assert_rows(spark.read.parquet(out_dir).select("total_output_mwh"), [(1.0,)])
+
+
 @pytest.mark.parametrize("dates", ["", f"--from {MONDAY}", "--lookback-days 0"])
 def test_unclear_dates_are_a_usage_error(run, dates):
     with pytest.raises(SystemExit) as ended:

@@ -126,6 +126,18 @@ def test_a_covered_date_without_rows_is_emptied(spark, table):
     assert_rows(table.read(), [(ONE, 10), (None, 0)])
 
 
+@pytest.mark.parametrize(("day_of_row", "files_per_date"), [("id div 400", 4), ("id % 40", 1)])
+def test_history_is_shuffled_only_if_its_dates_lie_scattered(
+    spark, table, day_of_row, files_per_date
+):
+    history = spark.range(1600, numPartitions=16).selectExpr(
+        f"date_add('{ONE}', int({day_of_row})) AS settlement_date", "7 AS value"
+    )
+    table.add_missing_dates(history)
+    assert len(data_files(table.path)[str(THREE)]) == files_per_date
+    assert_rows(table.read().where("value = 7"), history.where(F.col("settlement_date") > TWO))
+
+
 def test_a_failed_write_changes_no_date(spark, table):
     with pytest.raises(PySparkException):
         table.replace_dates(failing(frame(spark, DATED, [(ONE, 10)])), covering=[ONE, TWO])
