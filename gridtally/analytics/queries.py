@@ -134,7 +134,8 @@ def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each operator's output follows the market price."""
     models = Models(spark, data_dir)
-    return value.price_response(rollups.name_period_output(models.generation), models.period_prices)
+    name_periods = rollups.name_period_output(models.attributed_blocks)
+    return value.price_response(name_periods, models.period_prices)
 
 
 def approx_active_units(

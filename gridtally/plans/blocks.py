@@ -87,6 +87,18 @@ def with_previous_period(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("previous_mwh", shifted)
 
 
+def generation_by(blocks: DataFrame, *keys: str, **figures: str) -> DataFrame:
+    """One row per half hour and `keys` with a reading above zero, and their sum as `quantity_mwh`.
+
+    `figures` are further SQL aggregates over those readings. Most operators have few units, so
+    their sums are nearly as many as the readings; they too are shuffled as blocks.
+    """
+    is_running = " FILTER (WHERE quantity_mwh[{slot}] > 0)"
+    wanted = {"quantity_mwh": "sum(quantity_mwh[{slot}])"} | figures
+    arrays = [_each_slot(figure + is_running).alias(name) for name, figure in wanted.items()]
+    return unpack(blocks.groupBy(DAY, "first_period", *keys).agg(*arrays))
+
+
 def unpack(blocks: DataFrame) -> DataFrame:
     """One row per reading, with its `settlement_period` and its own slot of each array."""
     slot = F.col("_slot")

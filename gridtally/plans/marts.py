@@ -17,6 +17,7 @@ from gridtally.functions.metrics import (
     load_factor,
     or_zero,
 )
+from gridtally.plans.blocks import generation_by
 from gridtally.sources.schemas import DAY, MARTS, NAME, PARTY, PERIOD_KEY
 
 # The column that holds each mart's energy.
@@ -29,27 +30,31 @@ ENERGY_COLUMNS = {
 }
 
 
-def operator_period(generation: DataFrame, limit: float = LOAD_FACTOR_LIMIT) -> DataFrame:
+def operator_period(attributed_blocks: DataFrame, limit: float = LOAD_FACTOR_LIMIT) -> DataFrame:
     """Output, active units, running capacity and load factor per operator and half hour.
 
-    Staging leaves one row per unit and half hour, so counting rows counts distinct units.
+    A unit has one current reading per half hour, so counting readings counts distinct units.
     """
-    energy = F.sum("quantity_mwh")
-    capacity = F.sum("generation_capacity")
-    return generation.groupBy(*PERIOD_KEY, NAME, PARTY).agg(
+    totals = generation_by(
+        attributed_blocks, NAME, PARTY, units="count(*)", capacity="sum(generation_capacity)"
+    )
+    energy, capacity = F.col("quantity_mwh"), F.col("capacity")
+    return totals.select(
+        *PERIOD_KEY,
+        NAME,
+        PARTY,
         energy.alias("total_output_mwh"),
         average_mw(energy).alias("total_output_mw"),
-        F.count("*").alias("active_units"),
+        F.col("units").alias("active_units"),
         capacity.alias("running_capacity_mw"),
         load_factor(average_mw(energy), capacity, limit).alias("load_factor"),
     )
 
 
-def fuel_mix(generation: DataFrame) -> DataFrame:
+def fuel_mix(attributed_blocks: DataFrame) -> DataFrame:
     """Output and active units per operator name, fuel and half hour."""
-    return generation.groupBy(*PERIOD_KEY, NAME, F.col("fuel").alias("fuel_type")).agg(
-        F.sum("quantity_mwh").alias("fuel_output_mwh"), F.count("*").alias("active_units")
-    )
+    totals = generation_by(attributed_blocks, NAME, "fuel", active_units="count(*)")
+    return totals.withColumnsRenamed({"fuel": "fuel_type", "quantity_mwh": "fuel_output_mwh"})
 
 
 def national_period(operator_period: DataFrame) -> DataFrame:
@@ -105,9 +110,10 @@ def operator_daily(operator_period: DataFrame, prices: DataFrame, plant: DataFra
     return flagged.select(MARTS["operator_daily"].names)
 
 
-def plant_days(fuel_mix: DataFrame) -> DataFrame:
+def plant_days(attributed_blocks: DataFrame) -> DataFrame:
     """The dates on which each operator name ran domestic plant."""
-    return fuel_mix.where(is_physical(F.col("fuel_type"))).select(DAY, NAME).distinct()
+    ran = is_physical(F.col("fuel")) & (F.array_max("quantity_mwh") > 0)
+    return attributed_blocks.where(ran).select(DAY, NAME).distinct()
 
 
 def flag_generators(

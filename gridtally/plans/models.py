@@ -97,11 +97,11 @@ class Models:
 
     @cached_property
     def operator_period(self) -> DataFrame:
-        return marts.operator_period(self.generation)
+        return marts.operator_period(self.attributed_blocks)
 
     @cached_property
     def fuel_mix(self) -> DataFrame:
-        return marts.fuel_mix(self.generation)
+        return marts.fuel_mix(self.attributed_blocks)
 
     @cached_property
     def national_period(self) -> DataFrame:
@@ -113,7 +113,7 @@ class Models:
 
     @cached_property
     def plant_days(self) -> DataFrame:
-        return marts.plant_days(self.fuel_mix)
+        return marts.plant_days(self.attributed_blocks)
 
     @cached_property
     def operator_daily(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.plans.blocks import generation_by
 from gridtally.sources.schemas import DAY, NAME, PERIOD_KEY
 
 
@@ -18,9 +19,9 @@ def fuel_period_output(generation: DataFrame) -> DataFrame:
     return _output_by(generation, *PERIOD_KEY, F.col("fuel").alias("fuel_type"))
 
 
-def name_period_output(generation: DataFrame) -> DataFrame:
+def name_period_output(attributed_blocks: DataFrame) -> DataFrame:
     """`output_mwh` per half hour and operator name."""
-    return _output_by(generation, *PERIOD_KEY, NAME)
+    return generation_by(attributed_blocks, NAME).withColumnRenamed("quantity_mwh", "output_mwh")
 
 
 def name_daily_output(generation: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ class LiveMarketValue(LiveMart):
 
     def derive(self, models: Models, dates: Dates) -> DataFrame:
         prices = staging.period_prices(self.prices.read().where(on_dates(dates)))
-        rows = valued(rollups.name_period_output(models.generation), prices)
+        rows = valued(rollups.name_period_output(models.attributed_blocks), prices)
         return rows.withColumnsRenamed(
             {"price": "price_gbp_per_mwh", "value_gbp": "market_value_gbp"}
         )

@@ -33,7 +33,7 @@ class Warehouse:
 
     @property
     def plant_days(self) -> DatedTable:
-        """Who ran plant on which date. It spares a refresh from reading the whole fuel mix."""
+        """Who ran plant on which date. A refresh needs this of the dates that it leaves alone."""
         schema = columns(settlement_date=DATE, lead_party_name=TEXT)
         return DatedTable(self.spark, self.path("plant_days"), schema)
 
@@ -59,17 +59,13 @@ class Warehouse:
 
         Restatements are resolved and the register is joined once for all of them.
         """
-
-        def store_fuels() -> None:
-            self.store(models, "fuel_mix", dates=dates)
-            _replace(self.plant_days, models.plant_days, dates)
-            models.plant_days = self.plant_days.read()
-
-        def store_operators() -> None:
-            self.store(models, "operator_period", dates=dates)
-
         models.compute_once("attributed_blocks")
-        run_together(self.spark, store_fuels, store_operators)
+        run_together(
+            self.spark,
+            lambda: self.store(models, "operator_period", "fuel_mix", dates=dates),
+            lambda: _replace(self.plant_days, models.plant_days, dates),
+        )
+        models.plant_days = self.plant_days.read()
         self.store(models, "national_period", "operator_revenue", "operator_daily", dates=dates)
 
 
