@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridtally.sources import files
 from gridtally.sources.schemas import INPUT_TABLES, READING_VALUE
 from gridtally.sources.stores import BatchLog, DatedTable
 from gridtally.sources.tables import name_readings, table_path
@@ -63,6 +64,7 @@ class LiveJob(ABC):
 
     def arriving(self, table: str) -> DataFrame:
         """An input table as a stream of its files, under the declared schema."""
+        files.require(self.spark, table_path(self.data_dir, table))
         # A file counts however long ago it was written; by default week-old ones are passed over.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.files_per_batch is not None:

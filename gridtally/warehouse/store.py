@@ -38,11 +38,10 @@ class Warehouse:
         return DatedTable(self.spark, self.path("plant_days"), schema)
 
     def read(self, names: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
-        """The stored rows of several marts. One that was never built must not pass for empty."""
+        """The stored rows of several marts, which must have been built."""
         tables = {name: self.mart(name) for name in names}
         for table in tables.values():
-            if not files.exists(self.spark, table.path):
-                raise FileNotFoundError(f"{table.path} has not been built")
+            files.require(self.spark, table.path)
         return {name: table.read() for name, table in tables.items()}
 
     def store(self, models: Models, *names: str, dates: Dates | None = None) -> None:

@@ -45,9 +45,10 @@ def assert_rows(actual, expected) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """A result has the columns, types and rows that a statement gives on the same folder."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, expected)
 

@@ -12,8 +12,11 @@ DEFINED = sorted(QUERIES.keys() & defined_names())
 UNDEFINED = sorted(QUERIES.keys() - defined_names())
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, f"FROM {name}")
+def check(spark, name, folder) -> int:
+    """Compare a query with its definition, and return how many rows they agree on."""
+    result = QUERIES[name](spark, folder).toArrow()
+    assert_matches_sql(result, folder, f"FROM {name}")
+    return result.num_rows
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -24,7 +27,7 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_rows_in_a_far_time_zone(spark, awkward_dir, name):
     with setting(spark, "spark.sql.session.timeZone", "Pacific/Auckland"):
-        check(spark, name, awkward_dir)
+        assert check(spark, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", DEFINED)

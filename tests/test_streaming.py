@@ -97,6 +97,11 @@ def test_a_file_that_was_written_long_ago_still_counts(spark, data_dir, out_dir)
     assert job.catch_up().count() == 2
 
 
+def test_a_wrong_folder_does_not_pass_for_a_quiet_feed(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError):
+        LatestReadings(spark, str(tmp_path), out_dir).start()
+
+
 def test_bad_responses_are_set_aside_with_their_body_and_a_reason(spark, data_dir, out_dir):
     landed = [response([record("A", "2.5")]), response("<html>"), response("[]", status=503)]
     job = ResponseIngest(spark, data_dir(reading_responses=landed), out_dir)
