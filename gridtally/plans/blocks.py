@@ -105,7 +105,7 @@ def unpack(blocks: DataFrame) -> DataFrame:
 
     def own(field: StructField) -> Column | str:
         if field.name == "first_period":
-            return (F.col(field.name) + slot).cast("int").alias(PERIOD)
+            return (F.col(field.name) + slot).try_cast("int").alias(PERIOD)
         if not isinstance(field.dataType, ArrayType):
             return field.name
         value = F.col("_quantity") if field.name == "quantity_mwh" else F.col(field.name)[slot]

@@ -125,18 +125,22 @@ def _parse(record: DataType) -> Column:
 
 
 def _parse_into(form: Column, **forms: DataType) -> Column:
-    """Parse the body as the only element of an array that an end mark follows.
+    """Parse the body as the first element of an array, with a null and an end mark behind it.
 
     The parser stops after the first value that it finds, and would overlook anything behind it.
+    A body that is more or less than one value displaces the null or the mark.
     """
-    wrapped = F.concat(F.lit('{"'), form, F.lit('":['), F.col("body"), F.lit('],"end":true}'))
+    wrapped = F.concat(F.lit('{"'), form, F.lit('":['), "body", F.lit(',null],"end":true}'))
     arrays = {name: ArrayType(kind) for name, kind in forms.items()}
     return F.from_json(wrapped, columns(**arrays, end=BooleanType(), misfit=TEXT), _STRICT_JSON)
 
 
 def _is_one_value(reply: Column, *forms: str) -> Column:
-    values = F.coalesce(*[F.array_size(reply[form]) for form in forms])
-    return reply["misfit"].isNull() & reply["end"] & (values == 1)
+    def ends_in_null(values: Column) -> Column:
+        return F.when(F.array_size(values) == 2, F.get(values, 1).isNull())
+
+    in_place = F.coalesce(*[ends_in_null(reply[form]) for form in forms])
+    return reply["misfit"].isNull() & reply["end"] & in_place
 
 
 def _records(reply: Column) -> Column:

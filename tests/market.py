@@ -21,7 +21,7 @@ PERIODS_OF_DAY = {
     "2026-10-28": 48,
     "2026-11-01": 48,
 }
-STRAY_PERIODS = (-3, 0, 47, 49, 51, 63, 64, 200)
+STRAY_PERIODS = (-(2**31), -3, 0, 47, 49, 51, 63, 64, 200, 2**31 - 1)
 UNSERVED_PERIOD = 13
 
 ODD_NAME = 'Øst, "North" & Co.\r\n(in administration) '
@@ -76,7 +76,7 @@ def _quantity(random: Random) -> float | None:
 
 def _end_time(random: Random, day: str, period: int) -> str | None:
     midnight = datetime.fromisoformat(day).replace(tzinfo=ZoneInfo("Europe/London"))
-    end = midnight.astimezone(ZoneInfo("UTC")) + timedelta(minutes=30 * period)
+    end = midnight.astimezone(ZoneInfo("UTC")) + timedelta(minutes=30 * (period % 100))
     right, ahead = (f"{end + timedelta(hours=n):%Y-%m-%dT%H:%M:%S}" for n in (0, 1))
     wrong = [None, "soon", right.replace("T", " "), "2026-02-30T00:00:00", "2026-01-01T00:00:00"]
     return random.choice([right, right + "Z", ahead, *wrong])

@@ -82,6 +82,15 @@ def test_a_period_that_nobody_reported_splits_a_gap(spark, data_dir):
     assert_rows(gaps, [("A", 2, 3, 2), ("A", 5, 6, 2)])
 
 
+def test_a_huge_reading_does_not_blur_the_energy_of_other_fates(spark, data_dir):
+    rows = [reading("A", 0.001), reading("A", -2, pulled=SECOND), reading("SHOP", 1e15)]
+    folder = data_dir(readings=rows, units=[unit("A", "Alder")])
+    assert_rows(
+        quality.volume_reconciliation(spark, folder).drop(DAY),
+        [("superseded", 1, 0.001), ("not_positive", 1, -2.0), ("unregistered", 1, 1e15)],
+    )
+
+
 def test_one_copy_of_the_latest_plausible_price_is_clean(spark, data_dir):
     sent = [(50, FIRST), (-200, SECOND), (-200, SECOND), (5000.5, THIRD), (None, THIRD)]
     folder = data_dir(prices=[price(value, pulled=pulled) for value, pulled in sent])

@@ -1,5 +1,7 @@
+import json
 from datetime import date
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -48,6 +50,8 @@ BODIES = {
     '{"data": []} and more': ("bad_json", None),
     "[], []": ("bad_json", None),
     "[]]": ("bad_json", None),
+    '[]], "more": [1': ("bad_json", None),
+    "[], null": ("bad_json", None),
     "[{},]": ("bad_json", None),
     "[{'a': 1}]": ("bad_json", None),
     '[{"a": NaN}]': ("bad_json", None),
@@ -66,10 +70,38 @@ def table(spark, out_dir):
     return stored
 
 
-def test_a_broken_body_never_passes_for_an_empty_one(spark):
-    landed = frame(spark, "http_status int, body string", [(200, body) for body in BODIES])
+def verdicts(spark, bodies) -> dict:
+    landed = frame(spark, "http_status int, body string", [(200, body) for body in bodies])
     judged = unwrap(landed).select("body", "outcome", record_count()).collect()
-    assert {body: tuple(verdict) for body, *verdict in judged} == BODIES
+    return {body: tuple(verdict) for body, *verdict in judged}
+
+
+def test_a_broken_body_never_passes_for_an_empty_one(spark):
+    assert verdicts(spark, BODIES) == BODIES
+
+
+def plain_verdict(body: str) -> tuple[str, int | None]:
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return "bad_json", None
+    form, records = ("envelope", value.get("data")) if isinstance(value, dict) else ("list", value)
+    if isinstance(records, list) and all(isinstance(record, dict) for record in records):
+        return form, len(records)
+    return "no_data" if (form, records) == ("envelope", None) else "bad_type", None
+
+
+def test_damaged_bodies_are_judged_as_a_plain_json_parser_would(spark):
+    # Made-up bodies, with stretches cut out and stray characters put in.
+    random, bodies = Random(2), set()
+    whole = ['{"data":[{"settlementDate":"x","a":{"b":[1.5]}},{}],"c":[true]}', '[{"a":null},{}]']
+    for body in random.choices(whole, k=5000):
+        for _ in range(random.randint(1, 3)):
+            start, cut = random.randrange(len(body) + 1), random.choice([0, 1, 2, 5, 30])
+            stray = random.choice(["", "null", "{}", "[]", *'[]{},:"\\ 1-.e\n'])
+            body = body[:start] + stray + body[start + cut :]
+        bodies.add(body)
+    assert verdicts(spark, bodies) == {body: plain_verdict(body) for body in bodies}
 
 
 def test_the_status_is_judged_before_the_body(spark):
