@@ -24,6 +24,7 @@ from gridtally.session import build_session
 from gridtally.sources.csv_files import write_csv
 from gridtally.sources.dates import LOOKBACK_DAYS, DateRange
 from gridtally.sources.responses import FEEDS, READINGS, UNITS
+from gridtally.sources.stores import folder_dates
 from gridtally.streaming.marts import LiveMarketValue, LiveNationalPeriod, LiveOperatorPeriod
 from gridtally.streaming.readings import FeedMonitor, LatestReadings, RestatementLog
 from gridtally.streaming.responses import ResponseIngest
@@ -46,7 +47,7 @@ LIVE_JOBS = {
 
 FOLDERS = {
     "landing": "folder of the landed responses",
-    "source": "another tool's store, with one settlement_date=... folder per date",
+    "source": "a data folder, or another tool's store with a settlement_date=... folder per date",
     "data": "folder of the input tables",
     "warehouse": "folder of the marts",
     "tabs": "folder of the published tabs",
@@ -90,8 +91,9 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
-    """Fill the dates that a raw store lacks from a store that another tool wrote."""
-    loaders.import_store(spark, args.source, args.data, FEEDS_BY_NAME[args.feed])
+    """Fill the dates that a raw store lacks from another data folder or tool's store."""
+    take_over = loaders.import_store if folder_dates(spark, args.source) else loaders.import_history
+    take_over(spark, args.source, args.data, FEEDS_BY_NAME[args.feed])
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

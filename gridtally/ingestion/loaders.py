@@ -51,8 +51,11 @@ class Load:
 
 def raw_store(spark: SparkSession, data_dir: str, feed: Feed) -> DatedTable:
     """The store of readings or prices: the feed's own columns, filed by the date asked for."""
-    schema = columns(INPUT_TABLES[feed.name], settlement_date=DATE)
-    return DatedTable(spark, table_path(data_dir, feed.name), schema)
+    path = table_path(data_dir, feed.name)
+    # Once a table has date folders, Spark no longer reads files that lie beside them.
+    if any(not name.startswith((f"{DAY}=", "_", ".")) for name in files.list_names(spark, path)):
+        raise ValueError(f"{path} is not stored by date; import it into a new folder first")
+    return DatedTable(spark, path, columns(INPUT_TABLES[feed.name], settlement_date=DATE))
 
 
 def import_history(spark: SparkSession, source_dir: str, data_dir: str, feed: Feed) -> DatedTable:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.align import union_labelled
 from gridtally.plans.models import Models
+from gridtally.sources import files
 from gridtally.sources.schemas import DATE, DAY, LONG, NAME, PARTY, TEXT, TIME, columns
 from gridtally.sources.scratch import materialize
-from gridtally.sources.stores import read_if_present, replace_table
+from gridtally.sources.stores import literal_rows, read_if_present, replace_table
+from gridtally.sources.tables import Dates
 from gridtally.warehouse.store import Warehouse
 
 _TABLE = "applied_ingestion"
@@ -47,6 +49,19 @@ def ingestion_state(models: Models) -> DataFrame:
     return materialize(union_labelled(states, "feed"))
 
 
+def suspend(warehouse: Warehouse, dates: Dates | None = None) -> None:
+    """Note that the marts are about to change, on some dates or on all.
+
+    An entry without a checksum matches no state. Until the next `record` these dates therefore
+    count as changed, even if the raw tables go back to what they were.
+    """
+    path = warehouse.path(_TABLE)
+    if files.exists(warehouse.spark, path):
+        entries = [{"feed": "units"}] if dates is None else []
+        entries += [{"feed": "readings", DAY: day} for day in dates or ()]
+        literal_rows(warehouse.spark, _STATE, entries).coalesce(1).write.parquet(path, "append")
+
+
 def record(state: DataFrame, warehouse: Warehouse) -> None:
     """Note that the stored marts now follow from this state."""
     replace_table(state, warehouse.path(_TABLE))

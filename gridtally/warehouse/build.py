@@ -45,6 +45,7 @@ def build(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdict:
     warehouse, models = Warehouse(spark, warehouse_dir), Models(spark, data_dir)
     # Opening the tables here makes both jobs see the same files, even while more are landing.
     models.pick(["raw_readings", "stage_units", "stage_prices"])
+    applied.suspend(warehouse)
     state, _ = run_together(
         spark, lambda: applied.ingestion_state(models), lambda: warehouse.store_all(models)
     )

@@ -15,6 +15,7 @@ from gridtally.quality.suite import CHECKS
 from gridtally.session import run_together
 from gridtally.sources.schemas import LONG, MARTS, TEXT, columns
 from gridtally.sources.stores import literal_rows, replace_table
+from gridtally.warehouse import applied
 from gridtally.warehouse.build import Verdict
 from gridtally.warehouse.store import Warehouse
 
@@ -65,6 +66,7 @@ def build_gated(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdi
         failed = sum(not result.passed for result in results)
         return _Outcome(name, "failed" if failed else "passed", rows.count(), failed)
 
+    applied.suspend(warehouse)
     order = TopologicalSorter(PARENTS)
     order.prepare()
     while ready := order.get_ready():

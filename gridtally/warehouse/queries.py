@@ -14,6 +14,7 @@ from gridtally.plans.models import Models
 from gridtally.quality.suite import CHECKS
 from gridtally.sources.scratch import work_folder
 from gridtally.sources.stores import on_dates
+from gridtally.warehouse import applied
 from gridtally.warehouse.build import build, check, summarize
 from gridtally.warehouse.gated import build_gated
 from gridtally.warehouse.refresh import refresh
@@ -97,5 +98,6 @@ def _open(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
 
 def _build_mart(name: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
     models = Models(warehouse.spark, data_dir)
+    applied.suspend(warehouse)
     warehouse.store(models, name)
     return getattr(models, name)

@@ -41,6 +41,7 @@ def refresh(
     touched = applied.changed_dates(state, warehouse)
     logger.info("Rebuilding %d date(s)", len(touched))
     if touched:
+        applied.suspend(warehouse, touched)
         warehouse.store_all(models_of(touched), touched)
         _correct_flags(warehouse, touched)
         applied.record(state, warehouse)

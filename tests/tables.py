@@ -78,12 +78,12 @@ def write_tables(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def land(folder, table: str, rows: list[dict]) -> None:
-    """Add one file to a table."""
-    path = Path(table_path(folder, table))
-    path.mkdir(parents=True, exist_ok=True)
-    typed = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table]))
-    pq.write_table(typed, path / f"{uuid.uuid4().hex}.parquet")
+def land(folder, table: str, rows: list[dict]) -> Path:
+    """Add one file to a table, and return it."""
+    path = Path(table_path(folder, table), f"{uuid.uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table])), path)
+    return path
 
 
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:

@@ -57,11 +57,12 @@ def test_the_morning_job_starts_tabs_from_earlier_history(spark, run, landing, o
 
 
 def test_replaying_streaming_and_importing_fill_the_same_store(spark, run, landing, out_dir):
-    replayed, streamed, imported = (f"{out_dir}/{name}" for name in "abc")
+    replayed, streamed, imported, copied = (f"{out_dir}/{name}" for name in "abcd")
     run(f"replay --landing {landing} --data {replayed}")
     run(f"stream responses --data {landing} --out {streamed}")
     run(f"import readings --source {table_path(replayed, 'readings')} --data {imported}")
-    for folder in (replayed, streamed, imported):
+    run(f"import readings --source {streamed} --data {copied}")
+    for folder in (replayed, streamed, imported, copied):
         assert_rows(scan_readings(spark, folder).select("bm_unit", "quantity_mwh"), [("A", 10.0)])
 
 

@@ -75,6 +75,13 @@ def test_a_lookback_replaces_only_dates_with_fresh_records(spark, data_dir, out_
     assert {day for day, now in data_files(store.path).items() if now != before[day]} == {TUESDAY}
 
 
+def test_a_load_does_not_hide_the_rows_of_a_plain_table(spark, data_dir):
+    folder = data_dir(readings=[reading("A", 1)], reading_responses=[pull(2, TUESDAY, SECOND)])
+    with pytest.raises(ValueError, match="not stored by date"):
+        load_readings(spark, folder, folder, **WEEK)
+    assert quantities(spark, folder) == [1]
+
+
 def test_a_range_needs_both_its_ends(spark, empty_dir, out_dir):
     with pytest.raises(ValueError, match="both"):
         load_readings(spark, empty_dir, out_dir, from_date=WEEK["from_date"])

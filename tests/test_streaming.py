@@ -1,7 +1,6 @@
 """Live jobs end where the batch definitions do, however their input arrives."""
 
 import os
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -90,10 +89,7 @@ def test_a_file_that_was_written_long_ago_still_counts(spark, data_dir, out_dir)
     folder = data_dir(readings=[reading("A", 1)])
     job = LatestReadings(spark, folder, out_dir)
     job.catch_up()
-    known = set(Path(folder).rglob("*"))
-    land(folder, "readings", [reading("B", 2)])
-    (restored,) = set(Path(folder).rglob("*")) - known
-    os.utime(restored, (1e9, 1e9))
+    os.utime(land(folder, "readings", [reading("B", 2)]), (1e9, 1e9))
     assert job.catch_up().count() == 2
 
 

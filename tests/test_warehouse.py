@@ -117,3 +117,20 @@ def test_a_refresh_carries_on_from_a_full_build(spark, market, warehouse):
     build(spark, market, warehouse.folder)
     land(market, "readings", [reading("TRADE", 8, MONDAY, pulled=THIRD)])
     assert refreshed(warehouse, market) == {MONDAY}
+
+
+def test_a_refresh_repairs_marts_built_from_a_register_fault_since_undone(spark, market, warehouse):
+    build(spark, market, warehouse.folder)
+    land(market, "units", [unit("WIND", None, fuel="WIND", pulled=SECOND)])
+    assert not build_gated(spark, market, warehouse.folder).passed
+    land(market, "units", [unit("WIND", "Alder", fuel="WIND", pulled=THIRD)])
+    assert refreshed(warehouse, market) == {MONDAY, TUESDAY}
+
+
+def test_a_refresh_undoes_a_stopped_one_whose_pull_was_withdrawn(spark, market, warehouse):
+    build(spark, market, warehouse.folder)
+    pull = land(market, "readings", [reading("WIND", 9, "2026-10-21", pulled=THIRD)])
+    with stopping(DatedTable, "replace_dates", writing("operator_daily")):
+        refresh(spark, market, warehouse.folder)
+    pull.unlink()
+    assert refreshed(warehouse, market) == {"2026-10-21"}
