@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.calendar import PERIOD_SECONDS, half_hour_start
+from gridtally.functions.calendar import half_hour_start
 from gridtally.functions.metrics import (
     average_mw,
     correlation,
@@ -18,6 +18,7 @@ from gridtally.functions.metrics import (
     sum_where,
     varies,
 )
+from gridtally.operators.ranking import with_rank
 from gridtally.plans.periods import on_timeline
 from gridtally.sources.schemas import DAY, NAME, PERIOD_KEY
 from gridtally.sources.scratch import materialize
@@ -91,23 +92,23 @@ def negative_periods(period_prices: DataFrame) -> DataFrame:
 def negative_episodes(period_output: DataFrame, period_prices: DataFrame) -> DataFrame:
     """Each unbroken spell of prices below zero, with the national output during it.
 
-    Only negative half hours are strung together, at one row each.
+    Along a spell, a half hour's number rises by as much as its rank among the negative ones falls.
+    Their sum therefore names the spell, and no task has to walk the whole timeline.
     """
-    half_hours = on_timeline(negative_periods(period_prices))
-    spell = F.session_window(half_hour_start(F.col("half_hour")), f"{PERIOD_SECONDS} seconds")
-    figures = {
-        "periods": F.count("*"),
-        "lowest_price": F.min("price"),
-        "output_mwh": or_zero(F.sum("output_mwh")),
-        "market_value_gbp": or_zero(F.sum(F.col("output_mwh") * F.col("price"))),
-    }
+    number = F.col("half_hour")
+    ranked = with_rank(on_timeline(negative_periods(period_prices)), number, "half_hour", "rank")
     return (
-        half_hours.join(period_output, list(PERIOD_KEY), "left")
-        .groupBy(spell.alias("spell"))
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select(
-            F.col("spell.start").alias("start_time"), F.col("spell.end").alias("end_time"), *figures
+        ranked.join(period_output, list(PERIOD_KEY), "left")
+        .groupBy((number + F.col("rank")).alias("spell"))
+        .agg(
+            half_hour_start(F.min(number)).alias("start_time"),
+            half_hour_start(F.max(number) + 1).alias("end_time"),
+            F.count("*").alias("periods"),
+            F.min("price").alias("lowest_price"),
+            or_zero(F.sum("output_mwh")).alias("output_mwh"),
+            or_zero(F.sum(F.col("output_mwh") * F.col("price"))).alias("market_value_gbp"),
         )
+        .drop("spell")
     )
 
 

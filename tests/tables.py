@@ -79,11 +79,11 @@ def write_tables(folder, **tables: list[dict]) -> str:
 
 
 def land(folder, table: str, rows: list[dict]) -> Path:
-    """Add one file to a table, and return it."""
-    path = Path(table_path(folder, table), f"{uuid.uuid4().hex}.parquet")
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table])), path)
-    return path
+    """Add one file to a table, and return it. A polling job sees it only once it is whole."""
+    hidden = Path(table_path(folder, table), "_landing")
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table])), hidden)
+    return hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:

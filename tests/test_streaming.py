@@ -93,6 +93,21 @@ def test_a_file_that_was_written_long_ago_still_counts(spark, data_dir, out_dir)
     assert job.catch_up().count() == 2
 
 
+def test_a_polling_job_follows_files_as_they_land(spark, data_dir, out_dir):
+    folder = data_dir(units=[unit("A", "Alder")])
+    job = LiveNationalPeriod(spark, folder, out_dir)
+    running = job.start(every="100 milliseconds")
+    try:
+        for quantity, pulled in [(5.0, FIRST), (7.0, SECOND)]:
+            land(folder, "readings", [reading("A", quantity, pulled=pulled)])
+            # The first call may end with a poll that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert_rows(job.result().select("national_output_mwh"), [(quantity,)])
+    finally:
+        running.stop()
+
+
 def test_a_wrong_folder_does_not_pass_for_a_quiet_feed(spark, tmp_path, out_dir):
     with pytest.raises(FileNotFoundError):
         LatestReadings(spark, str(tmp_path), out_dir).start()
