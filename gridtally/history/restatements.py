@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import utc_date
 from gridtally.functions.metrics import above_zero, metered
+from gridtally.operators.sequences import timeline_span, with_changes
 from gridtally.plans import blocks
 from gridtally.plans.staging import attribute_readings
 from gridtally.sources.schemas import DAY, NAME, READING_KEY
 
+# With more pulls than this, a reading's history is split over several tasks.
+PULLS_PER_SORT = 100_000
+
 
 def revision_log(pull_blocks: DataFrame) -> DataFrame:
     """One row for each change of a reading from one pull to the next, with both values."""
-    revised = _compared(blocks.disputed(pull_blocks)).where("is_change")
+    revised = _compared(pull_blocks, need_settled=False).where("is_change")
     return revised.select(
         *READING_KEY,
         F.col("ingested_at").alias("revised_at"),
@@ -32,7 +36,7 @@ def restated_readings(pull_blocks: DataFrame) -> DataFrame:
     """One row for each reading that was ever revised, even if its first value came back."""
     first, latest = (pick("quantity_mwh", "ingested_at") for pick in (F.min_by, F.max_by))
     return (
-        _compared(blocks.disputed(pull_blocks))
+        _compared(pull_blocks, need_settled=False)
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("pulls"),
@@ -102,11 +106,22 @@ def yield_by_lag(pull_blocks: DataFrame) -> DataFrame:
     )
 
 
-def _compared(pull_blocks: DataFrame) -> DataFrame:
-    """Each pull's value of each reading, with `is_first` and `is_change`. Null equals only null."""
+def _compared(pull_blocks: DataFrame, need_settled: bool = True) -> DataFrame:
+    """Each pull's value of each reading beside the one before, with `is_first` and `is_change`.
+
+    Null equals only null. Without `need_settled`, readings that never changed may be left out.
+    """
+    span = timeline_span(pull_blocks, F.unix_micros("ingested_at"), PULLS_PER_SORT)
+    if span is not None:
+        values = blocks.unpack(pull_blocks)
+        before = {"previous_at": "previous.ingested_at", "previous_mwh": "previous.quantity_mwh"}
+        compared = with_changes(values, READING_KEY, "ingested_at", ["quantity_mwh"], span)
+        return compared.withColumns({name: F.col(field) for name, field in before.items()})
+
     is_first = F.isnull("previous_at")
     differs = ~F.col("quantity_mwh").eqNullSafe(F.col("previous_mwh"))
-    values = blocks.unpack(blocks.with_previous_pull(pull_blocks))
+    needed = pull_blocks if need_settled else blocks.disputed(pull_blocks)
+    values = blocks.unpack(blocks.with_previous_pull(needed))
     return values.withColumns({"is_first": is_first, "is_change": ~is_first & differs})
 
 

@@ -1,7 +1,8 @@
 """Runs and changes along a key's timeline.
 
 These sort each key's rows in one task. Reduce the rows to one per key and position first: a key
-then has no more rows than the timeline has positions, however often it was sent.
+then has no more rows than the timeline has positions, however often it was sent. Where the timeline
+itself may be very long, `timeline_span` cuts it into parts that are sorted separately.
 """
 
 from __future__ import annotations
@@ -11,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.operators.totals import look_up
+
+_MAX_SPANS = 1000
+
 
 def summarize_runs(
     rows: DataFrame, keys: Sequence[str], position: str, *aggregates: Column
@@ -21,19 +26,46 @@ def summarize_runs(
     return rows.withColumn("_run", run).groupBy(*keys, "_run").agg(*aggregates).drop("_run")
 
 
+def timeline_span(rows: DataFrame, position: Column, length: int) -> Column | None:
+    """Numbers the spans of about `length` different positions, or is None if one holds them all."""
+    positions = rows.select(position.alias("position")).distinct()
+    spans = min(positions.count() // length + 1, _MAX_SPANS)
+    if spans == 1:
+        return None
+    cuts = positions.approxQuantile("position", [n / spans for n in range(1, spans)], 0.1 / spans)
+    return F.array_size(F.filter(F.lit(cuts), lambda cut: cut < position))
+
+
 def with_changes(
-    rows: DataFrame, keys: Sequence[str], position: str, tracked: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    tracked: Sequence[str],
+    span: Column | None = None,
 ) -> DataFrame:
     """Compare each row with its key's row before. Null equals only null.
 
     Adds `previous`, a struct of that row's position and tracked values; `is_first`; and
-    `is_change`, which is false on a first row.
+    `is_change`, which is false on a first row. With a `span`, which must never fall as the
+    position rises, a key's spans are sorted apart and each hands its last row on to the next.
     """
-    in_order = Window.partitionBy(*keys).orderBy(position)
-    previous = F.col("previous")
+    entry, previous = F.struct(position, *tracked), F.col("previous")
+
+    def before(value: Column, order: str, *more_keys: str) -> Column:
+        return F.lag(value).over(Window.partitionBy(*keys, *more_keys).orderBy(order))
+
+    if span is None:
+        compared = rows.withColumn("previous", before(entry, position))
+    else:
+        parts, part_key = rows.withColumn("_span", span), [*keys, "_span"]
+        handed = parts.groupBy(*part_key).agg(before(F.max(entry), "_span").alias("_handed"))
+        compared = (
+            look_up(parts, handed, part_key)
+            .withColumn("previous", F.coalesce(before(entry, position, "_span"), "_handed"))
+            .drop("_span", "_handed")
+        )
     values_before = F.struct(*[previous[name].alias(name) for name in tracked])
     differs = ~F.struct(*tracked).eqNullSafe(values_before)
-    compared = rows.withColumn("previous", F.lag(F.struct(position, *tracked)).over(in_order))
     return compared.withColumns(
         {"is_first": previous.isNull(), "is_change": previous.isNotNull() & differs}
     )

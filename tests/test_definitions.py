@@ -30,6 +30,14 @@ def test_on_awkward_rows_in_a_far_time_zone(spark, awkward_dir, name):
         assert check(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["restatements", "publication_lag", "lookback_yield", "stream_restatement_log"]
+)
+def test_with_histories_split_into_spans(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("gridtally.history.restatements.PULLS_PER_SORT", 3)
+    check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
