@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import Store, materialize
 
 
 def group_by_shared_marks(
@@ -26,16 +26,21 @@ def group_by_shared_marks(
     holders = rows.unpivot(member, list(marks), "_kind", "_mark").dropna()
     least = holders.groupBy("_kind", "_mark").agg(F.min(member).alias("low"))
     links = holders.join(least, ["_kind", "_mark"]).select(F.col(member).alias("high"), "low")
-    roots = _contract(links.where(F.col("high") != F.col("low"))).toDF(member, name)
+    roots = connected_components(links).toDF(member, name)
     return rows.join(roots, member, "left").withColumn(name, F.coalesce(name, member))
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Rewire links, each from a `high` to a `low` node, until all lead to a component's least."""
-    links = materialize(links.distinct())
+def connected_components(pairs: DataFrame, store: Store = materialize) -> DataFrame:
+    """Each `node` of two columns of linked nodes with its `component`, the least node it reaches.
+
+    The least nodes themselves are left out. `store` keeps the links between passes.
+    """
+    ends = pairs.columns
+    links = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = store(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+        links = store(_small_star(_large_star(links)))
+    return links.toDF("node", "component")
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:

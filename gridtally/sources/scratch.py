@@ -4,31 +4,39 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.sources.files import OwnFolder
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = OwnFolder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table in a work folder, and return that table.
 
     This cuts lineage and survives lost executors. Unlike a checkpoint, the table is compressed,
-    can be read by column, and has a size from which Spark can plan its joins.
+    can be read by column, and has a size from which Spark can plan its joins. It lasts as long as
+    the application, so it is for results. Steps on the way belong in `scratch_tables`.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, f"{work_folder(rows.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `materialize` whose tables are removed when the block ends."""
+    folder = _new_folder(spark, "steps")
+    try:
+        yield lambda rows: _store(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -41,6 +49,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
