@@ -17,6 +17,12 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An existing path in full, with its scheme, as Spark names the files that it reads."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getPath().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
