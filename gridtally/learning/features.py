@@ -13,7 +13,7 @@ from gridtally.sources.schemas import DAY, PERIOD
 # Features are rounded to this, so that the order of additions cannot tip a split or a cluster.
 FEATURE_DECIMALS = 9
 
-_ROWS_PER_PARTITION = 200_000
+TRAINING_PARTITIONS = 8
 
 
 def day_fraction() -> Column:
@@ -39,6 +39,6 @@ def price_quantiles(period_prices: DataFrame, *fractions: float) -> list[float]:
     return found or [0.0] * len(fractions)
 
 
-def in_fixed_order(stored: DataFrame, key: str, row_count: int) -> DataFrame:
+def in_fixed_order(stored: DataFrame, key: str, partitions: int) -> DataFrame:
     """Lay rows out by their unique key alone, so that seeded sampling repeats on any cluster."""
-    return stored.repartition(row_count // _ROWS_PER_PARTITION + 1, key).sortWithinPartitions(key)
+    return stored.repartition(partitions, key).sortWithinPartitions(key)

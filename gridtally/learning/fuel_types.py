@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.analytics.value import ORDINARY_PRICES
 from gridtally.functions.fuels import INTERCONNECTOR_PREFIX, is_interconnector
 from gridtally.functions.metrics import average_mw, capacity_ratio, correlation, sum_where
-from gridtally.learning.features import FEATURE_DECIMALS, in_fixed_order
+from gridtally.learning.features import FEATURE_DECIMALS, TRAINING_PARTITIONS, in_fixed_order
 from gridtally.sources.schemas import PERIOD, PERIOD_KEY, UNIT
 from gridtally.sources.scratch import cached, materialize
 
@@ -77,17 +77,19 @@ def unit_behaviour(
     )
 
 
-def infer_fuels(behaviour: DataFrame, trees: int = 40, depth: int = 8) -> DataFrame:
+def infer_fuels(
+    behaviour: DataFrame, trees: int = 40, depth: int = 8, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Add `predicted_fuel` to every unit, from a random forest grown on the `train` split."""
     units = materialize(behaviour).withColumn("features", array_to_vector(F.col("traits")))
     train = units.where(F.col("split") == "train")
-    count, least, greatest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    least, greatest = train.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         predicted = units.withColumn("predicted_fuel", F.lit(least).cast("string"))
     else:
         indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
         forest = RandomForestClassifier(labelCol="class", numTrees=trees, maxDepth=depth, seed=0)
-        with cached(in_fixed_order(train, UNIT, count)) as training:
+        with cached(in_fixed_order(train, UNIT, partitions)) as training:
             classes, model = Pipeline(stages=[indexer, forest]).fit(training).stages
         namer = IndexToString(inputCol="prediction", outputCol="predicted_fuel")
         predicted = namer.setLabels(classes.labels).transform(model.transform(units))

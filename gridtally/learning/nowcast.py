@@ -1,10 +1,10 @@
-"""Estimating output per fuel for dates that have prices but, being published late, no readings."""
+"""Estimating output per fuel for half hours that have a price but no readings yet."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.analytics.fuels import FUEL, fuel_grid
@@ -35,7 +35,7 @@ def market_conditions(half_hours: DataFrame, period_prices: DataFrame) -> DataFr
         .withColumn("price", F.coalesce(price, level + or_zero(F.col("departure"))) + middle)
         .withColumn("clock", day_fraction())
         .select(
-            *PERIOD_KEY,
+            *half_hours.columns,
             feature_array(
                 price,
                 level,
@@ -47,12 +47,15 @@ def market_conditions(half_hours: DataFrame, period_prices: DataFrame) -> DataFr
     )
 
 
-def unpublished(fuel_periods: DataFrame, period_prices: DataFrame) -> DataFrame:
-    """Predict the priced half hours that follow the last date with generation."""
-    output = materialize(fuel_periods)
-    hidden = F.col(DAY) > (output.agg(F.max(DAY)).first()[0] or date.max)
-    awaited = period_prices.where(hidden).select(*PERIOD_KEY)
-    return _predict(union_all([output, awaited]), period_prices, hidden).drop("actual_mwh")
+def unpublished(
+    fuel_periods: DataFrame, raw_readings: DataFrame, period_prices: DataFrame
+) -> DataFrame:
+    """Predict every priced half hour that has no reading, after the last date or in a gap."""
+    metered_periods = raw_readings.select(*PERIOD_KEY).distinct()
+    awaited = period_prices.join(metered_periods, list(PERIOD_KEY), "left_anti")
+    awaited = awaited.select(*PERIOD_KEY, F.lit(True).alias("hidden"))
+    output = materialize(union_all([fuel_periods.withColumn("hidden", F.lit(False)), awaited]))
+    return _predict(output, period_prices).drop("actual_mwh")
 
 
 def backtest(fuel_periods: DataFrame, period_prices: DataFrame, hidden_days: int = 7) -> DataFrame:
@@ -60,12 +63,13 @@ def backtest(fuel_periods: DataFrame, period_prices: DataFrame, hidden_days: int
     output = materialize(fuel_periods)
     last_dates = output.select(DAY).distinct().dropna().orderBy(F.desc(DAY)).take(hidden_days)
     hidden = F.col(DAY) >= min((row[DAY] for row in last_dates), default=date.max)
-    return _predict(output, period_prices, hidden)
+    return _predict(output.withColumn("hidden", hidden), period_prices)
 
 
-def _predict(output: DataFrame, period_prices: DataFrame, hidden: Column) -> DataFrame:
+def _predict(output: DataFrame, period_prices: DataFrame) -> DataFrame:
     """Fit every fuel on the half hours that are not hidden, and apply the fit to those that are."""
-    half_hours = output.select(*PERIOD_KEY).distinct().dropna()
+    hidden = F.col("hidden")
+    half_hours = output.select(*PERIOD_KEY, hidden).distinct().dropna()
     conditions = materialize(market_conditions(half_hours, period_prices))
     known = conditions.where(~hidden)
     weights = fit_ridge(known, known.join(output, list(PERIOD_KEY)), FUEL, "output_mwh")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.analytics.fuels import FUEL
-from gridtally.functions.metrics import metered, or_zero, sum_where
+from gridtally.functions.metrics import or_zero, sum_where
 from gridtally.learning.features import calendar_features, clipped, day_fraction, price_quantiles
 from gridtally.operators.regression import dot, feature_array, fit_ridge
 from gridtally.sources.schemas import DAY, NAME, PERIOD_KEY
@@ -17,18 +17,16 @@ _TEST_EVERY = 4
 _PENCE_DECIMALS = 2
 
 
-def estimate_prices(
-    fuel_periods: DataFrame, period_prices: DataFrame, main_fuels: int = 24
-) -> DataFrame:
+def estimate_prices(fuel_periods: DataFrame, period_prices: DataFrame) -> DataFrame:
     """A `predicted_price` for each half hour with generation, learned from the `train` split.
 
-    Each of the largest fuels is a feature, and any others count through the national total.
+    Every fuel is a feature, since it is often small peaking plant that follows the price.
     Training prices are clipped to their middle 96 percent, so that no spike bends the fit.
     """
-    output, fuel = materialize(fuel_periods), F.col(FUEL)
-    by_volume = output.groupBy(fuel).agg(metered(F.sum("output_mwh")).alias("mwh"))
-    largest = [row[FUEL] for row in by_volume.orderBy(F.desc("mwh"), fuel).take(main_fuels)]
-    mix = [or_zero(sum_where(fuel == name, F.col("output_mwh"))) for name in largest]
+    output = materialize(fuel_periods)
+    fuels = sorted(row[FUEL] for row in output.select(FUEL).distinct().collect())
+    by_fuel = F.map_from_entries(F.collect_list(F.struct(FUEL, "output_mwh")))
+    mix = F.transform(F.lit(fuels).cast("array<string>"), lambda it: or_zero(F.col("by_fuel")[it]))
     split = (
         F.when(F.isnull("price"), "unpriced")
         .when(F.dayofmonth(DAY) % _TEST_EVERY == 0, "test")
@@ -36,7 +34,8 @@ def estimate_prices(
     )
     half_hours = materialize(
         output.groupBy(*PERIOD_KEY, day_fraction().alias("clock"))
-        .agg(F.array(F.sum("output_mwh"), *mix).alias("mix"))
+        .agg(F.sum("output_mwh").alias("total"), by_fuel.alias("by_fuel"))
+        .withColumn("mix", F.concat(F.array("total"), mix))
         .join(period_prices, list(PERIOD_KEY), "left")
         .select(
             *PERIOD_KEY,

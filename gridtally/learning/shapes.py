@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import USUAL_PERIODS
 from gridtally.functions.metrics import or_zero
-from gridtally.learning.features import FEATURE_DECIMALS, in_fixed_order
+from gridtally.learning.features import FEATURE_DECIMALS, TRAINING_PARTITIONS, in_fixed_order
 from gridtally.operators.regression import dot
 from gridtally.session import run_together
 from gridtally.sources.schemas import NAME, PERIOD
@@ -38,7 +38,9 @@ def daily_profiles(generation: DataFrame) -> DataFrame:
     return operators.select(NAME, shares.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, attempts: int = 3, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Cluster profiles with k-means, and give each its distance from its cluster's mean.
 
     The best of several seeded attempts is kept. Clusters are numbered by the time of their peak,
@@ -46,11 +48,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
     """
     rounded = F.transform("profile", lambda share: F.round(share, FEATURE_DECIMALS))
     points = materialize(profiles).withColumn("features", array_to_vector(rounded))
-    count, different = points.agg(F.count("*"), F.count_distinct(F.xxhash64(rounded))).first()
+    different = points.agg(F.count_distinct(F.xxhash64(rounded))).first()[0]
     if different < 2:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        training = in_fixed_order(points, NAME, count).select("features")
+        training = in_fixed_order(points, NAME, partitions).select("features")
         model = _best_fit(training, min(clusters, different), attempts)
         shapes = [(centre.argmax(), centre.tolist()) for centre in model.clusterCenters()]
         numbers = F.lit([sorted(shapes).index(shape) for shape in shapes])

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,12 +17,16 @@ from gridtally.sources.schemas import NAME, PERIOD_KEY
 from gridtally.sources.tables import table_path
 from tests.compare import as_tuples, assert_matches_sql, assert_rows, run_sql
 from tests.market import awkward_market
-from tests.tables import price, reading, unit
+from tests.tables import data_files, land, price, reading, unit
 
 UNIT_LABELS = """
     SELECT bm_unit, if(starts_with(fuel_type, 'INT'), 'INT', fuel_type) AS label
     FROM attribute_readings GROUP BY ALL HAVING count(quantity_mwh) >= 48
 """
+UNMETERED = """
+    SELECT settlement_date, settlement_period FROM period_prices
+    EXCEPT SELECT settlement_date, settlement_period FROM stage_readings
+"""
 FUEL_GRID = """
     SELECT
         settlement_date, settlement_period, fuel_type,
@@ -178,14 +183,45 @@ def test_unpublished_dates_get_the_estimates_that_the_backtest_judges(spark, awk
     published = [row for row in market["readings"] if row["settlementDate"] < "2026-03-30"]
     early = data_dir(**market | {"readings": published})
     estimates = learning.fuel_output_unpublished(spark, early)
-    priced = "SELECT * EXCLUDE (price) FROM period_prices WHERE settlement_date >= '2026-03-30'"
-    assert_matches_sql(estimates.select(*PERIOD_KEY).distinct(), early, priced)
+    assert_matches_sql(estimates.select(*PERIOD_KEY).distinct(), early, UNMETERED)
     tested = learning.fuel_output_nowcast(spark, awkward_dir).toPandas()
     both = tested.merge(estimates.toPandas(), on=[*PERIOD_KEY, "fuel_type"])
     assert len(both) > 1000
     assert list(both.predicted_mwh_x) == pytest.approx(list(both.predicted_mwh_y))
 
 
+def test_gaps_before_the_last_metered_date_are_estimated_too(spark, sample_dir):
+    estimates = learning.fuel_output_unpublished(spark, sample_dir("sf0.01"))
+    half_hours = estimates.dropna().select(*PERIOD_KEY).distinct().toArrow()
+    assert half_hours.num_rows == 146
+    assert_matches_sql(half_hours, sample_dir("sf0.01"), UNMETERED)
+
+
+def test_the_smallest_of_forty_fuels_can_set_the_price(spark, data_dir):
+    random, readings, prices = np.random.default_rng(1), [], []
+    for day, period in product(range(1, 17), range(1, 49)):
+        when = f"2026-10-{day:02}", period
+        outputs = (random.uniform(1, 2, 40) * np.arange(1, 41)).tolist()
+        readings += [reading(f"U{n}", mwh, *when) for n, mwh in enumerate(outputs)]
+        prices.append(price(100 * outputs[0], *when))
+    units = [unit(f"U{n}", "Alder", fuel=f"FUEL{n}") for n in range(40)]
+    folder = data_dir(readings=readings, prices=prices, units=units)
+    test = learning.price_gap_fill(spark, folder).where("split = 'test'").toPandas()
+    assert abs(test.predicted_price - test.actual_price).median() < 1
+
+
+def test_only_changed_dates_are_sketched_again_and_departed_ones_stay(spark, data_dir, out_dir):
+    folder = data_dir(readings=[reading("A", 1, "2026-10-19")])
+    departing = land(folder, "readings", [reading("B", 1, "2026-10-18")])
+    approx_active_units(spark, folder, out_dir=out_dir)
+    before = data_files(table_path(out_dir, "active_unit_sketches"))
+    departing.unlink()
+    land(folder, "readings", [reading("C", 1, "2026-10-20")])
+    overall = approx_active_units(spark, folder, out_dir=out_dir).where("level = 'all'")
+    assert overall.first().active_units == 3
+    assert before.items() <= data_files(table_path(out_dir, "active_unit_sketches")).items()
+
+
 def test_only_unpriced_output_is_valued_at_an_estimate(spark, data_dir):
     folder = data_dir(
         readings=[reading("A", 10, period=n) for n in (1, 2, 3)] + [reading("B", 5)],
