@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.names import name_words
 from gridtally.sources.schemas import NAME
+from gridtally.sources.scratch import materialize
 
 # Words that say what a company does or where, and so cannot tell whose it is.
 TRADE_WORDS = tuple(
@@ -27,32 +28,28 @@ PLACE_WORDS = tuple(
 )
 
 
-def brands(names: DataFrame, common_after: int = 5) -> DataFrame:
+def brands(names: DataFrame) -> DataFrame:
     """The `brand` of each distinct name that has any words.
 
-    A word is generic if it is listed above, or if the data shows it behind `common_after`
-    different first words. The brand ends with the name's first stretch of other words; a name
-    without any is its own brand. A brand that opens with a one-word brand is folded into that.
+    The brand ends with the name's first stretch of words that are not listed above; a name without
+    any is its own brand. So is a name that would go by one common word: a word is a brand only if
+    it is that in most of the names that contain it. The size of the register plays no part.
     """
-    worded = names.select(NAME, name_words(F.col(NAME)).alias("words"))
-    words = worded.select(NAME, F.get("words", 0).alias("head"), F.posexplode("words"))
-    word, later = F.col("col"), F.col("pos") > 0
-    spread = words.where(later).groupBy(word).agg(F.count_distinct("head").alias("heads"))
-    generic = word.isin(*TRADE_WORDS, *PLACE_WORDS) | (later & (F.col("heads") >= common_after))
-    marked = (
-        words.join(spread, "col", "left")
-        .groupBy(NAME, "head")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", word, generic.alias("generic")))))
-        .toDF(NAME, "head", "words")
+    words, brand = F.col("words"), F.col("brand")
+    generic = F.transform(words, lambda word: word.isin(*TRADE_WORDS, *PLACE_WORDS))
+    own_from = F.array_position("generic", False).cast("int")
+    onwards = F.when(own_from > 0, F.slice("generic", own_from, F.size(words)))
+    trade_from = F.array_position(onwards, True).cast("int")
+    length = F.when(trade_from > 0, own_from + trade_from - 2)
+    named = materialize(
+        names.select(NAME, name_words(F.col(NAME)).alias("words"))
+        .where(F.size(words) > 0)
+        .withColumn("generic", generic)
+        .withColumn("brand", F.slice(words, 1, length.otherwise(F.size(words))))
     )
-    own_from = F.array_position("words.generic", False)
-    trade = F.filter("words", lambda it: it["generic"] & (own_from > 0) & (it["pos"] >= own_from))
-    length = F.coalesce(F.get(trade, 0)["pos"], F.array_size("words"))
-    branded = marked.select(
-        NAME,
-        F.when(own_from == 1, F.col("head")).alias("head"),
-        F.array_join(F.slice("words.col", 1, length), " ").alias("brand"),
-    )
-    houses = branded.where(F.col("brand") == F.col("head")).select(F.col("head").alias("house"))
-    folded = branded.join(houses.distinct(), F.col("head") == F.col("house"), "left")
-    return folded.select(NAME, F.coalesce("house", "brand").alias("brand"))
+    uses = named.select(brand, F.explode(F.array_distinct(words)).alias("word"))
+    as_brand = F.count_if(brand == F.array("word"))
+    usage = uses.groupBy("word").agg((2 * as_brand <= F.count("*")).alias("is_common"))
+    chosen = F.when(F.col("is_common"), words).otherwise(brand)
+    judged = named.join(usage, brand == F.array("word"), "left")
+    return judged.select(NAME, F.array_join(chosen, " ").alias("brand"))

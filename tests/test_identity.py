@@ -1,13 +1,18 @@
 """Company groups. All company names are made up."""
 
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
+from gridtally.identity.groups import corporate_groups
 from gridtally.identity.queries import (
     corporate_group_league_table,
     corporate_group_matching,
     operator_identity_groups,
 )
-from gridtally.sources.schemas import NAME
+from gridtally.plans.models import Models
+from gridtally.sources.schemas import NAME, PARTY
 from tests.compare import assert_rows
 from tests.tables import price, reading, unit
 
@@ -62,6 +67,32 @@ def test_shared_trades_places_and_clients_join_nobody(spark, register):
     assert_rows(parents, [(name, name) for name in names])
 
 
+def test_a_common_first_word_joins_nobody_however_large_the_register(spark, register):
+    names = ["Black Hill Wind", "Black Law Wind", "Black Rock Solar", "Black Gas", "Black Hydro"]
+    names += ["Kent Solar Ltd", "Kent County Council"]
+    names += [f"{first} Hill Wind" for first in ("Ash", "Birch", "Cedar", "Dune", "Elm", "Fir")]
+    folder = register(*[(name, name) for name in names])
+    parents = corporate_group_matching(spark, folder).select(NAME, "parent_company")
+    assert_rows(parents, [(name, name) for name in names])
+
+
+def test_names_alone_recover_the_pairs_that_hidden_party_ids_confirm(spark, sample_dir):
+    def pairs(rows) -> set[tuple[str, str]]:
+        return {(a, b) for (a, one), (b, other) in combinations(sorted(rows), 2) if one == other}
+
+    folder = sample_dir("sf0.1")
+    models = Models(spark, folder)
+    nameless = models.raw_units.withColumn(PARTY, F.lit(None).cast("string"))
+    matched = corporate_groups(nameless, models.stage_units).select(NAME, "parent_company")
+    found = pairs(matched.collect())
+    truth = pairs(operator_identity_groups(spark, folder).select(NAME, "group_name").collect())
+    renamed = pairs(models.raw_units.select(NAME, PARTY).dropna().distinct().collect())
+    assert len(found & truth) >= 0.98 * len(found)
+    # Most linked names share no word, as chains of renames leave nothing of the first name.
+    assert len(found & truth) >= 0.1 * len(truth)
+    assert len(found & renamed) >= 0.45 * len(renamed)
+
+
 def test_a_group_can_outrank_a_company_that_leads_each_of_its_members(spark, register):
     members = [(f"Alderwick {trade} Ltd", trade) for trade in ("Hydro", "Solar", "Wind")]
     folder = register(*members, ("Birch Ltd", "B"), ("Birch Ltd", "B"), *[(None, None)] * 5)
