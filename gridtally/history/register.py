@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import utc_date
 from gridtally.functions.metrics import above_zero, below_zero
-from gridtally.operators.sequences import with_changes
+from gridtally.operators.sequences import with_changes, with_succession
 from gridtally.sources.schemas import DAY, NAME, PARTY, UNIT
 
 TRACKED = (NAME, PARTY, "fuel_type", "generation_capacity")
@@ -15,14 +15,14 @@ TRACKED = (NAME, PARTY, "fuel_type", "generation_capacity")
 
 def versions(pull_units: DataFrame, tracked: tuple[str, ...] = TRACKED) -> DataFrame:
     """Dated versions of each unit. A new one starts whenever a tracked value changes."""
-    in_order = Window.partitionBy("elexon_bm_unit").orderBy("ingested_at")
     compared = with_changes(pull_units, ["elexon_bm_unit"], "ingested_at", tracked)
-    return compared.where(F.col("is_first") | F.col("is_change")).select(
+    starts = compared.where(F.col("is_first") | F.col("is_change"))
+    return with_succession(starts, ["elexon_bm_unit"], "ingested_at").select(
         "elexon_bm_unit",
-        F.row_number().over(in_order).alias("version_no"),
+        F.col("number").cast("int").alias("version_no"),
         *tracked,
         F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        F.col("next_moment").alias("valid_to"),
     )
 
 
@@ -32,21 +32,12 @@ def output_as_owned(readings: DataFrame, pull_units: DataFrame) -> DataFrame:
     Readings are summed per unit and date first. Each sum then finds its one span of ownership
     by a join on the unit; a unit's first owner also covers the dates before it was registered.
     """
-    newest_first = Window.partitionBy("elexon_bm_unit").orderBy(F.desc("version_no"))
-    since = F.when(F.col("version_no") > 1, utc_date(F.col("valid_from")))
-    spans = versions(pull_units, (NAME,)).select(
-        F.col("elexon_bm_unit").alias(UNIT),
-        F.col(NAME).alias("owner"),
-        F.first(NAME).over(newest_first).alias("holder"),
-        since.alias("since"),
-        utc_date(F.col("valid_to")).alias("until"),
-    )
     running = readings.where(F.col("quantity_mwh") > 0)
     unit_days = running.groupBy(UNIT, DAY).agg(F.sum("quantity_mwh").alias("mwh"))
     day, mwh, none = F.col(DAY), F.col("mwh"), F.lit(0.0)
     credits = F.stack(F.lit(2), "owner", mwh, none, "holder", none, mwh)
     return (
-        unit_days.join(spans, UNIT)
+        unit_days.join(_ownerships(pull_units), UNIT)
         .where(F.isnull("since") | (day >= F.col("since")))
         .where(F.isnull("until") | (day < F.col("until")))
         .select(DAY, credits.alias(NAME, "owned", "held"))
@@ -73,3 +64,25 @@ def reconciliation(readings: DataFrame, units: DataFrame) -> DataFrame:
     registered = units.select(F.col("elexon_bm_unit").alias(UNIT), "elexon_bm_unit", NAME)
     both = reported.join(registered, UNIT, "full").fillna(0)
     return both.select(UNIT, status.alias("status"), NAME, *reported.drop(UNIT).columns)
+
+
+def _ownerships(pull_units: DataFrame) -> DataFrame:
+    """Each unit's `owner` between the dates `since` and `until`, beside today's `holder`.
+
+    Pulls are reduced to one row per date first, so the calendar bounds a unit's window.
+    """
+    dates = pull_units.groupBy(
+        F.col("elexon_bm_unit").alias(UNIT), utc_date(F.col("ingested_at")).alias("since")
+    ).agg(F.min_by(NAME, "ingested_at").alias("first"), F.max_by(NAME, "ingested_at").alias("last"))
+    in_order = Window.partitionBy(UNIT).orderBy("since")
+    whole_unit = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.row_number().over(in_order) == 1
+    is_sale = ~F.col("last").eqNullSafe(F.lag("last").over(in_order))
+    changes = dates.withColumns({"is_first": is_first, "is_sale": is_sale})
+    changes = changes.where("is_first OR is_sale").withColumns(
+        {"until": F.lead("since").over(in_order), "holder": F.last("last").over(whole_unit)}
+    )
+    before = ["is_first", "first", F.lit(None), "since"]
+    spans = F.stack(F.lit(2), *before, F.lit(True), "last", "since", "until")
+    spans = changes.select(UNIT, "holder", spans.alias("applies", "owner", "since", "until"))
+    return spans.where("applies").drop("applies")

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import utc_date
 from gridtally.functions.metrics import above_zero, metered
-from gridtally.operators.sequences import timeline_span, with_changes
 from gridtally.plans import blocks
 from gridtally.plans.staging import attribute_readings
 from gridtally.sources.schemas import DAY, NAME, READING_KEY
 
-# With more pulls than this, a reading's history is split over several tasks.
-PULLS_PER_SORT = 100_000
-
 
 def revision_log(pull_blocks: DataFrame) -> DataFrame:
     """One row for each change of a reading from one pull to the next, with both values."""
@@ -111,13 +107,6 @@ def _compared(pull_blocks: DataFrame, need_settled: bool = True) -> DataFrame:
 
     Null equals only null. Without `need_settled`, readings that never changed may be left out.
     """
-    span = timeline_span(pull_blocks, F.unix_micros("ingested_at"), PULLS_PER_SORT)
-    if span is not None:
-        values = blocks.unpack(pull_blocks)
-        before = {"previous_at": "previous.ingested_at", "previous_mwh": "previous.quantity_mwh"}
-        compared = with_changes(values, READING_KEY, "ingested_at", ["quantity_mwh"], span)
-        return compared.withColumns({name: F.col(field) for name, field in before.items()})
-
     is_first = F.isnull("previous_at")
     differs = ~F.col("quantity_mwh").eqNullSafe(F.col("previous_mwh"))
     needed = pull_blocks if need_settled else blocks.disputed(pull_blocks)

@@ -1,20 +1,20 @@
 """Runs and changes along a key's timeline.
 
 These sort each key's rows in one task. Reduce the rows to one per key and position first: a key
-then has no more rows than the timeline has positions, however often it was sent. Where the timeline
-itself may be very long, `timeline_span` cuts it into parts that are sorted separately.
+then has no more rows than the timeline has positions, however often it was sent. A timeline of
+pulls has no such bound, so it is cut into spans of an hour that are sorted separately.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.operators.totals import look_up
 
-_MAX_SPANS = 1000
+_SPAN_SECONDS = 3600
 
 
 def summarize_runs(
@@ -26,46 +26,50 @@ def summarize_runs(
     return rows.withColumn("_run", run).groupBy(*keys, "_run").agg(*aggregates).drop("_run")
 
 
-def timeline_span(rows: DataFrame, position: Column, length: int) -> Column | None:
-    """Numbers the spans of about `length` different positions, or is None if one holds them all."""
-    positions = rows.select(position.alias("position")).distinct()
-    spans = min(positions.count() // length + 1, _MAX_SPANS)
-    if spans == 1:
-        return None
-    cuts = positions.approxQuantile("position", [n / spans for n in range(1, spans)], 0.1 / spans)
-    return F.array_size(F.filter(F.lit(cuts), lambda cut: cut < position))
+def time_span(moment: str) -> Column:
+    """The number of the span that a timestamp falls in. The calendar bounds how many there are."""
+    return F.floor(F.unix_seconds(moment) / _SPAN_SECONDS)
 
 
 def with_changes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    tracked: Sequence[str],
-    span: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], moment: str, tracked: Sequence[str]
 ) -> DataFrame:
     """Compare each row with its key's row before. Null equals only null.
 
-    Adds `previous`, a struct of that row's position and tracked values; `is_first`; and
-    `is_change`, which is false on a first row. With a `span`, which must never fall as the
-    position rises, a key's spans are sorted apart and each hands its last row on to the next.
+    Adds `is_first`, and `is_change`, which is false on a first row.
     """
-    entry, previous = F.struct(position, *tracked), F.col("previous")
-
-    def before(value: Column, order: str, *more_keys: str) -> Column:
-        return F.lag(value).over(Window.partitionBy(*keys, *more_keys).orderBy(order))
-
-    if span is None:
-        compared = rows.withColumn("previous", before(entry, position))
-    else:
-        parts, part_key = rows.withColumn("_span", span), [*keys, "_span"]
-        handed = parts.groupBy(*part_key).agg(before(F.max(entry), "_span").alias("_handed"))
-        compared = (
-            look_up(parts, handed, part_key)
-            .withColumn("previous", F.coalesce(before(entry, position, "_span"), "_handed"))
-            .drop("_span", "_handed")
-        )
-    values_before = F.struct(*[previous[name].alias(name) for name in tracked])
-    differs = ~F.struct(*tracked).eqNullSafe(values_before)
-    return compared.withColumns(
-        {"is_first": previous.isNull(), "is_change": previous.isNotNull() & differs}
-    )
+    values = F.struct(*tracked)
+    handed_on = F.lag(F.max_by(values, moment)).over(_across_spans(keys)).alias("_handed_on")
+    previous = F.coalesce(F.lag(values).over(_within_span(keys, moment)), "_handed_on")
+    is_change = previous.isNotNull() & ~values.eqNullSafe(previous)
+    compared = _with_span_figures(rows, keys, moment, handed_on)
+    compared = compared.withColumns({"is_first": previous.isNull(), "is_change": is_change})
+    return compared.drop("_span", "_handed_on")
+
+
+def with_succession(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
+    """Add each row's `number` on its key's timeline, from 1, and the `next_moment` there."""
+    across, within = _across_spans(keys), _within_span(keys, moment)
+    earlier = (F.sum(F.count("*")).over(across) - F.count("*")).alias("_earlier")
+    later = F.lead(F.min(moment)).over(across).alias("_later")
+    added = {
+        "number": F.col("_earlier") + F.row_number().over(within),
+        "next_moment": F.coalesce(F.lead(moment).over(within), "_later"),
+    }
+    spanned = _with_span_figures(rows, keys, moment, earlier, later)
+    return spanned.withColumns(added).drop("_span", "_earlier", "_later")
+
+
+def _with_span_figures(
+    rows: DataFrame, keys: Sequence[str], moment: str, *figures: Column
+) -> DataFrame:
+    spanned, span_key = rows.withColumn("_span", time_span(moment)), [*keys, "_span"]
+    return look_up(spanned, spanned.groupBy(*span_key).agg(*figures), span_key)
+
+
+def _across_spans(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_span")
+
+
+def _within_span(keys: Sequence[str], moment: str) -> WindowSpec:
+    return Window.partitionBy(*keys, "_span").orderBy(moment)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
+from gridtally.operators.sequences import time_span
 from gridtally.sources.schemas import DATE, DAY, DOUBLE, LONG, PERIOD, TEXT, UNIT, columns
 
 # Wider blocks shuffle less still, but the code generated for them outgrows the JIT compiler.
@@ -61,21 +62,54 @@ def current(pull_blocks: DataFrame, *also: str) -> DataFrame:
 
 
 def disputed(pull_blocks: DataFrame) -> DataFrame:
-    """The blocks on which pulls disagree. Only these few can hold a restatement."""
-    pulls = Window.partitionBy(*BLOCK_KEY)
-    differ = F.min("quantity_mwh").over(pulls) != F.max("quantity_mwh").over(pulls)
-    return pull_blocks.withColumn("_differ", differ).where("_differ").drop("_differ")
+    """All blocks on which pulls disagree, and hardly any others. Only they hold restatements.
+
+    Just the first pull of each span of time meets those of other spans; later ones are kept anyway.
+    """
+    span, key = (Window.partitionBy(*BLOCK_KEY, part) for part in ("_span", "_apart"))
+    is_later = F.col("ingested_at") > F.min("ingested_at").over(span)
+    figures = {
+        "_least": F.min("quantity_mwh").over(span),
+        "_greatest": F.max("quantity_mwh").over(span),
+        "_apart": F.when(is_later, F.col("_span")),
+    }
+    differ = F.isnotnull("_apart") | (F.min("_least").over(key) != F.max("_greatest").over(key))
+    spanned = pull_blocks.withColumn("_span", time_span("ingested_at")).withColumns(figures)
+    return spanned.withColumn("_differ", differ).where("_differ").select(pull_blocks.columns)
 
 
 def with_previous_pull(pull_blocks: DataFrame) -> DataFrame:
-    """Add `previous_mwh` and `previous_at`, for each period from the last earlier pull with it."""
-    earlier = (
-        f" IGNORE NULLS OVER (PARTITION BY {', '.join(BLOCK_KEY)} ORDER BY ingested_at"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    """Add `previous_mwh` and `previous_at`, for each period from the last earlier pull with it.
+
+    Pulls are sorted within spans of time. Then the last pull of each span hands its values on to
+    the pulls that are first with a period in later spans. That is at most 13 rows a span, so no
+    task gets all pulls of a reading that is restated over and over.
+    """
+
+    def latest_before(entry: str, part: str) -> str:
+        order = f"PARTITION BY {', '.join(BLOCK_KEY)}, {part} ORDER BY ingested_at"
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"last({entry}) IGNORE NULLS OVER ({order} {earlier})"
+
+    own = "if(quantity_mwh[{slot}] IS NULL, NULL, (ingested_at, quantity_mwh[{slot}] AS mwh))"
+    handed_on = latest_before("coalesce(" + own + ", _previous[{slot}])", "_apart")
+    in_span = Window.partitionBy(*BLOCK_KEY, "_span").orderBy("ingested_at")
+    opens = F.array_max(_each_slot("isnotnull(quantity_mwh[{slot}]) AND isnull(_previous[{slot}])"))
+    within = {
+        "_previous": _each_slot(latest_before(own, "_span")),
+        "_closes": F.lead("ingested_at").over(in_span).isNull(),
+    }
+    return (
+        pull_blocks.withColumn("_span", time_span("ingested_at"))
+        .withColumns(within)
+        .withColumn("_apart", F.when(~opens & ~F.col("_closes"), F.col("_span")))
+        .withColumn("_previous", _each_slot("coalesce(_previous[{slot}], " + handed_on + ")"))
+        .select(
+            *pull_blocks.columns,
+            F.col("_previous.mwh").alias("previous_mwh"),
+            F.col("_previous.ingested_at").alias("previous_at"),
+        )
     )
-    quantities = _each_slot("last(quantity_mwh[{slot}])" + earlier)
-    times = _each_slot("last(if(quantity_mwh[{slot}] IS NULL, NULL, ingested_at))" + earlier)
-    return pull_blocks.withColumns({"previous_mwh": quantities, "previous_at": times})
 
 
 def with_previous_period(blocks: DataFrame) -> DataFrame:

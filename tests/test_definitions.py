@@ -1,11 +1,15 @@
 """Every query gives what its SQL definition gives on a second engine."""
 
+from datetime import timedelta
+from random import Random
+
 import pytest
 
 from gridtally.catalog import queries
 from gridtally.definitions import defined_names
 from gridtally.session import setting
 from tests.compare import assert_matches_sql
+from tests.tables import FIRST, reading, unit
 
 QUERIES = queries()
 DEFINED = sorted(QUERIES.keys() & defined_names())
@@ -31,11 +35,28 @@ def test_on_awkward_rows_in_a_far_time_zone(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["restatements", "publication_lag", "lookback_yield", "stream_restatement_log"]
+    "name",
+    [
+        "restatements",
+        "publication_lag",
+        "lookback_yield",
+        "stream_restatement_log",
+        "unit_register_history",
+        "operator_output_as_owned",
+    ],
 )
-def test_with_histories_split_into_spans(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("gridtally.history.restatements.PULLS_PER_SORT", 3)
-    check(spark, name, awkward_dir)
+def test_with_many_pulls_in_each_span_of_time(spark, data_dir, name):
+    random = Random(3)
+    times = [FIRST + timedelta(minutes=7 * n + 600 * (n // 40)) for n in range(200)]
+    days = ["2026-10-25", "2026-10-26", "2026-10-28"]
+    readings = [
+        reading("A", random.choice([1, 1, 2, None]), day, random.choice([1, 1, 2, 12, 13]), pulled)
+        for pulled in times
+        for day in random.choices(days, k=3)
+    ]
+    steady = [reading("B", 5, pulled=pulled) for pulled in times]
+    units = [unit("A", random.choice(["Alder", "Birch", None]), pulled=pulled) for pulled in times]
+    assert check(spark, name, data_dir(readings=readings + steady, units=units)) > 0
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -17,7 +17,7 @@ from gridtally.operators.median import exact_median
 from gridtally.operators.merge import upsert
 from gridtally.operators.ranking import with_rank
 from gridtally.operators.regression import feature_array, fit_ridge
-from gridtally.operators.sequences import summarize_runs, timeline_span, with_changes
+from gridtally.operators.sequences import summarize_runs, with_changes
 from gridtally.operators.totals import with_share
 from tests.compare import assert_rows
 from tests.tables import frame
@@ -118,13 +118,12 @@ def test_runs_end_at_gaps_and_do_not_cross_keys(spark):
     assert_rows(runs, [("a", -1, 1), ("a", 3, 3), ("a", 5, 6), ("b", 7, 7), (None, 7, 8)])
 
 
-@pytest.mark.parametrize("span_length", [1, 3, 100])
-def test_null_is_a_change_from_a_value_but_not_from_null(spark, span_length):
+@pytest.mark.parametrize("seconds_apart", [1, 1500, 100_000])
+def test_null_is_a_change_from_a_value_but_not_from_null(spark, seconds_apart):
     rows = [(0, n, value) for n, value in enumerate([5, None, None, 5])]
     table = frame(spark, "key int, n int, value int", rows)
-    span = timeline_span(table, F.col("n"), span_length)
-    assert (span is None) == (span_length > len(rows))
-    flags = with_changes(table, ["key"], "n", ["value"], span).select("n", "is_first", "is_change")
+    table = table.withColumn("moment", F.timestamp_seconds(F.col("n") * seconds_apart))
+    flags = with_changes(table, ["key"], "moment", ["value"]).select("n", "is_first", "is_change")
     assert_rows(flags, [(0, True, False), (1, False, True), (2, False, False), (3, False, True)])
 
 
