@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import calendar
-from gridtally.functions.metrics import metered, or_zero
+from gridtally.functions.metrics import metered
 from gridtally.functions.parsing import to_epoch_seconds
 from gridtally.plans import blocks
 from gridtally.sources.schemas import DAY, PERIOD, READING_KEY, UNIT
@@ -35,32 +35,31 @@ def null_profile(raw: DataFrame) -> DataFrame:
 def volume_reconciliation(raw_readings: DataFrame, raw_units: DataFrame) -> DataFrame:
     """The rows and energy of each date by their fate on the way to the marts.
 
-    A key's superseded rows are its totals less its current row, so raw rows need no ranking.
+    The superseded rows with some value are all rows with it less the current ones. So raw rows need
+    no ranking, and as only counts are subtracted, a huge value cannot blur a small one.
     """
-    keys = raw_readings.groupBy(*READING_KEY).agg(
-        F.max(F.struct("ingested_at", "quantity_mwh"))["quantity_mwh"].alias("current"),
-        F.count("*").alias("rows"),
-        F.count("quantity_mwh").alias("quantities"),
-        F.sum("quantity_mwh").alias("total"),
+    quantity, rows = F.col("quantity_mwh"), F.col("rows")
+    current = raw_readings.groupBy(*READING_KEY).agg(
+        F.max(F.struct("ingested_at", quantity))["quantity_mwh"].alias("quantity_mwh")
     )
     registered = raw_units.select(F.col("elexon_bm_unit").alias(UNIT), F.lit(True).alias("known"))
-    current = F.col("current")
     fate = (
         F.when(F.col("known").isNull(), "unregistered")
-        .when(current.isNull(), "null_quantity")
-        .when(current <= 0, "not_positive")
+        .when(quantity.isNull(), "null_quantity")
+        .when(quantity <= 0, "not_positive")
         .otherwise("generation")
     )
-    has_older_value = F.col("quantities") > current.isNotNull().cast("int")
-    older_mwh = F.when(has_older_value, F.col("total") - or_zero(current))
-    current_part = [fate, F.lit(1).cast("long"), current]
-    older_part = [F.lit("superseded"), F.col("rows") - 1, older_mwh]
+    superseded = F.lit("superseded")
+    moves = F.stack(F.lit(2), fate, F.lit(1), superseded, F.lit(-1)).alias("fate", "rows")
     return (
-        keys.join(registered.distinct(), UNIT, "left")
-        .select(DAY, F.stack(F.lit(2), *current_part, *older_part).alias("fate", "rows", "mwh"))
-        .where(F.col("rows") > 0)
+        current.join(registered.distinct(), UNIT, "left")
+        .select(DAY, quantity, moves)
+        .union(raw_readings.select(DAY, quantity, superseded, F.lit(1)))
+        .groupBy(DAY, "fate", quantity)
+        .agg(F.sum(rows).alias("rows"))
+        .where(rows > 0)
         .groupBy(DAY, "fate")
-        .agg(F.sum("rows").alias("row_count"), metered(F.sum("mwh")).alias("quantity_mwh"))
+        .agg(F.sum(rows).alias("row_count"), metered(F.sum(quantity * rows)).alias("quantity_mwh"))
     )
 
 

@@ -91,6 +91,14 @@ def test_a_huge_reading_does_not_blur_the_energy_of_other_fates(spark, data_dir)
     )
 
 
+def test_a_small_value_restated_to_a_huge_one_keeps_its_energy(spark, data_dir):
+    folder = data_dir(readings=[reading("A", 0.011), reading("A", 1e15, pulled=SECOND)])
+    assert_rows(
+        quality.volume_reconciliation(spark, folder).drop(DAY),
+        [("superseded", 1, 0.011), ("unregistered", 1, 1e15)],
+    )
+
+
 def test_one_copy_of_the_latest_plausible_price_is_clean(spark, data_dir):
     sent = [(50, FIRST), (-200, SECOND), (-200, SECOND), (5000.5, THIRD), (None, THIRD)]
     folder = data_dir(prices=[price(value, pulled=pulled) for value, pulled in sent])
