@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import utc_midnight
-from gridtally.functions.metrics import metered
+from gridtally.functions.metrics import metered, sum_where
 from gridtally.ingestion import pulls
 from gridtally.operators.align import union_labelled
-from gridtally.operators.flatten import leaf_fields
+from gridtally.operators.flatten import leaf_fields, leaf_values
 from gridtally.plans.periods import period_grid
 from gridtally.plans.staging import LIVE_PROVIDER
 from gridtally.sources.dates import LOOKBACK_DAYS, DateRange
@@ -25,9 +25,12 @@ from gridtally.sources.responses import (
     whole_records,
 )
 from gridtally.sources.schemas import DAY, INPUT_TABLES, PERIOD, PERIOD_KEY, PRICE_RECORD
+from gridtally.sources.scratch import materialize
 from gridtally.sources.stores import folder_dates
 from gridtally.sources.tables import name_readings
 
+_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+
 
 def all_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landed responses of all three feeds, told apart by `feed`."""
@@ -62,6 +65,30 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     )
 
 
+def stored_field_profile(stored: DataFrame) -> DataFrame:
+    """Per feed, date and field path of raw stores' rows: its values' count, sum and extremes.
+
+    Numbers, quoted or not, are summed. Texts and booleans give the extremes, and lists only count.
+    """
+    value, text = F.col("value"), F.col("text")
+    is_list = F.isnotnull(value.try_cast("array<variant>"))
+    is_number = F.col("is_number")
+    records = stored.select("feed", F.col(DAY).alias("request_date"), "record")
+    with repeated_keys_allowed(stored.sparkSession):
+        return materialize(
+            leaf_values(records.withColumn("record", F.parse_json("record")), "record")
+            .withColumn("text", F.when(~is_list, value.cast("string")))
+            .withColumn("is_number", text.rlike(_JSON_NUMBER))
+            .groupBy("feed", "request_date", "path")
+            .agg(
+                F.count_if("is_first").alias("value_count"),
+                sum_where(is_number, text.try_cast("double")).alias("number_sum"),
+                F.min(F.when(~is_number, text)).alias("min_text"),
+                F.max(F.when(~is_number, text)).alias("max_text"),
+            )
+        )
+
+
 def request_states(
     responses: DataFrame, today: date | None, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from gridtally.functions.metrics import or_zero
 from gridtally.ingestion import pulls
 from gridtally.ingestion.loaders import raw_store, store_pulls
 from gridtally.ingestion.pulls import PULL_KEY, Pull
+from gridtally.operators.latest import latest_by_key
 from gridtally.sources.responses import READINGS, unwrap
 from gridtally.sources.schemas import DAY, LONG, TEXT, TIME, columns
 from gridtally.sources.scratch import cached
@@ -31,6 +33,7 @@ class LedgeredLoad:
 
     A step enters its pulls in the ledger only after their dates are stored. After a stop at any
     point, a new run therefore repeats at most that step, and never parses a finished pull.
+    A response that lands after its pull was entered opens that pull again.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, data_dir: str):
@@ -53,8 +56,8 @@ class LedgeredLoad:
                 return
 
     def finished(self) -> DataFrame:
-        """The ledger: one row per finished pull."""
-        return read_if_present(self._spark, self._ledger_path, LEDGER)
+        """The ledger: one row per finished pull, as it was last judged."""
+        return _last_entries(read_if_present(self._spark, self._ledger_path, LEDGER))
 
     def report(self) -> DataFrame:
         """What became of each finished pull, and how many of its rows the store holds now."""
@@ -83,22 +86,31 @@ class LedgeredLoad:
         )
 
     def _oldest_unfinished(self, count: int) -> list[Pull]:
-        landed = self._responses.select(*PULL_KEY).distinct()
-        unfinished = landed.join(self.finished(), list(PULL_KEY), "left_anti")
+        landed = self._responses.groupBy(*PULL_KEY).agg(F.count("*").alias("landed"))
+        entered = landed.join(self.finished(), list(PULL_KEY), "left")
+        unfinished = entered.where(F.col("landed") > or_zero(F.col("responses")))
         timed = unfinished.select("request_date", F.unix_micros("pulled_at").alias("micros"))
         return [Pull(*row) for row in timed.orderBy("micros", "request_date").take(count)]
 
     def _apply(self, step: list[Pull]) -> None:
         judged = pulls.verdicts(unwrap(pulls.responses_of(self._responses, step)))
         with cached(pulls.tally(judged)) as tallied:
-            # A pull that lands late must not displace a newer one from an earlier step.
-            known = self.finished().unionByName(tallied)
-            rivals = known.where(F.col("request_date").isin([day for day, _ in step]))
-            newest = {Pull(*row) for row in _newest_usable(rivals).collect()}
-            store_pulls(self._responses, sorted(newest.intersection(step)), READINGS, self._store)
+            # A pull that lands late must not displace a newer one from an earlier step, and one
+            # that a late response spoils gives way to the one before it, or to none.
+            earlier = self.finished().where(F.col("request_date").isin([day for day, _ in step]))
+            now = _newest_usable(_last_entries(earlier.unionByName(tallied)))
+            dates = now.join(_newest_usable(earlier), "request_date", "left").collect()
+            due = [Pull(day, new) for day, new, old in dates if new != old or (day, new) in step]
+            chosen = [pull for pull in due if pull.micros is not None]
+            withdrawn = [date.fromisoformat(day) for day, micros in due if micros is None]
+            store_pulls(self._responses, chosen, READINGS, self._store, withdrawn)
             # One small file, so that a step's entries appear all at once.
             tallied.coalesce(1).write.mode("append").parquet(self._ledger_path)
 
 
+def _last_entries(ledger: DataFrame) -> DataFrame:
+    return latest_by_key(ledger, PULL_KEY, ["responses"])
+
+
 def _newest_usable(tallied: DataFrame) -> DataFrame:
     return tallied.groupBy("request_date").agg(F.max(pulls.usable_time()).alias("micros"))

@@ -2,7 +2,7 @@
 
 Each load reads the landed bodies twice and shuffles none of them: a light pass judges every pull,
 and a full one parses only the pulls that won. Loading again changes nothing. The bad responses of
-rejected pulls go to the table `rejected_<feed>`.
+rejected pulls go to the table `rejected_<feed>`, where those of other request dates stay.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridtally.ingestion import pulls
 from gridtally.operators.flatten import flatten_records
@@ -22,20 +21,19 @@ from gridtally.sources import files
 from gridtally.sources.dates import DateRange
 from gridtally.sources.drift import read_drifted
 from gridtally.sources.responses import (
-    DATE_ONLY,
     PRICES,
     READINGS,
     UNITS,
     Feed,
+    raw_rows,
     repeated_keys_allowed,
-    typed_records,
     unwrap,
     whole_records,
 )
-from gridtally.sources.schemas import DATE, DAY, INPUT_TABLES, columns
+from gridtally.sources.schemas import DAY, INPUT_TABLES, TEXT, columns
 from gridtally.sources.scratch import cached
 from gridtally.sources.stores import DatedTable, folder_dates, replace_table, swap_table
-from gridtally.sources.tables import read_table, table_path
+from gridtally.sources.tables import Dates, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -50,23 +48,27 @@ class Load:
 
 
 def raw_store(spark: SparkSession, data_dir: str, feed: Feed) -> DatedTable:
-    """The store of readings or prices: the feed's own columns, filed by the date asked for."""
+    """The store of readings or prices: the feed's own columns, filed by the date asked for.
+
+    `record` holds all fields as they were sent, and is null for history imported without it.
+    """
     path = table_path(data_dir, feed.name)
     # Once a table has date folders, Spark no longer reads files that lie beside them.
     if any(not name.startswith((f"{DAY}=", "_", ".")) for name in files.list_names(spark, path)):
         raise ValueError(f"{path} is not stored by date; import it into a new folder first")
-    return DatedTable(spark, path, columns(INPUT_TABLES[feed.name], settlement_date=DATE))
+    return DatedTable(spark, path, feed.stored)
 
 
 def import_history(spark: SparkSession, source_dir: str, data_dir: str, feed: Feed) -> DatedTable:
     """Fill the dates that a raw store lacks from another folder's table, and return the store."""
-    return _fill(raw_store(spark, data_dir, feed), read_table(spark, source_dir, feed.name))
+    history = spark.read.schema(feed.stored).parquet(table_path(source_dir, feed.name))
+    return _fill(raw_store(spark, data_dir, feed), history)
 
 
 def import_store(spark: SparkSession, store_dir: str, data_dir: str, feed: Feed) -> DatedTable:
     """Fill the dates that a raw store lacks from another tool's store, whatever its schemas."""
     dates = folder_dates(spark, store_dir)
-    history = read_drifted(spark, store_dir, INPUT_TABLES[feed.name], dates)
+    history = read_drifted(spark, store_dir, columns(INPUT_TABLES[feed.name], record=TEXT), dates)
     return _fill(raw_store(spark, data_dir, feed), history)
 
 
@@ -105,13 +107,14 @@ def load_dates(
 ) -> Load:
     """Replace each of some dates by the feed's latest complete pull that has records for it."""
     responses = feed.responses(spark, landing_dir).where(dates.holds(F.col("request_date")))
-    with cached(pulls.verdicts(_unwrap(responses, feed, DATE_ONLY))) as verdicts:
+    with cached(pulls.verdicts(_unwrap(responses, feed))) as verdicts:
         # One row for each date of the range.
         choices = sorted(_choose(pulls.tally(verdicts), "request_date").collect())
         chosen = [pulls.Pull(day, micros) for day, micros, _ in choices if micros is not None]
+        judged = [date.fromisoformat(choice.request_date) for choice in choices]
         bad, _ = run_together(
             spark,
-            lambda: _report(verdicts, data_dir, feed),
+            lambda: _report(verdicts, data_dir, feed, judged),
             lambda: store_pulls(responses, chosen, feed, raw_store(spark, data_dir, feed)),
         )
     for choice in choices:
@@ -137,23 +140,24 @@ def load_units(spark: SparkSession, landing_dir: str, data_dir: str) -> Load:
     with cached(pulls.verdicts(unwrap(responses), ["pulled_at"])) as verdicts:
         choice = _choose(pulls.tally(verdicts, ["pulled_at"])).first()
         bad, _ = run_together(
-            spark, lambda: _report(verdicts, data_dir, UNITS), lambda: store(choice.micros)
+            spark, lambda: _report(verdicts, data_dir, UNITS, None), lambda: store(choice.micros)
         )
     _log(UNITS, "the register", choice.micros, choice.rejected)
     return Load([], choice.rejected, bad)
 
 
 def store_pulls(
-    responses: DataFrame, chosen: list[pulls.Pull], feed: Feed, store: DatedTable
+    responses: DataFrame,
+    chosen: list[pulls.Pull],
+    feed: Feed,
+    store: DatedTable,
+    withdrawn: Dates = (),
 ) -> None:
-    """Replace the date of each chosen pull by that pull's records."""
-    records = typed_records(
-        _unwrap(pulls.responses_of(responses, chosen), feed, feed.record),
-        feed.record,
-        F.col("pulled_at").alias("ingested_at"),
-        F.col("request_date").cast("date").alias(DAY),
-    )
-    store.replace_dates(records)
+    """Replace the date of each chosen pull by that pull's records, and empty `withdrawn` dates."""
+    rows = raw_rows(pulls.responses_of(responses, chosen), feed.record)
+    if feed is PRICES:
+        rows = rows.where(F.col("settlementDate") == F.col(DAY).cast("string"))
+    store.replace_dates(rows, covering=withdrawn)
 
 
 def _fill(store: DatedTable, history: DataFrame) -> DatedTable:
@@ -161,8 +165,8 @@ def _fill(store: DatedTable, history: DataFrame) -> DatedTable:
     return store
 
 
-def _unwrap(responses: DataFrame, feed: Feed, record: StructType) -> DataFrame:
-    unwrapped = unwrap(responses, record)
+def _unwrap(responses: DataFrame, feed: Feed) -> DataFrame:
+    unwrapped = unwrap(responses)
     if feed is not PRICES:
         return unwrapped
     # Prices are requested by UTC day, which in summer reaches into the next settlement date.
@@ -177,9 +181,15 @@ def _choose(tallied: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _report(verdicts: DataFrame, data_dir: str, feed: Feed) -> DataFrame:
-    path = table_path(data_dir, f"rejected_{feed.name}")
-    return replace_table(pulls.bad_responses(verdicts), path)
+def _report(verdicts: DataFrame, data_dir: str, feed: Feed, dates: Dates | None) -> DataFrame:
+    """Store the bad responses of the judged request dates; the register has no dates."""
+    path, bad = table_path(data_dir, f"rejected_{feed.name}"), pulls.bad_responses(verdicts)
+    if dates is None:
+        return replace_table(bad, path)
+    filed = bad.withColumn(DAY, F.col("request_date").cast("date"))
+    table = DatedTable(verdicts.sparkSession, path, filed.schema)
+    table.replace_dates(filed, covering=dates)
+    return table.read(dates).drop(DAY)
 
 
 def _log(feed: Feed, subject: str, micros: int | None, rejected: int) -> None:

@@ -33,12 +33,13 @@ def bad_responses(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("record_count").isNull()).drop("record_count")
 
 
-def tally(verdicts: DataFrame, keys: Sequence[str] = PULL_KEY) -> DataFrame:
+def tally(verdicts: DataFrame, keys: Sequence[str] = PULL_KEY, *more: Column) -> DataFrame:
     """Count the `responses`, `bad_responses` and `records` of each pull, or of other groups."""
     return verdicts.groupBy(*keys).agg(
         F.count("*").alias("responses"),
         F.count_if(F.col("record_count").isNull()).alias("bad_responses"),
         or_zero(F.sum("record_count")).alias("records"),
+        *more,
     )
 
 

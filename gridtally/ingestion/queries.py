@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from gridtally.ingestion import audits, loaders
 from gridtally.ingestion.compaction import compact
 from gridtally.ingestion.ledger import LedgeredLoad
+from gridtally.ingestion.runs import judge_runs
+from gridtally.operators.align import union_labelled
+from gridtally.session import run_together
 from gridtally.sources import tables
-from gridtally.sources.dates import LOOKBACK_DAYS
-from gridtally.sources.responses import PRICES, READINGS, last_pull_date
+from gridtally.sources.dates import LOOKBACK_DAYS, DateRange
+from gridtally.sources.responses import PRICES, READINGS, Feed, last_pull_date
 from gridtally.sources.schemas import DAY
 from gridtally.sources.scratch import work_folder
 from gridtally.sources.stores import on_dates
@@ -100,6 +103,28 @@ def ingest_restart(
     return second_run.report()
 
 
+def ingest_all_fields(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Load all dates of readings and prices, and sum up every field that the stores then hold."""
+    store_dir = store_dir or work_folder(spark, "raw")
+
+    def load(feed: Feed) -> tuple[str, DataFrame]:
+        loaders.load_dates(spark, data_dir, store_dir, feed, DateRange(date.min, date.max))
+        return feed.name, loaders.raw_store(spark, store_dir, feed).read()
+
+    stores = run_together(spark, lambda: load(READINGS), lambda: load(PRICES))
+    return audits.stored_field_profile(union_labelled(dict(stores), "feed"))
+
+
+def ingest_run_verdict(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Store and return whether each feed of each run was ok, empty, broken, dead or absent."""
+    responses = audits.all_responses(spark, data_dir)
+    return judge_runs(responses, store_dir or work_folder(spark, "raw")).report
+
+
 def raw_store_compaction(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:

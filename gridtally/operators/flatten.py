@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from gridtally.operators.align import union_all
 from gridtally.sources.scratch import materialize
 
-# Records with more fields than this use their keys as data, and make no table.
-MAX_COLUMNS = 2000
-
 
 def leaf_fields(
     rows: DataFrame, record: str, keys: Sequence[str] = (), measures: Sequence[Column] = ()
@@ -34,7 +31,7 @@ def leaf_fields(
             {
                 "_value": F.col("value"),
                 "path": F.array_append("path", F.col("key")),
-                "json_type": _json_type(F.col("value")),
+                "json_type": json_type(F.col("value")),
             }
         )
         members = members.drop("key", "value")
@@ -48,15 +45,7 @@ def flatten_records(rows: DataFrame, record: str, declared: Sequence[str] = ())
 
     A leaf that only ever holds lists is an array of text; any other is text.
     """
-    leaves = (
-        leaf_fields(rows, record)
-        .groupBy("path")
-        .agg(F.collect_set("json_type").alias("types"))
-        .limit(MAX_COLUMNS + 1)
-        .collect()
-    )
-    if len(leaves) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
+    leaves = leaf_fields(rows, record).groupBy("path").agg(F.collect_set("json_type")).collect()
     kinds = {(key,): "string" for key in declared}
     for path, types in sorted(leaves):
         only_lists = set(types) - {"null"} == {"list"}
@@ -70,6 +59,34 @@ def flatten_records(rows: DataFrame, record: str, declared: Sequence[str] = ())
     return rows.select(*fields, *others)
 
 
+def leaf_values(rows: DataFrame, record: str) -> DataFrame:
+    """Replace `record` by a row for each of its non-null leaves: a dotted `path` and a `value`.
+
+    A dotted key and a nested one can spell the same path; `is_first` marks one of them.
+    """
+
+    def opened(entry: Column) -> Column:
+        def child(member: Column) -> Column:
+            return member.withField("key", F.concat(entry["key"], F.lit("."), member["key"]))
+
+        children = F.transform(F.map_entries(_members(entry["value"])), child)
+        return F.coalesce(children, F.array(entry))
+
+    depth = leaf_fields(rows, record).agg(F.max(F.size("path"))).first()[0] or 1
+    entries = F.map_entries(_members(F.col(record)))
+    for _ in range(depth - 1):
+        entries = F.flatten(F.transform(entries, opened))
+    leaves = F.filter(entries, lambda it: ~json_type(it["value"]).isin("null", "object"))
+    listed = rows.withColumn(record, F.explode(F.array(leaves)))
+    listed = listed.select("*", F.col(record)["key"].alias("_paths"))
+    return listed.select("*", F.posexplode(record).alias("_place", "_leaf")).select(
+        *rows.drop(record).columns,
+        F.col("_leaf.key").alias("path"),
+        "_leaf.value",
+        (F.array_position("_paths", F.col("_leaf.key")) == F.col("_place") + 1).alias("is_first"),
+    )
+
+
 def _members(value: Column) -> Column:
     return value.try_cast("map<string, variant>")
 
@@ -81,7 +98,8 @@ def _at(value: Column, path: Sequence[str]) -> Column:
     return value
 
 
-def _json_type(value: Column) -> Column:
+def json_type(value: Column) -> Column:
+    """Whether a variant is null or an object, list, string, boolean or number."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     return (
         F.when(kind.isNull() | (kind == "VOID"), "null")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +45,34 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def hand_over(spark: SparkSession, pattern: str, table: str) -> None:
+    """Move finished files into a table, each to the subfolder named like the one it lies in."""
+    file_system, location = _locate(spark, pattern)
+    join = spark._jvm.org.apache.hadoop.fs.Path
+    for entry in file_system.globStatus(location) or ():
+        source = entry.getPath()
+        folder = join(table, source.getParent().getName())
+        file_system.mkdirs(folder)
+        if not file_system.rename(source, join(folder, source.getName())):
+            raise OSError(f"cannot move {source.toString()} to {table}")
+
+
 class OwnFolder:
     """A folder that this process creates, and therefore may remove again."""
 

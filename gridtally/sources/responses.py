@@ -6,18 +6,29 @@ under `data`. Anything else gets a reason, so that a broken reply never passes f
 
 from __future__ import annotations
 
+import json
+import secrets
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from gridtally.functions.calendar import utc_date
 from gridtally.functions.parsing import to_iso_date, to_type
 from gridtally.session import setting
-from gridtally.sources.schemas import PRICE_RECORD, READING_RECORD, TEXT, UNIT_RECORD, columns
+from gridtally.sources.schemas import (
+    DATE,
+    DAY,
+    INPUT_TABLES,
+    PRICE_RECORD,
+    READING_RECORD,
+    TEXT,
+    UNIT_RECORD,
+    columns,
+)
 from gridtally.sources.tables import read_table
 
 # HTTP statuses after which the same request may well succeed: rate limits and server faults.
@@ -26,6 +37,10 @@ RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
 # Enough of a record to judge a response and count its records; all other fields are skipped.
 DATE_ONLY = columns(settlementDate=TEXT)
 
+# Bodies are parsed inside a wrapper whose keys and closing value no sender can know.
+_SEAL = secrets.token_hex(12)
+_LIST, _ENVELOPE, _ANY = (f"{form}_{_SEAL}" for form in ("list", "envelope", "any"))
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,6 +56,11 @@ class Feed:
     landing_table: str
     record: StructType
 
+    @property
+    def stored(self) -> StructType:
+        """The columns of the feed's raw store, if that is kept by date."""
+        return columns(INPUT_TABLES[self.name], record=TEXT, settlement_date=DATE)
+
     def responses(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         """The feed's landed responses."""
         return read_table(spark, landing_dir, self.landing_table)
@@ -61,18 +81,19 @@ def unwrap(responses: DataFrame, record: StructType = DATE_ONLY) -> DataFrame:
     """Add `outcome`, and for good responses `records`, with the fields of `record` as text."""
     as_text = columns(**dict.fromkeys(record.names, TEXT))
     # Filters cannot sink through a generator, so a body is parsed once whatever follows.
-    parsed = responses.withColumn("_reply", F.explode(F.array(_parse(as_text))))
+    parsed = responses.withColumn("_reply", F.explode(F.array(_parse(as_text, record.names[0]))))
     reply, status = F.col("_reply"), F.col("http_status")
     records = _records(reply)
-    fits = _is_one_value(reply, "list", "envelope")
+    fits = _is_sealed(reply, F.get(_records(reply, 1), 0)[record.names[0]])
     holds_records = fits & F.forall(records, F.isnotnull)
+    anything = _parse_into(F.lit(_ANY), F.lit(json.dumps(_SEAL)), **{_ANY: TEXT})
     outcome = (
         F.when(status.isNull(), "no_reply")
         .when(status.isin(*RETRYABLE_STATUSES), "retryable")
         .when(status != 200, "http_error")
-        .when(holds_records, F.when(reply["list"].isNull(), "envelope").otherwise("list"))
-        .when(fits & F.get(reply["envelope"], 0).isNotNull() & records.isNull(), "no_data")
-        .when(_is_one_value(_parse_into(F.lit("any"), any=TEXT), "any"), "bad_type")
+        .when(holds_records, F.when(reply[_LIST].isNull(), "envelope").otherwise("list"))
+        .when(fits & F.get(reply[_ENVELOPE], 0).isNotNull() & records.isNull(), "no_data")
+        .when(_is_sealed(anything, F.get(anything[_ANY], 1)), "bad_type")
         .otherwise("bad_json")
     )
     added = {"outcome": outcome, "records": F.when((status == 200) & holds_records, records)}
@@ -94,15 +115,27 @@ def typed_records(unwrapped: DataFrame, record: StructType, *keep: str | Column)
 
     Numbers may be quoted. A field that is absent or unreadable is null.
     """
+    fields = _typed_fields(F.col("_record"), record)
+    return unwrapped.withColumn("_record", F.explode("records")).select(*fields, *keep)
 
-    def typed(name: str, kind: DataType) -> Column:
-        text = F.col("_record")[name]
-        if name in DATE_ONLY.names:
-            return F.when(to_iso_date(text).isNotNull(), text)
-        return to_type(text, kind)
 
-    fields = [typed(field.name, field.dataType).alias(field.name) for field in record]
-    return unwrapped.withColumn("_record", F.explode("records")).select(*fields, *keep)
+def raw_rows(responses: DataFrame, record: StructType) -> DataFrame:
+    """The records of the good responses as a raw store keeps them, under the date asked for.
+
+    Beside its typed fields, each has its whole `record` as JSON, so no field is ever lost.
+    """
+    both = F.arrays_zip(F.col("records").alias("_fields"), _records(_parse(TEXT)).alias("record"))
+    return (
+        unwrap(responses, record)
+        .where(is_good())
+        .select("pulled_at", "request_date", F.inline(both))
+        .select(
+            *_typed_fields(F.col("_fields"), record),
+            F.col("pulled_at").alias("ingested_at"),
+            "record",
+            F.col("request_date").cast("date").alias(DAY),
+        )
+    )
 
 
 def whole_records(unwrapped: DataFrame, *keep: str | Column) -> DataFrame:
@@ -119,33 +152,42 @@ def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse(record: DataType) -> Column:
-    form = F.when(F.col("body").rlike(r"\A\s*+\["), "list").otherwise("envelope")
-    return _parse_into(form, list=ArrayType(record), envelope=columns(data=ArrayType(record)))
+def _typed_fields(fields: Column, record: StructType) -> list[Column]:
+    def typed(name: str, kind: DataType) -> Column:
+        if name in DATE_ONLY.names:
+            return F.when(to_iso_date(fields[name]).isNotNull(), fields[name])
+        return to_type(fields[name], kind)
+
+    return [typed(field.name, field.dataType).alias(field.name) for field in record]
+
+
+def _parse(record: DataType, sealed_field: str = "seal") -> Column:
+    is_list, sealed = F.col("body").rlike(r"\A\s*+\["), [{sealed_field: _SEAL}]
+    return _parse_into(
+        F.when(is_list, _LIST).otherwise(_ENVELOPE),
+        F.when(is_list, json.dumps(sealed)).otherwise(json.dumps({"data": sealed})),
+        **{_LIST: ArrayType(record), _ENVELOPE: columns(data=ArrayType(record))},
+    )
 
 
-def _parse_into(form: Column, **forms: DataType) -> Column:
-    """Parse the body as the first element of an array, with a null and an end mark behind it.
+def _parse_into(form: Column, sealed: Column, **forms: DataType) -> Column:
+    """Parse the body as the first element of an array whose second one holds the seal.
 
     The parser stops after the first value that it finds, and would overlook anything behind it.
-    A body that is more or less than one value displaces the null or the mark.
+    A body that is more or less than one value displaces the seal, and cannot forge it.
     """
-    wrapped = F.concat(F.lit('{"'), form, F.lit('":['), "body", F.lit(',null],"end":true}'))
+    wrapped = F.concat(F.lit('{"'), form, F.lit('":['), "body", F.lit(","), sealed, F.lit("]}"))
     arrays = {name: ArrayType(kind) for name, kind in forms.items()}
-    return F.from_json(wrapped, columns(**arrays, end=BooleanType(), misfit=TEXT), _STRICT_JSON)
+    return F.from_json(wrapped, columns(**arrays, misfit=TEXT), _STRICT_JSON)
 
 
-def _is_one_value(reply: Column, *forms: str) -> Column:
-    def ends_in_null(values: Column) -> Column:
-        return F.when(F.array_size(values) == 2, F.get(values, 1).isNull())
+def _is_sealed(reply: Column, found: Column) -> Column:
+    return reply["misfit"].isNull() & (found == _SEAL)
 
-    in_place = F.coalesce(*[ends_in_null(reply[form]) for form in forms])
-    return reply["misfit"].isNull() & reply["end"] & in_place
 
+def _records(reply: Column, place: int = 0) -> Column:
+    def of_either_form(parsed: Column) -> Column:
+        return F.coalesce(F.get(parsed[_LIST], place), F.get(parsed[_ENVELOPE], place)["data"])
 
-def _records(reply: Column) -> Column:
     # The lambda names the parsed reply, so that using it twice does not parse it twice.
-    either = F.transform(
-        F.array(reply), lambda r: F.coalesce(F.get(r["list"], 0), F.get(r["envelope"], 0)["data"])
-    )
-    return either[0]
+    return F.transform(F.array(reply), of_either_form)[0]

@@ -27,7 +27,6 @@ logger = logging.getLogger(__name__)
 SNAPSHOT = "stored_snapshot"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_FILES_PER_TASK = 4
 
 
 def literal_rows(
@@ -52,7 +51,24 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def swap_table(rows: DataFrame, path: str) -> None:
     """Replace a table whose readers must never find it half-written. No rows change nothing."""
-    _overwrite_folders(rows.withColumn(SNAPSHOT, F.lit("current")), path, SNAPSHOT)
+    replace_folders(rows.withColumn(SNAPSHOT, F.lit("current")), path, [SNAPSHOT])
+
+
+def replace_folders(
+    rows: DataFrame, path: str, by: Sequence[str], outdated: Collection[str] = ()
+) -> None:
+    """Replace the folders of a partitioned table for which there are rows, and leave the others.
+
+    Those of the existing `outdated` folders that get no row are emptied.
+    """
+    spark = rows.sparkSession
+    for folder in outdated:
+        files.mark(spark, f"{folder}/_OUTDATED")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(path)
+    for folder in outdated:
+        if files.exists(spark, f"{folder}/_OUTDATED"):
+            replace_table(rows.drop(*by).limit(0), folder)
 
 
 def on_dates(dates: Collection[date | None]) -> Column:
@@ -110,23 +126,25 @@ class DatedTable:
         row any more are emptied.
         """
         self.recover()
-        outdated = [date_folder(self.path, day) for day in self.dates().intersection(covering)]
-        for folder in outdated:
-            files.mark(self.spark, f"{folder}/_OUTDATED")
-        self._swap_in(rows)
-        for folder in outdated:
-            if files.exists(self.spark, f"{folder}/_OUTDATED"):
-                replace_table(literal_rows(self.spark, self.schema).drop(DAY), folder)
-
-    def add_missing_dates(self, scanned: DataFrame) -> None:
-        """Copy in the dates that have no folder yet, from a plain scan of another table.
-
-        Histories mostly lie in date order. If the scan's tasks hold few dates each, they write
-        their rows themselves, and the table is not shuffled.
+        self._swap_in(rows, self.dates().intersection(covering))
+
+    def add_missing_dates(self, rows: DataFrame) -> None:
+        """Copy in the rows of the dates that have no folder yet."""
+        self.recover()
+        self._swap_in(rows.where(~on_dates(self.dates()).eqNullSafe(True)))
+
+    def append_once(self, rows: DataFrame, staging: str, batch_id: int) -> None:
+        """Add a micro-batch's rows to their dates' folders, however often it is replayed.
+
+        The files are written to `staging` and then moved. A replay moves only those still there.
         """
         self.recover()
-        missing = scanned.where(~on_dates(self.dates()).eqNullSafe(True))
-        self._swap_in(missing, gather=_is_scattered(missing))
+        written = f"{staging}/_BATCH_{batch_id}"
+        if not files.exists(self.spark, written):
+            self._gathered(rows).write.mode("overwrite").partitionBy(DAY).parquet(staging)
+            files.mark(self.spark, written)
+        files.make_folder(self.spark, self.path)
+        files.hand_over(self.spark, f"{staging}/{DAY}=*/part-*", self.path)
 
     def rewrite_dates(
         self, dates: Collection[date | None], change: Callable[[DataFrame], DataFrame]
@@ -158,15 +176,18 @@ class DatedTable:
                 self._swap_in(read_if_present(self.spark, f"{journal}/rows", self.schema))
                 files.mark(self.spark, f"{journal}/_DONE")
 
-    def _swap_in(self, rows: DataFrame, gather: bool = True) -> None:
-        rows = rows.select(self.schema.names)
+    def _swap_in(self, rows: DataFrame, outdated: Collection[date | None] = ()) -> None:
+        folders = [date_folder(self.path, day) for day in outdated]
+        replace_folders(self._gathered(rows), self.path, [DAY], folders)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        _overwrite_folders(rows.hint("rebalance", DAY) if gather else rows, self.path, DAY)
+        return rows.select(self.schema.names).hint("rebalance", DAY)
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table in which every micro-batch owns its folders.
+    """An append-only table in which every micro-batch owns its folder.
 
     A batch that is replayed after a stop overwrites its own rows, so none is counted twice.
     """
@@ -174,7 +195,6 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: StructType
-    by_date: bool = False
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -182,25 +202,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows."""
-        by = [DAY] if self.by_date else []
-        arranged = rows.select(self.schema.names).hint("rebalance", *by)
-        _overwrite_folders(
-            arranged.withColumn("batch_id", F.lit(batch_id)), self.path, *by, "batch_id"
-        )
-
-
-def _is_scattered(rows: DataFrame) -> bool:
-    """Whether writing rows by date as they lie would leave many small files, or idle cores."""
-    pieces = rows.select(F.spark_partition_id().alias("task"), DAY).distinct()
-    sizes = pieces.agg(F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(DAY))
-    file_count, tasks, dates = sizes.first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return file_count > _FILES_PER_TASK * (tasks + dates) or tasks < cores / 2
-
-
-def _overwrite_folders(rows: DataFrame, path: str, *by: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
+        arranged = rows.select(self.schema.names).hint("rebalance")
+        replace_folders(arranged.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
 
 
 def _folder_date(name: str) -> date | None:

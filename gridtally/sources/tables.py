@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.sources.schemas import INPUT_TABLES
+from gridtally.sources.schemas import DATE, INPUT_TABLES, columns
+from gridtally.sources.stores import folder_dates, on_dates
 
 Dates = Collection[date | None]
 
@@ -23,21 +24,41 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, dates: Dates | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    dates: Dates | None = None,
+    filed_under: Dates | None = None,
 ) -> DataFrame:
     """A table under its declared schema and the feed's own column names.
 
-    `dates` narrows readings or prices to some settlement dates, with None for a missing one.
-    The filter is on the records' own dates, so Parquet skips the row groups of all others and
-    still finds a record that was filed under another date.
+    `dates` narrows readings or prices to the records that state one of them, with None for a
+    missing date. Of a raw store only those dates' folders are read, or else the ones named in
+    `filed_under`, since a feed may answer a request with records of another date.
     """
-    schema = INPUT_TABLES[name]
-    rows = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    rows = filed_rows(spark, data_dir, name, dates if filed_under is None else filed_under)
     if dates is not None:
         stated = F.col("settlementDate")
         wanted = stated.isin([day.isoformat() for day in dates if day is not None])
         rows = rows.where(wanted | stated.isNull() if None in dates else wanted)
-    return rows.select(schema.names)
+    return rows.select(INPUT_TABLES[name].names)
+
+
+def filed_rows(
+    spark: SparkSession, data_dir: str, name: str, folders: Dates | None = None
+) -> DataFrame:
+    """The rows of a table or of some of its date folders, with their folder's settlement_date.
+
+    A table without date folders is read whole, and that column is null.
+    """
+    path = table_path(data_dir, name)
+    declared = INPUT_TABLES[name]
+    if "settlementDate" not in declared.names:
+        return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(columns(declared, settlement_date=DATE)).parquet(path)
+    if folders is None or not folder_dates(spark, path):
+        return rows
+    return rows.where(on_dates(folders))
 
 
 def scan_readings(spark: SparkSession, data_dir: str, dates: Dates | None = None) -> DataFrame:

@@ -3,9 +3,12 @@ from datetime import date
 import pytest
 
 from gridtally.ingestion import ledger
+from gridtally.ingestion.audits import all_responses
 from gridtally.ingestion.compaction import compact
 from gridtally.ingestion.ledger import LedgeredLoad
 from gridtally.ingestion.loaders import import_history, load_prices, load_readings, load_units
+from gridtally.ingestion.queries import ingest_all_fields
+from gridtally.ingestion.runs import judge_runs
 from gridtally.sources.responses import READINGS
 from gridtally.sources.stores import DatedTable
 from gridtally.sources.tables import scan_prices, scan_readings, scan_units, table_path
@@ -139,6 +142,85 @@ def test_a_pull_that_lands_late_does_not_displace_a_newer_one(spark, data_dir, o
     assert_rows(statuses, [(FIRST, "superseded"), (SECOND, "stored")])
 
 
+def test_a_late_response_reopens_its_pull(spark, data_dir, out_dir):
+    def after(late) -> list[float]:
+        land(landing, "reading_responses", [late])
+        assert LedgeredLoad(spark, landing, out_dir).run() == 1
+        return quantities(spark, out_dir)
+
+    landing = data_dir(reading_responses=[pull(1, MONDAY, FIRST), pull(2, MONDAY, SECOND)])
+    LedgeredLoad(spark, landing, out_dir).run()
+    assert after(pull(3, MONDAY, SECOND)) == [2, 3]
+    assert after(response("<html>", pulled=SECOND)) == [1]
+    assert after(response("<html>", pulled=FIRST)) == []
+    report = LedgeredLoad(spark, landing, out_dir).report().select("status", "responses")
+    assert_rows(report, [("rejected", 2), ("rejected", 3)])
+
+
+def test_a_load_keeps_the_rejections_of_other_dates(spark, data_dir, out_dir):
+    landing = data_dir(reading_responses=[response("<html>", day) for day in (MONDAY, TUESDAY)])
+    for day in (MONDAY, TUESDAY, TUESDAY):
+        load_readings(spark, landing, out_dir, lookback_days=1, today=date.fromisoformat(day))
+    rejected = spark.read.parquet(table_path(out_dir, "rejected_readings"))
+    assert_rows(rejected.select("request_date"), [(MONDAY,), (TUESDAY,)])
+
+
+def test_a_register_with_thousands_of_fields_is_stored_whole(spark, data_dir, out_dir):
+    wide = unit("A", "Alder", **{f"extra{n}": n for n in range(2500)})
+    load_units(spark, data_dir(unit_responses=[response([wide])]), out_dir)
+    stored = spark.read.parquet(table_path(out_dir, "units"))
+    assert_rows(stored.select("leadPartyName", "extra0", "extra2499"), [("Alder", "0", "2499")])
+
+
+def test_fields_that_nobody_declared_are_stored_and_summed_up(spark, data_dir, out_dir):
+    first = {"n": 1.5, "N": "2e1", "a": {"b": {"c": "\u00e9"}, "none": {}}, "list": [1], "no": None}
+    second = {"n": "007", "a.b.c": True, "a": {"b": {"c": " x"}}, "list": "[1]"}
+    landing = data_dir(
+        reading_responses=[response([first, second]), response([{"late": -2}], TUESDAY)],
+        price_responses=[response([{"settlementDate": MONDAY}, price(9, TUESDAY)])],
+    )
+    monday, tuesday = WEEK["from_date"], date.fromisoformat(TUESDAY)
+    assert_rows(
+        ingest_all_fields(spark, landing, store_dir=out_dir),
+        [
+            ("readings", monday, "n", 2, 1.5, "007", "007"),
+            ("readings", monday, "N", 1, 20.0, None, None),
+            ("readings", monday, "a.b.c", 2, None, " x", "\u00e9"),
+            ("readings", monday, "list", 2, None, "[1]", "[1]"),
+            ("readings", tuesday, "late", 1, -2.0, None, None),
+            ("prices", monday, "settlementDate", 1, None, MONDAY, MONDAY),
+        ],
+    )
+
+
+def test_empty_lists_pass_a_run_and_one_bad_response_fails_it(spark, data_dir, out_dir, caplog):
+    landing = data_dir(
+        reading_responses=[
+            response("<html>", TUESDAY),
+            *[pull(1, day, FIRST) for day in (MONDAY, TUESDAY)],
+            pull(1, MONDAY, SECOND),
+        ],
+        price_responses=[response([], pulled=SECOND)],
+        unit_responses=[response("[]", status=503), response([], pulled=SECOND)],
+    )
+    verdicts = judge_runs(all_responses(spark, landing), out_dir)
+    assert verdicts.passed
+    assert_rows(
+        verdicts.report,
+        [
+            (FIRST.date(), "readings", 2, 1, 1, "broken", date.fromisoformat(TUESDAY), False),
+            (FIRST.date(), "prices", 0, 0, 0, "absent", None, False),
+            (FIRST.date(), "units", 1, 1, 0, "dead", None, False),
+            (SECOND.date(), "readings", 1, 0, 1, "ok", None, True),
+            (SECOND.date(), "prices", 1, 0, 0, "empty", None, True),
+            (SECOND.date(), "units", 1, 0, 0, "empty", None, True),
+        ],
+    )
+    assert [caplog.text.count(it) for it in ("bad_json", "retryable", "no records")] == [1, 1, 2]
+    assert not judge_runs(all_responses(spark, landing), out_dir, THIRD.date()).passed
+    assert spark.read.parquet(table_path(out_dir, "run_verdicts")).count() == 9
+
+
 def test_compaction_survives_a_stop_and_leaves_single_pulls_alone(spark, data_dir, out_dir):
     latest = reading("A", 3, pulled=SECOND)
     history = [reading("A", 1), reading("B", 2), latest, latest, reading("A", 4, TUESDAY)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.sources import scratch
+from gridtally.sources import files
 from gridtally.sources.csv_files import read_csv, write_csv
 from gridtally.sources.dates import DateRange
 from gridtally.sources.drift import read_drifted
@@ -52,6 +53,9 @@ BODIES = {
     "[]]": ("bad_json", None),
     '[]], "more": [1': ("bad_json", None),
     "[], null": ("bad_json", None),
+    '[],null],"x":[1': ("bad_json", None),
+    '[]],"list":[[]': ("bad_json", None),
+    '[{"bmUnit":"A"}],null],"end":true} <html>': ("bad_json", None),
     "[{},]": ("bad_json", None),
     "[{'a': 1}]": ("bad_json", None),
     '[{"a": NaN}]': ("bad_json", None),
@@ -158,15 +162,13 @@ def test_a_covered_date_without_rows_is_emptied(spark, table):
     assert_rows(table.read(), [(ONE, 10), (None, 0)])
 
 
-@pytest.mark.parametrize(("day_of_row", "files_per_date"), [("id div 400", 4), ("id % 40", 1)])
-def test_history_is_shuffled_only_if_its_dates_lie_scattered(
-    spark, table, day_of_row, files_per_date
-):
+@pytest.mark.parametrize("day_of_row", ["id % 8", "id DIV 200"])
+def test_a_small_date_gets_one_file_however_the_history_lies(spark, table, day_of_row):
     history = spark.range(1600, numPartitions=16).selectExpr(
         f"date_add('{ONE}', int({day_of_row})) AS settlement_date", "7 AS value"
     )
     table.add_missing_dates(history)
-    assert len(data_files(table.path)[str(THREE)]) == files_per_date
+    assert len(data_files(table.path)[str(THREE)]) == 1
     assert_rows(table.read().where("value = 7"), history.where(F.col("settlement_date") > TWO))
 
 
@@ -197,9 +199,22 @@ def test_a_failed_swap_keeps_the_last_table(spark, out_dir):
     assert_rows(read_if_present(spark, out_dir, rows.schema), rows)
 
 
-@pytest.mark.parametrize("by_date", [False, True])
-def test_a_replayed_batch_is_logged_once(spark, out_dir, by_date):
-    log = BatchLog(spark, out_dir, StructType.fromDDL(DATED), by_date)
+def test_a_batch_is_appended_once_even_if_its_rows_were_replaced_meanwhile(spark, table, tmp_path):
+    def append(batch_id):
+        rows = frame(spark, DATED, [(ONE, batch_id), (THREE, batch_id)])
+        table.append_once(rows, str(tmp_path / "staging"), batch_id)
+
+    with stopping(files, "hand_over"):
+        append(10)
+    for batch_id in (10, 11, 11):
+        append(batch_id)
+    table.replace_dates(frame(spark, DATED, [(THREE, 30)]))
+    append(11)
+    assert_rows(table.read([ONE, THREE]), [(ONE, 1), (ONE, 10), (ONE, 11), (THREE, 30)])
+
+
+def test_a_replayed_batch_is_logged_once(spark, out_dir):
+    log = BatchLog(spark, out_dir, StructType.fromDDL(DATED))
     for batch_id in (0, 1, 1):
         log.append(frame(spark, DATED, [(ONE, batch_id)]), batch_id)
     assert_rows(log.read(), [(ONE, 0), (ONE, 1)])
