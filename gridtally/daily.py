@@ -7,22 +7,27 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from gridtally.ingestion.audits import all_responses
 from gridtally.ingestion.loaders import Load, load_prices, load_readings, load_units
+from gridtally.ingestion.runs import RunVerdicts, judge_runs
 from gridtally.publishing.editions import publish_tabs
 from gridtally.session import run_together
 from gridtally.sources.dates import LOOKBACK_DAYS
 from gridtally.sources.responses import PRICES, READINGS, Feed, last_pull_date
-from gridtally.warehouse.build import Verdict, build
+from gridtally.warehouse.build import Verdict, check_stored
+from gridtally.warehouse.refresh import refresh
 from gridtally.warehouse.store import Warehouse
 
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What a run loaded, how its checks went, and what it published."""
+    """What a run loaded and rebuilt, how its checks went, and what it published."""
 
     units: Load
     readings: Load
     prices: Load
+    ingestion: RunVerdicts
+    rebuilt_dates: set[date | None]
     checks: Verdict
     tabs: dict[str, dict]
 
@@ -38,23 +43,30 @@ def run_daily(
     lookback_days: int = LOOKBACK_DAYS,
     today: date | None = None,
 ) -> DailyRun:
-    """Load the three feeds, rebuild and check the marts, and merge them into both tabs.
+    """Load the three feeds, refresh and check the marts, and merge them into both tabs.
 
-    Rejected pulls and failed checks are reported and stop nothing. Every stage can be repeated,
-    so after a stop the job is simply run again. Without `today`, each feed's lookback ends on the
-    date of its newest pull. Tabs that were never published start from the tables in `sheets_dir`.
+    Rejected pulls, dead feeds and failed checks are reported and stop nothing. Every stage can be
+    repeated, so after a stop the job is simply run again. Without `today`, each feed's lookback
+    ends on the date of its newest pull, and the newest run is judged. Tabs that were never
+    published start from the tables in `sheets_dir`.
     """
 
     def window(feed: Feed) -> dict:
         last = today or last_pull_date(feed.responses(spark, landing_dir))
         return {"lookback_days": lookback_days, "today": last}
 
-    loads = run_together(
+    landed = all_responses(spark, landing_dir)
+    ingested = run_together(
         spark,
         lambda: load_units(spark, landing_dir, data_dir),
         lambda: load_readings(spark, landing_dir, data_dir, **window(READINGS)),
         lambda: load_prices(spark, landing_dir, data_dir, **window(PRICES)),
+        lambda: judge_runs(landed, data_dir, today or last_pull_date(landed)),
     )
-    checks = build(spark, data_dir, warehouse_dir)
-    published = publish_tabs(Warehouse(spark, warehouse_dir), tabs_dir, sheets_dir)
-    return DailyRun(*loads, checks, published)
+    rebuilt = refresh(spark, data_dir, warehouse_dir)
+    checks, published = run_together(
+        spark,
+        lambda: check_stored(spark, data_dir, warehouse_dir),
+        lambda: publish_tabs(Warehouse(spark, warehouse_dir), tabs_dir, sheets_dir),
+    )
+    return DailyRun(*ingested, rebuilt, checks, published)

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from gridtally.plans import blocks, marts, staging
 from gridtally.sources import tables
+from gridtally.sources.schemas import NAME, PERIOD_KEY
 from gridtally.sources.scratch import materialize
 
 
 class Models:
     """Lazy DataFrames of every model. A table is opened only when a model needs it.
 
-    `dates` narrows readings and prices to some settlement dates. `known_before` hides readings
-    and register rows ingested at or after a moment. Assigning to a model, for instance its
-    stored table, makes the models downstream of it build on that.
+    `dates` narrows readings and prices to some settlement dates, read from their own folders or
+    from those in `filed_under`. `known_before` hides readings and register rows ingested at or
+    after a moment. Assigning to a model, for instance its stored table, makes the models
+    downstream of it build on that.
     """
 
     def __init__(
@@ -28,15 +30,17 @@ class Models:
         data_dir: str,
         dates: tables.Dates | None = None,
         known_before: datetime | None = None,
+        filed_under: tables.Dates | None = None,
     ):
         self.spark = spark
         self._data_dir = data_dir
         self._dates = dates
         self._known_before = known_before
+        self._filed_under = filed_under
 
     @cached_property
     def raw_readings(self) -> DataFrame:
-        return self._known(tables.scan_readings(self.spark, self._data_dir, self._dates))
+        return self._known(tables.name_readings(self._dated("readings")))
 
     @cached_property
     def raw_units(self) -> DataFrame:
@@ -44,7 +48,7 @@ class Models:
 
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return tables.scan_prices(self.spark, self._data_dir, self._dates)
+        return tables.name_prices(self._dated("prices"))
 
     @cached_property
     def stage_readings(self) -> DataFrame:
@@ -95,6 +99,11 @@ class Models:
     def generation(self) -> DataFrame:
         return staging.generation(self.attributed_quantities)
 
+    @cached_property
+    def output(self) -> DataFrame:
+        """Generation by half hour, name and fuel, in rows of any finer grain; only sums count."""
+        return self.generation.select(*PERIOD_KEY, NAME, "fuel", "quantity_mwh")
+
     @cached_property
     def operator_period(self) -> DataFrame:
         return marts.operator_period(self.attributed_blocks)
@@ -129,6 +138,9 @@ class Models:
             setattr(self, name, materialize(getattr(self, name)))
         return self
 
+    def _dated(self, name: str) -> DataFrame:
+        return tables.read_table(self.spark, self._data_dir, name, self._dates, self._filed_under)
+
     def _known(self, rows: DataFrame) -> DataFrame:
         if self._known_before is None:
             return rows

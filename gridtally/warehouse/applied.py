@@ -1,81 +1,94 @@
 """How far ingestion has been applied to the marts.
 
-The table `applied_ingestion` records, for each feed and date, how many raw rows the marts were
-built from and a checksum of their pull times. Unlike a single high-water mark, this also notices
-an old pull that arrives late and a date that was replaced or compacted. It is written after the
-marts, so work that was stopped is simply done again.
+`applied_ingestion` is the manifest of the readings and prices that the marts were built from, and
+`applied_register` is the register. Both are written after the marts, so work that was stopped is
+simply done again.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.operators.align import union_labelled
-from gridtally.plans.models import Models
+from gridtally.session import run_together
 from gridtally.sources import files
-from gridtally.sources.schemas import DATE, DAY, LONG, NAME, PARTY, TEXT, TIME, columns
-from gridtally.sources.scratch import materialize
-from gridtally.sources.stores import literal_rows, read_if_present, replace_table
+from gridtally.sources.changes import Entry, Manifest
+from gridtally.sources.schemas import DOUBLE, TEXT, UNIT, columns
+from gridtally.sources.stores import distinct_dates, read_if_present, replace_table
 from gridtally.sources.tables import Dates
 from gridtally.warehouse.store import Warehouse
 
-_TABLE = "applied_ingestion"
-_STATE = columns(
-    feed=TEXT, settlement_date=DATE, row_count=LONG, checksum=LONG, last_ingested_at=TIME
+_MANIFEST, _REGISTER = "applied_ingestion", "applied_register"
+# What the marts take from the register.
+_OWNERS = columns(
+    bm_unit=TEXT,
+    lead_party_name=TEXT,
+    lead_party_id=TEXT,
+    fuel_type=TEXT,
+    generation_capacity=DOUBLE,
 )
-
-
-def ingestion_state(models: Models) -> DataFrame:
-    """What the raw tables hold now: one row per date of each feed, and one for the register."""
-
-    def per_date(rows: DataFrame, day: Column, content: str) -> DataFrame:
-        return rows.groupBy(day.alias(DAY)).agg(
-            F.count("*").alias("row_count"),
-            # 24 bits a row leave the sum room for a trillion rows a date.
-            F.sum(F.shiftright(F.xxhash64(content), 40)).alias("checksum"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-
-    register = ["elexon_bm_unit", NAME, PARTY, "fuel_type", "generation_capacity"]
-    units = models.stage_units.withColumn("entry", F.to_json(F.struct(*register)))
-    states = {
-        "readings": per_date(models.raw_readings, F.col(DAY), "ingested_at"),
-        "prices": per_date(models.stage_prices, F.col(DAY), "ingested_at"),
-        "units": per_date(units, F.lit(None).cast("date"), "entry"),
-    }
-    return materialize(union_labelled(states, "feed"))
+# Entries that stand for no raw rows: the marts were completed, and all of them are being changed.
+_COMPLETE, _ALL_SUSPENDED = Entry("complete"), Entry("all suspended")
+_SUSPENDED = "suspended"
+
+
+def recorded(warehouse: Warehouse) -> Manifest | None:
+    """The manifest that the marts follow from, or None if they must be built in full."""
+    entries = Manifest.read(warehouse.spark, warehouse.path(_MANIFEST)).entries
+    if _COMPLETE not in entries or _ALL_SUSPENDED in entries:
+        return None
+    return Manifest(entries - {_COMPLETE})
+
+
+def present(
+    spark: SparkSession,
+    data_dir: str,
+    known: Manifest | None = None,
+    readings_before: datetime | None = None,
+) -> Manifest:
+    """The manifest of the readings and prices now. Folders unchanged since `known` are not read."""
+    known = known or Manifest()
+    readings, prices = run_together(
+        spark,
+        lambda: known.renewed(spark, data_dir, "readings", readings_before),
+        lambda: known.renewed(spark, data_dir, "prices"),
+    )
+    return Manifest(readings.entries | prices.entries)
 
 
 def suspend(warehouse: Warehouse, dates: Dates | None = None) -> None:
     """Note that the marts are about to change, on some dates or on all.
 
-    An entry without a checksum matches no state. Until the next `record` these dates therefore
-    count as changed, even if the raw tables go back to what they were.
+    Until the next `record` they count as changed, even if the raw tables go back to what they were.
     """
-    path = warehouse.path(_TABLE)
+    path = warehouse.path(_MANIFEST)
     if files.exists(warehouse.spark, path):
-        entries = [{"feed": "units"}] if dates is None else []
-        entries += [{"feed": "readings", DAY: day} for day in dates or ()]
-        literal_rows(warehouse.spark, _STATE, entries).coalesce(1).write.parquet(path, "append")
+        marks = [_ALL_SUSPENDED] if dates is None else [Entry(_SUSPENDED, day) for day in dates]
+        Manifest(frozenset(marks)).rows(warehouse.spark).write.parquet(path, "append")
 
 
-def record(state: DataFrame, warehouse: Warehouse) -> None:
-    """Note that the stored marts now follow from this state."""
-    replace_table(state, warehouse.path(_TABLE))
+def record(manifest: Manifest, units: DataFrame, warehouse: Warehouse) -> None:
+    """Note that the stored marts now follow from these raw rows and this staged register."""
+    replace_table(_owners(units), warehouse.path(_REGISTER))
+    complete = Manifest(manifest.entries | {_COMPLETE})
+    replace_table(complete.rows(warehouse.spark), warehouse.path(_MANIFEST))
 
 
-def changed_dates(state: DataFrame, warehouse: Warehouse) -> set[date | None]:
-    """The dates on which the marts may differ from those of the recorded state.
+def changed_dates(now: Manifest, then: Manifest) -> set[date | None]:
+    """The dates on which the marts may differ because readings or prices do."""
+    metered = now.dates("readings") | then.dates("readings")
+    return (now.changed_dates(then) & metered) | then.dates(_SUSPENDED)
 
-    A change of owner, fuel or capacity in the register applies to all of history.
-    """
-    recorded = read_if_present(warehouse.spark, warehouse.path(_TABLE), _STATE)
-    # Both tables have one row per feed and date.
-    now, then = (set(rows.drop("last_ingested_at").collect()) for rows in (state, recorded))
-    metered = {row[DAY] for row in now | then if row.feed == "readings"}
-    if any(row.feed == "units" for row in now ^ then):
-        return metered | warehouse.mart("operator_period").dates()
-    return metered & {row[DAY] for row in now ^ then}
+
+def reowned_dates(units: DataFrame, warehouse: Warehouse) -> set[date | None]:
+    """The dates on which a unit ran that the register has since gained, lost or changed."""
+    then = read_if_present(warehouse.spark, warehouse.path(_REGISTER), _OWNERS)
+    changed = _owners(units).union(then).groupBy(_OWNERS.names).count().where("count = 1")
+    if changed.isEmpty():
+        return set()
+    return distinct_dates(warehouse.unit_days.read().join(changed, UNIT, "left_semi"))
+
+
+def _owners(units: DataFrame) -> DataFrame:
+    return units.withColumnRenamed("elexon_bm_unit", UNIT).select(_OWNERS.names)

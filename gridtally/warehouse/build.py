@@ -14,7 +14,6 @@ from gridtally.operators.align import union_labelled
 from gridtally.plans.marts import ENERGY_COLUMNS
 from gridtally.plans.models import Models
 from gridtally.quality.suite import CHECKS, run_checks
-from gridtally.session import run_together
 from gridtally.sources.schemas import DAY
 from gridtally.sources.stores import replace_table
 from gridtally.warehouse import applied
@@ -43,13 +42,11 @@ def build(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Verdict:
     refreshes carry on from this one.
     """
     warehouse, models = Warehouse(spark, warehouse_dir), Models(spark, data_dir)
-    # Opening the tables here makes both jobs see the same files, even while more are landing.
-    models.pick(["raw_readings", "stage_units", "stage_prices"])
+    # The manifest comes first, so a file that lands meanwhile is left for the next refresh.
+    manifest = applied.present(spark, data_dir)
     applied.suspend(warehouse)
-    state, _ = run_together(
-        spark, lambda: applied.ingestion_state(models), lambda: warehouse.store_all(models)
-    )
-    applied.record(state, warehouse)
+    warehouse.store_all(models)
+    applied.record(manifest, models.stage_units, warehouse)
     return check(models.pick(CHECKS), warehouse)
 
 

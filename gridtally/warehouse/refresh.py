@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtally.plans.marts import flag_generators
 from gridtally.plans.models import Models
+from gridtally.session import run_together
 from gridtally.sources.stores import distinct_dates
 from gridtally.sources.tables import Dates
 from gridtally.warehouse import applied
@@ -26,25 +27,28 @@ def refresh(
 ) -> set[date | None]:
     """Make the stored marts equal a full build, and return the dates that were rebuilt.
 
+    Of a raw store it reads only the folders whose files have changed or whose dates it rebuilds.
     `readings_before` leaves readings ingested from that moment on for a later refresh.
     """
-
-    def models_of(dates: Dates | None) -> Models:
-        models = Models(spark, data_dir, dates)
+    warehouse, units = Warehouse(spark, warehouse_dir), Models(spark, data_dir).stage_units
+    then = applied.recorded(warehouse)
+    now, reowned = run_together(
+        spark,
+        lambda: applied.present(spark, data_dir, then, readings_before),
+        lambda: applied.reowned_dates(units, warehouse) if then else warehouse.dates(),
+    )
+    touched = reowned | (applied.changed_dates(now, then) if then else now.dates("readings"))
+    logger.info("Rebuilding %d date(s)", len(touched))
+    if touched or not then:
+        models = Models(spark, data_dir, touched, filed_under=now.folders(touched))
+        models.stage_units = units
         if readings_before is not None:
             arrived = F.col("ingested_at") < F.lit(readings_before)
             models.raw_readings = models.raw_readings.where(arrived)
-        return models
-
-    warehouse = Warehouse(spark, warehouse_dir)
-    state = applied.ingestion_state(models_of(None))
-    touched = applied.changed_dates(state, warehouse)
-    logger.info("Rebuilding %d date(s)", len(touched))
-    if touched:
         applied.suspend(warehouse, touched)
-        warehouse.store_all(models_of(touched), touched)
+        warehouse.store_all(models, touched)
         _correct_flags(warehouse, touched)
-        applied.record(state, warehouse)
+    applied.record(now, units, warehouse)
     return touched
 
 

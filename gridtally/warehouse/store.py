@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.plans.models import Models
+from gridtally.plans.staging import unit_owners
 from gridtally.session import run_together
 from gridtally.sources import files
-from gridtally.sources.schemas import DATE, MARTS, TEXT, columns
+from gridtally.sources.schemas import DATE, DAY, MARTS, TEXT, UNIT, columns
+from gridtally.sources.scratch import scratch_tables
 from gridtally.sources.stores import DatedTable
 from gridtally.sources.tables import Dates, table_path
 
@@ -37,12 +41,25 @@ class Warehouse:
         schema = columns(settlement_date=DATE, lead_party_name=TEXT)
         return DatedTable(self.spark, self.path("plant_days"), schema)
 
-    def read(self, names: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
-        """The stored rows of several marts, which must have been built."""
+    @property
+    def unit_days(self) -> DatedTable:
+        """Which unit, registered or not, ran on which date: where a register change has effect."""
+        schema = columns(settlement_date=DATE, bm_unit=TEXT)
+        return DatedTable(self.spark, self.path("unit_days"), schema)
+
+    def dates(self) -> set[date | None]:
+        """The dates for which any table has a folder."""
+        tables = [self.plant_days, self.unit_days, *map(self.mart, MARTS)]
+        return set().union(*(table.dates() for table in tables))
+
+    def read(
+        self, names: Iterable[str] = tuple(MARTS), dates: Dates | None = None
+    ) -> dict[str, DataFrame]:
+        """The stored rows of several marts, which must have been built, on all dates or some."""
         tables = {name: self.mart(name) for name in names}
         for table in tables.values():
             files.require(self.spark, table.path)
-        return {name: table.read() for name, table in tables.items()}
+        return {name: table.read(dates) for name, table in tables.items()}
 
     def store(self, models: Models, *names: str, dates: Dates | None = None) -> None:
         """Store marts side by side, in full or for `dates`, and let later models build on them."""
@@ -58,12 +75,18 @@ class Warehouse:
 
         Restatements are resolved and the register is joined once for all of them.
         """
-        models.compute_once("attributed_blocks")
-        run_together(
-            self.spark,
-            lambda: self.store(models, "operator_period", "fuel_mix", dates=dates),
-            lambda: _replace(self.plant_days, models.plant_days, dates),
-        )
+        owners = unit_owners(models.stage_units)
+        with scratch_tables(self.spark) as keep:
+            running = models.current_blocks.where(F.array_max("quantity_mwh") > 0)
+            running = keep(running.join(owners, UNIT, "left"))
+            models.attributed_blocks = running.where(F.isnotnull("fuel"))
+            run_together(
+                self.spark,
+                lambda: self.store(models, "operator_period", "fuel_mix", dates=dates),
+                lambda: _replace(self.plant_days, models.plant_days, dates),
+                lambda: _replace(self.unit_days, running.select(DAY, UNIT).distinct(), dates),
+            )
+            del models.attributed_blocks
         models.plant_days = self.plant_days.read()
         self.store(models, "national_period", "operator_revenue", "operator_daily", dates=dates)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from datetime import UTC, datetime
 from itertools import count
@@ -95,6 +96,14 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
 def data_files(folder) -> dict[str, set[str]]:
     """The names of the data files in each date's folder. They change when a date is rewritten."""
     return {
-        day.name.split("=")[1]: {file.name for file in day.glob("*.parquet")}
+        day.name.split("=")[1]: {file.name for file in day.rglob("*.parquet")}
         for day in Path(folder).glob("settlement_date=*")
     }
+
+
+def make_unreadable(folder) -> None:
+    """Overwrite the data files under a folder with zeros, keeping their names, sizes and times."""
+    for file in Path(folder).rglob("part-*.parquet"):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))

@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridtally.analytics.operators import daily_leaders
+from gridtally.history import queries as history
+from gridtally.ingestion.loaders import import_history
 from gridtally.plans.models import Models
 from gridtally.plans.rollups import name_daily_output
 from gridtally.session import setting
+from gridtally.sources.responses import READINGS
 from gridtally.sources.schemas import MARTS
 from tests.compare import assert_matches_sql
 from tests.tables import FIRST, reading, unit
@@ -69,6 +73,20 @@ def test_filters_on_provider_and_time_reach_the_files(spark, awkward_dir, plan_o
     assert plan_of(past.operator_period).count("LessThan(ingested_at,") == 2
 
 
+def test_asking_for_a_date_prunes_the_folders_of_a_raw_store(spark, awkward_dir, out_dir, plan_of):
+    import_history(spark, awkward_dir, out_dir, READINGS)
+    plan = plan_of(Models(spark, out_dir, [date(2026, 3, 29)]).raw_readings)
+    assert re.search(r"PartitionFilters: \[[^]]*2026-03-29", plan)
+
+
+def test_restatement_reports_start_no_job_while_their_plan_is_built(spark, awkward_dir):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    for report in (history.restatements, history.publication_lag, history.lookback_yield):
+        report(spark, awkward_dir)
+    assert set(jobs()) <= before
+
+
 def test_daily_leaders_are_picked_before_the_shuffle(models, plan_of):
     plan = plan_of(daily_leaders(name_daily_output(models.generation)))
     assert re.search("WindowGroupLimit .* Partial", plan)

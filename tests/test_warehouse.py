@@ -1,12 +1,17 @@
+from datetime import date
+
 import pytest
 
+from gridtally.ingestion.loaders import import_history, load_readings
+from gridtally.sources.responses import READINGS
 from gridtally.sources.schemas import MARTS
-from gridtally.sources.stores import DatedTable
+from gridtally.sources.stores import DatedTable, date_folder
+from gridtally.sources.tables import table_path
 from gridtally.warehouse.build import build, check_stored
 from gridtally.warehouse.gated import build_gated
 from gridtally.warehouse.refresh import refresh
 from gridtally.warehouse.store import Warehouse
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import stopping
 from tests.tables import (
     FIRST,
@@ -16,8 +21,11 @@ from tests.tables import (
     TUESDAY,
     data_files,
     land,
+    make_unreadable,
     price,
     reading,
+    record,
+    response,
     unit,
 )
 
@@ -95,7 +103,8 @@ def test_a_refresh_rebuilds_touched_dates_and_corrects_the_flag_on_others(market
     [
         pytest.param("readings", reading("WIND", 3, pulled=FIRST), {MONDAY}, id="late old pull"),
         pytest.param("prices", price(70, TUESDAY, pulled=THIRD), {TUESDAY}, id="new price"),
-        pytest.param("units", unit("WIND", "Birch", pulled=THIRD), {MONDAY, TUESDAY}, id="sale"),
+        pytest.param("units", unit("WIND", "Birch", pulled=THIRD), {TUESDAY}, id="sale"),
+        pytest.param("units", unit("NEW", "Birch", pulled=THIRD), set(), id="silent unit"),
         pytest.param("units", unit("WIND", "Alder", fuel="WIND", pulled=THIRD), set(), id="same"),
     ],
 )
@@ -134,3 +143,37 @@ def test_a_refresh_undoes_a_stopped_one_whose_pull_was_withdrawn(spark, market,
         refresh(spark, market, warehouse.folder)
     pull.unlink()
     assert refreshed(warehouse, market) == {"2026-10-21"}
+
+
+def test_a_value_corrected_within_its_pull_is_picked_up(market, warehouse):
+    wrong = land(market, "prices", [price(9000, MONDAY)])
+    refresh(warehouse.spark, market, warehouse.folder)
+    wrong.unlink()
+    land(market, "prices", [price(90, MONDAY)])
+    assert refreshed(warehouse, market) == {MONDAY}
+
+
+def test_a_unit_registered_late_rebuilds_the_dates_on_which_it_ran(market, warehouse):
+    land(market, "readings", [reading("LATE", 4, MONDAY), reading("LATE", 0, TUESDAY)])
+    refresh(warehouse.spark, market, warehouse.folder)
+    land(market, "units", [unit("LATE", "Birch", pulled=THIRD)])
+    assert refreshed(warehouse, market) == {MONDAY}
+
+
+def test_a_refresh_opens_only_the_raw_folders_that_it_needs(spark, market, warehouse, tmp_path):
+    def load(*records):
+        land(market, "reading_responses", [response(list(records), "2026-10-21", pulled=THIRD)])
+        load_readings(spark, market, raw, lookback_days=1, today=date(2026, 10, 21))
+        return set(map(str, refresh(spark, raw, warehouse.folder)))
+
+    raw = str(tmp_path / "raw")
+    import_history(spark, market, raw, READINGS)
+    land(raw, "units", [unit("TRADE", "Alder")])
+    land(raw, "prices", [])
+    refresh(spark, raw, warehouse.folder)
+    make_unreadable(date_folder(table_path(raw, "readings"), date.fromisoformat(MONDAY)))
+    assert load() == set()
+    # The feed answers for Wednesday with a record of Tuesday, which counts for its own date.
+    assert load(record("TRADE", 9, TUESDAY, period=2)) == {TUESDAY}
+    daily = warehouse.mart("operator_daily").read()
+    assert_rows(daily.select("daily_output_mwh"), [(5.0,), (15.0,)])
