@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
 No row is ever too late, so a watermark could never evict a reading. State per reading therefore
-lives in tables stored by date and not in the state store: a batch reads and rewrites only the
-dates that it touches, and a replayed batch writes the same again.
+lives in tables and not in the state store: a batch reads and rewrites only the quarters of dates
+that it touches, and a replayed batch writes the same again.
 """

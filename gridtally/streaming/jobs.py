@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 
 from gridtally.sources import files
 from gridtally.sources.schemas import INPUT_TABLES, READING_VALUE
-from gridtally.sources.stores import BatchLog, DatedTable
+from gridtally.sources.stores import BatchLog
 from gridtally.sources.tables import name_readings, table_path
 
+BYTES_PER_BATCH = 8 << 30
+
 
 class LiveJob(ABC):
     """A job that follows the tables of `data_dir` and keeps its own, and its checkpoint, in
-    `out_dir`. Each job needs an output folder to itself.
+    `out_dir`. Each job needs an output folder to itself. A batch takes `files_per_batch` files, or
+    else files of up to `BYTES_PER_BATCH`, so a long history is worked off in steps.
     """
 
     output_mode = "append"
@@ -28,6 +31,7 @@ class LiveJob(ABC):
         self.data_dir = data_dir
         self.out_dir = out_dir
         self.files_per_batch = files_per_batch
+        self.checkpoint = f"{out_dir}/checkpoint"
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -51,7 +55,7 @@ class LiveJob(ABC):
         return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.out_dir}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(self.apply)
             .start()
@@ -67,7 +71,9 @@ class LiveJob(ABC):
         files.require(self.spark, table_path(self.data_dir, table))
         # A file counts however long ago it was written; by default week-old ones are passed over.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-        if self.files_per_batch is not None:
+        if self.files_per_batch is None:
+            options["maxBytesPerTrigger"] = BYTES_PER_BATCH
+        else:
             options["maxFilesPerTrigger"] = self.files_per_batch
         # Spelt as a pattern, the path may be a single file as well as a folder.
         pattern = table_path(self.data_dir, "{" + table + "}")
@@ -77,10 +83,6 @@ class LiveJob(ABC):
         """The stream of readings. A batch cannot prune its scan, so the columns are chosen here."""
         return name_readings(self.arriving("readings")).select(READING_VALUE.names)
 
-    def table(self, name: str, schema: StructType) -> DatedTable:
-        """One of the job's tables that is rewritten by date."""
-        return DatedTable(self.spark, table_path(self.out_dir, name), schema)
-
-    def log(self, name: str, schema: StructType, by_date: bool = False) -> BatchLog:
+    def log(self, name: str, schema: StructType) -> BatchLog:
         """One of the job's tables that is only appended to."""
-        return BatchLog(self.spark, table_path(self.out_dir, name), schema, by_date)
+        return BatchLog(self.spark, table_path(self.out_dir, name), schema)

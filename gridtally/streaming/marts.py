@@ -1,18 +1,9 @@
-"""Live marts.
-
-Each batch updates the current readings, and the batch definition of the mart is then run on the
-dates that it touched. A restatement therefore replaces its predecessor, and a row that is left
-without generation disappears.
-"""
+"""Live marts: the batch definition of a mart, run on the hours that a batch has touched."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from typing import ClassVar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridtally.analytics.value import valued
 from gridtally.operators.align import union_labelled
@@ -21,36 +12,23 @@ from gridtally.plans.models import Models
 from gridtally.session import run_together
 from gridtally.sources.schemas import DOUBLE, HALF_HOUR, MARTS, TEXT, columns
 from gridtally.sources.scratch import cached
-from gridtally.sources.stores import BatchLog, distinct_dates, on_dates
-from gridtally.sources.tables import Dates, name_prices
-from gridtally.streaming.jobs import LiveJob
-from gridtally.streaming.state import CURRENT_BLOCKS
-
-
-class LiveMart(LiveJob):
-    """A mart in which each date follows from its own readings and the register as it then is."""
-
-    name: ClassVar[str]
-    schema: ClassVar[StructType]
+from gridtally.sources.stores import BatchLog, on_dates
+from gridtally.sources.tables import name_prices
+from gridtally.streaming.parts import Part, parts_of
+from gridtally.streaming.state import DerivedTable
 
-    @abstractmethod
-    def derive(self, models: Models, dates: Dates) -> DataFrame:
-        """The mart's rows for some dates, given the models of their current readings."""
 
-    def stream(self) -> DataFrame:
-        return self.arriving_readings()
+class LiveMart(DerivedTable):
+    """A mart in which each part follows from its own readings and the register as it then is."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rebuild(CURRENT_BLOCKS.merge(self, batch))
+    def derive(self, known: DataFrame, parts: set[Part]) -> DataFrame:
+        return getattr(self.models_of(known), self.name)
 
-    def rebuild(self, dates: Dates) -> None:
-        """Replace some dates of the stored mart."""
+    def models_of(self, current_blocks: DataFrame) -> Models:
+        """The models that follow from some current readings."""
         models = Models(self.spark, self.data_dir)
-        models.current_blocks = CURRENT_BLOCKS.table(self).read(dates)
-        self.table(self.name, self.schema).replace_dates(self.derive(models, dates), covering=dates)
-
-    def result(self) -> DataFrame:
-        return self.table(self.name, self.schema).read()
+        models.current_blocks = current_blocks
+        return models
 
 
 class LiveOperatorPeriod(LiveMart):
@@ -59,9 +37,6 @@ class LiveOperatorPeriod(LiveMart):
     name = "operator_period"
     schema = MARTS[name]
 
-    def derive(self, models: Models, dates: Dates) -> DataFrame:
-        return models.operator_period
-
 
 class LiveNationalPeriod(LiveMart):
     """Keeps national output and market concentration."""
@@ -69,9 +44,6 @@ class LiveNationalPeriod(LiveMart):
     name = "national_period"
     schema = MARTS[name]
 
-    def derive(self, models: Models, dates: Dates) -> DataFrame:
-        return models.national_period
-
 
 class LiveMarketValue(LiveMart):
     """Keeps each operator's half-hourly output and its value, whichever feed arrives first.
@@ -99,18 +71,19 @@ class LiveMarketValue(LiveMart):
         return union_labelled(feeds, "feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def log_prices() -> set:
+        def log_prices() -> set[Part]:
             with cached(batch.where(F.col("feed") == "prices")) as prices:
                 self.prices.append(prices, batch_id)
-                return distinct_dates(prices)
+                return parts_of(prices)
 
         readings = batch.where(F.col("feed") == "readings")
         restated, repriced = run_together(
-            self.spark, lambda: CURRENT_BLOCKS.merge(self, readings), log_prices
+            self.spark, lambda: self.state.merge(self, readings), log_prices
         )
         self.rebuild(restated | repriced)
 
-    def derive(self, models: Models, dates: Dates) -> DataFrame:
+    def derive(self, known: DataFrame, parts: set[Part]) -> DataFrame:
+        models, dates = self.models_of(known), {part.day for part in parts}
         prices = staging.period_prices(self.prices.read().where(on_dates(dates)))
         rows = valued(rollups.name_period_output(models.attributed_blocks), prices)
         return rows.withColumnsRenamed(

@@ -8,12 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions.calendar import utc_date
 from gridtally.history.restatements import revision_log
+from gridtally.plans import blocks
 from gridtally.session import setting
-from gridtally.sources.schemas import DATE, DAY, DOUBLE, HALF_HOUR, INT, LONG, TEXT, TIME, columns
-from gridtally.sources.stores import DatedTable, read_if_present, swap_table
+from gridtally.sources.schemas import (
+    DATE,
+    DAY,
+    DOUBLE,
+    HALF_HOUR,
+    INT,
+    LONG,
+    READING_VALUE,
+    TEXT,
+    TIME,
+    columns,
+)
+from gridtally.sources.stores import read_if_present, swap_table
 from gridtally.sources.tables import table_path
 from gridtally.streaming.jobs import LiveJob
-from gridtally.streaming.state import CURRENT_READINGS, PULL_BLOCKS
+from gridtally.streaming.parts import Part
+from gridtally.streaming.state import PULL_BLOCKS, DerivedTable
 
 _REVISIONS = columns(
     HALF_HOUR, bm_unit=TEXT, revised_at=TIME, previous_at=TIME, old_mwh=DOUBLE, new_mwh=DOUBLE
@@ -29,40 +42,29 @@ _FEED_DAYS = columns(
 )
 
 
-class LatestReadings(LiveJob):
+class LatestReadings(DerivedTable):
     """Keeps the current value of every reading. The time of its pull decides, never arrival."""
 
-    def stream(self) -> DataFrame:
-        return self.arriving_readings()
+    name = "current_readings"
+    schema = READING_VALUE
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        CURRENT_READINGS.merge(self, batch)
-
-    def result(self) -> DataFrame:
-        return CURRENT_READINGS.table(self).read()
+    def derive(self, known: DataFrame, parts: set[Part]) -> DataFrame:
+        return blocks.unpack(known)
 
 
-class RestatementLog(LiveJob):
+class RestatementLog(DerivedTable):
     """Keeps a log of every change to a reading.
 
     A late pull takes its place between earlier ones and can make their entries wrong. So each
-    pull's values are kept, and the log of a touched date is derived from them anew.
+    pull's values are kept, and the log of the touched hours is derived from them anew.
     """
 
-    def stream(self) -> DataFrame:
-        return self.arriving_readings()
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = PULL_BLOCKS.merge(self, batch)
-        entries = revision_log(PULL_BLOCKS.table(self).read(touched))
-        self._revisions.replace_dates(entries, covering=touched)
-
-    def result(self) -> DataFrame:
-        return self._revisions.read()
+    name = "restatement_log"
+    schema = _REVISIONS
+    state = PULL_BLOCKS
 
-    @property
-    def _revisions(self) -> DatedTable:
-        return self.table("restatement_log", _REVISIONS)
+    def derive(self, known: DataFrame, parts: set[Part]) -> DataFrame:
+        return revision_log(known)
 
 
 class FeedMonitor(LiveJob):

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.metrics import or_zero
+from gridtally.ingestion.loaders import raw_store
 from gridtally.ingestion.pulls import PULL_KEY
 from gridtally.operators.align import union_all
 from gridtally.session import run_together
-from gridtally.sources.responses import READINGS, is_good, typed_records, unwrap
-from gridtally.sources.schemas import DATE, DAY, INPUT_TABLES, LONG, TEXT, TIME, columns
+from gridtally.sources.responses import READINGS, is_good, raw_rows, unwrap
+from gridtally.sources.schemas import DAY, INPUT_TABLES, LONG, TEXT, TIME, columns
 from gridtally.sources.scratch import cached
-from gridtally.sources.stores import BatchLog
+from gridtally.sources.stores import BatchLog, DatedTable
 from gridtally.streaming.jobs import LiveJob
 
 
@@ -20,14 +21,13 @@ class ResponseIngest(LiveJob):
     """Appends the records of good responses to a raw history, and quarantines the others.
 
     A stream cannot know when a pull is complete, so each response is judged by itself. The
-    history is the table `readings`, which makes the output folder a data folder for other jobs.
+    history is a raw store like any other, which loads and compaction may change between batches.
     """
 
     @property
-    def history(self) -> BatchLog:
+    def history(self) -> DatedTable:
         """Every record received, filed by the date asked for."""
-        schema = columns(INPUT_TABLES[READINGS.name], settlement_date=DATE)
-        return self.log(READINGS.name, schema, by_date=True)
+        return raw_store(self.spark, self.out_dir, READINGS)
 
     @property
     def quarantine(self) -> BatchLog:
@@ -44,15 +44,10 @@ class ResponseIngest(LiveJob):
         return self.arriving(READINGS.landing_table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = typed_records(
-            unwrap(batch, READINGS.record),
-            READINGS.record,
-            F.col("pulled_at").alias("ingested_at"),
-            F.col("request_date").cast("date").alias(DAY),
-        )
+        records, staging = raw_rows(batch, READINGS.record), f"{self.checkpoint}/staged_readings"
         run_together(
             self.spark,
-            lambda: self.history.append(records, batch_id),
+            lambda: self.history.append_once(records, staging, batch_id),
             lambda: self._account_for(batch, batch_id),
         )
 

@@ -1,44 +1,43 @@
-"""What the live jobs remember of the readings, in tables stored by date."""
+"""What the live jobs remember of the readings."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from gridtally.plans import blocks
 from gridtally.sources.schemas import READING_VALUE, TIME, columns
-from gridtally.sources.stores import DatedTable, distinct_dates
+from gridtally.sources.tables import table_path
 from gridtally.streaming.jobs import LiveJob
+from gridtally.streaming.parts import Part, PartTable, StateTable, parts_of
 
 
 @dataclass(frozen=True)
 class ReadingState:
     """A table that sums up all readings seen so far.
 
-    `reduce` turns readings into its rows and `expand` turns those back into readings. Reducing
-    ignores order and repeats, which is what makes a replayed batch harmless.
+    `reduce` turns readings into its blocks. It ignores order and repeats, which is what makes a
+    replayed batch harmless.
     """
 
     name: str
     schema: StructType
     reduce: Callable[[DataFrame], DataFrame]
-    expand: Callable[[DataFrame], DataFrame] = blocks.unpack
 
-    def table(self, job: LiveJob) -> DatedTable:
+    def table(self, job: LiveJob) -> StateTable:
         """The job's copy of this table."""
-        return job.table(self.name, self.schema)
-
-    def merge(self, job: LiveJob, readings: DataFrame) -> set[date | None]:
-        """Take in new readings, and return the dates that they touch."""
-        touched = distinct_dates(readings)
-        new = readings.select(READING_VALUE.names)
-        self.table(job).rewrite_dates(
-            touched, lambda stored: self.reduce(new.unionByName(self.expand(stored)))
-        )
+        return StateTable(job.spark, table_path(job.out_dir, self.name), self.schema)
+
+    def merge(self, job: LiveJob, readings: DataFrame) -> set[Part]:
+        """Take in new readings, and return the parts that they touch."""
+        table, touched = self.table(job), parts_of(readings)
+        both = readings.select(READING_VALUE.names).unionByName(blocks.unpack(table.read(touched)))
+        table.replace(self.reduce(both), touched)
         return touched
 
 
@@ -50,6 +49,36 @@ PULL_BLOCKS = ReadingState("pull_blocks", columns(blocks.BLOCK, ingested_at=TIME
 CURRENT_BLOCKS = ReadingState(
     "current_blocks", columns(blocks.BLOCK, ingested_at=ArrayType(TIME)), _latest
 )
-CURRENT_READINGS = ReadingState(
-    "current_readings", READING_VALUE, lambda rows: blocks.unpack(_latest(rows)), lambda rows: rows
-)
+
+
+class DerivedTable(LiveJob):
+    """A job whose table follows, part by part, from a state of the readings.
+
+    A restatement therefore replaces its predecessor, and a row that is left without a basis goes.
+    """
+
+    name: ClassVar[str]
+    schema: ClassVar[StructType]
+    state: ClassVar[ReadingState] = CURRENT_BLOCKS
+
+    @abstractmethod
+    def derive(self, known: DataFrame, parts: set[Part]) -> DataFrame:
+        """The table's rows for some parts, given the state's blocks of those."""
+
+    @property
+    def table(self) -> PartTable:
+        """The table that the job keeps."""
+        return PartTable(self.spark, table_path(self.out_dir, self.name), self.schema)
+
+    def stream(self) -> DataFrame:
+        return self.arriving_readings()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.rebuild(self.state.merge(self, batch))
+
+    def rebuild(self, parts: set[Part]) -> None:
+        """Replace some parts of the table."""
+        self.table.replace(self.derive(self.state.table(self).read(parts), parts), parts)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

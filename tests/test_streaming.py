@@ -1,10 +1,12 @@
 """Live jobs end where the batch definitions do, however their input arrives."""
 
 import os
+from pathlib import Path
 from random import Random
 
 import pytest
 
+from gridtally.sources import files
 from gridtally.sources.schemas import NAME
 from gridtally.sources.tables import scan_readings
 from gridtally.streaming.marts import LiveMarketValue, LiveNationalPeriod, LiveOperatorPeriod
@@ -15,6 +17,7 @@ from tests.market import awkward_market
 from tests.stops import stopping
 from tests.tables import (
     FIRST,
+    MONDAY,
     SECOND,
     THIRD,
     TUESDAY,
@@ -59,13 +62,49 @@ def test_a_row_left_without_generation_goes_and_other_dates_stay(spark, data_dir
     folder = data_dir(readings=readings, units=[unit("A", "Alder")])
     job = LiveOperatorPeriod(spark, folder, out_dir)
     assert job.catch_up().count() == 2
-    mart = job.table(job.name, job.schema).path
+    mart = job.table.path
     before = data_files(mart)
     land(folder, "readings", [reading("A", None, pulled=SECOND)])
     assert_rows(job.catch_up().select("total_output_mwh"), [(6.0,)])
     assert data_files(mart)[TUESDAY] == before[TUESDAY]
 
 
+@pytest.mark.parametrize("kind", [LatestReadings, LiveOperatorPeriod, RestatementLog])
+def test_a_new_reading_writes_its_own_part_of_state_and_table_once(spark, data_dir, out_dir, kind):
+    day = [reading("A", 5, period=period) for period in range(1, 49)]
+    folder = data_dir(readings=[*day, reading("A", 6, TUESDAY)], units=[unit("A", "Alder")])
+    job = kind(spark, folder, out_dir)
+    job.catch_up()
+    before = set(Path(out_dir).rglob("part-*"))
+    land(folder, "readings", [reading("A", 7, period=20, pulled=SECOND)])
+    job.catch_up()
+    written = set(Path(out_dir).rglob("part-*")) - before
+    assert len(written) == 2
+    assert all(f"settlement_date={MONDAY}/quarter=1/" in str(file) for file in written)
+
+
+def test_state_survives_a_stop_in_the_middle_of_its_index(spark, data_dir, out_dir):
+    folder = data_dir()
+    job = LatestReadings(spark, folder, out_dir)
+    for name in "AB":
+        land(folder, "readings", [reading(name, 1)])
+        job.catch_up()
+    land(folder, "readings", [reading("C", 1)])
+    with stopping(files, "write_text"):
+        job.catch_up()
+    files.write_text(spark, f"{job.state.table(job).path}/_INDEX_1", '[3, {"2026')
+    assert_rows(job.catch_up().select("bm_unit"), [("A",), ("B",), ("C",)])
+
+
+def test_a_history_is_worked_off_in_bounded_batches(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("gridtally.streaming.jobs.BYTES_PER_BATCH", 1)
+    folder = data_dir(readings=[reading("A", 1)])
+    land(folder, "readings", [reading("B", 2)])
+    running = LatestReadings(spark, folder, out_dir).start()
+    running.awaitTermination()
+    assert running.lastProgress["batchId"] == 1
+
+
 def test_a_late_price_revalues_stored_output(spark, data_dir, out_dir):
     folder = data_dir(readings=[reading("A", 5)], units=[unit("A", "Alder")])
     job = LiveMarketValue(spark, folder, out_dir)
