@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from gridtally.functions.calendar import week_start
 from gridtally.operators.align import union_labelled
+from gridtally.sources.changes import Manifest
 from gridtally.sources.dates import DateRange
-from gridtally.sources.schemas import DAY, UNIT
+from gridtally.sources.schemas import DATE, DAY, UNIT, columns
+from gridtally.sources.stores import DatedTable, replace_table
+from gridtally.sources.tables import name_readings, read_table, table_path
 
 # A HyperLogLog sketch of 2**14 buckets takes 16 kB and has a standard error below one percent.
 SKETCH_BITS = 14
 
+_SKETCHES = columns(settlement_date=DATE, sketch=BinaryType())
+
 
 def daily_sketches(raw_readings: DataFrame) -> DataFrame:
     """A `sketch` per date of the units that reported output on it, in any pull."""
@@ -21,6 +27,22 @@ def daily_sketches(raw_readings: DataFrame) -> DataFrame:
     return active.groupBy(DAY).agg(F.hll_sketch_agg(F.xxhash64(UNIT), SKETCH_BITS).alias("sketch"))
 
 
+def update_sketches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Renew the stored sketches of the dates whose readings have changed, and return them all.
+
+    The sketch of a date that has left the raw store stays.
+    """
+    path = table_path(out_dir, "sketched_readings")
+    table = DatedTable(spark, table_path(out_dir, "active_unit_sketches"), _SKETCHES)
+    then = Manifest.read(spark, path)
+    now = then.renewed(spark, data_dir, "readings")
+    changed = now.changed_dates(then) & now.dates("readings")
+    readings = read_table(spark, data_dir, "readings", changed, now.folders(changed))
+    table.replace_dates(daily_sketches(name_readings(readings)), covering=changed)
+    replace_table(now.rows(spark), path)
+    return table.read()
+
+
 def active_units(sketches: DataFrame, dates: DateRange) -> int:
     """The estimated number of units that ran in a range of dates."""
     return sketches.where(F.col(DAY).between(dates.first, dates.last)).agg(_estimate()).first()[0]

@@ -20,7 +20,7 @@ from gridtally.functions.metrics import (
 from gridtally.operators.median import exact_median
 from gridtally.operators.totals import look_up
 from gridtally.sources.schemas import DAY, NAME, PERIOD, PERIOD_KEY, UNIT
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import materialize, scratch_tables
 
 FUEL = "fuel_type"
 
@@ -120,19 +120,20 @@ def drilldown(generation: DataFrame) -> DataFrame:
 
 def load_factors(generation: DataFrame) -> DataFrame:
     """The plain, capacity-weighted and median load factor of each fuel's running units."""
-    rated = materialize(
-        generation.select(_fuel(), "quantity_mwh", "generation_capacity")
-    ).withColumn("factor", _unit_load_factor())
     usable = F.col("factor").isNotNull()
     usable_mw = average_mw(sum_where(usable, F.col("quantity_mwh")))
-    means = rated.groupBy(FUEL).agg(
-        F.count_if(usable).alias("usable_readings"),
-        F.count_if(~usable).alias("withheld_readings"),
-        F.avg("factor").alias("avg_load_factor"),
-        (usable_mw / sum_where(usable, F.col("generation_capacity"))).alias("weighted_load_factor"),
-    )
-    medians = exact_median(rated, [FUEL], "factor")
-    return means.join(medians.withColumnRenamed("median", "median_load_factor"), FUEL, "left")
+    usable_capacity = sum_where(usable, F.col("generation_capacity"))
+    with scratch_tables(generation.sparkSession) as store:
+        rated = store(generation.select(_fuel(), "quantity_mwh", "generation_capacity"))
+        rated = rated.withColumn("factor", _unit_load_factor())
+        means = rated.groupBy(FUEL).agg(
+            F.count_if(usable).alias("usable_readings"),
+            F.count_if(~usable).alias("withheld_readings"),
+            F.avg("factor").alias("avg_load_factor"),
+            (usable_mw / usable_capacity).alias("weighted_load_factor"),
+        )
+        both = means.join(exact_median(rated, [FUEL], "factor"), FUEL, "left")
+        return materialize(both.withColumnRenamed("median", "median_load_factor"))
 
 
 def load_factor_quantiles(generation: DataFrame, accuracy: int = 1000) -> DataFrame:

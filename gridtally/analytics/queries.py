@@ -3,50 +3,58 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridtally.analytics import activity, fuels, operators, units, value
+from gridtally.analytics import activity, fuels, operators, peers, units, value
+from gridtally.functions.fuels import is_interconnector
 from gridtally.plans import rollups
 from gridtally.plans.models import Models
-from gridtally.sources.schemas import PERIOD_KEY
-from gridtally.sources.scratch import work_folder
-from gridtally.sources.stores import replace_table
-from gridtally.sources.tables import table_path
+from gridtally.plans.staging import unit_owners
+from gridtally.sources.schemas import NAME, PERIOD_KEY, UNIT
+from gridtally.sources.scratch import materialize, work_folder
+from gridtally.warehouse.reports import mart_report
 
 
-def operator_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_league_table(models: Models) -> DataFrame:
     """All operators compared on volume, share, utilisation, market value and achieved price."""
-    models = Models(spark, data_dir)
     return operators.league_table(models.operator_period, models.period_prices)
 
 
-def operator_share(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_share(models: Models) -> DataFrame:
     """Each operator's share of national output in each half hour."""
-    return operators.period_shares(Models(spark, data_dir).operator_period)
+    return operators.period_shares(models.operator_period)
 
 
-def top_operators_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def top_operators_daily(models: Models) -> DataFrame:
     """The ten largest operators of each date, and how much of the market they hold together."""
-    return operators.daily_leaders(rollups.name_daily_output(Models(spark, data_dir).generation))
+    return operators.daily_leaders(rollups.name_daily_output(models.output))
 
 
-def operator_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_head_to_head(models: Models) -> DataFrame:
     """The ten largest operators pair by pair: who is ahead, and whose output moves together."""
-    return operators.head_to_head(Models(spark, data_dir).generation)
+    return operators.head_to_head(models.output)
 
 
-def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def time_of_day_profile(models: Models) -> DataFrame:
     """When in the day each operator produces."""
-    return operators.time_of_day_profile(Models(spark, data_dir).generation)
+    return operators.time_of_day_profile(models.output)
 
 
-def concentration_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def concentration_by_time_of_day(models: Models) -> DataFrame:
     """How market concentration moves through the day."""
-    return operators.concentration_by_time_of_day(Models(spark, data_dir).national_period)
+    return operators.concentration_by_time_of_day(models.national_period)
 
 
-def rolling_operator_output(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def rolling_operator_output(models: Models) -> DataFrame:
     """Each operator's trailing seven-day output and share, beside the same day a week before."""
-    return operators.rolling_output(rollups.name_daily_output(Models(spark, data_dir).generation))
+    return operators.rolling_output(rollups.name_daily_output(models.output))
 
 
 def fuel_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +62,16 @@ def fuel_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuels.daily_shares(Models(spark, data_dir).generation)
 
 
-def operator_fuel_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_fuel_portfolio(models: Models) -> DataFrame:
     """Each operator's main fuel, its share of domestic plant, and how mixed its fuels are."""
-    return fuels.operator_portfolios(Models(spark, data_dir).generation)
+    return fuels.operator_portfolios(models.output)
 
 
-def physical_fuel_view(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def physical_fuel_view(models: Models) -> DataFrame:
     """The half-hourly fuel stack of domestic plant, without imports or trading volume."""
-    return fuels.physical_stack(rollups.fuel_period_output(Models(spark, data_dir).generation))
+    return fuels.physical_stack(rollups.fuel_period_output(models.output))
 
 
 def output_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +91,17 @@ def approx_load_factor_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def interconnector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily imports and exports over each interconnector."""
-    return fuels.interconnector_flows(Models(spark, data_dir).attributed_quantities)
+    models = Models(spark, data_dir)
+    # Few units are links, so the others are dropped before restatements are resolved.
+    links = unit_owners(models.stage_units).where(is_interconnector(F.col("fuel")))
+    models.raw_readings = models.raw_readings.join(materialize(links), UNIT, "left_semi")
+    return fuels.interconnector_flows(models.attributed_quantities)
+
+
+def operator_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's output against what rival plant of its fuel made in the same half hours."""
+    models = Models(spark, data_dir)
+    return peers.benchmark(models.attributed_quantities, models.period_prices)
 
 
 def unit_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,22 +124,22 @@ def unit_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.ramps(Models(spark, data_dir).current_blocks)
 
 
-def achieved_price_priced_only(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def achieved_price_priced_only(models: Models) -> DataFrame:
     """Daily market value and achieved price, undistorted by unpriced periods or repeated prices."""
-    models = Models(spark, data_dir)
-    return value.achieved_prices(models.generation, models.period_prices)
+    return value.achieved_prices(models.output, models.period_prices)
 
 
-def fuel_capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def fuel_capture_price(models: Models) -> DataFrame:
     """Which technologies produce when prices are high."""
-    models = Models(spark, data_dir)
-    return value.capture_prices(rollups.fuel_period_output(models.generation), models.period_prices)
+    return value.capture_prices(rollups.fuel_period_output(models.output), models.period_prices)
 
 
-def negative_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def negative_price_exposure(models: Models) -> DataFrame:
     """The operators that keep producing when the price is below zero."""
-    models = Models(spark, data_dir)
-    return value.negative_exposure(models.generation, models.period_prices)
+    return value.negative_exposure(models.output, models.period_prices)
 
 
 def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +151,11 @@ def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.negative_episodes(rollups.period_output(models.generation), models.period_prices)
 
 
-def operator_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_price_response(models: Models) -> DataFrame:
     """How strongly each operator's output follows the market price."""
-    models = Models(spark, data_dir)
-    name_periods = rollups.name_period_output(models.attributed_blocks)
+    names = models.operator_period.groupBy(*PERIOD_KEY, NAME)
+    name_periods = names.agg(F.sum("total_output_mwh").alias("output_mwh"))
     return value.price_response(name_periods, models.period_prices)
 
 
@@ -142,6 +163,5 @@ def approx_active_units(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each date's running units, and estimate their number at three levels."""
-    path = table_path(out_dir or work_folder(spark, "sketches"), "active_unit_sketches")
-    sketches = replace_table(activity.daily_sketches(Models(spark, data_dir).raw_readings), path)
+    sketches = activity.update_sketches(spark, data_dir, out_dir or work_folder(spark, "sketches"))
     return activity.active_units_by_level(sketches)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import half_hour_start
 from gridtally.functions.metrics import (
     LOAD_FACTOR_LIMIT,
+    RATIO_DECIMALS,
     above_zero,
     average_mw,
     below_zero,
@@ -24,9 +25,6 @@ from gridtally.plans import blocks
 from gridtally.plans.periods import on_timeline
 from gridtally.sources.schemas import DAY, NAME, UNIT
 
-# Decimals at which a ratio of sums is compared with the limit, free of the noise of summing.
-_RATIO_DECIMALS = 9
-
 
 def daily_utilisation(attributed: DataFrame, limit: float = LOAD_FACTOR_LIMIT) -> DataFrame:
     """Each unit's daily load factor while running, and over all its metered periods."""
@@ -35,7 +33,7 @@ def daily_utilisation(attributed: DataFrame, limit: float = LOAD_FACTOR_LIMIT) -
     def factor(periods: str) -> Column:
         possible = F.col("capacity_mw") * F.col(periods)
         ratio = capacity_ratio(average_mw(F.col("output_mwh")), possible)
-        return F.when(F.round(ratio, _RATIO_DECIMALS) <= limit, ratio)
+        return F.when(F.round(ratio, RATIO_DECIMALS) <= limit, ratio)
 
     days = (
         attributed.where(quantity.isNotNull())

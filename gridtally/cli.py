@@ -1,6 +1,7 @@
 """Half-hourly electricity settlement analytics on Spark.
 
-The exit status is 1 if `build` or `check` finds a failed check, and 2 for wrong arguments.
+The exit status is 1 if `build` or `check` finds a failed check or `daily --strict` a broken, dead
+or absent feed, and 2 for wrong arguments.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from gridtally import catalog
 from gridtally.daily import run_daily
 from gridtally.ingestion import loaders
 from gridtally.ingestion.compaction import compact
-from gridtally.ingestion.fetch import Client, fetch
 from gridtally.ingestion.ledger import LedgeredLoad
+from gridtally.ingestion.runs import RunVerdicts
+from gridtally.publishing.dashboard import refresh_views
 from gridtally.publishing.editions import publish_tabs
 from gridtally.publishing.exports import EXPORTED_MARTS, export_marts
 from gridtally.session import build_session
@@ -71,12 +73,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0 if verdict is None or verdict.passed else 1
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> None:
-    """Request a feed and land its replies."""
-    client = Client(connections=args.connections)
-    fetch(spark, FEEDS_BY_NAME[args.feed], args.url, args.landing, args.dates, client)
-
-
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a feed's latest complete pulls into its raw store."""
     if args.feed == UNITS.name:
@@ -126,10 +122,16 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_tabs(Warehouse(spark, args.warehouse), args.tabs, args.sheets)
 
 
-def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Load, build, check and publish. Failed checks are reported and stop nothing."""
-    folders = (args.landing, args.data, args.warehouse, args.tabs)
-    run_daily(spark, *folders, args.sheets, lookback_days=args.lookback_days, today=args.today)
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the dashboard's views for a range of dates from the stored marts."""
+    refresh_views(spark, args.warehouse, args.out, args.dates.first, args.dates.last)
+
+
+def _daily(spark: SparkSession, args: Namespace) -> RunVerdicts | None:
+    """Load, refresh, check and publish. Failures are reported and stop nothing."""
+    folders = (args.landing, args.data, args.warehouse, args.tabs, args.sheets)
+    run = run_daily(spark, *folders, lookback_days=args.lookback_days, today=args.today)
+    return run.ingestion if args.strict else None
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +152,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dates(args: Namespace) -> DateRange | None:
-    if "from_date" not in args or args.feed == UNITS.name:
+    if "from_date" not in args or getattr(args, "feed", None) == UNITS.name:
         return None
     return DateRange.chosen(args.from_date, args.to_date, args.lookback_days, args.today)
 
@@ -172,12 +174,8 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{folder}", required=True, metavar="DIR", help=FOLDERS[folder])
         return options
 
-    options = _with_feed_and_dates(command("fetch", _fetch, "landing"))
-    options.add_argument("--url", required=True, help="address of the feed")
-    options.add_argument(
-        "--connections", type=int, default=Client.connections, help="requests made at once"
-    )
-    _with_feed_and_dates(command("load", _load, "landing", "data"))
+    options = _with_dates(command("load", _load, "landing", "data"))
+    options.add_argument("feed", choices=FEEDS_BY_NAME)
     command("replay", _replay, "landing", "data")
     options = command("import", _import, "source", "data")
     options.add_argument("feed", choices=["readings", "prices"])
@@ -189,9 +187,11 @@ def _parser() -> ArgumentParser:
     command("check", _check, "data", "warehouse")
 
     command("export", _export, "warehouse", "out")
+    _with_dates(command("dashboard", _dashboard, "warehouse", "out"))
     _with_sheets(command("publish", _publish, "warehouse", "tabs"))
     options = _with_sheets(command("daily", _daily, "landing", "data", "warehouse", "tabs"))
     _with_lookback(options, LOOKBACK_DAYS)
+    options.add_argument("--strict", action="store_true", help="end with 1 if a feed has failed")
 
     options = command("stream", _stream, "data", "out")
     options.add_argument("job", choices=LIVE_JOBS)
@@ -215,8 +215,7 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _with_feed_and_dates(options: ArgumentParser) -> ArgumentParser:
-    options.add_argument("feed", choices=FEEDS_BY_NAME)
+def _with_dates(options: ArgumentParser) -> ArgumentParser:
     options.add_argument("--from", dest="from_date", type=date.fromisoformat, help="first date")
     options.add_argument("--to", dest="to_date", type=date.fromisoformat, help="last date")
     return _with_lookback(options, None)

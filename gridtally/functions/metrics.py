@@ -10,6 +10,9 @@ PERIODS_PER_HOUR = 2
 # Output this far above registered capacity marks an aggregator, whose capacity means nothing.
 LOAD_FACTOR_LIMIT = 1.5
 
+# Decimals at which a ratio is compared with that limit, free of the noise of floating point.
+RATIO_DECIMALS = 9
+
 # Meters report energy to the kWh. Rounding sums to that removes the noise of addition order.
 METER_DECIMALS = 3
 

@@ -8,6 +8,7 @@ from gridtally.analytics.operators import league_table
 from gridtally.identity import groups
 from gridtally.plans.models import Models
 from gridtally.sources.schemas import NAME
+from gridtally.warehouse.reports import mart_report
 
 
 def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,9 @@ def corporate_group_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.corporate_groups(models.raw_units, models.stage_units)
 
 
-def corporate_group_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def corporate_group_league_table(models: Models) -> DataFrame:
     """The league table of whole groups, in which no company is split over its names."""
-    models = Models(spark, data_dir)
-    parents = corporate_group_matching(spark, data_dir).select(NAME, "parent_company")
-    by_parent = models.operator_period.join(parents, NAME, "left")
+    parents = groups.corporate_groups(models.raw_units, models.stage_units)
+    by_parent = models.operator_period.join(parents.select(NAME, "parent_company"), NAME, "left")
     return league_table(by_parent, models.period_prices, by="parent_company")

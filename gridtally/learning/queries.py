@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.learning import bands, fuel_types, nowcast, price_fill, shapes
 from gridtally.plans.models import Models
 from gridtally.plans.rollups import fuel_period_output
+from gridtally.warehouse.reports import mart_report
 
 
-def business_model_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def business_model_bands(models: Models) -> DataFrame:
     """Operators sorted into peaking, wind, flexible and baseload by their load factor."""
-    return bands.load_factor_bands(Models(spark, data_dir).operator_period)
+    return bands.load_factor_bands(models.operator_period)
 
 
-def operator_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_shape_clusters(models: Models) -> DataFrame:
     """Four groups of operators with a similar daily shape, such as flat or evening-peak."""
-    return shapes.cluster_profiles(shapes.daily_profiles(Models(spark, data_dir).generation))
+    return shapes.cluster_profiles(shapes.daily_profiles(models.output))
 
 
 def fuel_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,26 +30,27 @@ def fuel_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fuel_output_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def fuel_output_nowcast(models: Models) -> DataFrame:
     """Output per fuel for the last seven dates, estimated without their readings."""
-    models = Models(spark, data_dir)
-    return nowcast.backtest(fuel_period_output(models.generation), models.period_prices)
+    return nowcast.backtest(fuel_period_output(models.output), models.period_prices)
 
 
 def fuel_output_unpublished(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated output per fuel for the half hours that have a price but no readings yet."""
     models = Models(spark, data_dir)
-    return nowcast.unpublished(fuel_period_output(models.generation), models.period_prices)
+    output = fuel_period_output(models.output)
+    return nowcast.unpublished(output, models.raw_readings, models.period_prices)
 
 
-def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def price_gap_fill(models: Models) -> DataFrame:
     """A price estimated from the generation mix for every half hour, priced or not."""
-    models = Models(spark, data_dir)
-    return price_fill.estimate_prices(fuel_period_output(models.generation), models.period_prices)
+    return price_fill.estimate_prices(fuel_period_output(models.output), models.period_prices)
 
 
-def operator_value_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def operator_value_gap_filled(models: Models) -> DataFrame:
     """Daily market value per operator that does not dip where the price feed has gaps."""
-    models = Models(spark, data_dir).compute_once("attributed_blocks")
-    prices = price_fill.estimate_prices(fuel_period_output(models.generation), models.period_prices)
-    return price_fill.value_all_output(models.generation, prices)
+    prices = price_fill.estimate_prices(fuel_period_output(models.output), models.period_prices)
+    return price_fill.value_all_output(models.output, prices)

@@ -6,16 +6,22 @@ as the application.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.daily import run_daily
 from gridtally.operators.align import union_labelled
 from gridtally.plans.models import Models
-from gridtally.publishing import tabs
+from gridtally.publishing import dashboard, tabs
 from gridtally.publishing.editions import PublishedTab
 from gridtally.publishing.exports import EXPORTED_MARTS, export_marts
 from gridtally.publishing.tabs import FUEL_MIX, OPERATOR_DAILY, TABS, Tab
+from gridtally.sources.dates import DateRange
+from gridtally.sources.schemas import DAY
 from gridtally.sources.scratch import work_folder
+from gridtally.warehouse.store import Warehouse
 
 
 def export_marts_csv(
@@ -49,6 +55,27 @@ def daily_run(spark: SparkSession, data_dir: str, *, out_dir: str | None = None)
     return PublishedTab(spark, OPERATOR_DAILY, tabs_dir).read()
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    out_dir: str | None = None,
+    from_date: date | None = None,
+    to_date: date | None = None,
+) -> DataFrame:
+    """Store and return the dashboard's views, by default of the marts' last seven dates."""
+    warehouse = Warehouse(spark, warehouse_dir or work_folder(spark, "warehouse"))
+    if warehouse_dir is None:
+        warehouse.store_all(Models(spark, data_dir))
+    if to_date is None:
+        national = warehouse.read(["national_period"])["national_period"]
+        to_date = national.agg(F.max(DAY)).first()[0] or date.today()
+    from_date = from_date or DateRange.ending(to_date, dashboard.DEFAULT_DAYS).first
+    out_dir = out_dir or work_folder(spark, "dashboard")
+    return dashboard.refresh_views(spark, warehouse.folder, out_dir, from_date, to_date)
+
+
 def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows stored, fresh and merged and the dates covered, for both tabs. Writes nothing."""
     marts = Models(spark, data_dir).pick(tab.name for tab in TABS)

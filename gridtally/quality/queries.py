@@ -13,6 +13,7 @@ from gridtally.sources.responses import FEEDS
 from gridtally.sources.schemas import DAY
 from gridtally.sources.scratch import work_folder
 from gridtally.sources.tables import read_table
+from gridtally.warehouse.reports import mart_report
 
 
 def check_failures_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,10 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.grain_violations(models.pick(suite.VALUE_GRAINS))
 
 
-def load_factor_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+@mart_report
+def load_factor_suppression(models: Models) -> DataFrame:
     """How often and why each operator's load factor is withheld, which no range check shows."""
-    return suite.load_factor_suppression(Models(spark, data_dir).operator_period)
+    return suite.load_factor_suppression(models.operator_period)
 
 
 def price_quarantine(

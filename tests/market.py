@@ -45,6 +45,7 @@ REGISTER = [
     unit("LINK-2", "Elm Cable Ltd", "500", "INTFR", pulled=EARLY),
     unit("LOST-1", None, "60", None, party=None, pulled=EARLY),
     unit("LOST-2", None, "60", "intertidal", party="LOST", pulled=EARLY),
+    unit("WIND-3", "Gorse Wind Ltd", "70", "WIND", pulled=EARLY),
     unit("MUTE-1", "Fir Hydro Ltd", pulled=EARLY),
     unit(None, "Fir Holdings Ltd", party="Fir Hydro Ltd-ID", pulled=EARLY),
 ]

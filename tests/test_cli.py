@@ -9,7 +9,23 @@ from gridtally.sources.csv_files import read_csv
 from gridtally.sources.schemas import NAME
 from gridtally.sources.tables import scan_readings, table_path
 from tests.compare import assert_rows
-from tests.tables import FIRST, MONDAY, SECOND, price, reading, record, response, sheet_row, unit
+from tests.tables import (
+    FIRST,
+    MONDAY,
+    SECOND,
+    THIRD,
+    TUESDAY,
+    data_files,
+    land,
+    price,
+    reading,
+    record,
+    response,
+    sheet_row,
+    unit,
+)
+
+PULLS = {1: FIRST, 2: SECOND, 3: THIRD}
 
 
 @pytest.fixture
@@ -42,6 +58,7 @@ def test_single_steps_lead_from_landed_responses_to_exports_and_tabs(spark, run,
         f"refresh {data} {warehouse}",
         f"check {data} {warehouse}",
         f"export {warehouse} --out {out_dir}/csv",
+        f"dashboard {warehouse} --out {out_dir}/views --from {MONDAY} --to {MONDAY}",
         f"publish {warehouse} --tabs {out_dir}/tabs",
     ]:
         assert run(line) == 0, line
@@ -56,7 +73,7 @@ def test_the_morning_job_starts_tabs_from_earlier_history(spark, run, landing, o
     assert_rows(published(spark, f"{out_dir}/tabs"), [("Alder", 500.0), ("Gone", None)])
 
 
-def test_replaying_streaming_and_importing_fill_the_same_store(spark, run, landing, out_dir):
+def test_replaying_streaming_and_importing_fill_equal_stores(spark, run, landing, out_dir):
     replayed, streamed, imported, copied = (f"{out_dir}/{name}" for name in "abcd")
     run(f"replay --landing {landing} --data {replayed}")
     run(f"stream responses --data {landing} --out {streamed}")
@@ -66,6 +83,40 @@ def test_replaying_streaming_and_importing_fill_the_same_store(spark, run, landi
         assert_rows(scan_readings(spark, folder).select("bm_unit", "quantity_mwh"), [("A", 10.0)])
 
 
+def test_streams_loads_compaction_and_builds_share_one_raw_store(spark, run, landing, out_dir):
+    def stored_after(line, *landed) -> list[float]:
+        land(landing, "reading_responses", list(landed))
+        assert run(line) == 0
+        return sorted(row.quantity_mwh for row in scan_readings(spark, out_dir).collect())
+
+    stream = f"stream responses --data {landing} --out {out_dir}"
+    folders = f"--landing {landing} --data {out_dir}"
+    monday = f"--from {MONDAY} --to {MONDAY}"
+    restated = response([record("A", 20)], pulled=SECOND)
+    tuesdays = [response([record("A", n, TUESDAY)], TUESDAY, pulled=it) for n, it in PULLS.items()]
+    assert stored_after(stream, *tuesdays[:2]) == [1, 2, 10]
+    assert stored_after(f"load readings {folders} {monday}", restated) == [1, 2, 20]
+    assert stored_after(f"compact --data {out_dir}") == [2, 20]
+    assert stored_after(stream, tuesdays[2]) == [2, 3, 20, 20]
+    run(f"load units {folders}")
+    run(f"load prices {folders} {monday}")
+    assert run(f"build --data {out_dir} --warehouse {out_dir}/marts") == 0
+    national = spark.read.parquet(table_path(f"{out_dir}/marts", "national_period"))
+    assert_rows(national.select("national_output_mwh"), [(20.0,), (3.0,)])
+
+
+def test_a_strict_morning_job_finishes_and_then_fails_for_a_dead_feed(spark, run, landing, out_dir):
+    folders = " ".join(f"--{name} {out_dir}/{name}" for name in ("data", "warehouse", "tabs"))
+    assert run(f"daily --strict --landing {landing} {folders}") == 0
+    land(landing, "reading_responses", [response("<html>", pulled=SECOND)])
+    land(landing, "price_responses", [response([price(70)], pulled=SECOND)])
+    assert run(f"daily --strict --landing {landing} {folders}") == 1
+    assert_rows(published(spark, f"{out_dir}/tabs"), [("Alder", 700.0)])
+    marts = data_files(table_path(f"{out_dir}/warehouse", "operator_period"))
+    assert run(f"daily --landing {landing} {folders}") == 0
+    assert data_files(table_path(f"{out_dir}/warehouse", "operator_period")) == marts
+
+
 def test_a_failed_check_shows_in_the_exit_status(run, awkward_dir, out_dir):
     assert run(f"build --gated --data {awkward_dir} --warehouse {out_dir}") == 1
 
