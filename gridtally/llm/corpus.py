@@ -15,6 +15,9 @@ from gridtally.sources.scratch import Store, scratch_tables
 # These find a document's row again, even where an id is repeated with another text.
 IDENTITY = ["doc_id", "text_hash"]
 
+# As a hash table, so many entries take about 100 MB.
+BROADCAST_ENTRIES = 1_000_000
+
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
@@ -53,9 +56,33 @@ def first_of_each_content(sketches: DataFrame) -> DataFrame:
     return named.groupBy("content").agg(F.min_by("row", "doc_id").alias("row"))
 
 
-def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add its text to each of some rows with distinct identities."""
-    return rows.join(identified(docs), IDENTITY).dropDuplicates(IDENTITY)
+def originals(sketches: DataFrame, firsts: DataFrame, store: Store) -> DataFrame:
+    """The stored sketches that are among `firsts`. The others are few, so those are looked up."""
+    copies = store(sketches.select("row").join(firsts, "row", "anti"))
+    return sketches.join(for_lookup(copies), "row", "anti")
+
+
+def for_lookup(stored: DataFrame, entries: int | None = None) -> DataFrame:
+    """A table to join to the corpus: broadcast if it is small enough, so that no text moves.
+
+    Its size is its number of rows, or of other `entries` of a few integers each. Beyond
+    `BROADCAST_ENTRIES` the join shuffles both sides, with the same result.
+    """
+    size = stored.count() if entries is None else entries
+    return F.broadcast(stored) if size <= BROADCAST_ENTRIES else stored
+
+
+def with_texts(stored: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add its text to each of some stored rows with distinct identities."""
+    texts = identified(docs).dropDuplicates(IDENTITY)
+    return texts.join(for_lookup(stored.select(IDENTITY)), IDENTITY, "semi").join(stored, IDENTITY)
+
+
+def matching(docs: DataFrame, identities: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of documents with stored identities, in which null ids match."""
+    rows = identified(docs, F.struct("*").alias("document"))
+    same_row = [rows[name].eqNullSafe(identities[name]) for name in IDENTITY]
+    return rows.join(for_lookup(identities), same_row, how).select("document.*")
 
 
 def is_held_out(folds: int, fold: int) -> Column:

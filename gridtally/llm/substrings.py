@@ -65,7 +65,7 @@ def repeated_spans(
         sketches = _anchors(docs, window, cover).where(F.col("n_words") >= window)
         sketches = store(corpus.numbered(sketches))
         firsts = store(corpus.first_of_each_content(sketches))
-        originals = sketches.join(firsts, "row", "semi")
+        originals = corpus.originals(sketches, firsts, store)
         known = sketches.select("row", *IDENTITY)
 
         shared = store(_shared_anchors(originals, cover, store).join(known, "row"))
@@ -87,6 +87,7 @@ def remove_repeated_passages(
     repeats within one text stay. Texts count whole, however long. An empty table gives no rows.
     """
     spans = repeated_spans(docs, window, cover)
+    spans = corpus.for_lookup(spans, spans.select(F.explode("spans")).count())
     rows = corpus.identified(docs, F.struct("*").alias("document")).drop("text")
     cut = text_function(_cut, "text string, n_words long, n_removed long")
     rows = rows.join(spans, IDENTITY, "left").withColumn("spans", F.coalesce("spans", F.array()))
