@@ -1,18 +1,21 @@
-"""The links within posting lists whose members are not yet known to be one component.
-
-A list may be of any length, so it is cut into blocks and a task compares one block with another.
-Two rules leave little to compare, and neither can lose a link: a document with too few shingles
-that any other component has is out, and the list's main component is not compared with itself.
-A task returns a spanning forest, never the pairs.
+"""The exact way for the rest: links in posting lists that still hold several components.
+
+Such a crowd may be of any size, so it is thinned by rules that cannot lose a link. Two linked
+documents have the rarest of their common shingles in the short prefixes of both, and from there on
+each has room for enough common ones (Xiao and others, 2008). Documents are therefore grouped anew
+by those shingles. What remains of a group is cut into blocks, and a task compares one block with
+another, unless both are of one component or neither has room for the other. It returns a spanning
+forest, never the pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.llm import corpus
 from gridtally.llm.arrays import Lists
 from gridtally.llm.batches import map_texts
 from gridtally.llm.likeness import Likeness
@@ -31,86 +34,102 @@ def links_within_lists(
 ) -> DataFrame:
     """Pairs of components that have linked documents in a common list.
 
-    `postings` has key, row and component; `members` has row, n_shingles, keys and text.
+    `postings` has key, row and component; `members` has row and text.
     """
-    postings = store(postings.join(store(_mixed(postings, "key")), "key", "semi"))
-    if postings.isEmpty():
-        return postings.select("row", "component")
-    crowd = members.join(postings.select("row", "component").distinct(), "row")
-    postings = store(postings.join(_shareable(crowd, likeness, store), "row"))
-    smallest = store(postings.groupBy("key").agg(F.min("n_shingles").alias("smallest")))
-    within_reach = likeness.links(F.col("shareable"), F.col("n_shingles"), F.col("smallest"))
-    postings = store(postings.join(smallest, "key").where(within_reach))
+    crowd = postings.join(store(_mixed(postings, "key")), "key", "semi")
+    crowd = store(crowd.select("row", "component").distinct())
+    if crowd.isEmpty():
+        return crowd
+    texts = members.select("row", "text").join(corpus.for_lookup(crowd), "row")
+    groups = _distinct_groups(store(_prefixes(texts, likeness, store)), store)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.combine_chunks().to_batches()[0], likeness)
 
-    tiles = _tiles(postings, block_shingles, store)
-    tiles = tiles.join(members.select("row", "keys", "text"), "row")
-    tiles = tiles.select("key", "block", "component", "keys", "text", F.inline("tiles"))
+    tiles = _tiles(groups, block_shingles, store).join(texts, "row")
+    tiles = tiles.select("key", "block", "component", "text", F.inline("tiles"))
     return store(tiles.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
-def _mixed(rows: DataFrame, column: str) -> DataFrame:
+def _mixed(rows: DataFrame, column: str, *figures: Column) -> DataFrame:
     """The values of a column that occur in more than one component."""
     mixed = (F.min("component") < F.max("component")).alias("mixed")
-    return rows.groupBy(column).agg(mixed).where("mixed").select(column)
+    return rows.groupBy(column).agg(mixed, *figures).where("mixed").drop("mixed")
+
 
+def _prefixes(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """Each row under its rarest shingles, as `key`, among those that another component has too.
 
-def _shareable(crowd: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
-    """The rows with enough shingles in other components for a link, and the number of those."""
+    `reach` is the size of the largest set that it can be linked with if that shingle is the rarest
+    one that the two share.
+    """
 
     def shingle(batch: pa.RecordBatch) -> dict:
-        sets = shingle_sets(batch["text"], likeness.shingle_words).to_arrow()
-        return {"row": batch["row"], "component": batch["component"], "shingles": sets}
+        sets = shingle_sets(batch["text"], likeness.shingle_words)
+        own = {name: batch[name] for name in ("row", "component")}
+        return own | {"size": sets.sizes, "keys": sets.to_arrow()}
+
+    sets = store(map_texts(texts, shingle, "row long, component long, size long, keys array<long>"))
+    shingles = sets.withColumn("key", F.explode("keys")).drop("keys")
+    shared = store(_mixed(shingles, "key", F.count("*").alias("holders")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key")))["key"].alias("keys")
+    rows = shingles.join(shared, "key").groupBy("row", "component", "size").agg(rarest_first)
+
+    size, percent = F.col("size"), likeness.percent
+    length = F.greatest(F.size("keys") - F.ceil(size * percent / 100) + 1, F.lit(0)).cast("int")
+    room = (F.size("keys") - F.col("place")).cast("long")
+    reach = F.floor(room * (100 + percent) / percent) - size
+    prefixes = rows.select("*", F.posexplode(F.slice("keys", 1, length)).alias("place", "key"))
+    return prefixes.select("key", "row", "component", "size", reach.alias("reach"))
 
-    schema = "row long, component long, shingles array<long>"
-    sets = store(map_texts(crowd.select("row", "component", "text"), shingle, schema))
-    sets = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
-    shingles = sets.select("row", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = shingles.join(store(_mixed(shingles, "shingle")), "shingle", "semi")
-    counts = shared.groupBy("row", "n_shingles").agg(F.count("*").alias("shareable"))
-    return counts.where(likeness.links(F.col("shareable"), F.col("n_shingles"), F.col("shareable")))
+
+def _distinct_groups(postings: DataFrame, store: Store) -> DataFrame:
+    """The postings that reach anyone, of one key for each mixed group with equal members.
+
+    A member gets its greatest reach under any of the equal keys.
+    """
+    smallest = store(postings.groupBy("key").agg(F.min("size").alias("smallest")))
+    postings = store(postings.join(smallest, "key").where("reach >= smallest"))
+    names = store(_mixed(postings, "key", F.bit_xor(F.xxhash64("row")).alias("members")))
+    groups = postings.join(names, "key").groupBy("members", "row", "component", "size")
+    return store(groups.agg(F.max("reach").alias("reach")).withColumnRenamed("members", "key"))
 
 
 def _tiles(postings: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """Give each posting a block of its list, and the `tiles` (low, high) that the block is in.
+    """Give each posting a `block` of its group, and the `tiles` (low, high) that this is in.
 
-    The blocks of the list's main component are numbered last, and none of them is ever `low`.
+    Alike postings go to the same blocks: those of a large component, then those of similar size
+    and reach. Windows see only the totals of such kinds, and tiles are chosen among blocks.
     """
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
-    lists = postings.groupBy("key", "component").agg(weight).groupBy("key")
-    lists = lists.agg(
-        F.max_by("component", "weight").alias("main"),
-        F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer_blocks"),
-    )
-    outer, main, block = F.col("outer_blocks"), F.col("main_blocks"), F.col("block")
-    draw = F.xxhash64("row")
-    in_main = F.col("component") == F.col("main")
-    placed = postings.join(store(lists.where(outer > 0)), "key").withColumn(
-        "block", F.when(in_main, outer + F.pmod(draw, main)).otherwise(F.pmod(draw, outer))
-    )
-    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + main) - 1)
-    tiles = F.transform(
-        partners,
-        lambda it: F.struct(F.least(block, it).alias("low"), F.greatest(block, it).alias("high")),
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))).alias("weight")
+    large = postings.groupBy("key", "component").agg(weight).where(F.col("weight") > block_shingles)
+    large = store(large.select("key", "component", F.col("component").alias("large")))
+    postings = postings.join(large, ["key", "component"], "left").fillna({"large": -1})
+    postings = postings.withColumn("roomy", F.col("reach") >= F.col("size"))
+
+    kind = ["key", "large", "roomy", "size"]
+    before = F.sum("weight").over(Window.partitionBy("key").orderBy(kind[1:])) - F.col("weight")
+    kinds = store(postings.groupBy(kind).agg(weight).withColumn("before", before))
+    block = F.floor((F.col("before") + F.pmod(F.xxhash64("row"), "weight")) / block_shingles)
+    placed = store(postings.join(kinds, kind).withColumn("block", block))
+
+    only = F.when(F.min("component") == F.max("component"), F.min("component"))
+    blocks = placed.groupBy("key", "block").agg(only, F.min("size"), F.max("reach"))
+    own, other = (blocks.toDF("key", "block", "only", "size", "reach").alias(it) for it in "ab")
+    meeting = own.join(other, "key").where(
+        "(a.only = b.only) IS NOT TRUE AND a.size <= b.reach AND b.size <= a.reach"
     )
-    return placed.select("key", "row", "component", "block", tiles.alias("tiles"))
+    tile = F.expr("(least(a.block, b.block) AS low, greatest(a.block, b.block) AS high)")
+    tiles = meeting.groupBy("key", "a.block").agg(F.collect_list(tile).alias("tiles"))
+    return placed.select("key", "block", "row").join(tiles, ["key", "block"])
 
 
 def _tile_links(tile: pa.RecordBatch, likeness: Likeness) -> pa.Table:
-    blocks, components = tile["block"].to_numpy(), tile["component"].to_numpy()
+    blocks, sets = tile["block"].to_numpy(), shingle_sets(tile["text"], likeness.shingle_words)
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    keys = Lists.of_arrow(tile["keys"])
-    linked = _overlaps(keys.take(left), keys.take(right)) >= likeness.collisions
-    linked &= components[left, None] != components[right]
-    if linked.any():
-        sets = shingle_sets(tile["text"], likeness.shingle_words)
-        shared = _overlaps(sets.take(left), sets.take(right))
-        linked &= likeness.links(shared, sets.sizes[left, None], sets.sizes[right])
-    names, nodes = np.unique(components, return_inverse=True)
-    rows, columns = np.nonzero(linked)
+    shared = _overlaps(sets.take(left), sets.take(right))
+    rows, columns = np.nonzero(likeness.links(shared, sets.sizes[left, None], sets.sizes[right]))
+    names, nodes = np.unique(tile["component"].to_numpy(), return_inverse=True)
     roots = _roots(len(names), nodes[left[rows]], nodes[right[columns]])
     joined = roots != np.arange(len(names))
     return pa.table({"a": names[joined], "b": names[roots[joined]]})

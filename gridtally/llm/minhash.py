@@ -53,7 +53,7 @@ def near_duplicate_groups(
     with corpus.stored_steps(docs.sparkSession) as store:
         sketches = store(corpus.numbered(_sketches(docs, likeness)))
         firsts = store(corpus.first_of_each_content(sketches.where("n_shingles > 0")))
-        lists = _shared_lists(sketches.join(firsts, "row", "semi"), likeness, store)
+        lists = _shared_lists(corpus.originals(sketches, firsts, store), likeness, store)
         known = sketches.select("row", "n_shingles", *IDENTITY)
         contenders = store(corpus.with_texts(store(lists.join(known, "row")), docs))
         components = _components(contenders, likeness, heads, block_shingles, store)
@@ -65,10 +65,12 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of rows that repeat both id and text, one stays.
     """
-    kept = near_duplicate_groups(docs, likeness).where("kept")
-    rows = corpus.identified(docs, F.struct("*").alias("document")).drop("text")
-    same_row = [rows[name].eqNullSafe(kept[name]) for name in IDENTITY]
-    return rows.join(kept, same_row, "semi").dropDuplicates(IDENTITY).select("document.*")
+    verdicts = near_duplicate_groups(docs, likeness).groupBy(*IDENTITY, "kept").count()
+    surplus = materialize(verdicts.where("NOT kept OR count > 1"))
+    single, repeated = corpus.matching(docs, surplus, "anti"), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(corpus.matching(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
