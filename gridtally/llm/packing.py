@@ -69,7 +69,8 @@ def place_pieces(
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     rows = materialize(corpus.numbered(rows))
-    shards = max(1, ceil(rows.count() / pieces_per_shard))
+    count = rows.count()
+    shards = max(1, ceil(count / pieces_per_shard))
 
     def place(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
@@ -80,7 +81,8 @@ def place_pieces(
     lengths = rows.select("row", "piece.doc_id", "piece.start", "piece.length")
     lengths = lengths.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
     places = lengths.groupBy("shard").applyInArrow(place, "row long, sequence_id long, offset long")
-    return rows.join(places, "row").select("piece.*", "sequence_id", "offset")
+    placed = rows.join(corpus.for_lookup(materialize(places), count), "row")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(
