@@ -76,9 +76,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `contaminations` finds no item, with all their columns unchanged."""
     found = materialize(contaminations(docs, items, percent).select(IDENTITY).distinct())
-    rows = corpus.identified(docs, F.struct("*").alias("document")).drop("text")
-    same_row = [rows[name].eqNullSafe(found[name]) for name in IDENTITY]
-    return rows.join(found, same_row, "anti").select("document.*")
+    return corpus.matching(docs, found, "anti")
 
 
 class _SizePartition:
