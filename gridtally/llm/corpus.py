@@ -35,7 +35,12 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), valid_text(F.col("text")).alias("text"))
+
+
+def valid_text(text: Column) -> Column:
+    """A column as text, with the replacement character for any bytes that are no UTF-8."""
+    return F.make_valid_utf8(text.cast("string"))
 
 
 def identified(docs: DataFrame, *more: Column) -> DataFrame:

@@ -112,8 +112,8 @@ def fit_language_identifier(
 
     The sample is bounded: at most `training_rows` rows, chosen by hash, and of each a passage of
     `bytes_per_row` bytes from anywhere in its text. Rare languages are shown more often than their
-    share. Rows with a null lang or a null or empty text teach nothing, and other columns are
-    ignored.
+    share. Rows with a null lang or a null or empty text teach nothing, repeated rows count once,
+    and other columns are ignored.
     """
     sample = _training_sample(docs, training_rows, bytes_per_row)
     languages, classes, counts = np.unique(
@@ -146,18 +146,19 @@ def _training_batch(
 
 
 def _training_sample(docs: DataFrame, rows: int, bytes_per_row: int) -> pa.Table:
-    """Rows are drawn by a hash of id and text, so a large group of copies gets only its share."""
+    """Rows are drawn by a hash of their text, and copies count once."""
     content = F.col("text").cast("string").cast("binary")
-    draw = F.xxhash64("doc_id", "text")
+    draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length(content) - bytes_per_row + 1, F.lit(1)))
     usable = docs.where(F.col("lang").isNotNull() & (F.length(content) > 0)).select(
         draw.alias("draw"),
         F.col("lang").cast("string"),
         F.substring(content, start.cast("int") + 1, bytes_per_row).alias("passage"),
     )
-    draws = usable.select("draw").orderBy("draw").limit(rows)
+    draws = usable.select("draw").distinct().orderBy("draw").limit(rows)
     last_draw = draws.agg(F.max("draw")).first()[0] or 0
-    return usable.where(F.col("draw") <= last_draw).orderBy("draw", "lang").limit(rows).toArrow()
+    drawn = usable.where(F.col("draw") <= last_draw).distinct()
+    return drawn.orderBy("draw", "lang").limit(rows).toArrow()
 
 
 def _windows(text: Lists, owners: np.ndarray, skipped: np.ndarray, width: int) -> np.ndarray:

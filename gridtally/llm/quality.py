@@ -87,7 +87,8 @@ def fit_quality(
     with corpus.stored_steps(docs.sparkSession) as store:
         examples = _statistics(docs).join(store(marks), "doc_id")
         examples = store(corpus.numbered(examples))
-        examples = examples.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)))
+        # Copies share a fold, so that none is scored by a fit that has seen its twin.
+        examples = examples.withColumn("fold", F.pmod(F.xxhash64(*STATISTICS), F.lit(FOLDS)))
         summary = examples.agg(F.count("*"), F.avg("label"), *map(F.stddev_pop, STATISTICS))
         count, prior, *spreads = summary.first()
         spreads = np.maximum([spread or 0 for spread in spreads], _LEAST_SPREAD)

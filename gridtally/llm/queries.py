@@ -90,7 +90,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 50 of an earlier one, and a digest of the rest."""
-    cut = remove_repeated_passages(corpus.id_and_text(tables.read(spark, data_dir, "documents")))
+    docs = tables.read(spark, data_dir, "documents")
+    cut = remove_repeated_passages(docs.select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(words, F.lit("")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -52,7 +52,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """`predict` for a column. It depends on the whole text, however long, and nothing else."""
-        return text_function(self.predict, "double")(text.cast("string"))
+        return text_function(self.predict, "double")(corpus.valid_text(text))
 
 
 def fit_toxicity(

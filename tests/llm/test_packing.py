@@ -100,6 +100,12 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, ids_of):
     assert sum(filled.values()) > 0.97 * 64 * len(filled)
 
 
+def test_bytes_that_are_no_utf8_become_the_replacement_character(spark, ids_of):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    piece = packing.cut_pieces(docs, default_tokenizer_file()).first()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids_of("a\ufffdb"), 1]
+
+
 def test_no_documents(spark):
     pieces = packing.cut_pieces(table(spark, []), default_tokenizer_file())
     assert packing.assemble_sequences(packing.place_pieces(pieces)).collect() == []
