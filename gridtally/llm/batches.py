@@ -8,13 +8,23 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Small enough that the arrays made from one slice stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+# A batch is held several times over outside the executor's heap, on its way to Python and in it.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send `BATCH_BYTES` to Python at a time, unless it has its own setting."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -42,6 +52,7 @@ def map_texts(
             for part in slices(*batch.columns, size=size):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), arrow_schema)
 
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -54,5 +65,6 @@ def text_function(
         parts = [function(*(it[part] for it in columns)) for part in slices(*columns, size=size)]
         return pa.concat_arrays(parts)
 
+    bound_batches(SparkSession.active())
     # Without the mark, Spark would call the function a second time for a filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm import corpus
 from gridtally.llm.arrays import Lists, ranges
-from gridtally.llm.batches import slices
+from gridtally.llm.batches import BATCH_BYTES, bound_batches, slices
 from gridtally.llm.tokens import Encoder
 from gridtally.sources.scratch import materialize
 
@@ -30,8 +30,6 @@ WINDOW_TOKENS = 2048
 END_OF_DOCUMENT = 1
 PIECES_PER_SHARD = 50_000
 
-_ENCODE_BYTES = 8 << 20
-
 
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS, end_id: int = END_OF_DOCUMENT
@@ -51,10 +49,13 @@ def cut_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
-            for part in slices(batch["text"], size=_ENCODE_BYTES):
+            for part in slices(batch["text"], size=2 * BATCH_BYTES):
                 ids = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], ids, window, end_id)
+        del encoder
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(docs.sparkSession)
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return corpus.id_and_text(docs).mapInArrow(cut, schema)
 

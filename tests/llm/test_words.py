@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridtally.llm.arrays import HashSet, Lists
-from gridtally.llm.batches import slices
+from gridtally.llm.batches import BATCH_BYTES, map_texts, slices
 from gridtally.llm.words import Words, count_shared, shingle_sets
 from tests.llm.texts import shingles, words
 
@@ -37,6 +37,12 @@ def test_slices_cover_every_row_once_and_leave_a_long_text_whole():
     assert parts == [["ab", None], ["x" * 100], ["", "cd", "ef"]]
 
 
+def test_texts_reach_python_in_bounded_batches(spark):
+    docs = spark.newSession().range(3000, numPartitions=1).selectExpr("repeat('x', 9000) AS text")
+    sizes = map_texts(docs, lambda batch: {"size": [batch.nbytes]}, "size long", size=1 << 30)
+    assert max(size for (size,) in sizes.collect()) < 1.1 * BATCH_BYTES
+
+
 def test_a_hash_set_keeps_only_its_members():
     hashes = np.array([7, 7 + (1 << 40), 9, 7, 2**64 - 1], np.uint64)
     lists = Lists.of_sizes(hashes, np.array([2, 0, 3]))
