@@ -1,13 +1,14 @@
-"""The company groups in a data folder's register."""
+"""The company groups in a data folder's register and filings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.analytics.operators import league_table
-from gridtally.identity import groups
+from gridtally.identity import groups, ownership
 from gridtally.plans.models import Models
 from gridtally.sources.schemas import NAME
+from gridtally.sources.tables import read_table
 from gridtally.warehouse.reports import mart_report
 
 
@@ -28,3 +29,8 @@ def corporate_group_league_table(models: Models) -> DataFrame:
     parents = groups.corporate_groups(models.raw_units, models.stage_units)
     by_parent = models.operator_period.join(parents.select(NAME, "parent_company"), NAME, "left")
     return league_table(by_parent, models.period_prices, by="parent_company")
+
+
+def company_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ultimate owner of every company in the filings, also where none is declared."""
+    return ownership.ultimate_owners(read_table(spark, data_dir, "company_filings"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -89,6 +90,13 @@ INPUT_TABLES = {
         fuel_output_mwh=TEXT,
         active_units=TEXT,
     ),
+    "company_filings": columns(
+        filing_id=LONG,
+        company_name=TEXT,
+        owner_name=TEXT,
+        office=columns(street=TEXT, town=TEXT, postcode=TEXT),
+        directors=ArrayType(TEXT),
+    ),
 }
 
 HALF_HOUR = columns(settlement_date=DATE, settlement_period=INT)

@@ -1,4 +1,4 @@
-"""Company groups. All company names are made up."""
+"""Company groups. All names and addresses are made up."""
 
 from itertools import combinations
 
@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.identity.groups import corporate_groups
+from gridtally.identity.ownership import ultimate_owners
 from gridtally.identity.queries import (
+    company_ownership,
     corporate_group_league_table,
     corporate_group_matching,
     operator_identity_groups,
 )
 from gridtally.plans.models import Models
 from gridtally.sources.schemas import NAME, PARTY
+from gridtally.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tables import price, reading, unit
 
@@ -101,3 +104,50 @@ def test_a_group_can_outrank_a_company_that_leads_each_of_its_members(spark, reg
         table.select("parent_company", "output_rank", "market_share", "market_value_gbp"),
         [("Alderwick Hydro Ltd", 1, 0.3, 1500.0), ("Birch Ltd", 2, 0.2, 1000.0)],
     )
+
+
+def filing(name, owner=None, street=None, directors=None) -> dict:
+    office = street and {"street": street, "town": "Elmford", "postcode": None}
+    return {"company_name": name, "owner_name": owner, "office": office, "directors": directors}
+
+
+def test_owners_follow_from_declarations_and_from_what_only_one_group_shares(spark, data_dir):
+    agent, strangers = "1 Agent Row", ["Birch", "Cedar", "Dune", "Fir", "Gorse"]
+    filings = [
+        filing("Alder", "Alder", "7 Mill Lane", ["Ann Reed", "Bo Moss"]),
+        filing("Hydro", "Alder", "7 Mill Lane", []),
+        *[filing("Weir", "Hydro")] * 2,
+        filing("Quiet", None, "7 Mill Ln", ["REED, Ann", None]),
+        filing("Quieter", "Quiet"),
+        filing("Outside", None, None, ["B. Moss"]),
+        filing("Tenant", "Tenant", "7 Mill Lane"),
+        filing("Orphan", "Abroad"),
+        filing("Egg", "Hen"),
+        filing("Hen", "Egg"),
+        *[filing(name, None, agent, ["No Minee"]) for name in strangers],
+    ]
+    assert_rows(
+        company_ownership(spark, data_dir(company_filings=filings)),
+        [
+            ("Alder", "Alder", "self", 5),
+            *[(name, "Alder", "declared", 5) for name in ("Hydro", "Weir")],
+            *[(name, "Alder", "inferred", 5) for name in ("Quiet", "Quieter")],
+            ("Abroad", "Abroad", "self", 2),
+            ("Orphan", "Abroad", "declared", 2),
+            ("Egg", "Egg", "self", 2),
+            ("Hen", "Egg", "declared", 2),
+            *[(name, name, "self", 1) for name in ("Outside", "Tenant", *strangers)],
+        ],
+    )
+
+
+def test_hidden_declarations_are_recovered(spark, sample_dir):
+    filings = read_table(spark, sample_dir("sf0.1"), "company_filings")
+    hidden = F.crc32("company_name") % 5 == 0
+    silent = filings.withColumn("owner_name", F.when(~hidden, F.col("owner_name")))
+    owners = dict(ultimate_owners(silent).select("company_name", "ultimate_owner").collect())
+    cases = filings.where(hidden).select("company_name", "owner_name").dropna().distinct().collect()
+    rejoined = [owners[name] == owners.get(owner) for name, owner in cases if name != owner]
+    unowned = filings.where("company_name = owner_name").select("company_name").distinct().collect()
+    assert sum(rejoined) >= 0.6 * len(rejoined)
+    assert len({owners[name] for (name,) in unowned}) >= 0.995 * len(unowned)
