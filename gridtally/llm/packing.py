@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm import corpus
 from gridtally.llm.arrays import Lists, ranges
-from gridtally.llm.batches import BATCH_BYTES, bound_batches, slices
+from gridtally.llm.batches import bound_batches, slices
 from gridtally.llm.tokens import Encoder
 from gridtally.sources.scratch import materialize
 
@@ -30,6 +30,8 @@ WINDOW_TOKENS = 2048
 END_OF_DOCUMENT = 1
 PIECES_PER_SHARD = 50_000
 
+_ENCODE_BYTES = 1 << 20
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS, end_id: int = END_OF_DOCUMENT
@@ -49,7 +51,7 @@ def cut_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
-            for part in slices(batch["text"], size=2 * BATCH_BYTES):
+            for part in slices(batch["text"], size=_ENCODE_BYTES):
                 ids = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], ids, window, end_id)
         del encoder

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridtally.llm.arrays import Lists
 
-REMEMBERED_CHUNKS = 1 << 20
+REMEMBERED_CHUNKS = 600_000
 
 _CHUNKS_PER_CALL = 512
 # The first bytes of the UTF-8 characters beyond ASCII among which there is white space.
@@ -45,18 +45,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
+        splitter = self._tokenizer.pre_tokenizer
         self._by_chunks = (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
         )
-        self._special = [token["content"] for token in parts["added_tokens"]]
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._special = [it.content for it in self._tokenizer.get_added_tokens_decoder().values()]
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -84,12 +82,15 @@ class Encoder:
         if len(self._known) > REMEMBERED_CHUNKS:
             self._forget()
         cuts = _cut_points(text)
-        before = len(self._known)
-        chunks = pa.concat_arrays([self._known, Lists(text.values, cuts).to_binary()])
-        numbered = chunks.dictionary_encode()
-        self._known = numbered.dictionary
-        self._learn(self._known[before:])
-        return Lists(numbered.indices.to_numpy()[before:], np.searchsorted(cuts, text.bounds))
+        chunks = Lists(text.values, cuts).to_binary().dictionary_encode()
+        # The hash table is built on the few chunks at hand, and the many known ones stream past.
+        places = pc.index_in(self._known, chunks.dictionary)
+        numbers = np.full(len(chunks.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        self._learn(chunks.dictionary.take(new))
+        return Lists(numbers[chunks.indices.to_numpy()], np.searchsorted(cuts, text.bounds))
 
     def _learn(self, chunks: pa.Array) -> None:
         """Encode many chunks a call, and part their ids again by the tokens' lengths in bytes."""
@@ -107,6 +108,7 @@ class Encoder:
         chunk_ends = np.cumsum(pc.binary_length(chunks).to_numpy())
         bounds = before + np.searchsorted(token_ends, chunk_ends, "right")
         self._ids = Lists(ids, np.concatenate([self._ids.bounds, bounds]))
+        self._known = pa.concat_arrays([self._known, chunks])
 
 
 def _cut_points(text: Lists) -> np.ndarray:
