@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm import corpus
 from gridtally.llm.arrays import HashSet, Lists
 from gridtally.llm.batches import map_texts, text_function
+from gridtally.llm.corpus import draw_ids, id_and_text, stored_steps, valid_text
 from gridtally.llm.optimiser import Adam, sigmoid
 from gridtally.llm.words import BARE_WORDS, Words
 
@@ -52,7 +52,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """`predict` for a column. It depends on the whole text, however long, and nothing else."""
-        return text_function(self.predict, "double")(corpus.valid_text(text))
+        return text_function(self.predict, "double")(valid_text(text))
 
 
 def fit_toxicity(
@@ -73,7 +73,7 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior {prior} is no share")
-    with corpus.stored_steps(docs.sparkSession) as store:
+    with stored_steps(docs.sparkSession) as store:
         sample = store(_sample(docs, toxic_ids, toxic_rows, unlabelled_rows))
         n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
         if not n_toxic:
@@ -136,9 +136,9 @@ def _terms(texts: pa.Array) -> tuple[Lists, np.ndarray]:
 
 
 def _sample(docs: DataFrame, toxic_ids: DataFrame, n_toxic: int, n_unlabelled: int) -> DataFrame:
-    docs = corpus.id_and_text(docs)
-    toxic = corpus.draw_ids(toxic_ids.select("doc_id").join(docs, "doc_id", "semi"), n_toxic)
-    unlabelled = corpus.draw_ids(docs, n_unlabelled).withColumn("unlabelled", F.lit(True))
+    docs = id_and_text(docs)
+    toxic = draw_ids(toxic_ids.select("doc_id").join(docs, "doc_id", "semi"), n_toxic)
+    unlabelled = draw_ids(docs, n_unlabelled).withColumn("unlabelled", F.lit(True))
     drawn = toxic.withColumn("toxic", F.lit(True)).join(unlabelled, "doc_id", "full").fillna(False)
     rows = docs.join(F.broadcast(drawn), "doc_id")
     return rows.groupBy("doc_id", "toxic", "unlabelled").agg(F.max("text").alias("text"))

@@ -1,7 +1,11 @@
 """The corpus queries on the sample tables: against SQL, held-out labels and the tokenizer."""
 
+import os
 import re
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -108,3 +112,28 @@ def test_url_verdicts_and_fingerprints_need_no_python_join_or_shuffle(spark, fol
     plans = capsys.readouterr().out
     assert "struct<page_id:bigint,url:string>" in plans
     assert not re.search("Python|Arrow|Pandas|Join|Exchange", plans)
+
+
+WITHOUT_THE_LIBRARY_ON_EXECUTORS = """
+import sys
+from datetime import UTC, datetime
+
+repository, folder = sys.argv[1:]
+sys.path.insert(0, repository)
+import corpus_pipeline
+from gridtally.llm import queries, tables, warc
+from gridtally.session import build_session
+
+spark = build_session(2)
+for query in (queries.languages, queries.toxicity_scores, corpus_pipeline.run):
+    assert query(spark, folder).collect()
+warc.write_warc(tables.read(spark, folder, "pages"), "archive", datetime.now(UTC))
+assert warc.read_warc(spark, "archive").collect()
+"""
+
+
+def test_tasks_run_where_the_library_is_not_installed(sample_dir, tmp_path):
+    arguments = [str(Path(__file__).parents[2]), sample_dir("sf0.001")]
+    command = [sys.executable, "-c", WITHOUT_THE_LIBRARY_ON_EXECUTORS, *arguments]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
