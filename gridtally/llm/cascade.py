@@ -86,11 +86,18 @@ def build_cascade(
         bits = min(level_bits, n_inside * hashes / log(2))
         hashes = max(1, round(bits / n_inside * log(2)))
         levels.append(BloomFilter.of(inside, len(levels), hashes, ceil(bits / 64)))
-        wrong = store(outside.where(levels[-1].accepts(F.col("key"))).subtract(inside))
+        wrong = store(_false_positives(levels[-1], inside, outside))
         inside, outside, n_inside, n_outside = wrong, inside, wrong.count(), n_inside
     return Cascade(tuple(levels))
 
 
+def _false_positives(level: BloomFilter, inside: DataFrame, outside: DataFrame) -> DataFrame:
+    """An aggregate, so a key that most of the corpus has leaves each task only once."""
+    accepted = outside.where(level.accepts(F.col("key"))).withColumn("wrong", F.lit(True))
+    keys = accepted.union(inside.withColumn("wrong", F.lit(False))).groupBy("key")
+    return keys.agg(F.bool_and("wrong").alias("wrong")).where("wrong").select("key")
+
+
 def _attempts(hashes: int) -> Column:
     return F.sequence(F.lit(1), F.lit(hashes))
 
