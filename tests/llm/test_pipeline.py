@@ -4,7 +4,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gridtally.llm import tables
+from gridtally.llm.corpus import BROADCAST_ENTRIES
 from gridtally.llm.queries import default_tokenizer_file
+from gridtally.session import setting
 from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import table_path
 from tests.compare import assert_rows
@@ -43,11 +45,14 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, folder):
+@pytest.mark.parametrize("entries", [BROADCAST_ENTRIES, 0], ids=["broadcast", "shuffled"])
+def test_each_stage_takes_out_its_own_cases_and_keeps_columns(spark, folder, monkeypatch, entries):
+    monkeypatch.setattr("gridtally.llm.corpus.BROADCAST_ENTRIES", entries)
     docs = spark.read.parquet(table_path(folder, "documents"))
     left = [COPIES + REPEATS + LEAKS, REPEATS + LEAKS, CUT + LEAKS, CUT]
     for (_, stage), rest in zip(corpus_pipeline.STAGES[:-1], left, strict=True):
-        kept = materialize(stage(spark, docs, folder))
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         assert_rows(kept, documents(spark, CLEAN + rest))
         docs = kept
