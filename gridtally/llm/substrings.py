@@ -103,11 +103,10 @@ def _anchors(docs: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
         words = Words(batch["text"])
         numbers = ranges(0, cover.count_below(np.maximum(words.counts - width + 1, 0)))
         firsts = words.bounds[numbers.owners] + cover.positions(numbers.values)
-        whole = words.wide_windows(words.bounds[:-1], words.counts)
         return {
             "doc_id": batch["doc_id"],
             "text_hash": batch["text_hash"],
-            "content": Lists.of_rows(whole).to_binary(),
+            "content": Lists.of_rows(words.digests()).to_binary(),
             "n_words": words.counts,
             "anchors": Lists(words.windows(firsts, width), numbers.bounds).to_arrow(),
         }

@@ -60,6 +60,15 @@ class Words:
         """Like `windows` with two hashes each, for keys that must not collide in a whole corpus."""
         return np.column_stack([_polynomial(self.hashes, firsts, widths, base) for base in _BASES])
 
+    def digests(self) -> np.ndarray:
+        """Two hashes of each text's whole sequence of words.
+
+        Unlike those of windows they are no polynomials, which long regular texts make collide.
+        """
+        places = ranges(1, self.counts).values.astype(np.uint64)
+        placed = [Lists(scramble(self.hashes + places * base), self.bounds) for base in _BASES]
+        return np.column_stack([it.reduce(np.add) for it in placed])
+
     def _hash_words(self) -> np.ndarray:
         def pieces(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
             content = self._eight_bytes_at[starts] & _FIRST_BYTES[np.minimum(bytes_left, 8)]

@@ -51,6 +51,13 @@ def test_a_passage_in_many_documents_and_at_the_end_of_a_very_long_one(spark):
     assert_rows(cut(spark, rows), by_brute_force(rows, 50))
 
 
+def test_long_texts_with_equal_polynomial_hashes_are_not_taken_for_copies(spark):
+    # The Thue-Morse sequence and its complement collide modulo 2**64 under every odd base.
+    sequences = [["ab"[(n.bit_count() + flip) % 2] for n in range(2048)] for flip in (0, 1)]
+    rows = [(n, " ".join(["head", *it, "tail"])) for n, it in enumerate(sequences)]
+    assert_rows(cut(spark, rows), by_brute_force(rows, 50))
+
+
 def test_odd_rows_and_the_real_text(spark):
     passage, own = text("passage", 50), text("own", 60)
     rows = [
