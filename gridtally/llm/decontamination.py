@@ -47,7 +47,8 @@ def contaminations(
 
     `items` has item_id and text. The columns are doc_id, item_id, item_shingles, shared_shingles,
     containment and text_hash. The items are measured and indexed in blocks of about `block_bytes`,
-    each of which takes one pass over the documents.
+    each of which takes one pass over the documents. A pass is stored before the next block is
+    indexed, so memory does not grow with the benchmark.
 
     Null and wordless texts match nothing. An item with fewer words than a shingle is no evidence
     inside a longer text, and matches only a document of just those words. Null ids are carried
@@ -62,7 +63,7 @@ def contaminations(
     blocks = ceil(size / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = [
-        _search(docs, items.where(block == number).toArrow(), percent, shingle_words)
+        materialize(_search(docs, items.where(block == number).toArrow(), percent, shingle_words))
         for number in range(blocks)
     ]
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")

@@ -55,6 +55,14 @@ def test_odd_rows_and_a_very_long_document(spark):
     assert_rows(kept, table(spark, clean))
 
 
+def test_only_one_block_of_items_is_indexed_at_a_time(spark, capsys):
+    rows = [(n, text(n, 20)) for n in range(12)]
+    result = found(spark, rows, rows, block_bytes=600)
+    result.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert_rows(result, [(n, n, 16, 16) for n in range(12)])
+
+
 def test_empty_tables(spark):
     rows = [(1, text(1, 20))]
     assert found(spark, [], rows).collect() == found(spark, rows, []).collect() == []
