@@ -3,21 +3,28 @@
 A rule's key is its host followed by its path. A URL has a key for every parent domain and path
 length that some rule has. Those of the whole corpus are the universe over which one cascade tells
 which keys are rules; a second tells which rules block. So pages are neither joined nor shuffled.
+
+Cascades travel with the plan and have a bounded size. Rules are therefore dealt into shares of some
+millions, and the URLs pass one share after another with the longest rule that they have met so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.cascade import LEVEL_BITS, build_cascade
 from gridtally.llm.corpus import bind, lower_ascii, stored_steps
+from gridtally.sources.scratch import Store, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# With so much room, a first level wrongly accepts about one key in 2000.
+_BITS_PER_RULE = 16
 
 
 def judge_urls(
@@ -27,7 +34,8 @@ def judge_urls(
 
     `rules` has host, path and verdict. A rule fits its host and all subdomains if the URL's path
     starts with the rule's. The longest rule wins, and of two as long the one with the longer host.
-    If no rule fits, `rule` is null and the verdict is `otherwise`.
+    If no rule fits, `rule` is null and the verdict is `otherwise`. There may be any number of
+    rules: `level_bits` only divides the work.
 
     A URL that is null or has no `://` has an empty host and path, which no rule fits. A rule
     without a host or verdict is ignored, one without a path fits every path, and one that is both
@@ -43,17 +51,34 @@ def judge_urls(
     )
     with stored_steps(pages.sparkSession) as store:
         rules = store(_usable(rules))
-        shapes = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
-        keys = _keys(F.col("host"), F.col("path"), *map(sorted, shapes))
-        listed = build_cascade(rules, urls.select(F.inline(keys)), store, level_bits)
-        blocked = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, store, level_bits)
+        count = max(1, ceil(rules.count() * _BITS_PER_RULE / level_bits))
+        number = F.pmod(F.xxhash64("key"), F.lit(count))
+        first, *others = (rules.where(number == it) for it in range(count))
+        best = _longest_rule(urls, first, store, level_bits)
+        for share in others:
+            keep = materialize if share is others[-1] else store
+            urls = keep(urls.withColumn("best", best))
+            best = F.greatest("best", _longest_rule(urls, share, store, level_bits))
 
     def decide(rule: Column) -> Column:
-        verdict = F.when(rule.isNull(), otherwise).when(blocked.contains(rule), BLOCK)
-        return F.array(F.struct(rule.alias("rule"), verdict.otherwise(ALLOW).alias("verdict")))
+        verdict = F.coalesce(rule["verdict"], F.lit(otherwise))
+        return F.array(F.struct(rule["ranked"]["key"].alias("rule"), verdict.alias("verdict")))
+
+    return urls.select("page_id", "host", "path", F.inline(bind(best, decide)))
+
+
+def _longest_rule(urls: DataFrame, rules: DataFrame, store: Store, level_bits: int) -> Column:
+    """The `ranked` key and the verdict of the longest rule that fits a URL; null if none does."""
+    shapes = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+    keys = _keys(F.col("host"), F.col("path"), *map(sorted, shapes))
+    listed = build_cascade(rules, urls.select(F.inline(keys)), store, level_bits)
+    blocked = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, store, level_bits)
+
+    def with_verdict(ranked: Column) -> Column:
+        verdict = F.when(blocked.contains(ranked["key"]), BLOCK).otherwise(ALLOW).alias("verdict")
+        return F.when(ranked.isNotNull(), F.struct(ranked.alias("ranked"), verdict))
 
-    longest = F.array_max(F.filter(keys, lambda it: listed.contains(it["key"])))["key"]
-    return urls.select("*", F.inline(bind(longest, decide)))
+    return bind(F.array_max(F.filter(keys, lambda it: listed.contains(it["key"]))), with_verdict)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

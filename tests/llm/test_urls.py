@@ -61,6 +61,14 @@ def test_many_rules_with_ties_and_contradictions_match_brute_force(spark):
     assert_rows(judge(spark, pages, rules, otherwise="block", level_bits=512), expected)
 
 
+def test_more_rules_than_one_cascade_can_hold(spark):
+    rules = [("block", f"site{n}.org", "/") for n in range(0, 140, 2)] + [("allow", "org", "/")]
+    pages = [(n, f"http://www.site{n}.org/") for n in range(140)]
+    found = judge(spark, pages, rules, level_bits=128).select("page_id", "rule", "verdict")
+    blocked = [(n, f"site{n}.org/", "block") for n in range(0, 140, 2)]
+    assert_rows(found, blocked + [(n, "org/", "allow") for n in range(1, 140, 2)])
+
+
 def test_odd_rules_and_empty_tables(spark):
     pages = [(1, "http://a.org"), (2, None), (3, "http://b.org/")]
     rules = [("block", "A.org", None), ("block", "", ""), ("block", None, "/"), (None, "org", "/")]
