@@ -164,10 +164,12 @@ def _telling_terms(sample: DataFrame, toxic_per_row: float, prior: float, limit:
     terms = terms.agg(*(F.sum(name).alias(name) for name in names))
     seen, expected = F.col("toxic_docs"), (F.col("unlabelled_docs") + 0.5) * toxic_per_row
     surprise = seen * F.log(seen / expected) - seen + expected
-    mostly_toxic = (seen * prior >= 0.4 * expected) & (
-        F.col("toxic_uses") * prior >= 0.5 * F.col("unlabelled_uses") * toxic_per_row
+    # Counts among few confirmed documents are noisy, so each is granted a standard deviation.
+    docs, uses = (F.col(name) + F.sqrt(name) for name in ("toxic_docs", "toxic_uses"))
+    mostly_toxic = (docs * prior >= 0.4 * expected) & (
+        uses * prior >= 0.5 * F.col("unlabelled_uses") * toxic_per_row
     )
-    telling = terms.where((seen > 1) & (surprise > 2) & mostly_toxic)
+    telling = terms.where((seen > 1) & (seen > expected) & (surprise > 1) & mostly_toxic)
     telling = telling.orderBy(surprise.desc(), "term").limit(limit).toArrow()
     return HashSet(telling["term"].to_numpy().view(np.uint64))
 
