@@ -43,7 +43,7 @@ def run_daily(
     lookback_days: int = LOOKBACK_DAYS,
     today: date | None = None,
 ) -> DailyRun:
-    """Load the three feeds, refresh and check the marts, and merge them into both tabs.
+    """Load the three feeds, refresh and check the marts, and merge their changes into both tabs.
 
     Rejected pulls, dead feeds and failed checks are reported and stop nothing. Every stage can be
     repeated, so after a stop the job is simply run again. Without `today`, each feed's lookback
@@ -64,9 +64,10 @@ def run_daily(
         lambda: judge_runs(landed, data_dir, today or last_pull_date(landed)),
     )
     rebuilt = refresh(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     checks, published = run_together(
         spark,
         lambda: check_stored(spark, data_dir, warehouse_dir),
-        lambda: publish_tabs(Warehouse(spark, warehouse_dir), tabs_dir, sheets_dir),
+        lambda: publish_tabs(warehouse, tabs_dir, sheets_dir, changed_only=True),
     )
     return DailyRun(*ingested, rebuilt, checks, published)

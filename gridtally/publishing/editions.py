@@ -1,31 +1,51 @@
-"""Publishing a tab as a folder of CSV files, without ever putting its history at risk.
+"""Publishing a tab as CSV files, a section per date, without ever putting its history at risk.
 
-A tab is the only copy of its older rows, so it is never overwritten in place. Editions alternate
-between two folders, and one counts only once its numbered marker exists. A run that stops leaves
-the last edition whole, on any file system.
+A publication reads and writes only the sections that have fresh rows. A tab is the only copy of its
+older rows, so a section is never overwritten in place: it alternates between two sides. An
+edition's index names the current side of each, and counts only once its numbered marker exists. A
+run that stops leaves the last edition whole.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.publishing.tabs import TABS, Tab, as_values, merge, merge_figures
+from gridtally.publishing.tabs import TABS, Tab, as_values, merge, merge_figures, total_figures
 from gridtally.session import run_together
 from gridtally.sources import files
+from gridtally.sources.changes import folder_listings
 from gridtally.sources.csv_files import read_csv, write_csv
-from gridtally.sources.scratch import materialize
+from gridtally.sources.schemas import DAY
+from gridtally.sources.scratch import scratch_tables
 from gridtally.sources.stores import literal_rows
 from gridtally.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_FOLDERS = ("even", "odd")
 _MARKER = "_EDITION_"
+_DATE_PREFIX = r"\A(\d{4}-\d\d-\d{0,2}|\d{4}-\d{0,2}|\d{0,4})"
+_GREATEST_DATE = "9999-99-99"
+
+
+@dataclass(frozen=True)
+class Edition:
+    """The index of one state of a tab. Number 0 is that of a tab that was never published.
+
+    `sections` gives each section's side, rows, first_date and last_date. `mart_listings` says, by
+    date, which files of the stored mart have been merged.
+    """
+
+    number: int = 0
+    columns: list[str] = field(default_factory=list)
+    sections: dict[str, dict] = field(default_factory=dict)
+    mart_listings: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -36,64 +56,142 @@ class PublishedTab:
     tab: Tab
     tabs_dir: str
 
-    def edition(self) -> int:
-        """The number of the latest complete edition, or 0 if there is none."""
-        folders = [self._folder(number) for number in range(len(_FOLDERS))]
-        names = [name for folder in folders for name in files.list_names(self.spark, folder)]
+    def edition(self) -> Edition:
+        """The latest complete edition."""
+        names = files.list_names(self.spark, self._path)
         numbers = [int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)]
-        return max(numbers, default=0)
+        if not numbers:
+            return Edition()
+        return Edition(**json.loads(files.read_text(self.spark, self._index(max(numbers)))))
 
-    def current_folder(self) -> str | None:
-        """The folder that a dashboard should read, if anything was published."""
-        number = self.edition()
-        return self._folder(number) if number else None
+    def current_folders(self) -> list[str]:
+        """The folders that a dashboard should read, in the order of the tab's rows."""
+        edition = self.edition()
+        return self._folders(edition, edition.sections)
 
     def read(self) -> DataFrame:
         """The rows of the latest edition."""
-        folder = self.current_folder()
-        if folder is None:
-            return literal_rows(self.spark, self.tab.schema)
-        return as_values(read_csv(self.spark, folder), self.tab.schema)
+        return as_values(self._cells(self.current_folders()), self.tab.schema)
 
-    def publish(self, mart: DataFrame, first_cells: DataFrame) -> dict:
-        """Merge a mart into the tab, write it sorted by key, and return the merge's figures.
+    def publish(
+        self, mart: DataFrame, first_cells: DataFrame, mart_listings: dict[str, int] | None = None
+    ) -> dict:
+        """Merge mart rows into the tab, sorted by key, and return the figures of the whole tab.
 
         `first_cells` is the history that the first edition starts from.
         """
-        last = self.edition()
-        cells = self._numbered_cells(last) if last else first_cells
-        merged = materialize(merge(self.tab, cells, mart))
-        in_order = merged.select(self.tab.schema.names).sort(*map(F.asc_nulls_last, self.tab.keys))
-        folder = self._folder(last + 1)
-        figures, _ = run_together(
-            self.spark,
-            lambda: merged.agg(*merge_figures()).first().asDict(),
-            lambda: write_csv(in_order, folder),
-        )
-        files.mark(self.spark, f"{folder}/{_MARKER}{last + 1}")
-        logger.info("%s published to %s: %s", self.tab.name, folder, figures)
+        last, cells, opened = self.edition(), first_cells, set()
+        with scratch_tables(self.spark) as keep:
+            if last.number:
+                mart = keep(mart)
+                opened = self._sections_to_open(last, mart)
+                # Sorting put each key in one file, which one task reads whole and in order.
+                cells = self._cells(self._folders(last, opened))
+                cells = cells.withColumn("row_no", F.monotonically_increasing_id())
+            merged = keep(_with_free_sides(merge(self.tab, cells, mart), last))
+            written, _ = run_together(
+                self.spark,
+                merged.groupBy("section", "side").agg(*merge_figures()).collect,
+                partial(self._write, merged),
+            )
+        untouched = {name: it for name, it in last.sections.items() if name not in opened}
+        sections = untouched | {
+            it.section: {
+                "side": it.side,
+                "rows": it.combined_rows,
+                "first_date": it.first_date,
+                "last_date": it.last_date,
+            }
+            for it in written
+        }
+        self._commit(Edition(last.number + 1, self.tab.schema.names, sections, mart_listings or {}))
+        figures = total_figures([it.asDict() for it in written], untouched.values())
+        logger.info("%s published to %s: %s", self.tab.name, self._path, figures)
         return figures
 
-    def _numbered_cells(self, number: int) -> DataFrame:
-        # Sorting put each key in one file, and a file is read whole and in order by one task.
-        cells = read_csv(self.spark, self._folder(number))
-        return cells.withColumn("row_no", F.monotonically_increasing_id())
+    @property
+    def _path(self) -> str:
+        return f"{self.tabs_dir}/{self.tab.name}"
+
+    def _index(self, number: int) -> str:
+        return f"{self._path}/index_{number % 2}.json"
+
+    def _folders(self, edition: Edition, names: Iterable[str]) -> list[str]:
+        sides = {name: edition.sections[name]["side"] for name in sorted(names)}
+        return [f"{self._path}/section={name}/side={side}" for name, side in sides.items()]
+
+    def _cells(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, self.tab.schema)
+        return read_csv(self.spark, folders)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.tabs_dir}/{self.tab.name}/{_FOLDERS[number % len(_FOLDERS)]}"
+    def _sections_to_open(self, last: Edition, mart: DataFrame) -> set[str]:
+        """Those with fresh rows, and those that an edited date in one of these moves a row to."""
+        if last.columns != self.tab.schema.names:
+            return set(last.sections)
+        opened, rows = set(), mart
+        while more := (_sections_of(rows) & last.sections.keys()) - opened:
+            opened |= more
+            rows = self._cells(self._folders(last, more))
+        return opened
+
+    def _write(self, merged: DataFrame) -> None:
+        order, folder = [F.asc_nulls_last(key) for key in self.tab.keys], ["section", "side"]
+        rows = merged.select(*self.tab.schema.names, *folder).repartitionByRange(*order)
+        write_csv(rows.sortWithinPartitions(*folder, *order), self._path, by=folder)
+
+    def _commit(self, edition: Edition) -> None:
+        index = json.dumps(asdict(edition), indent=1, sort_keys=True)
+        files.write_text(self.spark, self._index(edition.number), index)
+        files.mark(self.spark, f"{self._path}/{_MARKER}{edition.number}")
 
 
 def publish_tabs(
-    warehouse: Warehouse, tabs_dir: str, sheets_dir: str | None = None
+    warehouse: Warehouse, tabs_dir: str, sheets_dir: str | None = None, changed_only: bool = False
 ) -> dict[str, dict]:
     """Publish both tabs side by side from the stored marts, and return each one's figures.
 
-    A tab that has no edition yet starts from its `sheet_<name>` table in `sheets_dir`, if any.
+    A tab that has no edition yet starts from its `sheet_<name>` table in `sheets_dir`, if any. With
+    `changed_only`, a mart's dates whose files have been merged before are not even read.
     """
-    spark, marts = warehouse.spark, warehouse.read(tab.name for tab in TABS)
+    spark = warehouse.spark
+    for tab in TABS:
+        files.require(spark, warehouse.path(tab.name))
 
     def publish(tab: Tab) -> tuple[str, dict]:
+        target, mart = PublishedTab(spark, tab, tabs_dir), warehouse.mart(tab.name)
+        listings = folder_listings(spark, mart.path)
+        merged = target.edition().mart_listings if changed_only else {}
+        fresh = mart.read({day for day, it in listings.items() if merged.get(str(day)) != it})
         history = tab.sheet(spark, sheets_dir or tabs_dir)
-        return tab.name, PublishedTab(spark, tab, tabs_dir).publish(marts[tab.name], history)
+        by_name = {str(day): listing for day, listing in listings.items()}
+        return tab.name, target.publish(fresh, history, by_name)
 
     return dict(run_together(spark, *[partial(publish, tab) for tab in TABS]))
+
+
+def _section() -> Column:
+    """The section of a row: its date. Sections sort as their rows do, whatever a cell holds.
+
+    Other text is filed under as much of it as looks like a date, with a mark that sorts before or
+    after all dates that begin so. Free text therefore cannot make a section for every row.
+    """
+    day = F.nullif(F.col(DAY).cast("string"), F.lit(""))
+    prefix = F.regexp_extract(day, _DATE_PREFIX, 1)
+    mark = (
+        F.when(F.length(prefix) == len(_GREATEST_DATE), "")
+        .when(day > F.overlay(F.lit(_GREATEST_DATE), prefix, 1), "_")
+        .otherwise("!")
+    )
+    return F.coalesce(F.concat(prefix, mark), F.lit("undated"))
+
+
+def _sections_of(rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select(_section()).distinct().collect()}
+
+
+def _with_free_sides(rows: DataFrame, last: Edition) -> DataFrame:
+    """Add each row's `section`, and the `side` of it that the last edition does not use."""
+    on_even = [name for name, it in last.sections.items() if it["side"] == "even"]
+    side = F.when(F.col("section").isin(on_even), "odd").otherwise("even")
+    return rows.withColumn("section", _section()).withColumn("side", side)

@@ -6,6 +6,7 @@ Its cells are text, and people edit them.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +80,27 @@ def merge_figures() -> list[Column]:
     ]
 
 
+def total_figures(merged: Collection[Mapping], untouched: Collection[Mapping]) -> dict:
+    """The `merge_figures` of a whole tab, from those of its merged parts.
+
+    The parts that were left `untouched` each have their `rows`, first_date and last_date.
+    """
+    kept = sum(part["rows"] for part in untouched)
+    beside = {
+        "existing_rows": kept,
+        "fresh_rows": 0,
+        "combined_rows": kept,
+        "inserted_keys": 0,
+        "replaced_keys": 0,
+        "kept_keys": kept,
+    }
+    dated = [part for part in (*merged, *untouched) if part["first_date"] is not None]
+    return {name: rows + sum(part[name] for part in merged) for name, rows in beside.items()} | {
+        "first_date": min((part["first_date"] for part in dated), default=None),
+        "last_date": max((part["last_date"] for part in dated), default=None),
+    }
+
+
 def changes(tab: Tab, cells: DataFrame, mart: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The published numbers that a merge would change: their key, column and both values.
 

@@ -61,7 +61,7 @@ class Manifest:
         self, spark: SparkSession, data_dir: str, table: str, before: datetime | None = None
     ) -> Manifest:
         """The entries of one table as it is now, or of its rows ingested before a moment."""
-        listings = _listings(spark, table_path(data_dir, table), before)
+        listings = folder_listings(spark, table_path(data_dir, table), before)
         same = {it for it in self._of(table) if (it.folder, it.listing) in listings.items()}
         unread = listings.keys() - {entry.folder for entry in same}
         if not unread:
@@ -99,7 +99,9 @@ class Manifest:
         return (entry for entry in self.entries if entry.table == table)
 
 
-def _listings(spark: SparkSession, path: str, before: datetime | None) -> dict[date | None, int]:
+def folder_listings(
+    spark: SparkSession, path: str, before: datetime | None = None
+) -> dict[date | None, int]:
     """For each folder, a hash of the names, sizes and times of its files. None is opened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     folder = F.regexp_extract("path", f"/{DAY}=([^/]+)/[^/]+$", 1).try_cast("date")

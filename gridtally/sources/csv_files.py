@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,16 +23,21 @@ _DIALECT = {
 _NO_VALUE = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", by: Sequence[str] = ()) -> None:
     """Write a folder of CSV files with a header each. Nulls are empty fields, dates ISO.
 
-    File names sort in the order of the rows.
+    File names sort in the order of the rows. The columns in `by` name subfolders, and only those
+    subfolders that get rows are replaced.
     """
     writer = rows.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
+    if by:
+        writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
     writer.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder of CSV files: as text under their header, or typed by a matching schema."""
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None
+) -> DataFrame:
+    """Read folders of CSV files: as text under their header, or typed by a matching schema."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(path, schema=schema, nullValue=_NO_VALUE)

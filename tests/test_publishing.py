@@ -6,17 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridtally import daily
+from gridtally.plans.models import Models
 from gridtally.publishing import editions
-from gridtally.publishing.editions import PublishedTab
+from gridtally.publishing.editions import PublishedTab, publish_tabs
 from gridtally.publishing.exports import EXPORTED_MARTS
 from gridtally.publishing.queries import daily_run, export_marts_csv, publish_operator_daily
 from gridtally.publishing.tabs import FUEL_MIX, TABS
+from gridtally.session import setting
+from gridtally.sources import files
 from gridtally.sources.csv_files import read_csv
 from gridtally.sources.schemas import INPUT_TABLES, MARTS, NAME
+from gridtally.sources.stores import date_folder
 from gridtally.sources.tables import table_path
+from gridtally.warehouse.store import Warehouse
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.stops import stopping
-from tests.tables import frame
+from tests.tables import frame, land, make_unreadable, reading, sheet_row, unit
 
 ONE, TWO = date(2026, 10, 1), date(2026, 10, 2)
 
@@ -46,10 +51,14 @@ def publish(tab, *rows):
     return tab.publish(mart, FUEL_MIX.sheet(tab.spark, tab.tabs_dir))
 
 
-def csv_rows(folder) -> list[dict]:
-    """A folder's rows as a plain CSV reader sees them, file after file."""
+def csv_files(*folders) -> list[Path]:
+    return [path for folder in folders for path in sorted(Path(folder).glob("*.csv"))]
+
+
+def csv_rows(*folders) -> list[dict]:
+    """The rows of some folders as a plain CSV reader sees them, file after file."""
     rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in csv_files(*folders):
         with path.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file)
     return rows
@@ -75,7 +84,7 @@ def test_exports_replace_earlier_ones_and_read_back_as_the_marts(
 def test_a_tab_is_sorted_by_key_with_nulls_last_and_as_empty_cells(tab):
     keys = [(TWO, 1, "Alder"), (ONE, 10, None), (ONE, 10, 'Birch, "North"'), (ONE, 9, "Cedar")]
     publish(tab, *[(*key, "WIND", None, 1) for key in keys])
-    assert [list(row.values()) for row in csv_rows(tab.current_folder())] == [
+    assert [list(row.values()) for row in csv_rows(*tab.current_folders())] == [
         ["2026-10-01", "9", "Cedar", "WIND", "", "1"],
         ["2026-10-01", "10", 'Birch, "North"', "WIND", "", "1"],
         ["2026-10-01", "10", "", "WIND", "", "1"],
@@ -103,6 +112,58 @@ def test_an_edition_that_was_not_finished_does_not_count(tab):
     assert_rows(tab.read().select("settlement_period"), [(1,), (2,), (4,)])
 
 
+def test_a_tab_stays_sorted_across_sections_and_files_whatever_its_dates_hold(spark, tab, data_dir):
+    days = ["2026-10-01", "2026-10-01 x", "2026-10-0", "2026-10-0x", "2026-10-1", "2026-10-10"]
+    days += ["2026/10/01", "2026,10", "20261001", "01/10/2026", " 2026", "today", "été", "*/.."]
+    keys = [(day, str(period)) for day in [*sorted(days), ""] for period in range(1, 49)]
+    cells = [sheet_row("sheet_fuel_mix", settlement_date=a, settlement_period=b) for a, b in keys]
+    history = FUEL_MIX.sheet(spark, data_dir(sheet_fuel_mix=cells[::-1]))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tab.publish(frame(spark, MARTS["fuel_mix"].toDDL(), []), history)
+    assert [tuple(row.values())[:2] for row in csv_rows(*tab.current_folders())] == keys
+    assert tab.read().count() == len(keys)
+
+
+def test_a_date_without_fresh_rows_is_neither_read_nor_written(tab):
+    publish(tab, (ONE, 1, "Alder", "WIND", 1.0, 1), (TWO, 1, "Alder", "WIND", 2.0, 1))
+    old, _ = csv_files(*tab.current_folders())
+    content = old.read_bytes()
+    old.write_bytes(bytes(len(content)))
+    figures = publish(tab, (TWO, 1, "Alder", "WIND", 3.0, 1))
+    assert list(figures.values()) == [2, 1, 2, 0, 1, 1, "2026-10-01", "2026-10-02"]
+    assert csv_files(*tab.current_folders())[0] == old
+    old.write_bytes(content)
+    assert_rows(tab.read().select("fuel_output_mwh"), [(1.0,), (3.0,)])
+
+
+def test_an_edited_date_moves_its_row_and_loses_no_other(spark, tab):
+    publish(tab, (ONE, 1, "Alder", "WIND", 1.0, 1), (TWO, 2, "Alder", "WIND", 2.0, 1))
+    _, edited = csv_files(*tab.current_folders())
+    files.write_text(spark, str(edited), edited.read_text().replace(str(TWO), str(ONE)))
+    publish(tab, (TWO, 3, "Alder", "WIND", 3.0, 1))
+    found = tab.read().select("settlement_date", "settlement_period")
+    assert_rows(found, [(str(ONE), 1), (str(ONE), 2), (str(TWO), 3)])
+
+
+def test_only_changed_dates_of_the_marts_are_merged_also_after_a_stop(spark, data_dir, tmp_path):
+    readings = [reading("A", 1, str(ONE)), reading("A", 2, str(TWO))]
+    folder = data_dir(readings=readings, units=[unit("A", "Alder")])
+    warehouse, tabs_dir = Warehouse(spark, str(tmp_path / "marts")), str(tmp_path / "tabs")
+    warehouse.store_all(Models(spark, folder))
+    publish_tabs(warehouse, tabs_dir, changed_only=True)
+    land(folder, "readings", [reading("A", 5, str(TWO))])
+    warehouse.store_all(Models(spark, folder, {TWO}), {TWO})
+    for it in TABS:
+        make_unreadable(date_folder(warehouse.path(it.name), ONE))
+    with stopping(editions, "write_csv", after=True):
+        publish_tabs(warehouse, tabs_dir, changed_only=True)
+    for fresh_rows in (1, 0):
+        figures = publish_tabs(warehouse, tabs_dir, changed_only=True)["fuel_mix"]
+        assert (figures["fresh_rows"], figures["combined_rows"]) == (fresh_rows, 2)
+        published = PublishedTab(spark, FUEL_MIX, tabs_dir).read()
+        assert_rows(published.select("fuel_output_mwh"), [(1.0,), (5.0,)])
+
+
 def test_publishing_twice_changes_nothing(spark, awkward_dir, out_dir):
     publish_operator_daily(spark, awkward_dir, tabs_dir=out_dir)
     again = publish_operator_daily(spark, awkward_dir, tabs_dir=out_dir)
