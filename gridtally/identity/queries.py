@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.analytics.operators import league_table
 from gridtally.identity import groups, ownership
 from gridtally.plans.models import Models
 from gridtally.sources.schemas import NAME
 from gridtally.sources.tables import read_table
-from gridtally.warehouse.reports import mart_report
+from gridtally.warehouse.reports import report_models
 
 
 def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +26,27 @@ def corporate_group_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.corporate_groups(models.raw_units, models.stage_units)
 
 
-@mart_report
-def corporate_group_league_table(models: Models) -> DataFrame:
-    """The league table of whole groups, in which no company is split over its names."""
-    parents = groups.corporate_groups(models.raw_units, models.stage_units)
+def corporate_group_league_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    groups_table: str | None = None,
+    warehouse_dir: str | None = None,
+    from_date: date | None = None,
+    to_date: date | None = None,
+) -> DataFrame:
+    """The league table of whole groups, in which no company is split over its names.
+
+    `groups_table` is a stored result of `corporate_group_matching`, which spares matching the names
+    again. A name that has appeared since it was stored is a group of its own.
+    """
+    models = report_models(spark, data_dir, warehouse_dir, from_date, to_date)
+    if groups_table is None:
+        parents = corporate_group_matching(spark, data_dir)
+    else:
+        parents = spark.read.parquet(groups_table)
     by_parent = models.operator_period.join(parents.select(NAME, "parent_company"), NAME, "left")
+    by_parent = by_parent.withColumn("parent_company", F.coalesce("parent_company", NAME))
     return league_table(by_parent, models.period_prices, by="parent_company")
 
 

@@ -12,6 +12,24 @@ from gridtally.sources.dates import DateRange
 from gridtally.warehouse.store import Warehouse
 
 
+def report_models(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    from_date: date | None,
+    to_date: date | None,
+) -> Models:
+    """The models of a range of dates, or of all, with the marts of a warehouse if one is named."""
+    dates = DateRange.chosen(from_date, to_date).dates() if from_date or to_date else None
+    models = Models(spark, data_dir, dates)
+    if warehouse_dir is not None:
+        for name, rows in Warehouse(spark, warehouse_dir).read(dates=dates).items():
+            setattr(models, name, rows)
+        as_output = {"fuel_type": "fuel", "fuel_output_mwh": "quantity_mwh"}
+        models.output = models.fuel_mix.withColumnsRenamed(as_output).drop("active_units")
+    return models
+
+
 def mart_report(report: Callable[[Models], DataFrame]) -> Callable[..., DataFrame]:
     """Turn a function of the marts, `output` and prices into a query on a data folder.
 
@@ -27,14 +45,7 @@ def mart_report(report: Callable[[Models], DataFrame]) -> Callable[..., DataFram
         from_date: date | None = None,
         to_date: date | None = None,
     ) -> DataFrame:
-        dates = DateRange.chosen(from_date, to_date).dates() if from_date or to_date else None
-        models = Models(spark, data_dir, dates)
-        if warehouse_dir is not None:
-            for name, rows in Warehouse(spark, warehouse_dir).read(dates=dates).items():
-                setattr(models, name, rows)
-            as_output = {"fuel_type": "fuel", "fuel_output_mwh": "quantity_mwh"}
-            models.output = models.fuel_mix.withColumnsRenamed(as_output).drop("active_units")
-        return report(models)
+        return report(report_models(spark, data_dir, warehouse_dir, from_date, to_date))
 
     for attribute in ("__module__", "__name__", "__qualname__", "__doc__"):
         setattr(query, attribute, getattr(report, attribute))

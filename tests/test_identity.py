@@ -151,3 +151,11 @@ def test_hidden_declarations_are_recovered(spark, sample_dir):
     unowned = filings.where("company_name = owner_name").select("company_name").distinct().collect()
     assert sum(rejoined) >= 0.6 * len(rejoined)
     assert len({owners[name] for (name,) in unowned}) >= 0.995 * len(unowned)
+
+
+def test_the_league_table_can_use_stored_groups_that_lack_a_new_name(spark, register, out_dir):
+    known = [("Alder", "P1"), ("Birch", "P1")]
+    corporate_group_matching(spark, register(*known)).write.parquet(out_dir)
+    folder = register(*known, ("Cedar", "P1"))
+    table = corporate_group_league_table(spark, folder, groups_table=out_dir)
+    assert_rows(table.select("parent_company", "output_rank"), [("Alder", 1), ("Cedar", 2)])
