@@ -68,14 +68,13 @@ def operator_portfolios(generation: DataFrame) -> DataFrame:
 def fuel_grid(stack: DataFrame) -> DataFrame:
     """Give every half hour a row for every fuel, with 0 when idle, and the `period_mwh` of all.
 
-    `stack` is output per half hour and fuel. It is read three times, so it should be stored.
+    `stack` is output per half hour and fuel. It is read three times, so it should be stored. Fuels
+    are free text, so it is the half hours, which the calendar bounds, that go to every task.
     """
-    grid = (
-        stack.groupBy(*PERIOD_KEY)
-        .agg(F.sum("output_mwh").alias("period_mwh"))
-        .withColumn(FUEL, stack.agg(F.collect_set(FUEL)).scalar())
-        .withColumn(FUEL, F.explode(FUEL))
-    )
+    periods = stack.groupBy(*PERIOD_KEY).agg(F.sum("output_mwh").alias("period_mwh"))
+    all_periods = periods.agg(F.collect_list(F.struct("*"))).scalar()
+    grid = stack.select(FUEL).dropna().distinct().withColumn("periods", all_periods)
+    grid = grid.select(F.inline("periods"), FUEL)
     return look_up(grid, stack, [*PERIOD_KEY, FUEL]).fillna({"output_mwh": 0.0})
 
 
