@@ -12,6 +12,7 @@ import pytest
 from gridtally.catalog import queries
 from tests.compare import assert_rows
 from tests.tables import (
+    FIRST,
     MONDAY,
     SECOND,
     TUESDAY,
@@ -113,6 +114,62 @@ EXPECTED = {
         *[("operator_revenue", "unique", "*", MON, 1, it, 2.0) for it in ("Alder", "Birch", None)],
         ("operator_daily", "not_null", "lead_party_name", MON, None, None, None),
     ],
+    "load_factor_by_fuel": [
+        ("CCGT", 2, 1, 1.15, 1.0, 1.15),
+        ("WIND", 2, 0, 0.3, 0.3, 0.3),
+        (TRADING, 0, 1, None, None, None),
+    ],
+    "unit_daily_utilisation": [
+        ("A_GAS", MON, 2, 1, 30.0, 40.0, 1.5, 0.75),
+        ("A_WIND", MON, 2, 2, 30.0, 100.0, 0.3, 0.3),
+        ("B_GAS", MON, 2, 1, 40.0, 100.0, 0.8, 0.4),
+        ("B_GAS", TUE, 1, 1, 80.0, 100.0, None, None),
+        ("TRADER", MON, 1, 1, 20.0, None, None, None),
+        ("LINK", TUE, 1, 0, 0.0, 100.0, None, 0.0),
+    ],
+    "operator_head_to_head": [("Alder", "Birch", 1, 1, 1, -0.5)],
+    "output_drilldown": [
+        ("total", None, None, None, 200.0, 4),
+        ("week", MON, None, None, 200.0, 4),
+        ("week_fuel", MON, "CCGT", None, 150.0, 2),
+        ("week_fuel", MON, "WIND", None, 30.0, 1),
+        ("week_fuel", MON, TRADING, None, 20.0, 1),
+        ("week_operator", MON, None, "Alder", 60.0, 2),
+        ("week_operator", MON, None, "Birch", 120.0, 1),
+        ("week_operator", MON, None, None, 20.0, 1),
+        ("week_fuel_operator", MON, "CCGT", "Alder", 30.0, 1),
+        ("week_fuel_operator", MON, "WIND", "Alder", 30.0, 1),
+        ("week_fuel_operator", MON, "CCGT", "Birch", 120.0, 1),
+        ("week_fuel_operator", MON, TRADING, None, 20.0, 1),
+    ],
+    "unit_register_reconciliation": [
+        ("A_GAS", "matched", "Alder", 2, 30.0, 0.0, MON, MON),
+        ("A_WIND", "matched", "Alder", 2, 30.0, 0.0, MON, MON),
+        ("B_GAS", "matched", "Birch", 3, 120.0, 1.0, MON, TUE),
+        ("TRADER", "matched", None, 1, 20.0, 0.0, MON, MON),
+        ("LINK", "matched", "Cable", 1, 0.0, 7.0, TUE, TUE),
+        ("SHOP", "unregistered", None, 1, 9.0, 0.0, MON, MON),
+    ],
+    "grain_violations": [
+        ("stage_prices", MON, 1, None, 2),
+        *[("operator_revenue", MON, 1, it, 2) for it in ("Alder", "Birch", None)],
+    ],
+    "raw_store_compaction": [(MON, 1, FIRST, 8, 0, 0), (TUE, 2, SECOND, 1, 2, 1)],
+    "warehouse_build": [
+        row
+        for mart, monday_rows, monday_mwh, failed in [
+            ("operator_period", 4, 120.0, 1),
+            ("fuel_mix", 5, 120.0, 1),
+            ("national_period", 2, 120.0, 0),
+            ("operator_revenue", 7, 220.0, 4),
+            ("operator_daily", 3, 120.0, 1),
+        ]
+        for row in [(mart, MON, monday_rows, monday_mwh, failed), (mart, TUE, 1, 80.0, failed)]
+    ],
+    "publish_summary": [
+        ("operator_daily", 1, 4, 4, 3, 1, 0, MONDAY, TUESDAY),
+        ("fuel_mix", 0, 6, 6, 6, 0, 0, MONDAY, TUESDAY),
+    ],
     "publish_preview": [
         (TUESDAY, "Birch", "daily_output_mwh", 50.0, 80.0),
         (TUESDAY, "Birch", "avg_load_factor", 1.0, None),
