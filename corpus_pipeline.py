@@ -7,15 +7,25 @@ those are. Texts count whole, however long, and no documents give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm import packing, tables
 from gridtally.llm.corpus import stored_steps
 from gridtally.llm.decontamination import drop_contaminated
+from gridtally.llm.likeness import Likeness
 from gridtally.llm.minhash import drop_near_duplicates
 from gridtally.llm.queries import DECISION_SCORE, default_tokenizer_file, quality_model
 from gridtally.llm.substrings import remove_repeated_passages
+from gridtally.session import build_session
+from gridtally.sources import files
+
+NEAR_DUPLICATES = Likeness(percent=80)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +41,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the least id.
 
-    Of rows that repeat both id and text, one stays. Rows without words or id are in no group.
+    Documents are linked if they share 80 percent of their five-word shingles. Of rows that repeat
+    both id and text, one stays. Rows without words or id are in no group.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +90,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return pack(spark, docs, sf_dir)
+
+
+def prepare(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Keep each stage's table and the padded `sequences` in `out_dir`, and return their paths.
+
+    A run that was stopped carries on after its last finished table. Nothing is ever overwritten,
+    so other input needs another `out_dir`.
+    """
+    rows, paths = tables.read(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        paths[name] = _write_once(spark, f"{out_dir}/{name}", partial(stage, spark, rows, sf_dir))
+        rows = spark.read.parquet(paths[name])
+    assemble = partial(packing.assemble_sequences, rows)
+    return paths | {"sequences": _write_once(spark, f"{out_dir}/sequences", assemble)}
+
+
+def _write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the finished attempt in a folder. If there is none, one more is made."""
+    for attempt in count(1):
+        path = f"{folder}/attempt-{attempt}"
+        if not files.exists(spark, path):
+            compute().write.parquet(path)
+            files.mark(spark, f"{path}/_FINISHED")
+        if files.exists(spark, f"{path}/_FINISHED"):
+            return path
+
+
+def main() -> None:
+    """Prepare a corpus for training, and print how many rows each stage left and where."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder, or that of a stopped run")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    spark = build_session(args.local)
+    for name, path in prepare(spark, args.data, args.out).items():
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()
