@@ -7,10 +7,12 @@ from gridtally.llm import tables
 from gridtally.llm.corpus import BROADCAST_ENTRIES
 from gridtally.llm.queries import default_tokenizer_file
 from gridtally.session import setting
+from gridtally.sources import files
 from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import table_path
 from tests.compare import assert_rows
 from tests.llm.texts import table, text
+from tests.stops import stopping
 
 PASSAGE, ITEM = text("passage", 60), text("item", 20)
 
@@ -24,6 +26,8 @@ CLEAN = [(n, text(n, 1 + n * 3)) for n in range(100)] + [
 ]
 JUNK = [(n, text(n, n).replace(" ", "### ")) for n in range(100, 130)]
 COPIES = [(99, CLEAN[99][1]), (300, CLEAN[98][1] + " more")]
+# This one shares 288 of 360 shingles, which is just 80 percent.
+COPIES += [(301, f"{CLEAN[97][1]} {text('tail', 72)}")]
 REPEATS = [(400, f"{PASSAGE}\n{text('after', 80)}"), (401, PASSAGE)]
 LEAKS = [(500, f"{text('around', 100)} {ITEM}")]
 CUT = [(400, text("after", 80))]
@@ -67,6 +71,16 @@ def test_the_packed_ids_spell_the_documents_that_are_left(spark, folder):
     assert_rows(found, [(doc_id, content or "") for doc_id, content in CLEAN + CUT])
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_table(spark, folder, out_dir):
+    with stopping(files, "mark", when=lambda _, path: "/benchmark_decontamination/" in path):
+        corpus_pipeline.prepare(spark, folder, out_dir)
+    paths = corpus_pipeline.prepare(spark, folder, out_dir)
+    assert [path.rpartition("-")[2] for path in paths.values()] == list("111211")
+    left, pieces, sequences = map(spark.read.parquet, list(paths.values())[-3:])
+    assert_rows(left.select("doc_id", "text"), CLEAN + CUT)
+    assert sequences.groupBy().sum("n_tokens").first() == pieces.groupBy().sum("length").first()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).collect() == [], name
