@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Sorting this many readings takes about 160 MB.
+ROWS_PER_TASK = 1_000_000
+
+_BUCKETS = 16_384
+# A bucket is crowded with this many rows beyond twice an even share, itself a hundredth at most.
+_EXCESS_ROWS = 100_000
+_FEWEST_SHARES = 100
+
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by `order_by`, with null lowest. Null keys group together.
@@ -18,3 +27,28 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_row"))
     return winners.select([name if name in keys else f"_row.{name}" for name in rows.columns])
+
+
+def latest_by_spread_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], spread_by: str
+) -> DataFrame:
+    """The rows of `latest_by_key`, for a large table in which most keys come only a few times.
+
+    There, reducing before the shuffle would sort and spill whole input partitions and save little.
+    So rows are first dealt by `spread_by`, one of the keys, into tasks small enough to sort in
+    memory. The result stays partitioned and sorted by that column, ready for a join on it.
+
+    A job runs at once to count the rows in a fixed number of hash buckets of `spread_by`. Those of
+    crowded buckets are still reduced before they move, so that a hot key does not swamp a task.
+    """
+    bucket = F.pmod(F.xxhash64(spread_by), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    share = total / max(len(sizes), _FEWEST_SHARES)
+    crowded = [number for number, size in sizes.items() if size > 2 * share + _EXCESS_ROWS]
+    if crowded:
+        reduced = latest_by_key(rows.where(bucket.isin(crowded)), keys, order_by)
+        rows = rows.where(~bucket.isin(crowded)).unionByName(reduced)
+    tasks = max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    in_sort_order = [spread_by, *(name for name in keys if name != spread_by)]
+    return latest_by_key(rows.repartition(tasks, spread_by), in_sort_order, order_by)

@@ -21,7 +21,8 @@ class Models:
     `dates` narrows readings and prices to some settlement dates, read from their own folders or
     from those in `filed_under`. `known_before` hides readings and register rows ingested at or
     after a moment. Assigning to a model, for instance its stored table, makes the models
-    downstream of it build on that.
+    downstream of it build on that. Asking for `stage_readings` or `attribute_readings` runs one
+    job at once, which counts the readings.
     """
 
     def __init__(

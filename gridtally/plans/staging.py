@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.fuels import fuel_bucket
 from gridtally.functions.parsing import to_number
-from gridtally.operators.latest import latest_by_key
+from gridtally.operators.latest import latest_by_key, latest_by_spread_key
 from gridtally.sources.schemas import NAME, PARTY, PERIOD_KEY, READING_KEY, UNIT
 
 # The market index provider that still reports; the other one sends zeros.
@@ -18,9 +18,14 @@ def stage_readings(raw_readings: DataFrame) -> DataFrame:
     """The latest-ingested reading of each date, period and unit; ties go to the greater quantity.
 
     Filter on quantity only after this step: a newer null, zero or negative value must be able
-    to displace an older positive one.
+    to displace an older positive one. The readings are counted at once, to size the shuffle.
     """
-    return latest_by_key(raw_readings, READING_KEY, ["ingested_at", "quantity_mwh"])
+    # Columns that a pull's rows share compress better in the shuffle when they lie side by side.
+    shared = (*PERIOD_KEY, "ingested_at")
+    texts = raw_readings.drop(*shared, "quantity_mwh").columns
+    arranged = raw_readings.select(*shared, *texts, "quantity_mwh")
+    latest = latest_by_spread_key(arranged, READING_KEY, ["ingested_at", "quantity_mwh"], UNIT)
+    return latest.select(raw_readings.columns)
 
 
 def stage_units(raw_units: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gridtally.operators.align import conform, union_labelled
 from gridtally.operators.components import group_by_shared_marks
 from gridtally.operators.flatten import flatten_records
-from gridtally.operators.latest import latest_by_key
+from gridtally.operators.latest import latest_by_key, latest_by_spread_key
 from gridtally.operators.median import exact_median
 from gridtally.operators.merge import upsert
 from gridtally.operators.ranking import with_rank
@@ -38,6 +38,26 @@ def test_latest_row_wins_whole_and_ties_go_column_by_column(spark):
     assert_rows(latest, [rows[1], rows[4], rows[5]])
 
 
+@pytest.mark.parametrize("hot_rows", ["false", "owner = 'a'", "owner IS NULL"])
+def test_spreading_keeps_the_latest_row_of_hot_rare_and_null_keys(spark, hot_rows):
+    random = Random(1)
+    choices = [[None, "a", "A"], [None, *range(12)], [1, 2], [None, -1.0, 0.0], [None, "x", "é"]]
+    rows = [tuple(map(random.choice, choices)) for _ in range(400)]
+    ascending = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    table = frame(spark, "owner string, slot int, version int, value double, note string", rows)
+    copies = F.expr(f"explode(sequence(1, if({hot_rows}, 2000, 1)))")
+    table = table.withColumn("copy", copies).drop("copy").repartition(3)
+    latest = latest_by_spread_key(table, ["slot", "owner"], ["version"], "owner")
+    assert_rows(latest, {row[:2]: row for row in ascending}.values())
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(2000, 20), (4000, 40)])
+def test_spreading_adds_tasks_as_the_table_grows(spark, monkeypatch, size, tasks):
+    monkeypatch.setattr("gridtally.operators.latest.ROWS_PER_TASK", 100)
+    table = spark.range(size).withColumn("version", F.lit(1))
+    assert latest_by_spread_key(table, ["id"], ["version"], "id").rdd.getNumPartitions() == tasks
+
+
 def test_upsert_prefers_fresh_rows_even_with_their_nulls(spark):
     stored = [("a", 1, 1, "x"), ("b", 5, 2, "x"), ("b", 2, 3, "x"), (None, 3, 4, "x")]
     fresh = [("a", None, "new"), ("c", 8, "new"), (None, 9, "new")]

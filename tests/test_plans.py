@@ -98,3 +98,9 @@ def test_a_million_copies_of_one_reading_are_not_shuffled(spark, data_dir, name)
     copies = F.explode(F.sequence(F.lit(1), F.lit(1_000_000)))
     models.raw_readings = models.raw_readings.withColumn("copy", copies).drop("copy")
     assert 0 < shuffled_rows(getattr(models, name)) < 10
+
+
+def test_readings_are_not_sorted_before_their_shuffle(models, plan_of):
+    _, before_shuffle = plan_of(models.stage_readings).split("Exchange")
+    assert "FileScan" in before_shuffle
+    assert not re.search("Sort|Aggregate", before_shuffle)
