@@ -73,7 +73,7 @@ class Models:
 
     @cached_property
     def attribute_readings(self) -> DataFrame:
-        return staging.attribute_readings(self.stage_readings, self.stage_units)
+        return staging.attribute_staged_readings(self.stage_readings, self.stage_units)
 
     @cached_property
     def pull_blocks(self) -> DataFrame:

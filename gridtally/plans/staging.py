@@ -83,6 +83,16 @@ def attribute_readings(readings: DataFrame, units: DataFrame) -> DataFrame:
     return readings.join(unit_owners(units), UNIT)
 
 
+def attribute_staged_readings(readings: DataFrame, units: DataFrame) -> DataFrame:
+    """`attribute_readings` for the rows of `stage_readings`, in the tasks that already hold them.
+
+    Both sides come partitioned by unit, and Spark would move the one with fewer partitions, however
+    large it is. Coalescing makes Spark forget the register's partitioning, so the register moves.
+    """
+    partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return attribute_readings(readings, units.coalesce(partitions))
+
+
 def generation(attributed: DataFrame) -> DataFrame:
     """The attributed readings above zero, with the columns that output is analysed by."""
     return attributed.where(F.col("quantity_mwh") > 0).select(

@@ -10,6 +10,7 @@ from gridtally.analytics.operators import daily_leaders
 from gridtally.history import queries as history
 from gridtally.ingestion.loaders import import_history
 from gridtally.plans.models import Models
+from gridtally.plans.queries import attribute_readings
 from gridtally.plans.rollups import name_daily_output
 from gridtally.session import setting
 from gridtally.sources.responses import READINGS
@@ -104,3 +105,17 @@ def test_readings_are_not_sorted_before_their_shuffle(models, plan_of):
     _, before_shuffle = plan_of(models.stage_readings).split("Exchange")
     assert "FileScan" in before_shuffle
     assert not re.search("Sort|Aggregate", before_shuffle)
+
+
+@pytest.mark.parametrize("partitions", ["3", "8", "20"])
+def test_readings_are_shuffled_once_when_the_register_is_not_broadcast(spark, data_dir, partitions):
+    readings = [reading(name, 5, period=period) for name in "ABC" for period in range(1, 49)]
+    units = [unit("A", "Alder"), unit("B", "Birch")]
+    folder = data_dir(readings=readings, units=units)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", partitions),
+    ):
+        attributed = attribute_readings(spark, folder)
+        assert shuffled_rows(attributed) == len(readings) + 2 * len(units)
+        assert_matches_sql(attributed, folder, "FROM attribute_readings")
