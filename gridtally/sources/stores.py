@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridtally.session import setting
 from gridtally.sources import files
 from gridtally.sources.schemas import DAY
 
@@ -28,6 +30,11 @@ SNAPSHOT = "stored_snapshot"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A task's rows of one date are worth a file of their own from this many on.
+_FEWEST_FILE_ROWS = 100_000
+# A task that has opened this many files at once sorts the rest of its rows.
+_OPEN_FILES = 16
+
 
 def literal_rows(
     spark: SparkSession, schema: StructType, rows: Sequence[Mapping] = ()
@@ -71,6 +78,11 @@ def replace_folders(
             replace_table(rows.drop(*by).limit(0), folder)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task stream its rows into a few open files, instead of holding them all to sort."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+
+
 def on_dates(dates: Collection[date | None]) -> Column:
     """Whether a row's settlement date is one of these; None stands for a missing date."""
     known = F.col(DAY).isin([day for day in dates if day is not None])
@@ -129,9 +141,23 @@ class DatedTable:
         self._swap_in(rows, self.dates().intersection(covering))
 
     def add_missing_dates(self, rows: DataFrame) -> None:
-        """Copy in the rows of the dates that have no folder yet."""
+        """Copy in the rows of the dates that have no folder yet.
+
+        A date that already lies in large pieces is written by the tasks that read it. Only small
+        and scattered dates are shuffled, so that they do not end up in many small files.
+        """
         self.recover()
-        self._swap_in(rows.where(~on_dates(self.dates()).eqNullSafe(True)))
+        missing = rows.where(~on_dates(self.dates()).eqNullSafe(True)).select(self.schema.names)
+        in_place, scattered = _split_by_layout(missing)
+        if not in_place:
+            # With no date missing, the table's folder is made without reading the rows again.
+            self._swap_in(missing if scattered else missing.limit(0))
+            return
+        if scattered:
+            moves = on_dates(scattered).eqNullSafe(True)
+            missing = missing.where(~moves).union(self._gathered(missing.where(moves)))
+        with unsorted_writes(self.spark):
+            replace_folders(missing, self.path, [DAY])
 
     def append_once(self, rows: DataFrame, staging: str, batch_id: int) -> None:
         """Add a micro-batch's rows to their dates' folders, however often it is replayed.
@@ -206,6 +232,19 @@ class BatchLog:
         replace_folders(arranged.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
 
 
+def _split_by_layout(rows: DataFrame) -> tuple[set[date | None], set[date | None]]:
+    """The dates that lie in large pieces, in tasks that need no sort to write them, and the rest.
+
+    Only the date column is read, and the calendar bounds what is collected.
+    """
+    pieces = rows.groupBy(F.spark_partition_id().alias("task"), DAY).count()
+    pieces = pieces.withColumn("open_files", F.count("*").over(Window.partitionBy("task")))
+    lies_well = (F.avg("count") >= _FEWEST_FILE_ROWS) & (F.max("open_files") < _OPEN_FILES)
+    layout = dict(pieces.groupBy(DAY).agg(lies_well).collect())
+    in_place = {day for day, well in layout.items() if well}
+    return in_place, layout.keys() - in_place
+
+
 def _folder_date(name: str) -> date | None:
     value = name.removeprefix(f"{DAY}=")
     return None if value == _NULL_FOLDER else date.fromisoformat(value)

@@ -20,6 +20,7 @@ from gridtally.sources.responses import record_count, typed_records, unwrap
 from gridtally.sources.schemas import READING_RECORD
 from gridtally.sources.stores import BatchLog, DatedTable, date_folder, read_if_present, swap_table
 from tests.compare import assert_rows
+from tests.costs import counting
 from tests.stops import stopping
 from tests.tables import data_files, frame
 
@@ -172,6 +173,30 @@ def test_a_small_date_gets_one_file_however_the_history_lies(spark, table, day_o
     assert_rows(table.read().where("value = 7"), history.where(F.col("settlement_date") > TWO))
 
 
+@pytest.mark.parametrize(("large", "small"), [(ONE, None), (None, ONE)])
+def test_only_the_scattered_dates_of_a_history_are_shuffled(spark, out_dir, large, small):
+    table = DatedTable(spark, out_dir, StructType.fromDDL(DATED))
+    table.replace_dates(frame(spark, DATED, [(TWO, 2)]))
+    place = F.col("id") % 10_000
+    day = F.when(place == 0, F.lit(small)).when(place == 1, F.lit(TWO)).otherwise(F.lit(large))
+    history = spark.range(500_000, numPartitions=2).select(
+        day.alias("settlement_date"), F.lit(7).alias("value")
+    )
+    for _ in range(2):
+        with counting(spark) as cost:
+            table.add_missing_dates(history)
+        assert cost["shuffleWriteRecords"] < 100
+        counts = table.read().groupBy("settlement_date", "value").count()
+        assert_rows(counts, [(large, 7, 499_900), (small, 7, 50), (TWO, 2, 1)])
+        assert len(table.read([small]).inputFiles()) == 1
+
+
+def test_an_empty_history_leaves_a_table_that_can_be_read(spark, out_dir):
+    schema = StructType.fromDDL(DATED)
+    DatedTable(spark, out_dir, schema).add_missing_dates(frame(spark, DATED, []))
+    assert spark.read.schema(schema).parquet(out_dir).isEmpty()
+
+
 def test_a_failed_write_changes_no_date(spark, table):
     with pytest.raises(PySparkException):
         table.replace_dates(failing(frame(spark, DATED, [(ONE, 10)])), covering=[ONE, TWO])
