ingest_all_fields: stop holding all records and values in sorts

Symptom: Tasks held their whole input in memory, so larger splits had to spill to disk.
Evidence: On 1.7 million records, taking the extremes of texts sorted every field value (285 MB in a task), finding the nesting depth sorted every record (143 MB), and so did the write by date (134 MB).
Fix: Keep the rows out of these sorts: count equal texts in a hash aggregate before taking extremes, probe the depth on nested objects only, and stream loaded records into their dates' files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 1136 s, shuffle 1.04 -> 1.05 GB, spill 0.35 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 55 -> 39 s, peak JVM execution memory of a task 1141 -> 134 MB; at 6 GB of input CPU 6441 -> 5185 s, shuffle 6.21 -> 6.31 GB, spill 6.58 -> 0.00 GB, read 10.03 -> 10.01 GB, longest task 120 -> 89 s, peak JVM execution memory of a task 1376 -> 201 MB; with hot keys, at 1 GB of input CPU 1320 -> 1100 s, shuffle 1.04 -> 1.05 GB, spill 0.35 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 47 -> 38 s, peak JVM execution memory of a task 1141 -> 134 MB.

@@ -69,22 +69,31 @@ def stored_field_profile(stored: DataFrame) -> DataFrame:
     """Per feed, date and field path of raw stores' rows: its values' count, sum and extremes.
 
     Numbers, quoted or not, are summed. Texts and booleans give the extremes, and lists only count.
+
+    Spark sorts all input of an aggregate that takes the extremes of texts. So the values are first
+    counted in a hash aggregate, which leaves one row per distinct text and one for all numbers.
     """
     value, text = F.col("value"), F.col("text")
     is_list = F.isnotnull(value.try_cast("array<variant>"))
     is_number = F.col("is_number")
+    field = ("feed", "request_date", "path")
     records = stored.select("feed", F.col(DAY).alias("request_date"), "record")
     with repeated_keys_allowed(stored.sparkSession):
         return materialize(
             leaf_values(records.withColumn("record", F.parse_json("record")), "record")
             .withColumn("text", F.when(~is_list, value.cast("string")))
             .withColumn("is_number", text.rlike(_JSON_NUMBER))
-            .groupBy("feed", "request_date", "path")
+            .groupBy(*field, F.when(~is_number, text).alias("other_text"))
             .agg(
                 F.count_if("is_first").alias("value_count"),
                 sum_where(is_number, text.try_cast("double")).alias("number_sum"),
-                F.min(F.when(~is_number, text)).alias("min_text"),
-                F.max(F.when(~is_number, text)).alias("max_text"),
+            )
+            .groupBy(*field)
+            .agg(
+                F.sum("value_count").alias("value_count"),
+                F.sum("number_sum").alias("number_sum"),
+                F.min("other_text").alias("min_text"),
+                F.max("other_text").alias("max_text"),
             )
         )
 

@@ -32,7 +32,13 @@ from gridtally.sources.responses import (
 )
 from gridtally.sources.schemas import DAY, INPUT_TABLES, TEXT, columns
 from gridtally.sources.scratch import cached
-from gridtally.sources.stores import DatedTable, folder_dates, replace_table, swap_table
+from gridtally.sources.stores import (
+    DatedTable,
+    folder_dates,
+    replace_table,
+    swap_table,
+    unsorted_writes,
+)
 from gridtally.sources.tables import Dates, table_path
 
 logger = logging.getLogger(__name__)
@@ -107,7 +113,7 @@ def load_dates(
 ) -> Load:
     """Replace each of some dates by the feed's latest complete pull that has records for it."""
     responses = feed.responses(spark, landing_dir).where(dates.holds(F.col("request_date")))
-    with cached(pulls.verdicts(_unwrap(responses, feed))) as verdicts:
+    with cached(pulls.verdicts(_unwrap(responses, feed))) as verdicts, unsorted_writes(spark):
         # One row for each date of the range.
         choices = sorted(_choose(pulls.tally(verdicts), "request_date").collect())
         chosen = [pulls.Pull(day, micros) for day, micros, _ in choices if micros is not None]

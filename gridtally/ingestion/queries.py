@@ -22,7 +22,7 @@ from gridtally.sources.dates import LOOKBACK_DAYS, DateRange
 from gridtally.sources.responses import PRICES, READINGS, Feed, last_pull_date
 from gridtally.sources.schemas import DAY
 from gridtally.sources.scratch import work_folder
-from gridtally.sources.stores import on_dates
+from gridtally.sources.stores import on_dates, unsorted_writes
 
 
 def ingest_readings_backfill(
@@ -113,7 +113,8 @@ def ingest_all_fields(
         loaders.load_dates(spark, data_dir, store_dir, feed, DateRange(date.min, date.max))
         return feed.name, loaders.raw_store(spark, store_dir, feed).read()
 
-    stores = run_together(spark, lambda: load(READINGS), lambda: load(PRICES))
+    with unsorted_writes(spark):
+        stores = run_together(spark, lambda: load(READINGS), lambda: load(PRICES))
     return audits.stored_field_profile(union_labelled(dict(stores), "feed"))
 
 

@@ -72,9 +72,8 @@ def leaf_values(rows: DataFrame, record: str) -> DataFrame:
         children = F.transform(F.map_entries(_members(entry["value"])), child)
         return F.coalesce(children, F.array(entry))
 
-    depth = leaf_fields(rows, record).agg(F.max(F.size("path"))).first()[0] or 1
     entries = F.map_entries(_members(F.col(record)))
-    for _ in range(depth - 1):
+    for _ in range(_nested_levels(rows, record)):
         entries = F.flatten(F.transform(entries, opened))
     leaves = F.filter(entries, lambda it: ~json_type(it["value"]).isin("null", "object"))
     listed = rows.withColumn(record, F.explode(F.array(leaves)))
@@ -87,6 +86,16 @@ def leaf_values(rows: DataFrame, record: str) -> DataFrame:
     )
 
 
+def _nested_levels(rows: DataFrame, record: str) -> int:
+    """How many levels of objects lie between a record and its deepest leaf.
+
+    `leaf_fields` sorts what it is given, so it gets only the nested objects and not whole records.
+    """
+    values = rows.select(F.explode(F.map_values(_members(F.col(record)))).alias(record))
+    nested = values.where(_members(F.col(record)).isNotNull())
+    return leaf_fields(nested, record).agg(F.max(F.size("path"))).first()[0] or 0
+
+
 def _members(value: Column) -> Column:
     return value.try_cast("map<string, variant>")
 

@@ -79,7 +79,10 @@ def replace_folders(
 
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let a task stream its rows into a few open files, instead of holding them all to sort."""
+    """Let a task stream its rows into a few open files, instead of holding them all to sort.
+
+    The setting is the session's, so steps that use it side by side need one block around them all.
+    """
     return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
 
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_COUNTERS = ("inputRecords", "shuffleWriteRecords", "peakExecutionMemory", "diskBytesSpilled")
+_COUNTERS = ("inputRecords", "shuffleWriteRecords", "diskBytesSpilled")
 
 
 @contextmanager
@@ -26,3 +26,15 @@ def counting(spark: SparkSession) -> Iterator[Counter[str]]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         totals.update({name: getattr(stage, name)() for name in _COUNTERS})
+
+
+@contextmanager
+def spilling_beyond(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Make every sort of a local session spill once it holds so many rows."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    key = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(key, str(rows))
+    try:
+        yield
+    finally:
+        settings.remove(key)

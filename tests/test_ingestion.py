@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from gridtally.ingestion import ledger
-from gridtally.ingestion.audits import all_responses
+from gridtally.ingestion.audits import all_responses, stored_field_profile
 from gridtally.ingestion.compaction import compact
 from gridtally.ingestion.ledger import LedgeredLoad
 from gridtally.ingestion.loaders import import_history, load_prices, load_readings, load_units
@@ -13,6 +13,7 @@ from gridtally.sources.responses import READINGS
 from gridtally.sources.stores import DatedTable
 from gridtally.sources.tables import scan_prices, scan_readings, scan_units, table_path
 from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import counting, spilling_beyond
 from tests.stops import stopping
 from tests.tables import (
     FIRST,
@@ -22,6 +23,7 @@ from tests.tables import (
     TUESDAY,
     WEDNESDAY,
     data_files,
+    frame,
     land,
     price,
     reading,
@@ -193,6 +195,39 @@ def test_fields_that_nobody_declared_are_stored_and_summed_up(spark, data_dir, o
     )
 
 
+def test_no_task_holds_all_its_records_to_store_or_sum_them_up(spark, data_dir, out_dir):
+    records = [{"bmUnit": f"U{n % 10}", "quantity": n} for n in range(5000)]
+    landing = data_dir(reading_responses=[response([*records, {"site": {"kv": 400}}])])
+    with spilling_beyond(spark, 1000), counting(spark) as cost:
+        profile = ingest_all_fields(spark, landing, store_dir=out_dir)
+    assert cost["diskBytesSpilled"] == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_rows(
+        profile.drop("feed", "request_date"),
+        [
+            ("bmUnit", 5000, None, "U0", "U9"),
+            ("quantity", 5000, 12_497_500.0, None, None),
+            ("site.kv", 1, 400.0, None, None),
+        ],
+    )
+
+
+def test_a_field_profile_counts_repeats_and_skips_what_has_no_value(spark):
+    deep = '{"a": {"b": {"c": {"d": ""}}, "n": 2, "list": [{"x": {"y": 1}}]}}'
+    records = [deep, deep, None, "{}", '{"a": {"n": null}, "hollow": {"still": {}}}']
+    rows = [("readings", None, text) for text in records]
+    stored = frame(spark, "feed string, settlement_date date, record string", rows)
+    assert_rows(
+        stored_field_profile(stored),
+        [
+            ("readings", None, "a.b.c.d", 2, None, "", ""),
+            ("readings", None, "a.n", 2, 4.0, None, None),
+            ("readings", None, "a.list", 2, None, None, None),
+        ],
+    )
+    assert stored_field_profile(stored.limit(0)).isEmpty()
+
+
 def test_empty_lists_pass_a_run_and_one_bad_response_fails_it(spark, data_dir, out_dir, caplog):
     landing = data_dir(
         reading_responses=[
