@@ -3,6 +3,9 @@
 A manifest says, for each folder of the table, which files it had and what they held for each date.
 A folder is read again only if its files differ. Unlike a high-water mark, this notices an old pull
 that arrives late, a value corrected within a pull, and a date that was replaced or compacted.
+
+A manifest may stop at a cutoff in ingestion time. When that moves on, an unchanged folder is asked
+only for the rows that were left out, and their counts and checksums are added to the known ones.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from gridtally.sources.schemas import DATE, DAY, LONG, TEXT, columns
 from gridtally.sources.stores import literal_rows, read_if_present
@@ -26,12 +30,23 @@ _CONTENT = {
     "prices": ("settlementPeriod", "dataProvider", "price", "ingested_at"),
 }
 _ENTRIES = columns(
-    table=TEXT, settlement_date=DATE, folder=DATE, listing=LONG, row_count=LONG, checksum=LONG
+    table=TEXT,
+    settlement_date=DATE,
+    folder=DATE,
+    listing=LONG,
+    row_count=LONG,
+    checksum=LONG,
+    stated_date=TEXT,
+    cutoff=LONG,
 )
 
 
 class Entry(NamedTuple):
-    """The rows of one date in one folder. A table without date folders is the one folder None."""
+    """The rows of one date in one folder. A table without date folders is the one folder None.
+
+    `stated_date` is the date as the rows spell it. With a `cutoff`, in epoch microseconds, only
+    rows ingested before it are counted.
+    """
 
     table: str
     settlement_date: date | None = None
@@ -39,6 +54,8 @@ class Entry(NamedTuple):
     listing: int | None = None
     row_count: int | None = None
     checksum: int | None = None
+    stated_date: str | None = None
+    cutoff: int | None = None
 
 
 @dataclass(frozen=True)
@@ -61,22 +78,26 @@ class Manifest:
         self, spark: SparkSession, data_dir: str, table: str, before: datetime | None = None
     ) -> Manifest:
         """The entries of one table as it is now, or of its rows ingested before a moment."""
-        listings = folder_listings(spark, table_path(data_dir, table), before)
-        same = {it for it in self._of(table) if (it.folder, it.listing) in listings.items()}
-        unread = listings.keys() - {entry.folder for entry in same}
-        if not unread:
-            return Manifest(frozenset(same))
-        rows = filed_rows(spark, data_dir, table, unread)
-        if before is not None:
-            rows = rows.where(F.col("ingested_at") < F.lit(before))
-        # 24 bits a row leave the sum room for a trillion rows a date.
-        checksum = F.sum(F.shiftright(F.xxhash64(*_CONTENT[table]), 40))
-        dates = rows.groupBy(DAY, "settlementDate").agg(F.count("*"), checksum)
-        dates = dates.withColumn("settlementDate", F.col("settlementDate").cast("date"))
-        new = {
-            Entry(table, day, folder, listings.get(folder), *figures)
-            for folder, day, *figures in dates.collect()
-        }
+        listings = folder_listings(spark, table_path(data_dir, table))
+        cutoff = TimestampType().toInternal(before)
+
+        def count(folders: Dates, since: int | None = None) -> list[Entry]:
+            rows = filed_rows(spark, data_dir, table, folders)
+            if before is not None:
+                rows = rows.where(F.col("ingested_at") < F.lit(before))
+            if since is not None:
+                later = F.col("ingested_at") >= F.timestamp_micros(F.lit(since))
+                rows = rows.where(later | F.isnull("ingested_at"))
+            return _counted(rows, table)
+
+        unchanged = {it for it in self._of(table) if (it.folder, it.listing) in listings.items()}
+        same = {it for it in unchanged if it.cutoff == cutoff}
+        behind = {it for it in unchanged if _is_earlier(it.cutoff, cutoff)}
+        unread = listings.keys() - {entry.folder for entry in same | behind}
+        parts = [*behind, *(count(unread) if unread else ())]
+        for since in {it.cutoff for it in behind}:
+            parts += count({it.folder for it in behind if it.cutoff == since}, since)
+        new = _added_up(it._replace(listing=listings.get(it.folder), cutoff=cutoff) for it in parts)
         return Manifest(frozenset(same | new))
 
     def dates(self, table: str) -> set[date | None]:
@@ -89,8 +110,9 @@ class Manifest:
 
     def changed_dates(self, earlier: Manifest) -> set[date | None]:
         """The dates whose rows differ. Files that were only written anew make no difference."""
+        ignored = dict.fromkeys(("folder", "listing", "stated_date", "cutoff"))
         now, then = (
-            Counter(entry._replace(folder=None, listing=None) for entry in manifest.entries)
+            Counter(entry._replace(**ignored) for entry in manifest.entries)
             for manifest in (self, earlier)
         )
         return {entry.settlement_date for entry in (now - then) + (then - now)}
@@ -99,11 +121,35 @@ class Manifest:
         return (entry for entry in self.entries if entry.table == table)
 
 
-def folder_listings(
-    spark: SparkSession, path: str, before: datetime | None = None
-) -> dict[date | None, int]:
+def folder_listings(spark: SparkSession, path: str) -> dict[date | None, int]:
     """For each folder, a hash of the names, sizes and times of its files. None is opened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     folder = F.regexp_extract("path", f"/{DAY}=([^/]+)/[^/]+$", 1).try_cast("date")
-    file = F.xxhash64("path", "length", "modificationTime", F.lit(str(before)))
+    # Stored manifests and tabs hold hashes that include this constant.
+    file = F.xxhash64("path", "length", "modificationTime", F.lit("None"))
     return dict(found.groupBy(folder).agg(F.bit_xor(file)).collect())
+
+
+def _is_earlier(cutoff: int | None, other: int | None) -> bool:
+    return cutoff is not None and (other is None or cutoff < other)
+
+
+def _counted(rows: DataFrame, table: str) -> list[Entry]:
+    # 24 bits a row leave the sum room for a trillion rows a date.
+    checksum = F.sum(F.shiftright(F.xxhash64(*_CONTENT[table]), 40))
+    dates = rows.groupBy(DAY, "settlementDate").agg(F.count("*"), checksum)
+    dates = dates.withColumn("day", F.col("settlementDate").cast("date"))
+    return [
+        Entry(table, day, folder, row_count=row_count, checksum=total, stated_date=stated)
+        for folder, stated, row_count, total, day in dates.collect()
+    ]
+
+
+def _added_up(parts: Iterable[Entry]) -> set[Entry]:
+    """Entries that differ only in their figures, joined into one."""
+    counts, checksums = Counter(), Counter()
+    for part in parts:
+        key = part._replace(row_count=None, checksum=None)
+        counts[key] += part.row_count
+        checksums[key] += part.checksum
+    return {key._replace(row_count=counts[key], checksum=checksums[key]) for key in counts}

@@ -68,9 +68,13 @@ def suspend(warehouse: Warehouse, dates: Dates | None = None) -> None:
         Manifest(frozenset(marks)).rows(warehouse.spark).write.parquet(path, "append")
 
 
-def record(manifest: Manifest, units: DataFrame, warehouse: Warehouse) -> None:
-    """Note that the stored marts now follow from these raw rows and this staged register."""
-    replace_table(_owners(units), warehouse.path(_REGISTER))
+def record(manifest: Manifest, units: DataFrame | None, warehouse: Warehouse) -> None:
+    """Note that the stored marts now follow from these raw rows and this staged register.
+
+    Without `units`, the register that was last recorded still holds.
+    """
+    if units is not None:
+        replace_table(_owners(units), warehouse.path(_REGISTER))
     complete = Manifest(manifest.entries | {_COMPLETE})
     replace_table(complete.rows(warehouse.spark), warehouse.path(_MANIFEST))
 
@@ -81,12 +85,15 @@ def changed_dates(now: Manifest, then: Manifest) -> set[date | None]:
     return (now.changed_dates(then) & metered) | then.dates(_SUSPENDED)
 
 
-def reowned_dates(units: DataFrame, warehouse: Warehouse) -> set[date | None]:
-    """The dates on which a unit ran that the register has since gained, lost or changed."""
+def reowned_dates(units: DataFrame, warehouse: Warehouse) -> set[date | None] | None:
+    """The dates on which a unit ran that the register has since gained, lost or changed.
+
+    None means that there is no such unit, not even one that never ran.
+    """
     then = read_if_present(warehouse.spark, warehouse.path(_REGISTER), _OWNERS)
     changed = _owners(units).union(then).groupBy(_OWNERS.names).count().where("count = 1")
     if changed.isEmpty():
-        return set()
+        return None
     return distinct_dates(warehouse.unit_days.read().join(changed, UNIT, "left_semi"))
 
 

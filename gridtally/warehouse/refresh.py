@@ -37,7 +37,10 @@ def refresh(
         lambda: applied.present(spark, data_dir, then, readings_before),
         lambda: applied.reowned_dates(units, warehouse) if then else warehouse.dates(),
     )
-    touched = reowned | (applied.changed_dates(now, then) if then else now.dates("readings"))
+    same_register = reowned is None
+    touched = applied.changed_dates(now, then) if then else now.dates("readings")
+    if not same_register:
+        touched |= reowned
     logger.info("Rebuilding %d date(s)", len(touched))
     if touched or not then:
         models = Models(spark, data_dir, touched, filed_under=now.folders(touched))
@@ -48,7 +51,7 @@ def refresh(
         applied.suspend(warehouse, touched)
         warehouse.store_all(models, touched)
         _correct_flags(warehouse, touched)
-    applied.record(now, units, warehouse)
+    applied.record(now, None if same_register else units, warehouse)
     return touched
 
 

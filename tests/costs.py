@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COUNTERS = ("inputRecords", "shuffleWriteRecords", "diskBytesSpilled")
@@ -24,7 +25,14 @@ def counting(spark: SparkSession) -> Iterator[Counter[str]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    for number in {number for job in jobs for number in job.stageIds}:
+        try:
+            stage = store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and they cost nothing.
+            if "NoSuchElementException" in str(error):
+                continue
+            raise
         totals.update({name: getattr(stage, name)() for name in _COUNTERS})
 
 

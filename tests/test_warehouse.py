@@ -1,8 +1,10 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from gridtally.ingestion.loaders import import_history, load_readings
+from gridtally.sources.changes import Manifest
 from gridtally.sources.responses import READINGS
 from gridtally.sources.schemas import MARTS
 from gridtally.sources.stores import DatedTable, date_folder
@@ -12,6 +14,7 @@ from gridtally.warehouse.gated import build_gated
 from gridtally.warehouse.refresh import refresh
 from gridtally.warehouse.store import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import counting
 from tests.stops import stopping
 from tests.tables import (
     FIRST,
@@ -177,3 +180,36 @@ def test_a_refresh_opens_only_the_raw_folders_that_it_needs(spark, market, wareh
     assert load(record("TRADE", 9, TUESDAY, period=2)) == {TUESDAY}
     daily = warehouse.mart("operator_daily").read()
     assert_rows(daily.select("daily_output_mwh"), [(5.0,), (15.0,)])
+
+
+def test_a_later_cutoff_leaves_applied_readings_and_the_register_alone(spark, market, warehouse):
+    land(market, "readings", [reading("TRADE", 1, pulled=FIRST)] * 5000)
+    land(market, "readings", [reading("WIND", 9, TUESDAY, pulled=THIRD)])
+    refresh(spark, market, warehouse.folder, readings_before=THIRD)
+    register = Path(warehouse.path("applied_register"))
+    recorded = set(register.iterdir())
+    with counting(spark) as cost:
+        assert refreshed(warehouse, market) == {TUESDAY}
+    assert 0 < cost["inputRecords"] < 5000
+    assert set(register.iterdir()) == recorded
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_a_manifest_whose_cutoff_moves_equals_one_made_afresh(spark, data_dir, out_dir, by_date):
+    odd = [("A", 1, MONDAY), ("A", 1, f"{MONDAY} "), (None, None, MONDAY), ("A", 2, None)]
+    rows = [reading(*it, pulled=time) for it in odd for time in (FIRST, SECOND, SECOND, None)]
+    folder = data_dir(readings=[*rows, reading("B", 3, TUESDAY, pulled=THIRD)])
+    if by_date:
+        import_history(spark, folder, out_dir, READINGS)
+        folder = out_dir
+    manifest = Manifest()
+    for before in (SECOND, THIRD, None, SECOND):
+        manifest = manifest.renewed(spark, folder, "readings", before)
+        assert manifest == Manifest().renewed(spark, folder, "readings", before)
+
+
+def test_an_old_pull_that_lands_late_is_noticed_when_the_cutoff_moves(spark, market):
+    then = Manifest().renewed(spark, market, "readings", THIRD)
+    assert then.renewed(spark, market, "readings").changed_dates(then) == set()
+    land(market, "readings", [reading("WIND", 3, pulled=FIRST)])
+    assert then.renewed(spark, market, "readings").changed_dates(then) == {date(2026, 10, 19)}
